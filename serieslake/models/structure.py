@@ -29,7 +29,8 @@ def series_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> Da
     if example is None:
         return points.select("series_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    estimator = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+    # The block solver fails when there are fewer different profiles than clusters.
+    estimator = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster", solver="row")
     for attempt in range(_ATTEMPTS):
         model = estimator.setSeed(seed + attempt).setInitSteps(2 + 3 * attempt).fit(points)
         if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):

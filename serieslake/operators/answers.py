@@ -19,43 +19,35 @@ def outcome(has_array: Column | None = None) -> Column:
     """
     has_array = is_json_array(F.col("body")) if has_array is None else has_array
     return (
-        F.when(F.col("response_id").isNull(), "no_answer")
-        .when(F.col("http_status").isNull(), "timeout")
+        F.when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != 200, "http_error")
         .when(has_array, "ok")
         .otherwise("bad_body")
     )
 
 
-def fetch_series(requests: DataFrame, source: AnswerSource, with_body: bool = True) -> DataFrame:
-    """Each request with its last answer from ``source``: its ``outcome`` and, if ok, its ``body``.
-
-    Without ``with_body`` the bodies are judged where they are read and never shuffled.
-    """
-    kept = [*_REQUEST_KEY, "response_id", "fetched_at", "http_status", "outcome"]
-    if with_body:
-        kept.append(F.when(F.col("outcome") == "ok", F.col("body")).alias("body"))
-    answers = with_columns_once(source(requests), outcome=outcome()).select(*kept)
-    last = keep_greatest(answers, _REQUEST_KEY, ["response_id"])
-    return requests.join(last, _REQUEST_KEY, "left").fillna({"outcome": "no_answer"})
+def with_outcome(answers: DataFrame) -> DataFrame:
+    """Add each answer's ``outcome``."""
+    return with_columns_once(answers, outcome=outcome())
 
 
 def decode_points(answers: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
-    """Add ``points``: the body as a list of untouched date and value texts.
-
-    ``points`` is null unless the status is 200 and the body is a well-formed JSON array.
-    """
+    """Add each answer's ``outcome`` and, if that is ok, its ``points`` as untouched text."""
     points = parse_array(F.col("body"), names.points_type).cast(schemas.POINTS)
-    return with_columns_once(answers, points=F.when(F.col("http_status") == 200, points))
+    decoded = with_columns_once(answers, points=F.when(F.col("http_status") == 200, points))
+    return decoded.withColumn("outcome", outcome(has_array=F.col("points").isNotNull()))
 
 
-def rejected_answers(answers: DataFrame) -> DataFrame:
-    """Each answer that holds no list of points, once, with its series and the ``reason``."""
-    return (
-        with_columns_once(answers, reason=outcome())
-        .where(F.col("reason") != "ok")
-        .dropDuplicates(["response_id"])
-    )
+def match_answers(requests: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each request with its last answer among ``judged``, or with the outcome ``no_answer``."""
+    last = keep_greatest(judged, _REQUEST_KEY, ["response_id"])
+    return requests.join(last, _REQUEST_KEY, "left").fillna({"outcome": "no_answer"})
+
+
+def fetch_series(requests: DataFrame, source: AnswerSource) -> DataFrame:
+    """Each request with the ``outcome`` of its answer from ``source`` and, if ok, the ``body``."""
+    good_body = F.when(F.col("outcome") == "ok", F.col("body"))
+    return match_answers(requests, with_outcome(source(requests)).withColumn("body", good_body))
 
 
 def to_envelopes(decoded: DataFrame) -> DataFrame:

@@ -39,9 +39,10 @@ class Search:
 
     def pairs(self, profiles: DataFrame) -> DataFrame:
         """Each pair found, once: ``series_a`` before ``series_b``, and their ``correlation``."""
+        min_correlation = self.min_correlation
 
         def confirm(tile: pa.Table) -> pa.Table:
-            left, right, correlation = _close_pairs(tile, self.min_correlation)
+            left, right, correlation = _close_pairs(tile, min_correlation)
             # A pair that shares several buckets is reported from the first of them.
             new = np.ones(len(left), dtype=bool)
             for signatures in _matrix(tile["earlier"]).T:
@@ -61,9 +62,10 @@ class Search:
         Members close to their bucket's pivot are *settled*: the pivot connects them, so they need
         no comparing with each other. That keeps a huge family of near copies cheap.
         """
+        min_correlation = self.min_correlation
 
         def connect(tile: pa.Table) -> pa.Table:
-            left, right, _ = _close_pairs(tile, self.min_correlation)
+            left, right, _ = _close_pairs(tile, min_correlation)
             roots = _local_roots(len(tile), left, right)
             members = np.flatnonzero(roots != np.arange(len(tile)))
             codes = tile["series_code"]
@@ -74,7 +76,7 @@ class Search:
         closeness = dot(F.col("profile"), F.col("pivot.profile")) / F.array_size("profile")
         members = checkpoint(
             with_group_totals(self._buckets(profiles), _BUCKET, "series_code", pivot=pivot)
-            .withColumn("settled", closeness >= self.min_correlation)
+            .withColumn("settled", closeness >= min_correlation)
             .withColumn("pivot", F.col("pivot.series_code"))
         )
         to_pivots = members.where("settled").select("series_code", "pivot")
@@ -93,11 +95,12 @@ class Search:
         """One row per profile and band, with its ``signature`` there and in ``earlier`` bands."""
         profiles = checkpoint(profiles)
         bits, bands = self.shape(profiles.count())
+        seed = self.seed
 
         @F.pandas_udf("array<bigint>")
         def sign(batch: pd.Series) -> pd.Series:
             points = np.stack(batch.to_numpy())
-            planes = np.random.RandomState(self.seed).normal(size=(points.shape[1], bands * bits))
+            planes = np.random.RandomState(seed).normal(size=(points.shape[1], bands * bits))
             sides = (points @ planes > 0).reshape(len(points), bands, bits)
             return pd.Series(list(sides @ (1 << np.arange(bits))))
 

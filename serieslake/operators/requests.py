@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import DAY_PATTERN, utc_date, utc_midnight
 from serieslake.functions.text import fill_template, split_codes
-from serieslake.operators.relational import table_total, with_group_totals
+from serieslake.operators.relational import table_total
 
 # What a run fetches unless its settings say otherwise, and from where.
 DEFAULT_SERIES = "11"
@@ -68,20 +68,22 @@ def single_series_runs(
     )
 
 
-def with_progress(fetched: DataFrame) -> DataFrame:
-    """Add ``progress``. A run stops at its first request without a good answer.
+def stopped_runs(fetched: DataFrame) -> DataFrame:
+    """Per run that has one, its first request without a good answer. The run stops there."""
+    failure = F.struct("position", "run_date", "series_code", "outcome", "http_status")
+    failures = fetched.where(F.col("outcome") != "ok")
+    return failures.groupBy("run_id").agg(F.min(failure).alias("stop")).select("run_id", "stop.*")
 
-    That request has ``failed``; those before it have ``landed`` and those after it are
-    ``not_reached``, whatever their own outcome.
-    """
-    failing = F.when(F.col("outcome") != "ok", F.col("position"))
+
+def with_progress(fetched: DataFrame, stopped: DataFrame) -> DataFrame:
+    """Add ``progress``: ``landed`` before a run's stop, ``failed`` at it, then ``not_reached``."""
+    stops = stopped.select("run_id", F.col("position").alias("stop"))
     progress = (
         F.when(F.col("position") == F.col("stop"), "failed")
         .when(F.col("position") > F.col("stop"), "not_reached")
         .otherwise("landed")
     )
-    stops = with_group_totals(fetched, ["run_id"], "position", stop=(F.min, failing))
-    return stops.withColumn("progress", progress).drop("stop")
+    return fetched.join(stops, "run_id", "left").withColumn("progress", progress).drop("stop")
 
 
 def owed_requests(progressed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ STOPPED_RUNS = Layout(
 REJECTED_ANSWERS = Layout(
     "rejected_answers",
     """response_id bigint, run_id bigint, series_code string, fetched_at timestamp,
-    http_status int, reason string, body string""",
+    http_status int, outcome string, body string""",
     key=["response_id"],
     periods={"fetch_week": "floor(unix_seconds(fetched_at) / 604800)"},
 )
@@ -58,8 +58,6 @@ def land_snapshots(snapshots: DataFrame, bronze: Table) -> None:
     The later answer wins, then the later snapshot id; a fetched snapshot always wins over an
     imported one. Loads can therefore be repeated, split or reordered freely.
     """
-    if "response_id" not in snapshots.columns:
-        snapshots = snapshots.withColumn("response_id", F.lit(None).cast("bigint"))
     bronze.upsert(snapshots, order=["response_id", "snapshot_id"])
 
 
@@ -76,32 +74,35 @@ def ingest(
     the stop is recorded in the table ``stopped_runs``. With ``all_or_nothing`` any stop raises
     ``FetchError`` instead, before anything is written.
     """
-    fetched = answers.fetch_series(requests.plan_requests(runs, url_template), source)
-    progressed = requests.with_progress(checkpoint(answers.decode_points(fetched).drop("body")))
-    landed = progressed.where(F.col("progress") == "landed")
-    stopped = checkpoint(
-        progressed.where(F.col("progress") == "failed").select(
-            "run_id", "run_date", "series_code", "position", "outcome", "http_status"
-        )
-    )
-    if example := stopped.first():
-        message = (
-            f"{stopped.count()} runs stopped early, such as run {example.run_id} "
-            f"at series {example.series_code} ({example.outcome})"
-        )
+    planned = requests.plan_requests(runs, url_template)
+    decoded = answers.decode_points(source(planned)).drop("body")
+    fetched = checkpoint(answers.match_answers(planned, decoded))
+    stopped = checkpoint(requests.stopped_runs(fetched))
+    if summary := _describe_stops(stopped):
         if all_or_nothing:
-            raise FetchError(message)
-        log.warning(message)
+            raise FetchError(summary)
+        log.warning(summary)
         lake.table(STOPPED_RUNS).upsert(stopped)
+    landed = requests.with_progress(fetched, stopped).where(F.col("progress") == "landed")
     land_snapshots(answers.to_envelopes(landed), lake.bronze)
     return IngestResult(answers.ingest_manifest(landed), stopped)
 
 
+def _describe_stops(stopped: DataFrame) -> str | None:
+    count, example = stopped.agg(F.count("*"), F.min(F.struct(*stopped.columns))).first()
+    if not count:
+        return None
+    return (
+        f"Runs stopped early: {count}. The first is run {example.run_id}, "
+        f"at series {example.series_code} ({example.outcome})."
+    )
+
+
 def decode_answers(responses: DataFrame, lake: Lake) -> DataFrame:
     """Each good answer once, with its ``points``. The others go to ``rejected_answers``."""
-    lake.table(REJECTED_ANSWERS).upsert(answers.rejected_answers(responses))
-    decoded = answers.decode_points(responses.dropDuplicates(["response_id"]))
-    return decoded.where(F.col("points").isNotNull())
+    is_ok = F.col("outcome") == "ok"
+    lake.table(REJECTED_ANSWERS).upsert(answers.with_outcome(responses).where(~is_ok))
+    return answers.decode_points(responses.dropDuplicates(["response_id"])).where(is_ok)
 
 
 def accept_files(files: DataFrame, lake: Lake) -> DataFrame:
@@ -111,13 +112,15 @@ def accept_files(files: DataFrame, lake: Lake) -> DataFrame:
     return landed_files.file_snapshots(scanned)
 
 
-def plan_resume(runs: DataFrame, source: AnswerSource, lake: Lake) -> DataFrame:
+def plan_resume(runs: DataFrame, responses: DataFrame, lake: Lake) -> DataFrame:
     """List the fetches that stopped runs still owe, and store them as runnable ``owed_runs``.
 
     Pass that table to ``ingest`` to catch up without repeating anything that landed.
     """
-    fetched = answers.fetch_series(requests.plan_requests(runs), source, with_body=False)
-    owed = checkpoint(requests.owed_requests(requests.with_progress(checkpoint(fetched))))
+    judged = answers.with_outcome(responses).drop("body")
+    fetched = checkpoint(answers.match_answers(requests.plan_requests(runs), judged))
+    progressed = requests.with_progress(fetched, checkpoint(requests.stopped_runs(fetched)))
+    owed = checkpoint(requests.owed_requests(progressed))
     settings = (F.col(name) for name in ("run_date", "source", "lookback_days"))
     lake.table(OWED_RUNS).replace(requests.single_series_runs(owed, *settings))
     return owed.drop("source")

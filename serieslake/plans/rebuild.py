@@ -18,12 +18,6 @@ def rebuild_silver(bronze: DataFrame, silver: Table) -> DataFrame:
     return silver.read().select(*SILVER_COLUMNS)
 
 
-def import_silver(observations: DataFrame, silver: Table) -> DataFrame:
-    """Replace the silver table by observations cleaned elsewhere, and return it as stored."""
-    silver.replace(observations.withColumn("snapshot_id", F.lit(None).cast("bigint")))
-    return silver.read().select(*SILVER_COLUMNS)
-
-
 def rebuild_gold(silver: DataFrame, gold: Table) -> DataFrame:
     """Replace the gold table by the monthly figures of ``silver``, and return it as stored."""
     gold.replace(indicators.to_gold(silver))

@@ -38,13 +38,12 @@ def rebuild_versions(bronze: DataFrame, versions: Table) -> DataFrame:
 def compact_bronze(bronze: DataFrame, target: Table) -> DataFrame:
     """Copy the snapshots that today's silver needs to ``target``, and return why each was kept.
 
-    ``target`` must be another location; ``bronze`` is only read.
+    ``target`` must be a new location; ``bronze`` is only read.
     """
+    if target.has_data():
+        raise ValueError(f"{target.path} already holds snapshots")
     kept = checkpoint(audit.snapshots_to_keep(bronze))
-    snapshots = cleaning.distinct_snapshots(bronze.join(kept, SNAPSHOT_KEY, "left_semi"))
-    if "response_id" not in snapshots.columns:
-        snapshots = snapshots.withColumn("response_id", F.lit(None).cast("bigint"))
-    target.replace(snapshots)
+    target.replace(cleaning.distinct_snapshots(bronze.join(kept, SNAPSHOT_KEY, "left_semi")))
     return kept
 
 

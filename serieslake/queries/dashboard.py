@@ -24,14 +24,16 @@ LATEST_AGAINST_MONTH = """
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations, which SQL can query as ``silver`` from now on."""
-    register_views(silver=OBSERVATIONS.read(spark, data_dir))
-    return spark.table("silver")
+    silver = OBSERVATIONS.read(spark, data_dir)
+    register_views(silver=silver)
+    return silver
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations' monthly figures, which SQL can query as ``gold`` from now on."""
-    register_views(gold=indicators.to_gold(_silver(spark, data_dir)))
-    return spark.table("gold")
+    gold = indicators.to_gold(_silver(spark, data_dir))
+    register_views(gold=gold)
+    return gold
 
 
 def sql_serving(spark: SparkSession, data_dir: str, sql: str = LATEST_AGAINST_MONTH) -> DataFrame:

@@ -35,6 +35,8 @@ RANK_MOVES = f"SELECT * FROM {shared.ranked_moves('observations')}"
 
 LARGEST_MOVE = f"SELECT * EXCLUDE (move_rank) FROM ({RANK_MOVES}) WHERE move_rank = 1"
 
+LARGEST_MOVE_ARGMAX = LARGEST_MOVE
+
 LARGEST_MOVE_FROM_SNAPSHOTS = f"""
     SELECT * EXCLUDE (move_rank) FROM {shared.ranked_moves(shared.WINNERS)} WHERE move_rank = 1
 """

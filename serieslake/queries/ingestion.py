@@ -55,8 +55,8 @@ def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's good answer wrapped as a snapshot, with its points shown as JSON."""
     planned = requests.plan_requests(RUNS.read(spark, data_dir))
-    fetched = answers.fetch_series(planned, recorded_answers(spark, data_dir))
-    envelopes = answers.to_envelopes(answers.decode_points(fetched.where("outcome = 'ok'")))
+    decoded = answers.decode_points(RESPONSES.read_spread(spark, data_dir)).drop("body")
+    envelopes = answers.to_envelopes(answers.match_answers(planned, decoded).where("outcome = 'ok'"))
     as_json = F.to_json("points", {"ignoreNullFields": "false"}).alias("points_json")
     return envelopes.select("snapshot_id", "series_code", "run_date", "source", "point_count", as_json)
 
@@ -75,8 +75,8 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that stopped runs still owe; they are also stored as run settings."""
-    runs = RUNS.read(spark, data_dir)
-    return ingest.plan_resume(runs, recorded_answers(spark, data_dir), Lake.scratch(spark))
+    runs, responses = RUNS.read(spark, data_dir), RESPONSES.read_spread(spark, data_dir)
+    return ingest.plan_resume(runs, responses, Lake.scratch(spark))
 
 
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:

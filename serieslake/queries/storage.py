@@ -32,7 +32,7 @@ def _lake_of_files(spark: SparkSession, data_dir: str) -> Lake:
 
 def _lake_of_observations(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    rebuild.import_silver(OBSERVATIONS.read(spark, data_dir), lake.silver)
+    lake.silver.replace(OBSERVATIONS.read(spark, data_dir))
     return lake
 
 
@@ -115,8 +115,8 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and publish all three layers, and show per series what SQL sees under each name."""
     lake, database = _lake_of_snapshots(spark, data_dir), _new_database()
-    silver = rebuild.import_silver(OBSERVATIONS.read(spark, data_dir), lake.silver)
-    rebuild.rebuild_gold(silver, lake.gold)
+    lake.silver.replace(OBSERVATIONS.read(spark, data_dir))
+    rebuild.rebuild_gold(lake.observations(), lake.gold)
     register_layers(lake, database)
     extents = (
         spark.sql(

@@ -2,24 +2,31 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The library itself works in any session and assumes no setting."""
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. The library does not depend on the defaults chosen here."""
     builder = SparkSession.builder.appName("serieslake")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -42,9 +50,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A result of this function is returned as it is, so callers need not know what they were given.
+    """
+    if rows in _checkpoints:
+        return rows
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    _checkpoints.add(stored)
+    return stored

@@ -57,7 +57,7 @@ def _register(table: Table, name: str) -> None:
     options = {**layout.options, "path": location}
     spark.sql(
         f"""
-        CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toNullable().toDDL()})
+        CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()})
         USING {layout.format}
         OPTIONS ({", ".join(f"{key} {_quoted(value)}" for key, value in options.items())})
         PARTITIONED BY ({", ".join(table.folder_columns)})

@@ -1,32 +1,44 @@
 """The few folder operations that DataFrames lack, on whatever storage Spark is set up for."""
 
+import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_CHECKS = 16
+
 
 class Folder:
     """A location on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._location.getFileSystem(settings)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._location.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._storage.exists(self._location)
 
-    def names(self) -> list[str]:
+    def existing(self, names: Sequence[str]) -> list[str]:
+        """The full paths of those relative ``names`` that exist."""
+        children = [self / name for name in names]
+        with ThreadPoolExecutor(_PARALLEL_CHECKS) as pool:
+            found = list(pool.map(Folder.exists, children))
+        return [child.path for child, exists in zip(children, found) if exists]
+
+    def names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it is missing."""
         entries = self._storage.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return (entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """Bytes stored at or below this location."""

@@ -14,6 +14,7 @@ BRONZE = Layout(
     f"{schemas.SNAPSHOTS}, response_id bigint",
     key=["series_code", "run_date"],
     periods={"run_date": "run_date"},
+    optional=["response_id"],
     format="json",
     options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 )
@@ -24,9 +25,11 @@ SILVER = Layout(
     f"{schemas.SILVER}, snapshot_id bigint",
     key=schemas.OBSERVATION_KEY,
     periods={"obs_year": "year(obs_date)"},
+    optional=["snapshot_id"],
+    cores_per_bucket=4,
 )
 
-GOLD = Layout("gold", schemas.GOLD, key=schemas.MONTH_KEY)
+GOLD = Layout("gold", schemas.GOLD, key=schemas.MONTH_KEY, cores_per_bucket=2)
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ AnswerSource = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 TIMEOUT_SECONDS = 15.0
+CONNECTIONS = 16
 MAX_CONNECTIONS = 4096
 
 _HEADERS = {"Accept": "application/json", "User-Agent": "serieslake"}
@@ -51,7 +52,9 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
 
 
 def live(
-    transport: Transport = http_get, timeout: float = TIMEOUT_SECONDS, connections: int = 16
+    transport: Transport = http_get,
+    timeout: float = TIMEOUT_SECONDS,
+    connections: int = CONNECTIONS,
 ) -> AnswerSource:
     """Fetch each request's URL from the executors, over at most ``connections`` at a time.
 

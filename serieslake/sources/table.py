@@ -1,7 +1,7 @@
 """Plain Parquet or JSON folders that can be replaced whole or merged into.
 
 A folder per series would mean millions of tiny files. Series are hashed into *buckets* instead,
-and sorted inside each file, so that reading one series opens one folder and skips most of it.
+and sorted inside each file, so that reading one series opens one bucket and skips most of it.
 Large tables are cut again by a period, so that a load of recent days rewrites only recent folders.
 A table expects one writer at a time.
 """
@@ -19,10 +19,9 @@ from serieslake.operators.relational import keep_greatest
 from serieslake.session import checkpoint
 from serieslake.sources.filesystem import Folder
 
-# As a number of buckets: give every series a folder of its own. Suits up to a few thousand series.
+# As a number of buckets: give every series a folder of its own. Suits a few thousand series.
 FOLDER_PER_SERIES = 0
 
-_CORES_PER_BUCKET = 4
 _HASHED_BUCKET = re.compile(r"bucket=\d+of(\d+)")
 
 
@@ -31,13 +30,17 @@ class Layout:
     """What a table holds and how it is cut into folders.
 
     ``key`` identifies and sorts the rows, and its first column picks the bucket. ``periods`` maps
-    further folder levels to the SQL expressions that give them.
+    further folder levels to the SQL expressions that give them. Columns named ``optional`` are
+    null where the written rows lack them. Unless a number of buckets is given, a table gets one
+    for every ``cores_per_bucket`` cores of the cluster that creates it.
     """
 
     name: str
     schema: str
     key: Sequence[str]
     periods: Mapping[str, str] = field(default_factory=dict)
+    optional: Sequence[str] = ()
+    cores_per_bucket: int = 8
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -45,9 +48,8 @@ class Layout:
 class Table:
     """The rows of one ``Layout`` at one location.
 
-    ``buckets`` applies when the table is first written or replaced, and by default follows the
-    size of the cluster. Folder names record the number, so later merges and lookups need not
-    be told.
+    ``buckets`` applies when the table is first written or replaced. Folder names record the
+    number (``bucket=3of8``), so later merges and lookups need not be told.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
@@ -67,48 +69,39 @@ class Table:
         return self._declared(self._scan(self.path)) if self.has_data() else self._empty
 
     def lookup(self, value: str | int) -> DataFrame:
-        """The rows whose first key column equals ``value``; only their bucket is read."""
-        buckets = self._stored_buckets()
-        if buckets is None:
-            return self._empty
+        """The rows whose first key column equals ``value``; only their bucket is opened."""
         column = self._empty.schema[self.layout.key[0]]
         wanted = F.lit(value).cast(column.dataType)
-        in_bucket = self._scan(self.path).where(F.col("bucket") == _bucket(wanted, buckets))
-        return self._declared(in_bucket.where(F.col(column.name) == wanted))
+        bucket = self.spark.range(1, numPartitions=1).select(
+            _bucket(wanted, self._stored_buckets()).alias("bucket")
+        )
+        return self._read_folders(self._stored_folders(bucket)).where(F.col(column.name) == wanted)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the folders that ``rows`` belong in; no other folder is read."""
-        buckets = self._stored_buckets()
-        if buckets is None:
+        """All stored rows of the folders that ``rows`` belong in; no other folder is opened."""
+        if not self.has_data():
             return self._empty
-        folder_id = f"xxhash64({', '.join(self.folder_columns)})"
-        folders = self._placed(rows, buckets).selectExpr(folder_id).distinct()
-        # One number per folder, which is less than Spark's own listing of the table holds.
-        touched = ", ".join(f"{row[0]}L" for row in folders.collect())
-        if not touched:
-            return self._empty
-        return self._declared(self._scan(self.path).where(f"{folder_id} IN ({touched})"))
+        return self._read_folders(self._stored_folders(self._placed(rows, self._stored_buckets())))
 
     def stream(self) -> DataFrame:
         """The rows of every file as it appears. A merge delivers its folders' old rows again."""
         reader = self.spark.readStream.format(self.layout.format).schema(self.stored_schema)
-        options = {**self.layout.options, "ignoreMissingFiles": "true"}
-        return self._declared(reader.options(**options).load(self.path))
+        reader = reader.options(ignoreMissingFiles=True, **self.layout.options)
+        return self._declared(reader.load(self.path))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, leaving nothing of its earlier content."""
         buckets = self._buckets
         if buckets is None:
-            buckets = max(1, self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+            cores = self.spark.sparkContext.defaultParallelism
+            buckets = max(1, cores // self.layout.cores_per_bucket)
         self._write(self._balanced(rows, buckets), self.path, "static")
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Per key, keep the stored or new row that sorts last by ``order``; the new one on a tie."""
+        """Per key, keep the stored or new row that sorts last by ``order``; on a tie, the new."""
 
         def keep_winners(stored: DataFrame, load: DataFrame) -> DataFrame:
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(
-                load.withColumn("is_new", F.lit(True))
-            )
+            both = load.withColumn("is_new", F.lit(True)).unionByName(stored, True)
             return keep_greatest(both, self.layout.key, [*order, "is_new"])
 
         self.merge(rows, keep_winners)
@@ -124,10 +117,10 @@ class Table:
         if buckets is None:
             self.replace(combine(self._empty, self._declared(rows)))
             return
-        load = checkpoint(self._declared(rows))
-        stored = self.read_near(load)
-        merged = self._balanced(combine(stored, load), buckets)
-        if stored.isEmpty():
+        load = self._declared(checkpoint(rows))
+        folders = self._stored_folders(self._placed(load, buckets))
+        merged = self._balanced(combine(self._read_folders(folders), load), buckets)
+        if not folders:
             self._write(merged, self.path, "dynamic")
             return
         with (self._folder / "_staged").work_folder(marker="complete") as stage:
@@ -145,15 +138,21 @@ class Table:
     @cached_property
     def stored_schema(self) -> StructType:
         """The declared schema together with the folder columns."""
-        return self._placed(self._empty, 1).schema
+        return self._placed(self._empty, 1).schema.toNullable()
 
     @cached_property
     def _empty(self) -> DataFrame:
         nothing = F.lit(None).cast(StructType.fromDDL(self.layout.schema)).alias("row")
-        return self.spark.range(0).select(nothing).select("row.*").limit(0)
+        return self.spark.range(1).where("false").select(nothing).select("row.*")
 
     def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._empty.columns).to(self._empty.schema)
+        absent = set(self.layout.optional) - set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
+                for name, kind in self._empty.dtypes
+            )
+        )
 
     def _stored_buckets(self) -> int | None:
         for name in self._folder.names():
@@ -162,9 +161,19 @@ class Table:
                 return int(hashed[1]) if hashed else FOLDER_PER_SERIES
         return None
 
-    def _scan(self, path: str) -> DataFrame:
+    def _stored_folders(self, placed: DataFrame) -> list[str]:
+        """The existing folders of ``placed`` rows. One name is collected per folder, not row."""
+        levels = [name for name in self.folder_columns if name in placed.columns]
+        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in levels)
+        names = placed.select(F.concat_ws("/", *parts)).distinct().collect()
+        return self._folder.existing([name for (name,) in names])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self._declared(self._scan(self.path, folders)) if folders else self._empty
+
+    def _scan(self, root: str, folders: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.format(self.layout.format).schema(self.stored_schema)
-        return reader.options(**self.layout.options).load(path)
+        return reader.options(basePath=root, **self.layout.options).load(folders or root)
 
     def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
         periods = {name: F.expr(source) for name, source in self.layout.periods.items()}
@@ -188,8 +197,12 @@ class Table:
         (stage / "published").touch()
 
 
-def _bucket(value: Column, buckets: int) -> Column:
-    if buckets == FOLDER_PER_SERIES:
-        return F.concat(F.lit("only-"), value.cast("string"))
-    number = F.pmod(F.xxhash64(value), F.lit(buckets))
-    return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
+def _bucket(value: Column, buckets: int | None) -> Column:
+    """A bucket's name. It has only characters that need no escaping in a path."""
+    if buckets:
+        number = F.pmod(F.xxhash64(value), F.lit(buckets))
+        return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
+    text = value.cast("string")
+    return F.when(text.rlike(r"\A[0-9a-z_-]{1,64}\z"), F.concat(F.lit("only-"), text)).otherwise(
+        F.concat(F.lit("sha-"), F.sha1(text))
+    )

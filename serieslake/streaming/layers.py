@@ -19,16 +19,14 @@ def land_answers(
 
     Failed answers and those of unknown runs go to the table ``rejected_answers``, with their body.
     """
-    run_days = runs.select("run_id", "source", utc_date("started_at").alias("run_date"))
-    is_ok = F.col("reason") == "ok"
+    run_days = runs.select("run_id", "source", utc_date("started_at").alias("run_date")).distinct()
+    is_ok = F.col("outcome") == "ok"
     is_orphan = is_ok & F.col("run_date").isNull()
 
     def land(batch: DataFrame) -> None:
-        decoded = answers.decode_points(batch)
         judged = checkpoint(
-            decoded.join(checkpoint(run_days.distinct()), "run_id", "left")
-            .withColumn("reason", answers.outcome(has_array=F.col("points").isNotNull()))
-            .withColumn("reason", F.when(is_orphan, "unknown_run").otherwise(F.col("reason")))
+            answers.decode_points(batch.join(checkpoint(run_days), "run_id", "left"))
+            .withColumn("outcome", F.when(is_orphan, "unknown_run").otherwise(F.col("outcome")))
             .withColumn("body", F.when(~is_ok, F.col("body")))
         )
         lake.table(ingest.REJECTED_ANSWERS).upsert(judged.where(~is_ok))

@@ -12,19 +12,18 @@ from serieslake.sources.inputs import ALL_INPUTS
 _TWO_DECIMALS = {"mom_pct", "yoy_pct"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the input tables of ``data_dir`` as views."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for table in ALL_INPUTS:
-        connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
-    return connection
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of ``sql`` in DuckDB, with the input tables of ``data_dir`` as views."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in ALL_INPUTS:
+            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, types and rows, in any order of rows."""
-    with connect(data_dir) as connection:
-        assert_same_tables(result.toArrow(), connection.sql(sql).to_arrow_table())
+    assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -35,15 +34,17 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    tipped = 0
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        for name in actual.column_names:
-            if _same(got[name], wanted[name]):
-                continue
-            assert name in _TWO_DECIMALS and None not in (got[name], wanted[name]), (name, got, wanted)
-            assert math.isclose(abs(got[name] - wanted[name]), 0.01, rel_tol=1e-3), (got, wanted)
-            tipped += 1
-    assert tipped <= 1 + actual.num_rows // 200, "too many differences to be ties"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if actual[name].equals(expected[name]):
+            continue
+        pairs = enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist()))
+        different = [(row, got, wanted) for row, (got, wanted) in pairs if not _same(got, wanted)]
+        for row, got, wanted in different:
+            context = (name, actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert name in _TWO_DECIMALS and None not in (got, wanted), context
+            assert math.isclose(abs(got - wanted), 0.01, rel_tol=1e-3), context
+        assert len(different) <= 1 + actual.num_rows // 200, "too many differences to be ties"
 
 
 def _same(got: object, wanted: object) -> bool:
@@ -53,7 +54,7 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     plain = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
