@@ -4,6 +4,8 @@ Months are handled as consecutive integers (*month numbers*), which group, sort
 cheaply, and are turned into ``yyyy-MM`` text only after aggregation.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,8 @@ def month_number_of(label: str) -> int:
     if not 1 <= month <= 12:
         raise ValueError(f"Not a month: {label!r}")
     return year * 12 + month - 1
+
+
+def first_day(month: int) -> date:
+    """The date on which a month number begins."""
+    return date(month // 12, month % 12 + 1, 1)

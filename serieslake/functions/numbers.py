@@ -1,19 +1,15 @@
 """Parsing and arithmetic that give null instead of failing, with or without ANSI mode."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters of source-code literals (30d, 1.5f, 0x1p3), which a plain cast would take for numbers.
-_LITERAL_LETTERS = "dDfFxX"
+# Marks source-code literals (30d, 1.5f, 0x1p3), which a plain cast would take for numbers.
+_CODE_LITERAL = "[0-9.][dDfFxX]"
 
 
 def parse_number(text: Column) -> Column:
     """Trimmed decimal text, NaN or Infinity as a double; null for anything else."""
-    has_letter = reduce(operator.or_, (text.contains(letter) for letter in _LITERAL_LETTERS))
-    return F.when(~has_letter | F.lower(text).contains("inf"), text.try_cast("double"))
+    return F.when(~text.rlike(_CODE_LITERAL), text.try_cast("double"))
 
 
 def is_finite(number: Column | str = "value") -> Column:

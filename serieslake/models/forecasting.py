@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_year
 from serieslake.functions.numbers import is_finite, varies
-from serieslake.operators.indicators import by_month, month_before, monthly_closes
+from serieslake.operators.indicators import monthly_closes
+from serieslake.operators.series import by_month, month_before
 
 # Years of the same calendar month that make up the seasonal change.
 _SEASON_YEARS = 6
@@ -21,6 +22,7 @@ _SHARPNESS = 12
 def series_autoregression(silver: DataFrame, min_pairs: int = 12) -> DataFrame:
     """Regress each series' monthly change on the one before it, and forecast the next close."""
     earlier_of_pair = F.when(F.col("change").isNotNull(), F.col("earlier"))
+    next_change = F.col("intercept") + F.col("slope") * F.col("change")
     return (
         monthly_closes(silver)
         .withColumn("earlier", month_before("change"))
@@ -41,7 +43,7 @@ def series_autoregression(silver: DataFrame, min_pairs: int = 12) -> DataFrame:
             "intercept",
             "slope",
             month_label(F.col("month") + 1).alias("forecast_month"),
-            (F.col("close") + F.col("intercept") + F.col("slope") * F.col("change")).alias("forecast"),
+            (F.col("close") + next_change).alias("forecast"),
         )
     )
 
@@ -71,14 +73,14 @@ def with_forecasts(closes: DataFrame) -> DataFrame:
         "season": seasonal,
         "corrected_season": seasonal + carried_over("surprise"),
     }
+    misses = {name: F.abs(F.col("change") - F.col(name)) for name in experts}
     scored = (
         closes.withColumn("seasonal", F.avg("change").over(season.rowsBetween(-_SEASON_YEARS, -1)))
         .withColumn("surprise", F.col("change") - seasonal)
-        .withColumns({f"last_{name}": month_before(name) for name in ("close", "change", "surprise")})
+        .withColumn("previous_close", month_before("close"))
+        .withColumns({f"last_{name}": month_before(name) for name in ("change", "surprise")})
         .withColumns({name: F.coalesce(guess, F.lit(0.0)) for name, guess in experts.items()})
-        .withColumns(
-            {f"{name}_error": F.sum(F.abs(F.col("change") - F.col(name))).over(lately) for name in experts}
-        )
+        .withColumns({f"{name}_error": F.sum(miss).over(lately) for name, miss in misses.items()})
     )
     least_error = F.least(*(f"{name}_error" for name in experts))
     weights = {
@@ -86,15 +88,12 @@ def with_forecasts(closes: DataFrame) -> DataFrame:
         for name in experts
     }
     change = sum(weight * F.col(name) for name, weight in weights.items()) / sum(weights.values())
-    return scored.withColumn("forecast", F.col("last_close") + change).select(
-        *closes.columns,
-        F.col("last_close").alias("previous_close"),
-        F.when(is_finite("forecast"), F.col("forecast")).otherwise(F.col("last_close")).alias("forecast"),
-    )
+    forecast = F.col("previous_close") + F.when(is_finite(change), change).otherwise(0.0)
+    return scored.select(*closes.columns, "previous_close", forecast.alias("forecast"))
 
 
 def backtest(silver: DataFrame, test_year: int, min_history: int = 36) -> DataFrame:
-    """Forecast and actual close per month of ``test_year``, for series with enough closes before."""
+    """Forecast and actual close per month of ``test_year``, for series with enough history."""
     year = month_year(F.col("month"))
     history = F.count_if(year < test_year).over(Window.partitionBy("series_code"))
     return (
@@ -102,5 +101,6 @@ def backtest(silver: DataFrame, test_year: int, min_history: int = 36) -> DataFr
         .withColumn("history", history)
         .where((year == test_year) & (F.col("history") >= min_history))
         .where(F.col("previous_close").isNotNull())
-        .select("series_code", month_label(), "previous_close", F.col("close").alias("actual"), "forecast")
+        .withColumnRenamed("close", "actual")
+        .select("series_code", month_label(), "previous_close", "actual", "forecast")
     )

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_number
 from serieslake.functions.numbers import is_finite
-from serieslake.operators.cleaning import PRECEDENCE, contending_points
-from serieslake.operators.indicators import aggregate_months, finite_monthly_means, month_before
-from serieslake.operators.money import INFLATION
-from serieslake.operators.serving import for_series
+from serieslake.functions.precedence import PRECEDENCE
+from serieslake.operators.cleaning import daily_contenders
+from serieslake.operators.indicators import finite_monthly_means
+from serieslake.operators.series import INFLATION, aggregate_months, for_series, month_before
 from serieslake.schemas import OBSERVATION_KEY
 from serieslake.session import checkpoint
 
@@ -123,23 +123,26 @@ def _fit_bridges(history: DataFrame, rates: DataFrame, misses: DataFrame) -> Dat
     )
     months = F.col("months")
     explained = F.try_divide((F.col("slope") * F.col("deviation")) ** 2, "miss_variance")
-    log_evidence = F.least(-(months * F.log1p(-explained) + F.log(months)) / 2, F.lit(_MAX_LOG_EVIDENCE))
+    bic_gain = -months * F.log1p(-explained) - F.log(months)
+    log_evidence = F.least(bic_gain / 2, F.lit(_MAX_LOG_EVIDENCE))
     usable = (months >= _MIN_MONTHS) & (F.col("pace") >= _FAST_OBSERVATIONS) & explained.isNotNull()
     return fits.where(usable).withColumn("evidence", F.exp(log_evidence))
 
 
-def _known_points(silver: DataFrame, bronze: DataFrame, first_run: date, inflation_code: str) -> DataFrame:
+def _known_points(
+    silver: DataFrame, bronze: DataFrame, first_run: date, inflation_code: str
+) -> DataFrame:
     """The recent finite values that each run date knew. Points dated ahead are left out."""
     since = (first_run.replace(day=1) - timedelta(days=1)).replace(day=1)
     stored = silver.where(is_finite()).select(*OBSERVATION_KEY, "value", "run_date")
-    fetched = contending_points(bronze, per=["run_date"], finite=True)
+    fetched = daily_contenders(bronze).where(is_finite())
     recent = (F.col("obs_date") >= since) | (F.col("series_code") == inflation_code)
     points = fetched.unionByName(stored, allowMissingColumns=True)
     return points.where(recent & (F.col("obs_date") <= F.col("run_date")))
 
 
 def _latest_by_day(published: DataFrame, last_run: date | None) -> DataFrame:
-    """For every day up to ``last_run``, the ``latest`` month and value that one series had given."""
+    """For every day up to ``last_run``, the ``latest`` month and value published by then."""
     in_order = Window.partitionBy("series_code").orderBy("run_date")
     day_before_next = F.date_sub(F.lead("run_date").over(in_order), 1)
     return (
@@ -162,8 +165,9 @@ def _corrections(points: DataFrame, bridges: DataFrame) -> DataFrame:
         (F.col("slope") * F.greatest(-limit, F.least(unusual, limit))).alias("vote"),
         "evidence",
     )
+    evidence = F.col("evidence")
     return votes.groupBy("run_date").agg(
-        (F.sum(F.col("evidence") * F.col("vote")) / F.sum(F.col("evidence") + 1)).alias("correction"),
+        (F.sum(evidence * F.col("vote")) / F.sum(evidence + 1)).alias("correction"),
         F.count("*").alias("series_used"),
     )
 
@@ -184,6 +188,7 @@ def _running_means(points: DataFrame) -> DataFrame:
     booked |= {f"base_{name}": F.when(is_base, change) for name, change in changes.items()}
     so_far = Window.partitionBy("series_code", "target").orderBy("day")
     running = {name: F.sum(name).over(so_far) for name in booked}
+    day_before_next = F.date_sub(F.lead("day").over(so_far), 1)
     return (
         points.withColumn("known", F.lag("value").over(sightings))
         .where(~F.col("known").eqNullSafe(F.col("value")))
@@ -195,7 +200,7 @@ def _running_means(points: DataFrame) -> DataFrame:
         .select(
             "series_code",
             "day",
-            F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.last_day("target")).alias("until"),
+            F.coalesce(day_before_next, F.last_day("target")).alias("until"),
             (running["total"] / running["size"]).alias("mean"),
             (running["base_total"] / running["base_size"]).alias("previous_mean"),
         )

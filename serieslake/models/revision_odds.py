@@ -1,6 +1,6 @@
 """The chance that a newly published value will soon be revised.
 
-Series differ widely in how often they are revised, and most have few releases to judge by. A
+Series differ widely in how often they are revised, and most have few releases to go by. A
 beta-binomial model pulls each series' own share towards the overall one, by as much as the spread
 between series warrants.
 """
@@ -21,7 +21,7 @@ _LEAST_CORRELATION, _GREATEST_CORRELATION = 1e-3, 0.5
 
 
 def label_releases(bronze: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per watched observation: when it was ``first_seen``, and whether it was ``revised`` in time."""
+    """Per watched observation: when it was ``first_seen``, and if it was ``revised`` in time."""
     in_time = F.datediff("appeared", "first_seen") <= horizon_days
     releases = (
         served_values(bronze)
@@ -66,7 +66,7 @@ def revision_risk(
 
 
 def _fit_prior(records: DataFrame) -> tuple[float, float]:
-    """The overall revised share and the number of releases it is worth, by the method of moments."""
+    """The overall revised share and how many releases it is worth, by the method of moments."""
     releases, revisions = F.col("releases").cast("double"), F.col("revisions").cast("double")
     series, total, revised, size_squares, share_squares = records.agg(
         F.count("*"),

@@ -60,7 +60,8 @@ def common_factors(profiles: DataFrame, months: Months, factors: int = 3) -> Dat
             products += points.T @ points
             count += len(points)
         cells = np.arange(products.size)
-        yield pa.record_batch({"cell": cells, "total": products.ravel(), "series": cells * 0 + count})
+        counts = np.full(products.size, count)
+        yield pa.record_batch({"cell": cells, "total": products.ravel(), "series": counts})
 
     cells = (
         profiles.select("profile")

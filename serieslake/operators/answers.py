@@ -1,13 +1,17 @@
 """The provider's answers: matching them to requests, judging them and decoding their points."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake import schemas
+from serieslake.functions.addresses import address_of
 from serieslake.functions.strict_json import is_json_array, parse_array
 from serieslake.operators.relational import keep_greatest, with_columns_once
-from serieslake.sources.landed_files import FieldNames, landed_path
-from serieslake.sources.provider import AnswerSource
+from serieslake.schemas import POINTS, FieldNames
+
+# Takes planned requests and gives rows of ``schemas.RESPONSES``, which may hold other answers too.
+AnswerSource = Callable[[DataFrame], DataFrame]
 
 _REQUEST_KEY = ["run_id", "series_code"]
 
@@ -33,7 +37,7 @@ def with_outcome(answers: DataFrame) -> DataFrame:
 
 def decode_points(answers: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
     """Add each answer's ``outcome`` and, if that is ok, its ``points`` as untouched text."""
-    points = parse_array(F.col("body"), names.points_type).cast(schemas.POINTS)
+    points = parse_array(F.col("body"), names.points_type).cast(POINTS)
     decoded = with_columns_once(answers, points=F.when(F.col("http_status") == 200, points))
     return decoded.withColumn("outcome", outcome(has_array=F.col("points").isNotNull()))
 
@@ -41,7 +45,8 @@ def decode_points(answers: DataFrame, names: FieldNames = FieldNames()) -> DataF
 def match_answers(requests: DataFrame, judged: DataFrame) -> DataFrame:
     """Each request with its last answer among ``judged``, or with the outcome ``no_answer``."""
     last = keep_greatest(judged, _REQUEST_KEY, ["response_id"])
-    return requests.join(last, _REQUEST_KEY, "left").fillna({"outcome": "no_answer"})
+    # Answers compress so well that their size on disk would pass for small enough to broadcast.
+    return requests.join(last.hint("merge"), _REQUEST_KEY, "left").fillna({"outcome": "no_answer"})
 
 
 def fetch_series(requests: DataFrame, source: AnswerSource) -> DataFrame:
@@ -65,10 +70,12 @@ def to_envelopes(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_manifest(landed: DataFrame) -> DataFrame:
-    """What landed where: series, run date, source, logical path and point count of each row."""
-    run = ["run_id"] if "run_id" in landed.columns else []
-    path = landed_path(F.col("series_code"), F.col("run_date"))
-    point_count = F.array_size("points").cast("bigint")
+    """What landed where: each row's run (if known), series, run date, source, path and size."""
     return landed.select(
-        *run, "series_code", "run_date", "source", path.alias("path"), point_count.alias("point_count")
+        *(name for name in landed.columns if name == "run_id"),
+        "series_code",
+        "run_date",
+        "source",
+        address_of(F.col("series_code"), F.col("run_date")).alias("path"),
+        F.array_size("points").cast("bigint").alias("point_count"),
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_number, parse_day
+from serieslake.functions.precedence import PRECEDENCE
 from serieslake.functions.text import is_blank
 from serieslake.operators import cleaning
 from serieslake.operators.relational import keep_greatest, with_columns_once
-from serieslake.schemas import SNAPSHOT_KEY
+from serieslake.schemas import OBSERVATION_KEY, SNAPSHOT_KEY
 
 # 2**14 registers per sketch: a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -135,7 +136,8 @@ def overlap_by_run_month(bronze: DataFrame) -> DataFrame:
 def snapshots_to_keep(bronze: DataFrame) -> DataFrame:
     """The snapshots that hold a winning point or are their series' newest; they rebuild silver."""
     winners = cleaning.dedup_observations(cleaning.contending_points(bronze))
-    newest = keep_greatest(bronze.select(*SNAPSHOT_KEY), ["series_code"], ["run_date", "snapshot_id"])
+    headers = bronze.select(*SNAPSHOT_KEY)
+    newest = keep_greatest(headers, ["series_code"], ["run_date", "snapshot_id"])
     reasons = winners.select(*SNAPSHOT_KEY, F.lit(False).alias("is_newest")).unionByName(
         newest.withColumn("is_newest", F.lit(True))
     )
@@ -143,3 +145,21 @@ def snapshots_to_keep(bronze: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_newest")).alias("winning_points"),
         F.bool_or("is_newest").alias("is_newest"),
     )
+
+
+def contested_observations(bronze: DataFrame) -> DataFrame:
+    """Silver rows whose newest run date gave several values, so that only the tie-break decided.
+
+    Each has silver's ``value`` and the ``min_value`` and ``max_value`` served on that run date.
+    """
+    per_run_date = (
+        cleaning.contending_points(bronze)
+        .groupBy(*OBSERVATION_KEY, "run_date")
+        .agg(
+            F.max_by("value", F.struct(*PRECEDENCE)).alias("value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+    newest = keep_greatest(per_run_date, OBSERVATION_KEY, ["run_date"])
+    return newest.where(F.col("min_value") != F.col("max_value"))

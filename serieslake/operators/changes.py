@@ -1,60 +1,61 @@
 """What a new load changes in silver, and which months of gold that restates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label
 from serieslake.operators import indicators
+from serieslake.operators.series import aggregate_months
 from serieslake.schemas import GOLD_COLUMNS, OBSERVATION_KEY
 
 
-def silver_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ``winners`` of a load that enter silver, each with its ``action`` and ``old_value``.
+def alters_a_number() -> Column:
+    """Whether a row of ``merge_observations`` has a value that silver did not have."""
+    return F.col("action").isin("inserted", "updated")
+
+
+def merge_observations(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """``stored`` rows with a load's ``winners`` merged in, and each ``action`` and ``old_value``.
 
     A winner is ``inserted`` if its series and date are new. It replaces a stored row that is not
     from a later snapshot, and is then ``confirmed`` if the numbers are equal, else ``updated``.
+    All other stored rows are ``kept``.
     """
-    origin = F.struct("run_date", "snapshot_id")
-    old = stored.select(*OBSERVATION_KEY, F.col("value").alias("old_value"), origin.alias("old_origin"))
-    is_new = F.col("old_value").isNull()
+    version = F.struct(F.struct("run_date", "snapshot_id").alias("origin"), "source", "value")
+    old, new = F.col("old"), F.col("new")
     action = (
-        F.when(is_new, "inserted")
-        .when(F.col("value") == F.col("old_value"), "confirmed")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull() | (old["origin"] > new["origin"]), "kept")
+        .when(new["value"] == old["value"], "confirmed")
         .otherwise("updated")
     )
     return (
-        winners.join(old, OBSERVATION_KEY, "left")
-        .where(is_new | (origin >= F.col("old_origin")))
-        .select(*winners.columns, action.alias("action"), "old_value")
+        stored.select(*OBSERVATION_KEY, version.alias("old"))
+        .join(winners.select(*OBSERVATION_KEY, version.alias("new")), OBSERVATION_KEY, "full")
+        .withColumns({"action": action, "old_value": old["value"]})
+        .withColumn("row", F.when(F.col("action") == "kept", old).otherwise(new))
+        .select(*OBSERVATION_KEY, "row.origin.*", "row.source", "row.value", "action", "old_value")
     )
 
 
-def touched_months(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """New statistics and ``old_avg_value`` of the months in which ``changes`` alter any number.
+def touched_months(merged: DataFrame) -> DataFrame:
+    """New statistics and ``old_avg_value`` of the months in which a merge altered any number.
 
-    ``stored`` must hold all stored observations of those months.
+    ``merged`` comes from ``merge_observations`` and must hold those months whole.
     """
-    effective = changes.where(F.col("action") != "confirmed").select(
-        *OBSERVATION_KEY, F.col("value").alias("new_value")
-    )
-    merged = (
-        stored.select(*OBSERVATION_KEY, F.col("value").alias("old_value"))
-        .join(effective, OBSERVATION_KEY, "full")
-        .withColumn("value", F.coalesce("new_value", "old_value"))
-    )
     figures = {**indicators.gold_figures(), "old_avg_value": F.avg("old_value")}
     return (
-        indicators.aggregate_months(merged, altered=F.count("new_value"), **figures)
-        .where(F.col("altered") > 0)
+        aggregate_months(merged, touched=F.bool_or(alters_a_number()), **figures)
+        .where("touched")
         .select("series_code", month_label(), *figures)
     )
 
 
-def restated_months(gold: DataFrame, touched: DataFrame) -> DataFrame:
-    """The gold rows that ``touched`` months bring, with their ``old_avg_value`` and a ``reason``.
+def restate_months(gold: DataFrame, touched: DataFrame) -> DataFrame:
+    """``gold`` with the ``touched`` months merged in, and each ``old_avg_value`` and ``reason``.
 
     A touched month is ``new`` or ``changed``. The month after it ``follows``: its own figures
-    stand, but its base for the month-over-month change has moved.
+    stand, but the base of its change has moved. Other rows keep their values and have no reason.
     """
     reason = F.when(F.col("old_avg_value").isNull(), "new").otherwise("changed")
     standing = gold.withColumn("old_avg_value", F.col("avg_value")).select(*touched.columns)
@@ -69,6 +70,5 @@ def restated_months(gold: DataFrame, touched: DataFrame) -> DataFrame:
         .withColumn("reason", F.coalesce("reason", follows))
         .transform(indicators.with_previous)
         .transform(indicators.with_pct_change)
-        .where(F.col("reason").isNotNull())
         .select(*GOLD_COLUMNS, "old_avg_value", "reason")
     )

@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import DAY_PATTERN, parse_day
-from serieslake.functions.numbers import is_finite, parse_number
+from serieslake.functions.numbers import parse_number
+from serieslake.functions.precedence import HIGH_BITS, PRECEDENCE, packed, unpacked
 from serieslake.operators.relational import keep_greatest, with_columns_once
 from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS, SNAPSHOT_KEY
 
-# Among the points that give a value for one series and day, the last in this order wins.
-PRECEDENCE = ("run_date", "snapshot_id", "position")
-
-# Width and offset of each part of PRECEDENCE in the 63-bit rank of ``contending_points``.
-_RANK_FIELDS = {"run_date": (7, 56), "snapshot_id": (48, 8), "position": (8, 0)}
+_POINT = [*OBSERVATION_KEY, "value", *PRECEDENCE]
 
 
 def distinct_snapshots(bronze: DataFrame) -> DataFrame:
@@ -69,54 +66,44 @@ def dedup_observations(
 
 
 def contending_points(
-    bronze: DataFrame, per: Sequence[str] = (), *, finite: bool = False, with_first: bool = False
+    bronze: DataFrame, per: Sequence[str] = (), with_first: bool = False
 ) -> DataFrame:
-    """A small subset of the valid points that holds the last one of each series and day.
-
-    ``per`` names further columns (of ``bronze``, or ``value``) within which the last point is
-    kept, ``with_first`` keeps the first point as well, and ``finite`` ignores NaN and infinities.
-    The result has the observation key, ``value``, the ``PRECEDENCE`` columns and ``per``.
+    """The valid points without their copies: only the last sighting of each date and value text.
 
-    Fetch windows overlap, so nearly all points are copies. Comparing them by three columns would
-    make Spark sort every one. Instead the low bits of the three are packed into one integer, which
-    a hash aggregate can maximise, and the high bits, which seldom differ, join the grouping key so
-    that any ids are handled exactly. A day has only one spelling, so it is parsed afterwards.
+    Fetch windows overlap, so nearly all points are copies. They are folded where they are read,
+    before the shuffle and before any text is parsed. Copies that differ in one of the snapshot
+    columns ``per`` stay apart, and ``with_first`` keeps each first sighting as well.
     """
-    parts = {name: F.col(name).cast("long") for name in PRECEDENCE}
-    parts["run_date"] = F.unix_date("run_date").cast("long")
-    rank, high_bits, restored = F.lit(0), {}, {}
-    for name, (width, offset) in _RANK_FIELDS.items():
-        mask = (1 << width) - 1
-        rank += F.shiftleft(parts[name].bitwiseAND(mask), offset)
-        high_bits[f"{name}_high"] = F.shiftright(parts[name], width)
-        low_bits = F.shiftright("rank", offset).bitwiseAND(mask)
-        restored[name] = F.shiftleft(f"{name}_high", width) + low_bits
-
-    usable = is_finite() if finite else F.col("value").isNotNull()
-    ranked = (
+    spelling = ["series_code", "date_text", "value_text", *per, *HIGH_BITS]
+    ends = [F.min("rank"), F.max("rank")] if with_first else [F.max("rank")]
+    sightings = (
         flatten_points(bronze)
-        .withColumn("value", parse_number(F.col("value_text")))
-        .withColumns({"rank": F.when(usable, rank), **high_bits})
-    )
-    picks = [(F.max, F.max_by), (F.min, F.min_by)] if with_first else [(F.max, F.max_by)]
-    ends = [
-        F.struct(pick("rank").alias("rank"), pick_by("value", "rank").alias("value"))
-        for pick, pick_by in picks
-    ]
-    extra = [name for name in per if name not in (*PRECEDENCE, "value")]
-    kept = (
-        ranked.groupBy("series_code", "date_text", *per, *high_bits)
+        .withColumns(packed())
+        .groupBy(*spelling)
         .agg(F.array(*ends).alias("ends"))
-        .select("series_code", "date_text", *extra, *high_bits, F.inline("ends"))
+        .select(*spelling, F.explode("ends").alias("rank"))
+        .withColumns(unpacked())
     )
-    return valid_points(with_columns_once(kept, obs_date=parse_day(F.col("date_text")))).select(
-        *OBSERVATION_KEY,
-        "value",
-        F.date_from_unix_date(restored["run_date"].cast("int")).alias("run_date"),
-        restored["snapshot_id"].alias("snapshot_id"),
-        restored["position"].cast("int").alias("position"),
-        *extra,
+    return valid_points(type_points(sightings)).select(*_POINT, *per)
+
+
+def daily_contenders(bronze: DataFrame) -> DataFrame:
+    """The last valid point per series, day and run date, and seldom one that it supersedes.
+
+    Unlike ``contending_points`` this also folds points that disagree, so an observation keeps
+    about one row per run date however many different values it was given.
+    """
+    group = ["series_code", "date_text", "run_date", *HIGH_BITS]
+    lasts = (
+        flatten_points(bronze)
+        .withColumns({"value": parse_number(F.col("value_text")), **packed()})
+        .withColumn("rank", F.when(F.col("value").isNotNull(), F.col("rank")))
+        .groupBy(*group)
+        .agg(F.max("rank").alias("rank"), F.max_by("value", "rank").alias("value"))
+        .withColumns(unpacked())
     )
+    dated = with_columns_once(lasts, obs_date=parse_day(F.col("date_text")))
+    return valid_points(dated).select(*_POINT)
 
 
 def winning_points(bronze: DataFrame) -> DataFrame:

@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import month_number_of
+from serieslake.functions.dates import first_day, month_number_of
 from serieslake.functions.numbers import dot, is_finite, total, varies
 from serieslake.operators import neighbours
 from serieslake.operators.components import connected_components
-from serieslake.operators.decomposition import histories
-from serieslake.operators.indicators import aggregate_months, monthly_closes
-from serieslake.operators.money import EXCHANGE_RATE, INFLATION, POLICY_RATE
+from serieslake.operators.indicators import monthly_closes
 from serieslake.operators.relational import with_columns_once, with_group_totals
+from serieslake.operators.series import EXCHANGE_RATE, INFLATION, POLICY_RATE, histories
 from serieslake.session import checkpoint
 
 HEADLINE_SERIES = (POLICY_RATE, EXCHANGE_RATE, INFLATION)
@@ -80,21 +78,17 @@ def change_profiles(silver: DataFrame, months: Months) -> DataFrame:
     A profile is the array of those changes, standardised to mean 0 and population deviation 1.
     """
     count = len(months.numbers)
-    start, stop = (
-        date(month // 12, month % 12 + 1, 1) for month in (months.numbers[0] - 1, months.numbers.stop)
+    start, stop = first_day(months.numbers.start - 1), first_day(months.numbers.stop)
+    closes = monthly_closes(silver.where((F.col("obs_date") >= start) & (F.col("obs_date") < stop)))
+    changes, centred = F.col("history.change"), F.col("centred")
+    rows = histories(closes.where(F.col("change").isNotNull()), "month", "change").where(
+        (F.array_size(changes) == count) & (F.array_min(changes) < F.array_max(changes))
     )
-    within = silver.where((F.col("obs_date") >= start) & (F.col("obs_date") < stop) & is_finite())
-    closes = aggregate_months(within, close=F.max_by("value", "obs_date"))
-    complete = histories(closes, "month", "close").where(F.array_size("history") == count + 1)
-
-    later, earlier = F.slice("history.close", 2, count), F.slice("history.close", 1, count)
-    rows = with_columns_once(complete, changes=F.zip_with(later, earlier, lambda a, b: a - b))
-    rows = rows.where(F.array_min("changes") < F.array_max("changes"))
-    rows = with_columns_once(rows, mean=total(F.col("changes")) / count)
-    rows = with_columns_once(rows, centred=F.transform("changes", lambda x: x - F.col("mean")))
-    rows = with_columns_once(rows, deviation=F.sqrt(dot(F.col("centred"), F.col("centred")) / count))
+    rows = with_columns_once(rows, mean=total(changes) / count)
+    rows = with_columns_once(rows, centred=F.transform(changes, lambda x: x - F.col("mean")))
+    rows = with_columns_once(rows, deviation=F.sqrt(dot(centred, centred) / count))
     return rows.where(is_finite("deviation") & (F.col("deviation") > 0)).select(
-        "series_code", F.transform("centred", lambda x: x / F.col("deviation")).alias("profile")
+        "series_code", F.transform(centred, lambda x: x / F.col("deviation")).alias("profile")
     )
 
 

@@ -1,6 +1,6 @@
 """Connected components of a graph given as a DataFrame of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.session import checkpoint
@@ -15,8 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Both sides of the joins are checkpoints, which lets Spark split the partition of a large hub.
     """
-    links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
+    links = _downward_links(edges, F.col("a"), F.col("b"))
     while True:
         parents = checkpoint(links.groupBy("node").agg(F.min("root").alias("parent")))
         to_parent = F.col("root") == F.col("node_parent")
@@ -27,5 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if joined.where(~to_parent | F.col("root_parent").isNotNull()).isEmpty():
             return links
-        moved = joined.select(F.greatest(upper, lower).alias("node"), F.least(upper, lower).alias("root"))
-        links = checkpoint(moved.where(F.col("node") != F.col("root")).distinct())
+        links = _downward_links(joined, upper, lower)
+
+
+def _downward_links(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Each edge once, from its greater end (``node``) to its lesser (``root``), without loops."""
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    return checkpoint(edges.where(one != other).select(*ends).distinct())

@@ -3,18 +3,13 @@
 Each needs one shuffle, by series; the later windows and groupings reuse it.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label
 from serieslake.functions.numbers import is_finite
-from serieslake.operators.indicators import aggregate_months
 from serieslake.operators.relational import table_total
-
-
-def by_date() -> WindowSpec:
-    """Each series' observations in date order."""
-    return Window.partitionBy("series_code").orderBy("obs_date")
+from serieslake.operators.series import aggregate_months, by_date
 
 
 def rolling_stats(silver: DataFrame, days: int = 90) -> DataFrame:

@@ -6,84 +6,74 @@ to NumPy.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label
 from serieslake.functions.numbers import is_finite
-from serieslake.operators.indicators import (
-    aggregate_months,
-    by_month,
-    finite_monthly_means,
-)
+from serieslake.operators.indicators import finite_monthly_means, monthly_closes
+from serieslake.operators.series import by_month, histories
 
 
-def histories(rows: DataFrame, order: str, *columns: str) -> DataFrame:
-    """One row per series, whose ``history`` lists ``order`` and ``columns`` in that order."""
-    history = F.sort_array(F.collect_list(F.struct(order, *columns)))
-    # Lists do not shrink when they are combined, so the rows are shuffled as they are.
-    return rows.repartition("series_code").groupBy("series_code").agg(history.alias("history"))
-
+def _along_series(
+    rows: DataFrame, order: str, column: str, kernel: Callable[[np.ndarray], tuple], *results: str
+) -> DataFrame:
+    """Add the series' ``length`` and the ``results`` that ``kernel`` derives from its ``column``.
 
-def along_history(kernel: Callable[[np.ndarray], np.ndarray], values: str) -> Column:
-    """Apply ``kernel`` to the array of doubles in ``values``, giving an array of doubles."""
+    The kernel takes a series' values in order and returns one equally long list per result.
+    """
 
-    @F.pandas_udf("array<double>")
-    def apply(batch: pd.Series) -> pd.Series:
-        return batch.map(kernel)
+    @F.pandas_udf(", ".join(f"{name} array<double>" for name in results))
+    def apply(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([kernel(values) for values in batch], columns=results)
 
-    return apply(values)
+    zipped = F.arrays_zip("history", *(F.col("derived")[name].alias(name) for name in results))
+    return (
+        histories(rows, order, column)
+        .withColumns({"derived": apply(f"history.{column}"), "length": F.array_size("history")})
+        .select("series_code", "length", F.inline(zipped))
+        .select("series_code", "length", "history.*", *results)
+    )
 
 
 def exponential_smoothing(
     silver: DataFrame, level_weight: float = 0.3, slope_weight: float = 0.1
 ) -> DataFrame:
-    """Holt's linear smoothing: ``level``, ``slope`` and the value expected, per observation."""
-
-    @F.pandas_udf("level array<double>, slope array<double>")
-    def smooth(batch: pd.Series) -> pd.DataFrame:
-        tracks = [_holt(values.tolist(), level_weight, slope_weight) for values in batch]
-        return pd.DataFrame(tracks, columns=["level", "slope"])
-
-    level, slope, step = F.col("track.level"), F.col("track.slope"), F.col("step")
-    return (
-        histories(silver.where(is_finite()), "obs_date", "value")
-        .withColumn("track", smooth("history.value"))
-        .select("series_code", "track", F.posexplode("history").alias("step", "point"))
-        .select(
-            "series_code",
-            "point.*",
-            (F.get(level, step - 1) + F.get(slope, step - 1)).alias("expected_value"),
-            level[step].alias("level"),
-            slope[step].alias("slope"),
-        )
-    )
-
-
-def _holt(values: list[float], level_weight: float, slope_weight: float) -> tuple[list, list]:
-    level, slope = values[0], 0.0
-    levels, slopes = [level], [slope]
-    for value in values[1:]:
-        previous = level
-        level = level_weight * value + (1 - level_weight) * (previous + slope)
-        slope = slope_weight * (level - previous) + (1 - slope_weight) * slope
+    """Holt's linear smoothing: ``expected_value``, ``level`` and ``slope`` per observation."""
+    kernel = partial(_holt, level_weight=level_weight, slope_weight=slope_weight)
+    return _along_series(
+        silver.where(is_finite()), "obs_date", "value", kernel, "expected_value", "level", "slope"
+    ).drop("length")
+
+
+def _holt(values: np.ndarray, level_weight: float, slope_weight: float) -> tuple[list, list, list]:
+    first, *later = values.tolist()
+    expectations, levels, slopes = [None], [first], [0.0]
+    for value in later:
+        expected = levels[-1] + slopes[-1]
+        level = level_weight * value + (1 - level_weight) * expected
+        slopes.append(slope_weight * (level - levels[-1]) + (1 - slope_weight) * slopes[-1])
         levels.append(level)
-        slopes.append(slope)
-    return levels, slopes
+        expectations.append(expected)
+    return expectations, levels, slopes
 
 
-def trend_cycle_split(silver: DataFrame, smoothness: float = 14_400, min_months: int = 24) -> DataFrame:
+def trend_cycle_split(
+    silver: DataFrame, smoothness: float = 14_400, min_months: int = 24
+) -> DataFrame:
     """The Hodrick-Prescott ``trend`` of each series' monthly means, and the ``cycle`` around it."""
-    trend = along_history(lambda means: _hodrick_prescott(means, smoothness), "history.avg_value")
+
+    def kernel(means: np.ndarray) -> tuple[np.ndarray]:
+        return (_hodrick_prescott(means, smoothness),)
+
     return (
-        histories(finite_monthly_means(silver), "month", "avg_value")
-        .where(F.array_size("history") >= min_months)
-        .withColumn("trend", trend)
-        .select("series_code", F.inline(F.arrays_zip("history", "trend")))
-        .select("series_code", month_label("history.month"), "history.avg_value", "trend")
+        _along_series(finite_monthly_means(silver), "month", "avg_value", kernel, "trend")
+        .where(F.col("length") >= min_months)
+        .select("series_code", month_label(), "avg_value", "trend")
         .withColumn("cycle", F.col("avg_value") - F.col("trend"))
     )
 
@@ -125,19 +115,19 @@ def level_shifts(silver: DataFrame, min_segment: int = 6, min_months: int = 24)
     The split minimises the squared distances from the segment means plus, per cut, ``2 ln(n)``
     times the variance of the series' ``n`` closes.
     """
-    closes = aggregate_months(silver.where(is_finite()), close=F.max_by("value", "obs_date"))
-    segment = along_history(lambda values: _segment_starts(values, min_segment), "history.close")
+
+    def kernel(closes: np.ndarray) -> tuple[np.ndarray]:
+        return (_segment_starts(closes, min_segment),)
+
     return (
-        histories(closes, "month", "close")
-        .where(F.array_size("history") >= min_months)
-        .withColumn("segment", segment)
-        .select("series_code", F.inline(F.arrays_zip("history", "segment")))
+        _along_series(monthly_closes(silver), "month", "close", kernel, "segment")
+        .where(F.col("length") >= min_months)
         .groupBy("series_code", "segment")
         .agg(
-            month_label(F.min("history.month")).alias("first_month"),
-            month_label(F.max("history.month")).alias("last_month"),
+            month_label(F.min("month")).alias("first_month"),
+            month_label(F.max("month")).alias("last_month"),
             F.count("*").cast("int").alias("month_count"),
-            F.avg("history.close").alias("mean_value"),
+            F.avg("close").alias("mean_value"),
         )
         .drop("segment")
     )

@@ -1,48 +1,53 @@
-"""How fetching behaves: streaks of failures, latency and the most fetched series."""
+"""How fetching behaves: streaks of failures, latency, changing formats and popular series."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import utc_date
+from serieslake.functions.strict_json import parse_array
 from serieslake.operators.answers import outcome
 from serieslake.operators.relational import table_total
+from serieslake.schemas import FieldNames
 
 
-def failure_streaks(answers: DataFrame, min_failures: int = 3, slot_seconds: int = 60) -> DataFrame:
+def failure_streaks(
+    answers: DataFrame, min_failures: int = 3, slices: int | None = None
+) -> DataFrame:
     """Each series' runs of at least ``min_failures`` failed answers in a row, and their recovery.
 
-    A streak is named by the good answer that ends it. A popular series has too many answers to
-    sort in one task, so they are first sorted within short slots of time and folded into pieces.
-    Only the pieces at the edges of each slot, two at most, are then linked up per series.
+    A popular series has too many answers to sort in one task, and they come in bursts. So Spark
+    cuts the ordered answers into even ``slices`` (by default, one per shuffle partition), and each
+    is folded into pieces: failures, then the good answer that ends them. Only a series' first and
+    last piece in each slice have to be linked up afterwards.
     """
-    moment = F.struct("fetched_at", "response_id")
-    marked = answers.select(
-        "series_code",
-        F.floor(F.unix_seconds("fetched_at") / slot_seconds).alias("slot"),
-        moment.alias("moment"),
-        (outcome() == "ok").alias("good"),
-    ).distinct()
+    order = ["series_code", "fetched_at", "response_id"]
+    marked = answers.select(*order, (outcome() == "ok").alias("good")).distinct()
+    ranged = marked.repartitionByRange(*([slices] if slices else []), *order)
 
-    slot = Window.partitionBy("series_code", "slot")
-    good_moment = F.when(F.col("good"), F.col("moment"))
-    failed_moment = F.when(~F.col("good"), F.col("moment"))
+    in_slice = Window.partitionBy("series_code", "slice").orderBy("fetched_at", "response_id")
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    good, moment = F.col("good"), F.struct("fetched_at", "response_id")
     pieces = (
-        marked.withColumn("recovery", F.min(good_moment).over(slot.orderBy(F.desc("moment"))))
-        .groupBy("series_code", "slot", "recovery")
+        ranged.withColumn("slice", F.spark_partition_id())
+        .withColumn("piece", F.count_if(good).over(earlier))
+        .withColumn("after_good", F.lag(good, default=False).over(in_slice))
+        .where(~(good & F.col("after_good")))
+        .groupBy("series_code", "slice", "piece")
         .agg(
-            F.count(failed_moment).alias("failures"),
-            F.min(failed_moment).alias("first"),
-            F.max(failed_moment).alias("last"),
+            F.count_if(~good).alias("failures"),
+            F.min(F.when(~good, moment)).alias("first"),
+            F.max(F.when(~good, moment)).alias("last"),
+            F.min(F.when(good, moment)).alias("recovery"),
         )
     )
 
-    # A piece between two good answers of its slot is complete and stays apart from the others.
-    enclosed = F.col("recovery") > F.min("recovery").over(slot)
+    # A piece between two good answers of its slice is complete and stays apart from the others.
+    # The rest are joined by the next recovery at or after them.
     later_edges = Window.partitionBy("series_code", "apart").orderBy(
-        F.desc("slot"), F.desc_nulls_first("recovery")
+        F.desc("slice"), F.desc("piece")
     )
     return (
-        pieces.withColumn("apart", F.when(enclosed, F.col("recovery.response_id")))
+        pieces.withColumn("apart", F.when(F.col("piece") > 0, F.col("recovery.response_id")))
         .where(F.col("apart").isNull() | (F.col("failures") >= min_failures))
         .withColumn("recovery", F.min("recovery").over(later_edges))
         .groupBy("series_code", "apart", "recovery")
@@ -86,4 +91,29 @@ def daily_latency(answers: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def most_fetched_series(bronze: DataFrame, min_percent: float = 1) -> DataFrame:
     """The series with at least ``min_percent`` of all deliveries, counted exactly."""
     counts = bronze.groupBy("series_code").agg(F.count("*").alias("deliveries"))
-    return counts.where(F.col("deliveries") * 100 >= table_total(bronze, F.count("*")) * min_percent)
+    all_deliveries = table_total(bronze, F.count("*"))
+    return counts.where(F.col("deliveries") * 100 >= all_deliveries * min_percent)
+
+
+def field_drift(answers: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
+    """Per UTC day, each set of ``fields`` seen in a point and the number of answers that have it.
+
+    Decoding ignores unknown fields and nulls missing ones, so a change of format fails nothing.
+    It shows here as a set that is not ``expected``.
+    """
+    points = parse_array(F.col("body"), "array<map<string, string>>")
+    field_sets = F.transform(
+        points, lambda point: F.array_join(F.sort_array(F.map_keys(point)), ",")
+    )
+    return (
+        answers.where(F.col("http_status") == 200)
+        .select(
+            "response_id",
+            utc_date("fetched_at").alias("fetch_date"),
+            F.explode(F.array_distinct(field_sets)).alias("fields"),
+        )
+        .where(F.col("fields").isNotNull())
+        .groupBy("fetch_date", "fields")
+        .agg(F.count_distinct("response_id").alias("answers"))
+        .withColumn("expected", F.col("fields") == ",".join(sorted([names.date, names.value])))
+    )

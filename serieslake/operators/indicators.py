@@ -1,35 +1,19 @@
 """Monthly figures of each series: gold, and its relatives at other grains and lags."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_number
 from serieslake.functions.numbers import is_finite, pct_change
+from serieslake.operators.series import aggregate_months, by_month, month_before
 from serieslake.schemas import GOLD_COLUMNS
 
 
-def by_month() -> WindowSpec:
-    """Each series' rows in the order of their month numbers."""
-    return Window.partitionBy("series_code").orderBy("month")
-
-
-def month_before(column: str) -> Column:
-    """``column`` in the series' previous calendar month; null if that month has no row."""
-    adjacent = F.lag("month").over(by_month()) == F.col("month") - 1
-    return F.when(adjacent, F.lag(column).over(by_month()))
-
-
 def with_month(silver: DataFrame) -> DataFrame:
     """Add ``year_month``, the ``yyyy-MM`` of each observation."""
     return silver.withColumn("year_month", month_label(month_number("obs_date")))
 
 
-def aggregate_months(silver: DataFrame, **figures: Column) -> DataFrame:
-    """The given aggregates per series and ``month`` number."""
-    months = silver.groupBy("series_code", month_number("obs_date").alias("month"))
-    return months.agg(*(figure.alias(name) for name, figure in figures.items()))
-
-
 def gold_figures(exact_scale: int | None = None) -> dict[str, Column]:
     """Gold's aggregates over ``value``: unweighted mean, minimum, maximum and count.
 

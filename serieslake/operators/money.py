@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_year
 from serieslake.functions.numbers import is_finite
-from serieslake.operators.indicators import aggregate_months, by_month, finite_monthly_means
-from serieslake.operators.serving import for_series
-
-# Codes of the headline series, and the catalog units that these operators look for.
-POLICY_RATE = "11"
-EXCHANGE_RATE = "1"
-INFLATION = "433"
+from serieslake.operators.indicators import finite_monthly_means
+from serieslake.operators.series import (
+    EXCHANGE_RATE,
+    INFLATION,
+    aggregate_months,
+    by_month,
+    for_series,
+)
+
+# The catalog units that these operators look for.
 DAILY_RATE_UNIT = "% per day"
 MONTHLY_RATE_UNIT = "% per month"
 LOCAL_CURRENCY = "LCU"

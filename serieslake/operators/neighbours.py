@@ -53,7 +53,9 @@ class Search:
 
         tiles = self._tiles(self._buckets(profiles).withColumn("settled", F.lit(False)))
         return tiles.applyInArrow(confirm, "a string, b string, correlation double").select(
-            F.least("a", "b").alias("series_a"), F.greatest("a", "b").alias("series_b"), "correlation"
+            F.least("a", "b").alias("series_a"),
+            F.greatest("a", "b").alias("series_b"),
+            "correlation",
         )
 
     def links(self, profiles: DataFrame) -> DataFrame:

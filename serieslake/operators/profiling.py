@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import month_number
+from serieslake.functions.dates import month_label, month_number
 from serieslake.functions.numbers import is_finite, lower_median
-from serieslake.operators.daily import by_date
 from serieslake.operators.relational import with_columns_once, with_group_totals
+from serieslake.operators.series import aggregate_months, by_date, histories, month_before
 from serieslake.session import checkpoint
 
 # The usual gap in days, both ends included, that marks each frequency.
@@ -60,6 +60,23 @@ def observation_gaps(silver: DataFrame, normal_days: int = 4, factor: float = 1.
     )
 
 
+def month_coverage(silver: DataFrame, min_share: float = 0.75) -> DataFrame:
+    """Which rows of gold rest on a full month, and whose change compares like with like.
+
+    A month is ``complete`` with at least ``min_share`` of its series' median monthly count. Its
+    change is ``comparable`` if it and the calendar month before it are both complete.
+    """
+    usual_count = lower_median("obs_count").over(Window.partitionBy("series_code")).cast("bigint")
+    comparable = F.col("complete") & F.coalesce(month_before("complete"), F.lit(False))
+    return (
+        aggregate_months(silver, obs_count=F.count("*"))
+        .withColumn("usual_count", usual_count)
+        .withColumn("complete", F.col("obs_count") >= F.col("usual_count") * min_share)
+        .withColumn("comparable", comparable)
+        .select("series_code", month_label(), "obs_count", "usual_count", "complete", "comparable")
+    )
+
+
 def value_spikes(silver: DataFrame, neighbours: int = 5, spreads: float = 10.0) -> DataFrame:
     """Finite values more than ``spreads`` median deviations from the median around them.
 
@@ -69,7 +86,9 @@ def value_spikes(silver: DataFrame, neighbours: int = 5, spreads: float = 10.0)
     width = 2 * neighbours + 1
     around = F.collect_list("value").over(by_date().rowsBetween(-neighbours, neighbours))
     judged = (
-        silver.where(is_finite()).withColumn("around", around).where(F.array_size("around") == width)
+        silver.where(is_finite())
+        .withColumn("around", around)
+        .where(F.array_size("around") == width)
     )
     median, spread = F.col("local_median"), F.col("local_spread")
     distances = F.array(*(F.abs(F.col("around")[index] - median) for index in range(width)))
@@ -86,16 +105,14 @@ def duplicate_series(silver: DataFrame, min_observations: int = 12) -> DataFrame
     Histories are compared by SHA-256 digest, never pair by pair.
     """
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    point = F.struct(F.unix_date("obs_date"), F.col("value") + 0.0)
-    digest = F.sha2(F.sort_array(F.collect_list(point)).cast("string"), 256)
-    histories = (
-        silver.repartition("series_code")
-        .groupBy("series_code")
-        .agg(digest.alias("digest"), F.count("*").alias("obs_count"))
-        .where(F.col("obs_count") >= min_observations)
+    numbers = silver.withColumns({"day": F.unix_date("obs_date"), "value": F.col("value") + 0.0})
+    digests = histories(numbers, "day", "value").select(
+        "series_code",
+        F.sha2(F.col("history").cast("string"), 256).alias("digest"),
+        F.array_size("history").cast("bigint").alias("obs_count"),
     )
     groups = with_group_totals(
-        checkpoint(histories),
+        checkpoint(digests.where(F.col("obs_count") >= min_observations)),
         ["digest"],
         "series_code",
         canonical_code=(F.min, F.col("series_code")),

@@ -12,7 +12,9 @@ from serieslake.operators.relational import table_total
 # What a run fetches unless its settings say otherwise, and from where.
 DEFAULT_SERIES = "11"
 DEFAULT_LOOKBACK_DAYS = 90
-URL_TEMPLATE = "https://series.example/{code}/dados?formato=json&dataInicial={start}&dataFinal={end}"
+URL_TEMPLATE = (
+    "https://series.example/{code}/dados?formato=json&dataInicial={start}&dataFinal={end}"
+)
 
 
 def requested_codes() -> Column:
@@ -26,12 +28,6 @@ def plan_requests(runs: DataFrame, url_template: str = URL_TEMPLATE) -> DataFram
     Both date bounds are always sent, because the provider refuses open-ended requests for long
     series. They derive from the run's start, never from the clock.
     """
-    url = fill_template(
-        url_template,
-        code=F.col("series_code"),
-        start=F.date_format("start_date", DAY_PATTERN),
-        end=F.date_format("run_date", DAY_PATTERN),
-    )
     return (
         runs.distinct()
         .select(
@@ -43,7 +39,25 @@ def plan_requests(runs: DataFrame, url_template: str = URL_TEMPLATE) -> DataFram
         )
         .withColumn("position", F.col("position") + 1)
         .withColumn("start_date", F.date_sub("run_date", "lookback_days"))
-        .withColumn("url", url)
+        .withColumn("url", _url(url_template))
+    )
+
+
+def share_requests(planned: DataFrame, url_template: str = URL_TEMPLATE) -> DataFrame:
+    """One request per source, series and run date, wide enough to serve all ``planned`` ones."""
+    return (
+        planned.groupBy("source", "series_code", "run_date")
+        .agg(F.min("start_date").alias("start_date"), (F.count("*") - 1).alias("requests_saved"))
+        .withColumn("url", _url(url_template))
+    )
+
+
+def _url(template: str) -> Column:
+    return fill_template(
+        template,
+        code=F.col("series_code"),
+        start=F.date_format("start_date", DAY_PATTERN),
+        end=F.date_format("run_date", DAY_PATTERN),
     )
 
 

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_number
-from serieslake.functions.numbers import lower_median
+from serieslake.functions.numbers import is_finite, lower_median
+from serieslake.functions.precedence import PRECEDENCE
 from serieslake.operators.cleaning import (
-    PRECEDENCE,
     contending_points,
+    daily_contenders,
     dedup_observations,
     valid_days,
 )
 from serieslake.operators.relational import merge_spans, table_total, with_columns_once
-from serieslake.schemas import OBSERVATION_KEY
+from serieslake.operators.series import by_date
+from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS
 
 CANDIDATE_LOOKBACKS = (7, 14, 30, 60, 90, 180)
 
@@ -44,7 +46,7 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     wins_the_day = ~F.lead("run_date").over(runs).eqNullSafe(F.col("run_date"))
     differs = ~F.lag("value").over(runs).eqNullSafe(F.col("value"))
     return (
-        contending_points(bronze, per=["run_date"])
+        daily_contenders(bronze)
         .withColumn("wins_the_day", wins_the_day)
         .where("wins_the_day")
         .withColumn("differs", differs)
@@ -64,7 +66,8 @@ def revision_summary(bronze: DataFrame) -> DataFrame:
     order = F.struct(*PRECEDENCE)
     difference = F.max_by("value", order) - F.min_by("value", order)
     return (
-        contending_points(bronze, finite=True, with_first=True)
+        contending_points(bronze, with_first=True)
+        .where(is_finite())
         .groupBy(*OBSERVATION_KEY)
         .agg(F.nullif(difference, F.lit(0.0)).alias("revision"))
         .groupBy("series_code")
@@ -85,7 +88,8 @@ def served_values(bronze: DataFrame) -> DataFrame:
     """
     sighting = F.struct(*PRECEDENCE)
     return (
-        contending_points(bronze, per=["value"], finite=True, with_first=True)
+        contending_points(bronze, with_first=True)
+        .where(is_finite())
         .groupBy(*OBSERVATION_KEY, "value")
         .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
     )
@@ -103,7 +107,8 @@ def silver_as_of(bronze: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy(*OBSERVATION_KEY)
         .agg(then.alias("past"), F.max_by("value", order).alias("current_value"))
         .where(F.col("past").isNotNull())
-        .select("series_code", "past.source", "obs_date", "past.value", "past.run_date", "current_value")
+        .select(*OBSERVATION_KEY, "past.*", "current_value")
+        .select(*SILVER_COLUMNS, "current_value")
     )
 
 
@@ -114,7 +119,8 @@ def gold_vintages(bronze: DataFrame) -> DataFrame:
     the same months are summed before they are repeated for each vintage.
     """
     dated = bronze.withColumn("since", month_number("run_date"))
-    winners = dedup_observations(contending_points(dated, per=["since"]), [*OBSERVATION_KEY, "since"])
+    contenders = contending_points(dated, per=["since"])
+    winners = dedup_observations(contenders, [*OBSERVATION_KEY, "since"])
     until = F.lead("since").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("since"))
     held = F.filter(
         "vintages",
@@ -166,16 +172,20 @@ def withdrawn_observations(bronze: DataFrame, min_skipping_days: int = 3) -> Dat
     )
 
 
-def publication_lag(bronze: DataFrame) -> DataFrame:
-    """Per series, the least, median and greatest days from a date to the first run carrying it."""
-    first_seen = (
+def _releases(bronze: DataFrame) -> DataFrame:
+    """Each watched observation with the ``lag_days`` from its date to the first run with it."""
+    lags = (
         contending_points(bronze, with_first=True)
         .groupBy(*OBSERVATION_KEY)
-        .agg(F.min("run_date").alias("first_seen"))
+        .agg(F.min(F.datediff("run_date", "obs_date")).alias("lag_days"))
     )
+    return watched(lags, bronze)
+
+
+def publication_lag(bronze: DataFrame) -> DataFrame:
+    """Per series, the least, median and greatest days from a date to the first run carrying it."""
     return (
-        watched(first_seen, bronze)
-        .withColumn("lag_days", F.datediff("first_seen", "obs_date"))
+        _releases(bronze)
         .groupBy("series_code")
         .agg(
             F.count("*").alias("obs_count"),
@@ -186,7 +196,31 @@ def publication_lag(bronze: DataFrame) -> DataFrame:
     )
 
 
-def lookback_sizing(bronze: DataFrame, candidates: Sequence[int] = CANDIDATE_LOOKBACKS) -> DataFrame:
+def release_calendar(bronze: DataFrame) -> DataFrame:
+    """When each series' next observation is ``due_on``, and its ``days_overdue`` at the last run.
+
+    That is the latest date plus the median gap between dates plus the median publication lag. It
+    takes two releases to tell; dates that were served ahead of time are left out.
+    """
+    usual_days = lower_median("gap_days") + lower_median("lag_days")
+    overdue = F.datediff(table_total(bronze, F.max("run_date")), "due_on")
+    return (
+        _releases(bronze)
+        .where(F.col("lag_days") >= 0)
+        .withColumn("gap_days", F.datediff("obs_date", F.lag("obs_date").over(by_date())))
+        .groupBy("series_code")
+        .agg(
+            F.max("obs_date").alias("latest_date"),
+            F.date_add(F.max("obs_date"), usual_days.cast("int")).alias("due_on"),
+        )
+        .where(F.col("due_on").isNotNull())
+        .withColumn("days_overdue", F.greatest(overdue, F.lit(0)))
+    )
+
+
+def lookback_sizing(
+    bronze: DataFrame, candidates: Sequence[int] = CANDIDATE_LOOKBACKS
+) -> DataFrame:
     """For each candidate fetch window, how many releases and revisions it would catch and miss."""
     age = F.datediff("valid_from", "obs_date")
     release = F.col("version") == 1

@@ -15,6 +15,7 @@ from serieslake.functions.numbers import is_finite
 from serieslake.functions.text import fill_template
 from serieslake.operators.relational import table_total
 from serieslake.operators.requests import DEFAULT_LOOKBACK_DAYS
+from serieslake.operators.series import for_series
 
 # Portuguese column headings of the dashboard's detail table.
 DETAIL_LABELS = {
@@ -37,11 +38,6 @@ class CardTexts:
     no_data: str = "sem dado"
 
 
-def for_series(rows: DataFrame, code: str) -> DataFrame:
-    """The rows of one series. Codes are exact text: ``007`` is not ``7``."""
-    return rows.where(F.col("series_code") == str(code))
-
-
 def monthly_history(gold: DataFrame, with_count: bool = True) -> DataFrame:
     """Every series' monthly figures, in series and month order."""
     hidden = ["prev_avg_value"] if with_count else ["prev_avg_value", "obs_count"]
@@ -102,7 +98,8 @@ def largest_move(gold: DataFrame, method: Literal["window", "aggregate"] = "wind
     if method == "aggregate":
         by_size = F.struct(-F.abs("mom_pct"), "year_month")
         move = F.min_by(F.struct("year_month", "mom_pct"), by_size).alias("move")
-        return defined_changes(gold).groupBy("series_code").agg(move).select("series_code", "move.*")
+        moves = defined_changes(gold).groupBy("series_code").agg(move)
+        return moves.select("series_code", "move.*")
     raise ValueError(f"Unknown method {method!r}; use 'window' or 'aggregate'")
 
 

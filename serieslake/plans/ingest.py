@@ -11,7 +11,6 @@ from serieslake.operators import answers, requests
 from serieslake.session import checkpoint
 from serieslake.sources import landed_files
 from serieslake.sources.lake import Lake
-from serieslake.sources.provider import AnswerSource
 from serieslake.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -63,7 +62,7 @@ def land_snapshots(snapshots: DataFrame, bronze: Table) -> None:
 
 def ingest(
     runs: DataFrame,
-    source: AnswerSource,
+    source: answers.AnswerSource,
     lake: Lake,
     url_template: str = requests.URL_TEMPLATE,
     all_or_nothing: bool = False,
@@ -106,7 +105,7 @@ def decode_answers(responses: DataFrame, lake: Lake) -> DataFrame:
 
 
 def accept_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """The snapshots in landed ``files``. Corrupt files go to ``corrupt_files``; strays are skipped."""
+    """The snapshots in landed ``files``. Corrupt ones go to ``corrupt_files``, strays nowhere."""
     scanned = checkpoint(landed_files.scan_files(files))
     lake.table(CORRUPT_FILES).upsert(landed_files.corrupt_files(scanned), order=["modified_at"])
     return landed_files.file_snapshots(scanned)

@@ -1,14 +1,13 @@
 """Full rebuilds of silver and gold, alone and as part of the daily cycle."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from serieslake.operators import cleaning, indicators, requests, serving
+from serieslake.operators.answers import AnswerSource
 from serieslake.plans.ingest import IngestResult, accept_files, ingest
 from serieslake.schemas import SILVER_COLUMNS
 from serieslake.sources.catalog import register_layers
 from serieslake.sources.lake import Lake
-from serieslake.sources.provider import AnswerSource
 from serieslake.sources.table import Table
 
 

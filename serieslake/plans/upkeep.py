@@ -1,7 +1,6 @@
 """Jobs that look after bronze: quarantine, version history, compaction and reconciliation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from serieslake.operators import audit, cleaning, indicators, revisions
 from serieslake.schemas import SNAPSHOT_KEY
@@ -48,6 +47,6 @@ def compact_bronze(bronze: DataFrame, target: Table) -> DataFrame:
 
 
 def reconcile_jobs(bronze: DataFrame) -> DataFrame:
-    """Run cleaning and aggregation on ``bronze`` and account for every raw point in their output."""
+    """Run cleaning and aggregation on ``bronze``, and account for every point in their output."""
     silver = checkpoint(cleaning.to_silver(bronze))
     return checkpoint(audit.reconcile_layers(bronze, silver, indicators.to_gold(silver)))

@@ -8,21 +8,20 @@ from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS
 from serieslake.session import checkpoint
 from serieslake.sources.table import Table
 
-_ORIGIN = ["run_date", "snapshot_id"]
-
 
 def merge_into_silver(load: DataFrame, silver: Table) -> None:
-    """Merge the winning points of ``load`` into silver. Nothing is deleted."""
-    silver.upsert(cleaning.winning_points(load), order=_ORIGIN)
+    """Merge the winning points of ``load`` into silver. Nothing is deleted or reported."""
+    silver.upsert(cleaning.winning_points(load), order=["run_date", "snapshot_id"])
 
 
 def upsert_silver(load: DataFrame, silver: Table) -> DataFrame:
-    """Merge ``load`` into silver and return the whole table, with the ``action`` taken on each row."""
-    _, entering = _plan(load, silver)
-    silver.upsert(entering, order=_ORIGIN)
+    """Merge ``load`` into silver and return the whole table, with each row's ``action``."""
+    merged = _merged_folders(load, silver)
+    silver.replace_folders(merged)
+    actions = merged.where(F.col("action") != "kept").select(*OBSERVATION_KEY, "action")
     return (
         silver.read()
-        .join(entering.select(*OBSERVATION_KEY, "action"), OBSERVATION_KEY, "left")
+        .join(actions, OBSERVATION_KEY, "left")
         .select(*SILVER_COLUMNS, F.coalesce("action", F.lit("kept")).alias("action"))
     )
 
@@ -33,18 +32,17 @@ def upsert_layers(load: DataFrame, silver: Table, gold: Table) -> DataFrame:
     Gold goes first. Had silver been merged before a stop, a rerun would find nothing changed and
     leave gold stale; this way it works out the same months again.
     """
-    stored, entering = _plan(load, silver)
+    merged = _merged_folders(load, silver)
     gold.recover()
-    touched = changes.touched_months(stored, entering)
-    restated = checkpoint(changes.restated_months(gold.read_near(entering), touched))
-    gold.upsert(restated)
-    silver.upsert(entering, order=_ORIGIN)
-    return restated
+    affected = gold.read_near(merged.where(changes.alters_a_number()))
+    restated = checkpoint(changes.restate_months(affected, changes.touched_months(merged)))
+    gold.replace_folders(restated)
+    silver.replace_folders(merged)
+    return restated.where(F.col("reason").isNotNull())
 
 
-def _plan(load: DataFrame, silver: Table) -> tuple[DataFrame, DataFrame]:
-    """The stored rows near the load, and the load's points that will enter silver."""
+def _merged_folders(load: DataFrame, silver: Table) -> DataFrame:
+    """The new content of the folders of silver that the load has points for."""
     silver.recover()
     winners = checkpoint(cleaning.winning_points(load))
-    stored = silver.read_near(winners)
-    return stored, checkpoint(changes.silver_changes(stored, winners))
+    return checkpoint(changes.merge_observations(silver.read_near(winners), winners))

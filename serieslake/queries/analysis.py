@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.operators import comovement, daily, decomposition, indicators, money
+from serieslake.operators.series import EXCHANGE_RATE, INFLATION
 from serieslake.sources.inputs import CATALOG, OBSERVATIONS
 
 
@@ -52,7 +53,7 @@ def compounded_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def real_interest_rates(
-    spark: SparkSession, data_dir: str, inflation_code: str = money.INFLATION
+    spark: SparkSession, data_dir: str, inflation_code: str = INFLATION
 ) -> DataFrame:
     """The monthly return of every daily rate after inflation."""
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)
@@ -60,7 +61,7 @@ def real_interest_rates(
 
 
 def inflation_adjusted(
-    spark: SparkSession, data_dir: str, inflation_code: str = money.INFLATION
+    spark: SparkSession, data_dir: str, inflation_code: str = INFLATION
 ) -> DataFrame:
     """Local-currency series in the prices of the latest month."""
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)
@@ -68,7 +69,7 @@ def inflation_adjusted(
 
 
 def currency_conversion(
-    spark: SparkSession, data_dir: str, rate_code: str = money.EXCHANGE_RATE
+    spark: SparkSession, data_dir: str, rate_code: str = EXCHANGE_RATE
 ) -> DataFrame:
     """Every money series in both currencies."""
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)

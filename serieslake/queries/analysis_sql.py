@@ -154,7 +154,8 @@ INFLATION_ADJUSTED = f"""
     FROM {_MONTHLY_MEANS}
     JOIN series_catalog USING (series_code)
     LEFT JOIN (
-        SELECT month, product(factor) OVER () / product(factor) OVER (ORDER BY month) AS price_factor
+        SELECT month,
+               product(factor) OVER () / product(factor) OVER (ORDER BY month) AS price_factor
         FROM {_MONTHLY_FACTORS}
         WHERE series_code = '433'
     ) USING (month)
@@ -216,7 +217,8 @@ SEASONAL_ADJUSTMENT = f"""
     WITH trends AS (
         SELECT centre.*, month(centre.month) AS season,
                CASE WHEN count(*) = 13 THEN sum(
-                   other.avg_value / if(abs(date_diff('month', centre.month, other.month)) = 6, 24, 12)
+                   other.avg_value
+                   / if(abs(date_diff('month', centre.month, other.month)) = 6, 24, 12)
                ) END AS trend
         FROM {_MONTHLY_MEANS} AS centre
         JOIN {_MONTHLY_MEANS} AS other USING (series_code)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.operators import cleaning, indicators, serving
-from serieslake.operators.requests import DEFAULT_SERIES
+from serieslake.operators.series import POLICY_RATE, for_series
 from serieslake.sources.catalog import register_views
 from serieslake.sources.inputs import CATALOG, OBSERVATIONS, SNAPSHOTS
 
@@ -47,12 +47,12 @@ def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.monthly_history(_gold(spark, data_dir))
 
 
-def series_filter(spark: SparkSession, data_dir: str, code: str = DEFAULT_SERIES) -> DataFrame:
+def series_filter(spark: SparkSession, data_dir: str, code: str = POLICY_RATE) -> DataFrame:
     """The observations of the chosen series."""
-    return serving.for_series(_silver(spark, data_dir), code)
+    return for_series(_silver(spark, data_dir), code)
 
 
-def series_history(spark: SparkSession, data_dir: str, code: str = DEFAULT_SERIES) -> DataFrame:
+def series_history(spark: SparkSession, data_dir: str, code: str = POLICY_RATE) -> DataFrame:
     """The chosen series' gold rows in month order."""
     return serving.series_history(_gold(spark, data_dir), code)
 
@@ -60,7 +60,7 @@ def series_history(spark: SparkSession, data_dir: str, code: str = DEFAULT_SERIE
 def series_detail(
     spark: SparkSession,
     data_dir: str,
-    code: str = DEFAULT_SERIES,
+    code: str = POLICY_RATE,
     labels: dict[str, str] | None = None,
 ) -> DataFrame:
     """The detail table of the chosen series, under display ``labels`` if given."""

@@ -12,7 +12,7 @@ from serieslake.sources.lake import Lake
 
 def recorded_answers(spark: SparkSession, data_dir: str) -> provider.AnswerSource:
     """The folder's responses as a source of answers."""
-    return provider.recorded(RESPONSES.read_spread(spark, data_dir))
+    return provider.recorded(RESPONSES.read(spark, data_dir))
 
 
 def request_plan(
@@ -23,6 +23,11 @@ def request_plan(
     return planned.select("run_id", "series_code", "position", "start_date", "run_date", "url")
 
 
+def shared_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests left if runs of one day and source shared their fetches of a series."""
+    return requests.share_requests(requests.plan_requests(RUNS.read(spark, data_dir)))
+
+
 def series_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned request with its last recorded answer and that answer's outcome."""
     planned = requests.plan_requests(RUNS.read(spark, data_dir))
@@ -46,7 +51,7 @@ def live_series_fetch(
 
 def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every good answer, as text. Rejected answers are stored with their series."""
-    decoded = ingest.decode_answers(RESPONSES.read_spread(spark, data_dir), Lake.scratch(spark))
+    decoded = ingest.decode_answers(RESPONSES.read(spark, data_dir), Lake.at(spark))
     return cleaning.flatten_points(decoded).select(
         "response_id", "position", "series_code", "date_text", "value_text"
     )
@@ -55,28 +60,30 @@ def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's good answer wrapped as a snapshot, with its points shown as JSON."""
     planned = requests.plan_requests(RUNS.read(spark, data_dir))
-    decoded = answers.decode_points(RESPONSES.read_spread(spark, data_dir)).drop("body")
-    envelopes = answers.to_envelopes(answers.match_answers(planned, decoded).where("outcome = 'ok'"))
+    decoded = answers.decode_points(RESPONSES.read(spark, data_dir)).drop("body")
+    good = answers.match_answers(planned, decoded).where(F.col("outcome") == "ok")
     as_json = F.to_json("points", {"ignoreNullFields": "false"}).alias("points_json")
-    return envelopes.select("snapshot_id", "series_code", "run_date", "source", "point_count", as_json)
+    return answers.to_envelopes(good).select(
+        "snapshot_id", "series_code", "run_date", "source", "point_count", as_json
+    )
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job on the recorded answers and return its manifest."""
     runs = RUNS.read(spark, data_dir)
-    return ingest.ingest(runs, recorded_answers(spark, data_dir), Lake.scratch(spark)).manifest
+    return ingest.ingest(runs, recorded_answers(spark, data_dir), Lake.at(spark)).manifest
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the snapshots that have landed as files."""
-    scanned = landed_files.scan_files(FILES.read_spread(spark, data_dir))
+    scanned = landed_files.scan_files(FILES.read(spark, data_dir))
     return answers.ingest_manifest(landed_files.file_snapshots(scanned))
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that stopped runs still owe; they are also stored as run settings."""
-    runs, responses = RUNS.read(spark, data_dir), RESPONSES.read_spread(spark, data_dir)
-    return ingest.plan_resume(runs, responses, Lake.scratch(spark))
+    runs, responses = RUNS.read(spark, data_dir), RESPONSES.read(spark, data_dir)
+    return ingest.plan_resume(runs, responses, Lake.at(spark))
 
 
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +94,14 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's status, with its declared and its real number of points."""
     points_read = F.array_size("points").cast("bigint").alias("points_read")
-    return landed_files.scan_files(FILES.read_spread(spark, data_dir)).select(
+    return landed_files.scan_files(FILES.read(spark, data_dir)).select(
         "series_code", "run_date", "status", "source", "point_count", points_read
     )
 
 
 def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaks of three or more failed answers of a series, and when each ended."""
-    return fetch_health.failure_streaks(RESPONSES.read_spread(spark, data_dir))
+    return fetch_health.failure_streaks(RESPONSES.read(spark, data_dir))
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +109,11 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_health.daily_latency(RESPONSES.read(spark, data_dir))
 
 
+def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sets of fields the provider's points had on each day."""
+    return fetch_health.field_drift(RESPONSES.read(spark, data_dir))
+
+
 def most_fetched_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series behind at least one percent of all deliveries."""
     return fetch_health.most_fetched_series(SNAPSHOTS.read(spark, data_dir))

@@ -2,12 +2,22 @@
 
 from serieslake.queries import shared_sql as shared
 
+_URL = """
+    'https://series.example/' || series_code || '/dados?formato=json&dataInicial='
+        || strftime(start_date, '%d/%m/%Y') || '&dataFinal=' || strftime(run_date, '%d/%m/%Y')
+"""
+
 REQUEST_PLAN = f"""
     SELECT run_id, series_code, position, run_date - lookback_days AS start_date, run_date,
-           'https://series.example/' || series_code || '/dados?formato=json&dataInicial='
-               || strftime(start_date, '%d/%m/%Y') || '&dataFinal='
-               || strftime(run_date, '%d/%m/%Y') AS url
+           {_URL} AS url
+    FROM {shared.REQUESTS}
+"""
+
+SHARED_FETCH_PLAN = f"""
+    SELECT source, series_code, run_date, run_date - max(lookback_days) AS start_date,
+           count(*) - 1 AS requests_saved, {_URL} AS url
     FROM {shared.REQUESTS}
+    GROUP BY source, series_code, run_date
 """
 
 SERIES_FETCH = f"""
@@ -56,7 +66,9 @@ INGEST_RESUME = f"""
 """
 
 BACKFILL_PLAN = """
-    WITH covering AS (SELECT DISTINCT series_code, run_date FROM snapshots WHERE points IS NOT NULL),
+    WITH covering AS (
+        SELECT DISTINCT series_code, run_date FROM snapshots WHERE points IS NOT NULL
+    ),
     uncovered AS (
         SELECT series_code, CAST(unnest(generate_series(
                    min(run_date), (SELECT max(run_date) FROM snapshots), INTERVAL 1 DAY
@@ -102,6 +114,19 @@ FETCH_FAILURE_STREAKS = f"""
     HAVING failures >= 3
 """
 
+FIELD_DRIFT = f"""
+    SELECT {shared.utc_date("fetched_at")} AS fetch_date,
+           array_to_string(list_sort(json_keys(point)), ',') AS fields,
+           count(DISTINCT response_id) AS answers, fields = 'data,valor' AS expected
+    FROM (
+        SELECT *, unnest(CAST(CAST(body AS JSON) AS JSON[])) AS point
+        FROM {shared.ANSWERS}
+        WHERE outcome = 'ok'
+    )
+    WHERE json_type(point) = 'OBJECT'
+    GROUP BY fetch_date, fields
+"""
+
 MOST_FETCHED_SERIES = """
     SELECT series_code, count(*) AS deliveries
     FROM snapshots

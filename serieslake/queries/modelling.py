@@ -16,7 +16,9 @@ def _profiles(spark: SparkSession, data_dir: str, months: Months) -> DataFrame:
     return comovement.change_profiles(OBSERVATIONS.read(spark, data_dir), months)
 
 
-def similar_series(spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS) -> DataFrame:
+def similar_series(
+    spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS
+) -> DataFrame:
     """The pairs of series whose monthly changes move almost identically."""
     return comovement.similar_series(_profiles(spark, data_dir, months))
 
@@ -35,7 +37,9 @@ def series_clusters(
     return structure.series_clusters(_profiles(spark, data_dir, months))
 
 
-def common_factors(spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS) -> DataFrame:
+def common_factors(
+    spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS
+) -> DataFrame:
     """The three monthly movements that explain most of how all series change."""
     return structure.common_factors(_profiles(spark, data_dir, months), months)
 

@@ -14,28 +14,33 @@ AUDIT_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 def point_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after every rejected point is written to it."""
-    quarantine = Lake.scratch(spark).table(upkeep.QUARANTINE)
-    return upkeep.quarantine_points(SNAPSHOTS.read_spread(spark, data_dir), quarantine)
+    quarantine = Lake.at(spark).table(upkeep.QUARANTINE)
+    return upkeep.quarantine_points(SNAPSHOTS.read(spark, data_dir), quarantine)
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each snapshot breaks."""
-    return audit.broken_rules(SNAPSHOTS.read_spread(spark, data_dir))
+    return audit.broken_rules(SNAPSHOTS.read(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, where every raw point ends up. Fails if any is unaccounted for."""
-    return upkeep.reconcile_jobs(SNAPSHOTS.read_spread(spark, data_dir))
+    return upkeep.reconcile_jobs(SNAPSHOTS.read(spark, data_dir))
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's runs is overlap."""
-    return audit.overlap_by_run_month(SNAPSHOTS.read_spread(spark, data_dir))
+    return audit.overlap_by_run_month(SNAPSHOTS.read(spark, data_dir))
+
+
+def contested_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows on which the snapshots of the newest run date disagree."""
+    return audit.contested_observations(SNAPSHOTS.read(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of every published version of each observation."""
-    versions = Lake.scratch(spark).table(upkeep.VERSIONS)
+    versions = Lake.at(spark).table(upkeep.VERSIONS)
     return upkeep.rebuild_versions(SNAPSHOTS.read(spark, data_dir), versions)
 
 
@@ -56,7 +61,7 @@ def gold_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that the provider has stopped serving."""
-    return revisions.withdrawn_observations(SNAPSHOTS.read_spread(spark, data_dir))
+    return revisions.withdrawn_observations(SNAPSHOTS.read(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +69,11 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.publication_lag(SNAPSHOTS.read(spark, data_dir))
 
 
+def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series' next observation is due, and which are overdue."""
+    return revisions.release_calendar(SNAPSHOTS.read(spark, data_dir))
+
+
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What other fetch windows would have caught and missed."""
     return revisions.lookback_sizing(SNAPSHOTS.read(spark, data_dir))
@@ -79,6 +89,11 @@ def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.observation_gaps(OBSERVATIONS.read(spark, data_dir))
 
 
+def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which monthly figures rest on a full month, and which changes are comparable."""
+    return profiling.month_coverage(OBSERVATIONS.read(spark, data_dir))
+
+
 def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations far from their neighbours."""
     return profiling.value_spikes(OBSERVATIONS.read(spark, data_dir))

@@ -78,6 +78,17 @@ LAYER_RECONCILIATION = f"""
     GROUP BY series_code
 """
 
+CONTESTED_OBSERVATIONS = f"""
+    SELECT series_code, obs_date, run_date, last(value ORDER BY snapshot_id, position) AS value,
+           min(value) AS min_value, max(value) AS max_value
+    FROM (
+        FROM {shared.VALID_POINTS}
+        QUALIFY run_date = max(run_date) OVER (PARTITION BY series_code, obs_date)
+    )
+    GROUP BY ALL
+    HAVING min_value <> max_value
+"""
+
 REVISION_HISTORY = _versions(shared.VALID_POINTS)
 
 REVISION_SUMMARY = f"""
@@ -144,6 +155,23 @@ PUBLICATION_LAG = f"""
     GROUP BY ALL
 """
 
+RELEASE_CALENDAR = f"""
+    SELECT series_code, max(obs_date) AS latest_date,
+           latest_date + CAST(quantile_disc(gap, 0.5) + quantile_disc(delay, 0.5) AS INTEGER)
+               AS due_on,
+           CAST(greatest(any_value(last_run) - due_on, 0) AS INTEGER) AS days_overdue
+    FROM (
+        SELECT series_code, obs_date, min(run_date) - obs_date AS delay,
+               obs_date - lag(obs_date) OVER (PARTITION BY series_code ORDER BY obs_date) AS gap,
+               (SELECT max(run_date) FROM snapshots) AS last_run
+        FROM {_WATCHED_POINTS}
+        GROUP BY series_code, obs_date
+        HAVING delay >= 0
+    )
+    GROUP BY series_code
+    HAVING count(*) >= 2
+"""
+
 LOOKBACK_SIZING = f"""
     SELECT lookback_days,
            count(*) FILTER (version = 1 AND age <= lookback_days) AS releases_caught,
@@ -188,6 +216,19 @@ OBSERVATION_GAPS = """
     QUALIFY gap_days > 4 AND gap_days > 1.5 * usual_gap_days
 """
 
+MONTH_COVERAGE = f"""
+    WITH months AS (
+        SELECT series_code, year_month, obs_count,
+               quantile_disc(obs_count, 0.5) OVER (PARTITION BY series_code) AS usual_count,
+               obs_count >= 0.75 * usual_count AS complete
+        FROM {shared.GOLD}
+    )
+    SELECT *, complete AND (series_code, strptime(year_month, '%Y-%m') - INTERVAL 1 MONTH) IN (
+               SELECT (series_code, strptime(year_month, '%Y-%m')) FROM months WHERE complete
+           ) AS comparable
+    FROM months
+"""
+
 VALUE_SPIKES = f"""
     SELECT series_code, obs_date, value, local_median,
            list_sort(list_transform(around, lambda other: abs(other - local_median)))[6]

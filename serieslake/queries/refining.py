@@ -11,13 +11,14 @@ _POINT = ["snapshot_id", "position", "series_code", "source", "run_date"]
 
 def flatten_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point ever received, as raw text."""
-    snapshots = cleaning.distinct_snapshots(SNAPSHOTS.read_spread(spark, data_dir))
+    snapshots = cleaning.distinct_snapshots(SNAPSHOTS.read(spark, data_dir))
     return cleaning.flatten_points(snapshots).select(*_POINT, "date_text", "value_text")
 
 
 def type_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point ever received, typed; a bad date or value is null."""
-    return cleaning.type_points(flatten_points(spark, data_dir)).select(*_POINT, "obs_date", "value")
+    typed = cleaning.type_points(flatten_points(spark, data_dir))
+    return typed.select(*_POINT, "obs_date", "value")
 
 
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning point of each series and day, with the snapshot and position it came from."""
     contenders = cleaning.contending_points(SNAPSHOTS.read(spark, data_dir), per=["source"])
-    return cleaning.dedup_observations(contenders).select(*SILVER_COLUMNS, "snapshot_id", "position")
+    winners = cleaning.dedup_observations(contenders)
+    return winners.select(*SILVER_COLUMNS, "snapshot_id", "position")
 
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:

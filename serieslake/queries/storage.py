@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.functions.dates import utc_date
 from serieslake.operators import serving
+from serieslake.operators.relational import table_total
 from serieslake.plans import ingest, rebuild, upkeep, upsert
 from serieslake.queries.ingestion import recorded_answers
 from serieslake.sources.catalog import register_layers
@@ -19,19 +21,20 @@ def _new_database() -> str:
 
 
 def _lake_of_snapshots(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark)
     ingest.land_snapshots(SNAPSHOTS.read(spark, data_dir), lake.bronze)
     return lake
 
 
 def _lake_of_files(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    ingest.land_snapshots(ingest.accept_files(FILES.read_spread(spark, data_dir), lake), lake.bronze)
+    lake = Lake.at(spark)
+    snapshots = ingest.accept_files(FILES.read(spark, data_dir), lake)
+    ingest.land_snapshots(snapshots, lake.bronze)
     return lake
 
 
 def _lake_of_observations(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark)
     lake.silver.replace(OBSERVATIONS.read(spark, data_dir))
     return lake
 
@@ -51,29 +54,37 @@ def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the landed files, read back from a bronze table with its text unchanged."""
     stored = _lake_of_files(spark, data_dir).bronze.read()
-    points = stored.select("series_code", "run_date", F.posexplode("points").alias("position", "point"))
+    points = stored.select("*", F.posexplode("points").alias("position", "point"))
     return points.select("series_code", "run_date", "position", "point.date", "point.value")
 
 
 def bronze_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all snapshots, later ones replacing those of their series and day, and read them back."""
-    return _stored_snapshots(_lake_of_snapshots(spark, data_dir))
+    """Bronze after the history is loaded in bulk and the last day's landings are put on top.
+
+    Late and repeated runs among them replace the stored snapshot of their series and run date.
+    """
+    lake, snapshots = Lake.at(spark), SNAPSHOTS.read(spark, data_dir)
+    landed_on = utc_date("landed_at")
+    is_last_day = landed_on == table_total(snapshots, F.max(landed_on))
+    for load in (snapshots.where(~is_last_day), snapshots.where(is_last_day)):
+        ingest.land_snapshots(load, lake.bronze)
+    return _stored_snapshots(lake)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the snapshots that silver depends on to a new bronze, and say why each was kept."""
-    return upkeep.compact_bronze(SNAPSHOTS.read(spark, data_dir), Lake.scratch(spark).bronze)
+    return upkeep.compact_bronze(SNAPSHOTS.read(spark, data_dir), Lake.at(spark).bronze)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job: silver as stored after a rebuild from all snapshots."""
-    return rebuild.rebuild_silver(SNAPSHOTS.read(spark, data_dir), Lake.scratch(spark).silver)
+    return rebuild.rebuild_silver(SNAPSHOTS.read(spark, data_dir), Lake.at(spark).silver)
 
 
 def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as stored after a rebuild from the landed files."""
-    lake = Lake.scratch(spark)
-    snapshots = ingest.accept_files(FILES.read_spread(spark, data_dir), lake)
+    lake = Lake.at(spark)
+    snapshots = ingest.accept_files(FILES.read(spark, data_dir), lake)
     return rebuild.rebuild_silver(snapshots, lake.silver)
 
 
@@ -84,12 +95,12 @@ def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator job: gold as stored after a rebuild from the observations."""
-    return rebuild.rebuild_gold(OBSERVATIONS.read(spark, data_dir), Lake.scratch(spark).gold)
+    return rebuild.rebuild_gold(OBSERVATIONS.read(spark, data_dir), Lake.at(spark).gold)
 
 
 def gold_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as stored after both layers are rebuilt from all snapshots."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark)
     rebuild.rebuild(lake, SNAPSHOTS.read(spark, data_dir))
     return lake.gold.read()
 
@@ -118,6 +129,7 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.silver.replace(OBSERVATIONS.read(spark, data_dir))
     rebuild.rebuild_gold(lake.observations(), lake.gold)
     register_layers(lake, database)
+    periods = {"bronze": "run_date", "silver": "obs_date", "gold": "year_month"}
     extents = (
         spark.sql(
             f"""
@@ -127,20 +139,20 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
             GROUP BY series_code
             """
         )
-        for layer, period in {"bronze": "run_date", "silver": "obs_date", "gold": "year_month"}.items()
+        for layer, period in periods.items()
     )
     return reduce(DataFrame.union, extents)
 
 
 def files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the landed files, through stored silver and gold, to each listed series' figures."""
-    files, catalog = FILES.read_spread(spark, data_dir), CATALOG.read(spark, data_dir)
-    return rebuild.files_to_dashboard(files, catalog, Lake.scratch(spark))
+    files, catalog = FILES.read(spark, data_dir), CATALOG.read(spark, data_dir)
+    return rebuild.files_to_dashboard(files, catalog, Lake.at(spark))
 
 
 def bronze_to_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the snapshots, through stored silver and gold, to the dashboard's cards."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark)
     rebuild.rebuild(lake, SNAPSHOTS.read(spark, data_dir))
     return serving.kpi_cards(rebuild.dashboard_figures(lake, CATALOG.read(spark, data_dir)))
 

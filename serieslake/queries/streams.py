@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has caught up. They return the table that they keep."""
+"""The streaming jobs, each run until it has caught up. They return the table that they keep.
+
+Given the ``root`` of an earlier call, a job resumes there and takes only the files added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,58 +10,63 @@ from serieslake.sources.lake import Lake
 from serieslake.streaming import fetch_watch, layers, series_watch
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gold after the snapshots have streamed into an empty lake."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     layers.refresh_layers(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.gold.read()
 
 
-def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The snapshots in bronze after the answers have streamed in."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     layers.land_answers(RESPONSES.stream(spark, data_dir), RUNS.read(spark, data_dir), lake)
-    return lake.bronze.read().select("series_code", "run_date", "response_id", "source", "point_count")
+    stored = lake.bronze.read()
+    return stored.select("series_code", "run_date", "response_id", "source", "point_count")
 
 
-def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_files_to_silver(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Silver after the landed files have streamed in."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     layers.files_to_silver(FILES.stream(spark, data_dir), lake)
     return lake.observations()
 
 
-def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_value(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each series' latest value after the snapshots have streamed in."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     series_watch.track_latest_values(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.table(series_watch.LATEST_VALUES).read().drop("snapshot_id", "position")
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The observations that were served with more than one value."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     series_watch.track_revisions(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.table(series_watch.REVISION_ALERTS).read()
 
 
-def stream_silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_series(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The times when a series landed nothing for longer than a weekend pause."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     series_watch.track_silences(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.table(series_watch.SILENCES).read()
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly counts and durations of good and failed fetches."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     fetch_watch.track_fetch_health(RESPONSES.stream(spark, data_dir), lake)
     return lake.table(fetch_watch.FETCH_HEALTH).read()
 
 
-def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_completion(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whether each run was served completely and on time."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, root)
     runs, responses = RUNS.stream(spark, data_dir), RESPONSES.stream(spark, data_dir)
     fetch_watch.track_run_completion(runs, responses, lake)
     return lake.table(fetch_watch.RUN_STATES).read()

@@ -4,6 +4,8 @@ Nothing is inferred: inference would merge the codes ``7`` and ``007``, lose the
 every list is empty, and fail on an empty table.
 """
 
+from dataclasses import dataclass
+
 POINTS = "array<struct<date: string, value: string>>"
 
 CATALOG = "series_code string, name string, unit string"
@@ -35,3 +37,25 @@ GOLD_COLUMNS = [field.split()[0] for field in GOLD.split(",")]
 SNAPSHOT_KEY = ["snapshot_id", "series_code", "run_date"]
 OBSERVATION_KEY = ["series_code", "obs_date"]
 MONTH_KEY = ["series_code", "year_month"]
+
+
+@dataclass(frozen=True)
+class FieldNames:
+    """The JSON field names in landed files and in the provider's answers."""
+
+    source: str = "fonte"
+    point_count: str = "quantidade_pontos"
+    points: str = "dados"
+    date: str = "data"
+    value: str = "valor"
+
+    @property
+    def points_type(self) -> str:
+        return f"array<struct<`{self.date}`: string, `{self.value}`: string>>"
+
+    @property
+    def file_type(self) -> str:
+        return (
+            f"struct<`{self.source}`: string, `{self.point_count}`: variant, "
+            f"`{self.points}`: {self.points_type}>"
+        )

@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A merge runs dozens of small plans; repeated batches should find their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark remove checkpoints that are no longer used, which matters to long-lived streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -33,7 +33,7 @@ class PublishError(RuntimeError):
 
 
 def register_views(column_names: Mapping[str, str] | None = None, **layers: DataFrame) -> None:
-    """Offer each DataFrame to this session's SQL under its keyword, with renamed columns if given."""
+    """Offer each DataFrame to this session's SQL under its keyword, with columns renamed."""
     for name, rows in layers.items():
         rows.withColumnsRenamed(dict(column_names or {})).createOrReplaceTempView(name)
 

@@ -40,10 +40,6 @@ class Folder:
         entries = self._storage.listStatus(self._location) if self.exists() else []
         return (entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """Bytes stored at or below this location."""
-        return self._storage.getContentSummary(self._location).getLength()
-
     def qualified(self) -> str:
         """The absolute address, with its scheme."""
         return self._storage.makeQualified(self._location).toString()

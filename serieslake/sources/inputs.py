@@ -5,10 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake import schemas
-from serieslake.sources.filesystem import Folder
-
-# Below this size a Parquet table has too few row groups to keep several cores busy.
-_SPREAD_BELOW_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -19,17 +15,7 @@ class Input:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self._path(data_dir))
-
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read for costly work per row. A small table is dealt out to all cores by its id column.
-
-        A large table splits by itself and is not shuffled.
-        """
-        rows = self.read(spark, data_dir)
-        if Folder(spark, self._path(data_dir)).size() >= _SPREAD_BELOW_BYTES:
-            return rows
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -41,9 +27,6 @@ class Input:
         # A stream takes a plain path for a folder; a pattern may match a single file as well.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
-    def _path(self, data_dir: str) -> str:
-        return f"{data_dir}/{self.name}.parquet"
-
 
 CATALOG = Input("series_catalog", schemas.CATALOG)
 RUNS = Input("ingest_runs", schemas.RUNS)

@@ -15,6 +15,7 @@ BRONZE = Layout(
     key=["series_code", "run_date"],
     periods={"run_date": "run_date"},
     optional=["response_id"],
+    cores_per_bucket=8,
     format="json",
     options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 )
@@ -29,7 +30,7 @@ SILVER = Layout(
     cores_per_bucket=4,
 )
 
-GOLD = Layout("gold", schemas.GOLD, key=schemas.MONTH_KEY, cores_per_bucket=2)
+GOLD = Layout("gold", schemas.GOLD, key=schemas.MONTH_KEY)
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,9 @@ class Lake:
     buckets: int | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "lake"))
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Lake":
+        """The lake at ``root``, or else a new, empty one in the session's shared folder."""
+        return cls(spark, root or scratch_path(spark, "lake"))
 
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{layout.name}", layout, self.buckets)

@@ -1,51 +1,17 @@
 """Raw snapshots that were landed as one JSON file per series and run date."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake import schemas
-from serieslake.functions.dates import parse_day
+from serieslake.functions.addresses import code_in, run_date_in
 from serieslake.functions.strict_json import parse_object
-from serieslake.functions.text import fill_template
 from serieslake.operators.relational import with_columns_once
+from serieslake.schemas import POINTS, FieldNames
 from serieslake.sources.filesystem import Folder
 
-# The address of a snapshot below a landing folder, and the pattern that reads it back.
-PATH_TEMPLATE = "bronze/serie={code}/data_execucao={run_date}/dados.json"
-_PATH_PATTERN = r"\Abronze/serie=([^/]+)/data_execucao=([^/]+)/dados\.json\z"
-
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-@dataclass(frozen=True)
-class FieldNames:
-    """The JSON field names in landed files and in the provider's answers."""
-
-    source: str = "fonte"
-    point_count: str = "quantidade_pontos"
-    points: str = "dados"
-    date: str = "data"
-    value: str = "valor"
-
-    @property
-    def points_type(self) -> str:
-        return f"array<struct<`{self.date}`: string, `{self.value}`: string>>"
-
-    @property
-    def file_type(self) -> str:
-        return (
-            f"struct<`{self.source}`: string, `{self.point_count}`: variant, "
-            f"`{self.points}`: {self.points_type}>"
-        )
-
-
-def landed_path(code: Column, run_date: Column) -> Column:
-    """The logical address of a series' snapshot of one run date."""
-    return fill_template(PATH_TEMPLATE, code=code, run_date=run_date)
-
-
 def read_folder(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
     """The files below ``landing`` as rows of relative ``path``, ``modified_at`` and ``content``.
 
@@ -68,11 +34,9 @@ def scan_files(files: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
     A file is ok if it holds a well-formed JSON object with a list of points. Corrupt files have
     no source, count or points, and never fail the read.
     """
-    addressed = with_columns_once(
-        files,
-        series_code=F.regexp_extract("path", _PATH_PATTERN, 1),
-        run_date=parse_day(F.regexp_extract("path", _PATH_PATTERN, 2), "yyyy-MM-dd"),
-    ).where(F.col("run_date").isNotNull())
+    path = F.col("path")
+    addressed = with_columns_once(files, series_code=code_in(path), run_date=run_date_in(path))
+    addressed = addressed.where(F.col("run_date").isNotNull())
     parsed = with_columns_once(addressed, file=parse_object(F.col("content"), names.file_type))
     file = F.col("file")
     ok = file[names.points].isNotNull()
@@ -86,7 +50,7 @@ def scan_files(files: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
         F.when(ok, "ok").otherwise("corrupt").alias("status"),
         F.when(ok, file[names.source]).alias("source"),
         F.when(ok, whole_count).alias("point_count"),
-        file[names.points].cast(schemas.POINTS).alias("points"),
+        file[names.points].cast(POINTS).alias("points"),
     )
 
 

@@ -13,11 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from serieslake import schemas
+from serieslake.operators.answers import AnswerSource
 from serieslake.session import checkpoint
 
-# Takes planned requests and gives rows of ``schemas.RESPONSES``, which may hold other answers too.
-AnswerSource = Callable[[DataFrame], DataFrame]
-
 # Takes a URL and a timeout in seconds and gives status and body, or two Nones without an answer.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 

@@ -9,7 +9,7 @@ A table expects one writer at a time.
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from serieslake.sources.filesystem import Folder
 # As a number of buckets: give every series a folder of its own. Suits a few thousand series.
 FOLDER_PER_SERIES = 0
 
+_OWN_NAMES = ("bucket=", "_", "._SUCCESS", ".spark-staging")
 _HASHED_BUCKET = re.compile(r"bucket=\d+of(\d+)")
 
 
@@ -32,7 +33,8 @@ class Layout:
     ``key`` identifies and sorts the rows, and its first column picks the bucket. ``periods`` maps
     further folder levels to the SQL expressions that give them. Columns named ``optional`` are
     null where the written rows lack them. Unless a number of buckets is given, a table gets one
-    for every ``cores_per_bucket`` cores of the cluster that creates it.
+    for every ``cores_per_bucket`` cores of the cluster that creates it; tables with many periods
+    need fewer.
     """
 
     name: str
@@ -40,7 +42,7 @@ class Layout:
     key: Sequence[str]
     periods: Mapping[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
-    cores_per_bucket: int = 8
+    cores_per_bucket: int = 2
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -68,14 +70,14 @@ class Table:
         """All rows, in the declared schema. A missing or empty table has none."""
         return self._declared(self._scan(self.path)) if self.has_data() else self._empty
 
-    def lookup(self, value: str | int) -> DataFrame:
-        """The rows whose first key column equals ``value``; only their bucket is opened."""
-        column = self._empty.schema[self.layout.key[0]]
-        wanted = F.lit(value).cast(column.dataType)
-        bucket = self.spark.range(1, numPartitions=1).select(
-            _bucket(wanted, self._stored_buckets()).alias("bucket")
-        )
-        return self._read_folders(self._stored_folders(bucket)).where(F.col(column.name) == wanted)
+    def lookup(self, *key: object) -> DataFrame:
+        """The rows whose leading key columns have these values; only their bucket is opened."""
+        types = dict(self._empty.dtypes)
+        wanted = {name: F.lit(value).cast(types[name]) for name, value in zip(self.layout.key, key)}
+        bucket = _bucket(wanted[self.layout.key[0]], self._stored_buckets()).alias("bucket")
+        folders = self._stored_folders(self.spark.range(1, numPartitions=1).select(bucket))
+        matches = (F.col(name) == value for name, value in wanted.items())
+        return reduce(DataFrame.where, matches, self._read_folders(folders))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the folders that ``rows`` belong in; no other folder is opened."""
@@ -91,11 +93,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, leaving nothing of its earlier content."""
-        buckets = self._buckets
-        if buckets is None:
-            cores = self.spark.sparkContext.defaultParallelism
-            buckets = max(1, cores // self.layout.cores_per_bucket)
-        self._write(self._balanced(rows, buckets), self.path, "static")
+        self._refuse_foreign_content()
+        self._write(self._balanced(rows, self._new_buckets()), self.path, "static")
+
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the folders they belong in, and keep the others."""
+        self.merge(rows, lambda stored, load: load)
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Per key, keep the stored or new row that sorts last by ``order``; on a tie, the new."""
@@ -112,14 +115,15 @@ class Table:
         Swapping a folder is not atomic, so the new content is first staged in full. Whenever the
         job stops, every stored row is in the table or in a complete stage that ``recover`` finds.
         """
+        self._refuse_foreign_content()
         self.recover()
-        buckets = self._stored_buckets()
+        buckets, folders = self._stored_buckets(), []
         if buckets is None:
-            self.replace(combine(self._empty, self._declared(rows)))
-            return
-        load = self._declared(checkpoint(rows))
-        folders = self._stored_folders(self._placed(load, buckets))
-        merged = self._balanced(combine(self._read_folders(folders), load), buckets)
+            buckets = self._new_buckets()
+        else:
+            rows = checkpoint(rows)
+            folders = self._stored_folders(self._placed(self._declared(rows), buckets))
+        merged = self._balanced(combine(self._read_folders(folders), self._declared(rows)), buckets)
         if not folders:
             self._write(merged, self.path, "dynamic")
             return
@@ -154,6 +158,17 @@ class Table:
             )
         )
 
+    def _refuse_foreign_content(self) -> None:
+        """Keeps a mistaken path from costing anyone their files."""
+        for name in self._folder.names():
+            if not name.startswith(_OWN_NAMES):
+                raise FileExistsError(f"{self.path} holds {name!r}, so it is not a table of a lake")
+
+    def _new_buckets(self) -> int:
+        if self._buckets is not None:
+            return self._buckets
+        return max(1, self.spark.sparkContext.defaultParallelism // self.layout.cores_per_bucket)
+
     def _stored_buckets(self) -> int | None:
         for name in self._folder.names():
             if name.startswith("bucket="):

@@ -10,7 +10,7 @@ from serieslake.operators.requests import requested_codes
 from serieslake.session import checkpoint
 from serieslake.sources.lake import Lake
 from serieslake.sources.table import Layout
-from serieslake.streaming.batches import default_settings, run_batches
+from serieslake.streaming.batches import run_batches
 
 FETCH_HEALTH = Layout(
     "fetch_health",
@@ -33,13 +33,6 @@ RUN_STATES = Layout(
     key=["run_id"],
 )
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Answers per UTC hour by outcome, with their duration. Works on batches and on streams."""
@@ -64,17 +57,16 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def track_fetch_health(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def track_fetch_health(
+    responses: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Keep ``fetch_health`` current. Each batch overwrites the totals of the hours it changed.
 
     An answer may be repeated at any later time, so Spark's state holds one id per answer. Unless
     the session chooses otherwise, that state is kept in RocksDB, off the executors' heaps.
     """
-    health = lake.table(FETCH_HEALTH)
-    with default_settings(lake.spark, _STATE_ON_DISK):
-        return run_batches(
-            hourly_health(responses), lake.progress_path("fetch_health"), health.upsert, every, "update"
-        )
+    table, progress = lake.table(FETCH_HEALTH), lake.progress_path("fetch_health")
+    return run_batches(hourly_health(responses), progress, table.upsert, every, stateful=True)
 
 
 def run_events(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ _SIGHTING = "struct<run_date: date, snapshot_id: bigint, position: int>"
 
 LATEST_VALUES = Layout(
     "latest_values",
-    "series_code string, obs_date date, value double, run_date date, snapshot_id bigint, position int",
+    """series_code string, obs_date date, value double, run_date date, snapshot_id bigint,
+    position int""",
     key=["series_code"],
 )
 
@@ -49,7 +50,9 @@ SILENCES = Layout(
 )
 
 
-def track_latest_values(snapshots: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def track_latest_values(
+    snapshots: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Keep ``latest_values`` current: per series, the winning point of its greatest date."""
     order = ["obs_date", *cleaning.PRECEDENCE]
 

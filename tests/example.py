@@ -7,7 +7,7 @@ SNAPSHOTS = [
         1,
         "11",
         "2024-03-01",
-        [("30/01/2024", "10.0"), ("31/01/2024", "12.0"), ("01/02/2024", "11"), ("02/02/2024", "13")],
+        [("30/01/2024", "10"), ("31/01/2024", "12"), ("01/02/2024", "11"), ("02/02/2024", "13")],
     ),
     # A newer but invalid copy, a plain copy, a revision and an impossible date.
     snapshot(
@@ -24,7 +24,10 @@ SNAPSHOTS = [
     ),
     # A zero base, then a negative base across a missing month.
     snapshot(
-        3, "433", "2024-03-02", [("01/01/2024", "0.5"), ("01/02/2024", "0"), ("01/03/2024", "-0.25")]
+        3,
+        "433",
+        "2024-03-02",
+        [("01/01/2024", "0.5"), ("01/02/2024", "0"), ("01/03/2024", "-0.25")],
     ),
     snapshot(4, "433", "2024-06-01", [("01/05/2024", "0.25")]),
     snapshot(5, "1", "2024-03-02", [("29/02/2024", "4,97"), ("01/03/2024", "4.95")]),

@@ -95,7 +95,8 @@ def _runs(random: Random) -> list[tuple]:
         entries = random.choices([*CODES, "", " 11", "7\t", "\n007 "], k=random.randint(1, 6))
         codes = random.choice([None, " , ,"] + [",".join(entries)] * 8)
         start = instant("2023-12-31 23:55") + timedelta(minutes=random.choice([0, 5, 150, 1445]))
-        rows.append((run_id, start, random.choice(SOURCES[:2]), codes, random.choice([None, 7, 400])))
+        lookback_days = random.choice([None, 7, 400])
+        rows.append((run_id, start, random.choice(SOURCES[:2]), codes, lookback_days))
     return rows
 
 
@@ -134,7 +135,7 @@ def _files(random: Random) -> list[tuple]:
                 "codigo_serie": 99,
                 "fonte": random.choice(SOURCES),
                 "quantidade_pontos": random.choice([3, 0, -1, "3", 2.5, None, [1]]),
-                "dados": random.choice([None, {"erro": "x"}] + [_json_points(random, run_date)] * 9),
+                "dados": random.choice([None, {"erro": 1}] + [_json_points(random, run_date)] * 9),
             }
             text = json.dumps(dict(random.sample(list(fields.items()), 4)), ensure_ascii=False)
             content = random.choice(["", text[:-2], f"[{text}]", text + "}"] + [text] * 16)
@@ -153,8 +154,8 @@ def _observations(random: Random) -> list[tuple]:
                 points.append((when, odd if random.random() < 0.02 else round(level, 3)))
         return points
 
-    shapes = [(1, 500), (9, 150), (29, 70), (7, 200), (28, 60), (91, 30), (3, 400), (15, 120), (1, 1)]
-    series = {code: walk(*shape) for code, shape in zip(CODES, shapes)}
+    steps, counts = [1, 9, 29, 7, 28, 91, 3, 15, 1], [500, 150, 70, 200, 60, 30, 400, 120, 1]
+    series = {code: walk(step, count) for code, step, count in zip(CODES, steps, counts)}
     months = [date(2019 + index // 12, index % 12 + 1, 1) for index in range(60)]
     wave = [(when, 5 + math.sin(index * index)) for index, when in enumerate(months)]
     series |= {

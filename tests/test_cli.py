@@ -11,7 +11,7 @@ from tests.rows import body, tuples
 def test_ingest_refresh_and_query_with_sql(spark, lake, tmp_path, capsys):
     (tmp_path / "007.json").write_text(body(("31/01/2024", "4"), ("01/02/2024", "5")))
     url = f"file://{tmp_path}/{{code}}.json"
-    fetch = ["--url", url, "--series", "007, gone", "--run-date", "2024-03-01", "--connections", "1"]
+    fetch = ["--url", url, "--series", "007,gone", "--run-date", "2024-03-01", "--connections", "1"]
     main(["ingest", lake.root, *fetch], spark)
     assert "bronze/serie=007/data_execucao=2024-03-01/dados.json" in capsys.readouterr().out
 

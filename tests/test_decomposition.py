@@ -46,7 +46,8 @@ def test_the_trend_solves_the_dense_normal_equations(spark, data_dir):
 
 
 def test_a_straight_line_is_its_own_trend_even_across_gaps(spark):
-    rows = monthly("line", [*range(10), None, math.nan, *range(10, 24)]) + monthly("short", range(23))
+    rows = monthly("line", [*range(10), None, math.nan, *range(10, 24)])
+    rows += monthly("short", range(23))
     split = tuples(decomposition.trend_cycle_split(frame(spark, "observations", rows)), "trend")
     assert [trend for (trend,) in split] == pytest.approx(list(range(24)), abs=1e-8)
 
@@ -93,4 +94,5 @@ def test_a_tiny_step_on_a_huge_level_is_found_and_a_flat_series_stays_whole(spar
 def test_smoothing_weights_are_parameters(spark):
     silver = frame(spark, "observations", monthly("a", [10, math.nan, 14, 13]))
     smoothed = decomposition.exponential_smoothing(silver, level_weight=0.5, slope_weight=0.25)
-    assert [row[3:] for row in tuples(smoothed)] == [(None, 10, 0), (10, 12, 0.5), (12.5, 12.75, 0.5625)]
+    tracks = [row[3:] for row in tuples(smoothed)]
+    assert tracks == [(None, 10, 0), (10, 12, 0.5), (12.5, 12.75, 0.5625)]

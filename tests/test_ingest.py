@@ -60,6 +60,7 @@ def test_a_same_day_rerun_replaces_only_its_own_snapshot(spark, lake, runs, resp
     ingest.ingest(rerun, provider.recorded(later_answer), lake)
     ingest.ingest(runs, provider.recorded(responses), lake)
     assert tuples(lake.bronze.read(), "snapshot_id", "point_count") == [(9, 1), (901, 0), (902, 0)]
+    assert tuples(lake.bronze.lookup("11", day("2024-03-01")), "snapshot_id") == [(9,)]
 
 
 def test_owed_runs_fetch_just_what_is_missing(lake, runs, responses):
@@ -162,7 +163,7 @@ def test_http_transport(monkeypatch, reply, expected):
     assert provider.http_get("https://series.example/a b?from=01/02/2024", 15) == expected
 
 
-@pytest.mark.parametrize("slot_seconds", [1, 900, 10**9])
-def test_failure_streaks_do_not_depend_on_the_slot_length(spark, odd_dir, slot_seconds):
-    streaks = fetch_health.failure_streaks(RESPONSES.read(spark, odd_dir), 3, slot_seconds)
+@pytest.mark.parametrize("slices", [1, 20, 300])
+def test_failure_streaks_do_not_depend_on_where_the_slices_are_cut(spark, odd_dir, slices):
+    streaks = fetch_health.failure_streaks(RESPONSES.read(spark, odd_dir), slices=slices)
     assert_matches_sql(streaks, ingestion_sql.FETCH_FAILURE_STREAKS, odd_dir)

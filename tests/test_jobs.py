@@ -34,7 +34,11 @@ def database() -> str:
 
 @pytest.mark.parametrize(
     "stop, table",
-    [(stop_while_swapping, "gold"), (stop_before_writing, "silver"), (stop_while_swapping, "silver")],
+    [
+        (stop_while_swapping, "gold"),
+        (stop_before_writing, "silver"),
+        (stop_while_swapping, "silver"),
+    ],
 )
 def test_upserted_layers_equal_a_rebuild_after_any_stop(spark, lake, odd_dir, stop, table):
     lake.silver.replace(OBSERVATIONS.read(spark, odd_dir))
@@ -75,7 +79,8 @@ def test_the_daily_cycle_publishes_the_same_layers_after_a_stop(spark, lake, bro
     replaced = ("999", "2024-02", 5.0, 5.0, 5.0, 1, None, None)
     for _ in range(2):
         result = rebuild.daily_cycle(runs, source, lake, database)
-        assert tuples(spark.table(f"{database}.gold").drop("bucket")) == [*example.GOLD[:-1], replaced]
+        published = spark.table(f"{database}.gold").drop("bucket")
+        assert tuples(published) == [*example.GOLD[:-1], replaced]
     assert tuples(result.stopped, "series_code") == [("unanswered",)]
     assert spark.table(f"{database}.bronze").count() == len(example.SNAPSHOTS)
 
@@ -126,7 +131,8 @@ def test_a_rerun_adds_nothing_to_the_quarantine(spark, lake, odd_dir):
 
 def test_the_last_versions_are_silver(spark, lake, odd_dir):
     snapshots = SNAPSHOTS.read(spark, odd_dir)
-    current = upkeep.rebuild_versions(snapshots, lake.table(upkeep.VERSIONS)).where("valid_to IS NULL")
+    versions = upkeep.rebuild_versions(snapshots, lake.table(upkeep.VERSIONS))
+    current = versions.where("valid_to IS NULL")
     columns = ["series_code", "obs_date", "value"]
     assert_same_rows(current.select(columns), cleaning.to_silver(snapshots).select(columns))
 

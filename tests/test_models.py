@@ -60,7 +60,8 @@ def test_a_forecast_ignores_its_own_month_and_later_ones(spark, sample_dir):
     distortion = F.when(F.col("obs_date") >= date(2023, 6, 1), -7).otherwise(1)
 
     def until_june(observations):
-        return forecasting.backtest(observations, 2023).where("year_month <= '2023-06'").drop("actual")
+        backtest = forecasting.backtest(observations, 2023)
+        return backtest.where("year_month <= '2023-06'").drop("actual")
 
     distorted = silver.withColumn("value", F.col("value") * distortion)
     assert_same_rows(until_june(distorted), until_june(silver))
@@ -150,7 +151,8 @@ def economy(spark):
         levels = zip(months, 50 * np.exp(moves.cumsum()))
         points[code] = [(m.replace(day=d), level) for m, level in levels for d in (2, 9, 16, 23)]
         if code == "fuel":
-            points["433"] = list(zip(months, 0.4 + 10 * moves + random.normal(0, 0.05, len(months))))
+            inflation = 0.4 + 10 * moves + random.normal(0, 0.05, len(months))
+            points["433"] = list(zip(months, inflation))
 
     def known(code: str, run_date: date) -> list[tuple]:
         delay = timedelta(days=40 if code == "433" else 1)
@@ -164,7 +166,7 @@ def economy(spark):
             texts = [(f"{when:%d/%m/%Y}", str(value)) for when, value in known(code, run_date)[-9:]]
             odd = [None, (f"{run_date:%d/%m/%Y}", "NaN"), ("01/01/2030", "1e9")]
             bronze.append(snapshot(len(bronze), code, run_date.isoformat(), texts + odd))
-    catalog = frame(spark, "series_catalog", [("fuel", "Fuel", "LCU"), ("100", "Rate", "% per day")])
+    catalog = frame(spark, "series_catalog", [("fuel", "Fuel", "LCU"), ("100", "Rate", "%")])
     return frame(spark, "observations", silver), frame(spark, "snapshots", bronze), catalog
 
 

@@ -54,7 +54,8 @@ def test_card_numbers_at_the_edges_and_in_other_words(spark):
     silver = frame(spark, "observations", [row for c in values for row in monthly(c, values[c])])
     catalog = frame(spark, "series_catalog", [(code, code, "u") for code in "abcde"])
     texts = serving.CardTexts(move="{mom_pct:+.2f}", no_data="no data")
-    cards = serving.kpi_cards(serving.card_figures(catalog, silver, indicators.to_gold(silver)), texts)
+    figures = serving.card_figures(catalog, silver, indicators.to_gold(silver))
+    cards = serving.kpi_cards(figures, texts)
     assert tuples(cards, "series_code", "value_text", "move_text") == [
         ("a", "2.0001 u", "+0.00"),
         ("b", "Infinity u", "+Infinity"),

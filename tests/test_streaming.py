@@ -8,7 +8,6 @@ import pytest
 from serieslake.plans import ingest
 from serieslake.queries import shared_sql, streams, streams_sql
 from serieslake.sources.inputs import RESPONSES, RUNS, SNAPSHOTS
-from serieslake.sources.lake import Lake
 from serieslake.streaming import layers, series_watch
 from tests import example
 from tests.comparison import assert_matches_sql
@@ -37,8 +36,7 @@ def deliver(inbox: Path, name: str, rows) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrivals_with_restarts_and_a_stop(spark, lake, tmp_path, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+def test_shuffled_arrivals_with_restarts_and_a_stop(spark, lake, tmp_path, odd_dir, name):
     query, inbox = getattr(streams, name), tmp_path / "inbox"
     streamed, stopped_at = JOBS[name]
     if "ingest_runs" not in streamed:
@@ -48,7 +46,7 @@ def test_shuffled_arrivals_with_restarts_and_a_stop(spark, lake, tmp_path, odd_d
         for table in streamed:
             rows = pq.read_table(f"{odd_dir}/{table}.parquet")
             deliver(inbox, table, rows.take(list(range(third, len(rows), 3))))
-        return query(spark, str(inbox))
+        return query(spark, str(inbox), lake.root)
 
     catch_up_with(0)
     with stop_while_swapping(stopped_at):

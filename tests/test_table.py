@@ -94,3 +94,11 @@ def test_a_recovered_merge_is_not_applied_again_over_later_ones(lake, rows, revi
     lake.silver.upsert(rows)
     lake.silver.recover()
     assert values_of(lake.silver, "007") == [1, 2, 30]
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.upsert])
+def test_a_folder_that_holds_something_else_is_never_written(spark, tmp_path, rows, write):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(Table(spark, tmp_path, SILVER), rows)
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
