@@ -13,11 +13,13 @@ from serieslake.plans import ingest, rebuild
 from serieslake.queries.index import all_queries
 from serieslake.session import build_session
 from serieslake.sources import catalog, landed_files, provider
+from serieslake.sources.filesystem import Folder
 from serieslake.sources.lake import Lake
 from serieslake.streaming import layers
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. The exit status is not zero if it fails or any run stops early."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     options.run(spark or build_session(options.master), options)
@@ -76,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch series and land them in bronze."""
     job = _fetch_arguments(spark, options)
-    ingest.ingest(**job, all_or_nothing=options.all_or_nothing).manifest.show(truncate=False)
+    result = ingest.ingest(**job, all_or_nothing=options.all_or_nothing)
+    result.manifest.show(truncate=False)
+    _fail_on_stops(result)
 
 
 def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,12 +92,12 @@ def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild silver and gold from all of bronze."""
-    rebuild.rebuild(_lake(spark, options))
+    rebuild.rebuild(_lake_with_bronze(spark, options))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge what is new in bronze into silver and gold."""
-    lake = _lake(spark, options)
+    lake = _lake_with_bronze(spark, options)
     layers.refresh_layers(lake.bronze.stream(), lake, options.every).awaitTermination()
 
 
@@ -104,7 +108,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, rebuild and publish."""
-    rebuild.daily_cycle(**_fetch_arguments(spark, options), database=options.database)
+    job = _fetch_arguments(spark, options)
+    _fail_on_stops(rebuild.daily_cycle(**job, database=options.database))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,6 +133,18 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.lake, options.buckets)
 
 
+def _lake_with_bronze(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    lake = _lake(spark, options)
+    if not Folder(spark, lake.bronze.path).exists():
+        raise SystemExit(f"There is no bronze at {lake.bronze.path}")
+    return lake
+
+
+def _fail_on_stops(result: ingest.IngestResult) -> None:
+    if not result.stopped.isEmpty():
+        raise SystemExit(f"Not all series landed; see the table {ingest.STOPPED_RUNS.name}")
+
+
 def _fetch_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     if options.runs:
         runs = spark.read.schema(schemas.RUNS).parquet(options.runs)

@@ -23,10 +23,13 @@ def fill_template(template: str, **fields: Column) -> Column:
     pieces = []
     for literal, name, conversion, _ in Formatter().parse(template):
         pieces.append(F.lit(literal))
-        if name is not None:
-            field = fields[name]
-            text = F.format_string(f"%{conversion}", field) if conversion else field.cast("string")
-            pieces.append(F.when(field.isNotNull(), text))
+        if name is None:
+            continue
+        if name not in fields:
+            raise ValueError(f"{{{name}}} in {template!r} is not one of {', '.join(fields)}")
+        field = fields[name]
+        text = F.format_string(f"%{conversion}", field) if conversion else field.cast("string")
+        pieces.append(F.when(field.isNotNull(), text))
     return F.concat(*pieces)
 
 

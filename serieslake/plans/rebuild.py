@@ -27,6 +27,8 @@ def rebuild(lake: Lake, bronze: DataFrame | None = None) -> None:
     """Rebuild silver from ``bronze`` (by default the lake's own), then gold from stored silver."""
     if bronze is None:
         lake.bronze.recover()
+        if lake.silver.has_data() and not lake.bronze.has_data():
+            raise FileNotFoundError(f"No snapshots in {lake.bronze.path} to rebuild silver from")
         bronze = lake.bronze.read()
     rebuild_gold(rebuild_silver(bronze, lake.silver), lake.gold)
 

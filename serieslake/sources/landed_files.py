@@ -1,7 +1,11 @@
 """Raw snapshots that were landed as one JSON file per series and run date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote, unquote, urlparse
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from serieslake.functions.addresses import code_in, run_date_in
 from serieslake.functions.strict_json import parse_object
@@ -12,15 +16,39 @@ from serieslake.sources.filesystem import Folder
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
+def read_folder(spark: SparkSession, landing: str) -> DataFrame:
     """The files below ``landing`` as rows of relative ``path``, ``modified_at`` and ``content``.
 
-    Spark skips files without any bytes, so those are neither read nor reported.
+    Spark lists files without any bytes but gives no row for them. They are failed uploads, so they
+    are added from its listing, with empty content and no time.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true")
-    prefix = Folder(spark, landing).qualified().rstrip("/") + "/"
-    return files.load(landing).select(
+    files, prefix = _load(spark.read, landing), _prefix(spark, landing)
+    depth = urlparse(quote(prefix, safe=":/@")).path.count("/")
+    listed = [unquote(urlparse(uri).path.split("/", depth)[-1]) for uri in files.inputFiles()]
+    rows = _as_rows(files, prefix)
+    without_bytes = (
+        spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+        .join(rows.select("path"), "path", "left_anti")
+        .withColumn("content", F.lit(""))
+    )
+    return rows.unionByName(without_bytes, allowMissingColumns=True)
+
+
+def stream_folder(spark: SparkSession, landing: str) -> DataFrame:
+    """Like ``read_folder``, as files appear. Each path is read once; empty files give no row."""
+    return _as_rows(_load(spark.readStream, landing), _prefix(spark, landing))
+
+
+def _load(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    return reader.load(landing, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+
+
+def _prefix(spark: SparkSession, landing: str) -> str:
+    return Folder(spark, landing).qualified().rstrip("/") + "/"
+
+
+def _as_rows(files: DataFrame, prefix: str) -> DataFrame:
+    return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("content"),

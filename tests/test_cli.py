@@ -12,7 +12,8 @@ def test_ingest_refresh_and_query_with_sql(spark, lake, tmp_path, capsys):
     (tmp_path / "007.json").write_text(body(("31/01/2024", "4"), ("01/02/2024", "5")))
     url = f"file://{tmp_path}/{{code}}.json"
     fetch = ["--url", url, "--series", "007,gone", "--run-date", "2024-03-01", "--connections", "1"]
-    main(["ingest", lake.root, *fetch], spark)
+    with pytest.raises(SystemExit, match="Not all series landed"):
+        main(["ingest", lake.root, *fetch], spark)
     assert "bronze/serie=007/data_execucao=2024-03-01/dados.json" in capsys.readouterr().out
 
     main(["refresh", lake.root], spark)
@@ -25,10 +26,18 @@ def test_a_cycle_can_replay_recorded_answers(spark, lake, odd_dir):
     database = f"test_{uuid.uuid4().hex}"
     replay = ["--runs", f"{odd_dir}/ingest_runs.parquet"]
     replay += ["--replay", f"{odd_dir}/api_responses.parquet"]
-    main(["cycle", lake.root, *replay, "--database", database], spark)
+    with pytest.raises(SystemExit, match="stopped_runs"):
+        main(["cycle", lake.root, *replay, "--database", database], spark)
     assert spark.table(f"{database}.gold").count() == lake.gold.read().count() > 0
 
 
+@pytest.mark.parametrize("command", ["rebuild", "refresh"])
+def test_a_mistyped_lake_is_an_error(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="no bronze"):
+        main([command, f"{tmp_path}/typo"], spark)
+    assert not any(tmp_path.iterdir())
+
+
 def test_ready_made_queries_run_by_name(spark, sample_dir, capsys):
     main(["query", "series_detail", sample_dir], spark)
     assert "mom_pct" in capsys.readouterr().out

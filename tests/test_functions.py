@@ -67,6 +67,8 @@ def test_templates_do_not_rescan_what_they_fill_in(evaluate):
     assert filled == ["5% {b}%s/1", None]
     signed = evaluate(lambda c: text.fill_template("{x:+.2f}", x=c), [1.005, 0.0, None])
     assert signed == ["+1.01", "+0.00", None]
+    with pytest.raises(ValueError, match="{y} in .* is not one of x"):
+        text.fill_template("{y}", x=F.lit(1))
 
 
 ARRAYS = ["[]", " [\n] ", '[null, 1, "]"]', '[{"a": [1]}, {"a": 1, "a": 2}]']

@@ -59,6 +59,13 @@ def test_merging_a_load_again_changes_nothing(lake, bronze):
     assert tuples(lake.gold.read()) == example.GOLD
 
 
+def test_a_missing_bronze_does_not_empty_silver(lake, bronze):
+    rebuild.rebuild_silver(bronze, lake.silver)
+    with pytest.raises(FileNotFoundError):
+        rebuild.rebuild(lake)
+    assert lake.silver.has_data()
+
+
 def test_files_reach_the_dashboard_after_a_stop_between_stages(spark, lake, odd_dir):
     files, catalog = FILES.read(spark, odd_dir), CATALOG.read(spark, odd_dir)
     with stop_before_writing("gold"):

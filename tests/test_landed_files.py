@@ -34,16 +34,18 @@ def landing(tmp_path) -> Path:
 
 
 def test_a_folder_reads_like_a_table_of_files(spark, landing):
+    land(landing, "8 %41", "2024-03-01", "")
     scanned = landed_files.scan_files(landed_files.read_folder(spark, str(landing)))
     assert tuples(scanned, "series_code", "status", "source", "point_count", "points") == [
         ("007", "ok", "Órvia", 5, [("30/01/2024", "10.0")]),
         ("7", "corrupt", None, None, None),
+        ("8 %41", "corrupt", None, None, None),
         ("preço 5%", "ok", None, None, []),
     ]
 
 
 def test_files_are_merged_into_silver_as_they_land(spark, landing, lake):
-    files = landed_files.read_folder(spark, str(landing), streaming=True)
+    files = landed_files.stream_folder(spark, str(landing))
     layers.files_to_silver(files, lake)
     assert tuples(lake.observations(), "series_code", "value") == [("007", 10.0)]
     land(landing, "007", "2024-03-03", envelope("11.0"))
