@@ -7,13 +7,13 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake import schemas
-from serieslake.operators.requests import DEFAULT_LOOKBACK_DAYS, DEFAULT_SERIES
+from serieslake.operators.requests import DEFAULT_LOOKBACK_DAYS, DEFAULT_SERIES, URL_TEMPLATE
 from serieslake.plans import ingest, rebuild
 from serieslake.queries.index import all_queries
 from serieslake.session import build_session
 from serieslake.sources import catalog, landed_files, provider
 from serieslake.sources.filesystem import Folder
+from serieslake.sources.inputs import RESPONSES, RUNS
 from serieslake.sources.lake import Lake
 from serieslake.streaming import layers
 
@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--url", help="the provider's URL, with {code}, {start} and {end}")
     origin.add_argument("--replay", help="Parquet table of recorded answers")
     fetching.add_argument("--connections", type=int, default=provider.CONNECTIONS)
+    fetching.add_argument("--log", help="data folder that the runs and answers are appended to")
     fetching.add_argument("--runs", help="Parquet table of run settings, instead of a single run")
     fetching.add_argument("--series", default=DEFAULT_SERIES, help="comma-separated codes")
     fetching.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS)
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, lake, fetching).add_argument(
         "--all-or-nothing", action="store_true", help="land nothing if any request fails"
     )
+    command("resume", _resume, lake).add_argument("log", help="the folder given to --log")
     command("import-files", _import_files, lake).add_argument(
         "landing", help="the folder that holds bronze/serie=..."
     )
@@ -77,12 +79,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch series and land them in bronze."""
-    job = _fetch_arguments(spark, options)
+    job = _prepare_fetch(spark, options)
     result = ingest.ingest(**job, all_or_nothing=options.all_or_nothing)
     result.manifest.show(truncate=False)
     _fail_on_stops(result)
 
 
+def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the fetches that stopped runs owe to LAKE/owed_runs, for ingest --runs."""
+    runs, responses = RUNS.read(spark, options.log), RESPONSES.read(spark, options.log)
+    ingest.plan_resume(runs, responses, _lake(spark, options)).show(truncate=False)
+
+
 def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land a folder of raw JSON files in bronze."""
     lake = _lake(spark, options)
@@ -108,7 +116,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, rebuild and publish."""
-    job = _fetch_arguments(spark, options)
+    job = _prepare_fetch(spark, options)
     _fail_on_stops(rebuild.daily_cycle(**job, database=options.database))
 
 
@@ -145,20 +153,28 @@ def _fail_on_stops(result: ingest.IngestResult) -> None:
         raise SystemExit(f"Not all series landed; see the table {ingest.STOPPED_RUNS.name}")
 
 
-def _fetch_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
-    if options.runs:
-        runs = spark.read.schema(schemas.RUNS).parquet(options.runs)
-    else:
-        now = datetime.now(timezone.utc)
-        start = datetime.combine(options.run_date, time(), now.tzinfo) if options.run_date else now
-        run = (int(now.timestamp()), start, options.source, options.series, options.lookback_days)
-        runs = spark.createDataFrame([run], schemas.RUNS)
-    job = {"runs": runs, "lake": _lake(spark, options)}
+def _prepare_fetch(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """The arguments that the fetching jobs share. With a log, the runs are recorded first."""
+    runs = _runs(spark, options)
     if options.replay:
-        responses = spark.read.schema(schemas.RESPONSES).parquet(options.replay)
-        return job | {"source": provider.recorded(responses)}
-    source = provider.live(connections=options.connections)
-    return job | {"source": source, "url_template": options.url}
+        source = provider.recorded(spark.read.schema(RESPONSES.schema).parquet(options.replay))
+    else:
+        source = provider.live(connections=options.connections)
+    if options.log:
+        runs.write.parquet(RUNS.path(options.log), mode="append")
+        source = provider.logged(source, RESPONSES.path(options.log))
+    lake, url_template = _lake(spark, options), options.url or URL_TEMPLATE
+    return {"runs": runs, "source": source, "lake": lake, "url_template": url_template}
+
+
+def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.runs:
+        return spark.read.schema(RUNS.schema).parquet(options.runs, recursiveFileLookup=True)
+    now = datetime.now(timezone.utc)
+    start = datetime.combine(options.run_date, time(), now.tzinfo) if options.run_date else now
+    run_id = int(now.timestamp() * 1_000_000)
+    run = (run_id, start, options.source, options.series, options.lookback_days)
+    return spark.createDataFrame([run], RUNS.schema)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:

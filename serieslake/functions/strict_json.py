@@ -8,7 +8,6 @@ text is sound.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = " \t\r\n"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -58,7 +57,6 @@ def _is_well_formed(text: Column) -> Column:
 
 def _is_single(text: Column, opening: str, closing: str) -> Column:
     """Rules out other kinds of value, and text like ``[],"x":[]`` that is sound only embedded."""
-    bare = F.btrim(text, F.lit(_WHITE_SPACE))
-    closes_once = F.instr(bare, closing) == F.length(bare)
+    closes_once = text.rlike(rf"\A\s*+\{opening}[^\{closing}]*+\{closing}\s*+\z")
     one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return bare.startswith(opening) & (closes_once | one_element)
+    return closes_once | (text.rlike(rf"\A\s*+\{opening}") & one_element)

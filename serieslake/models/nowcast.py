@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_number
 from serieslake.functions.numbers import is_finite
-from serieslake.functions.precedence import PRECEDENCE
-from serieslake.operators.cleaning import daily_contenders
 from serieslake.operators.indicators import finite_monthly_means
+from serieslake.operators.revisions import revision_history
 from serieslake.operators.series import INFLATION, aggregate_months, for_series, month_before
 from serieslake.schemas import OBSERVATION_KEY
 from serieslake.session import checkpoint
@@ -33,6 +32,9 @@ _MAX_DEVIATIONS = 3.0
 # Keeps the sum of the bridges' weights within the range of a double.
 _MAX_LOG_EVIDENCE = 600.0
 
+# The order in which an observation's values became known. Rows of silver have no version.
+_LEARNED = ("run_date", "version")
+
 
 @dataclass(frozen=True)
 class _Baseline:
@@ -75,7 +77,7 @@ def inflation_nowcast(
     points = checkpoint(_known_points(silver, bronze, first_run, inflation_code))
     published = for_series(points, inflation_code).withColumn("month", month_number("obs_date"))
     outcomes = published.groupBy("month").agg(
-        F.max_by("value", F.struct(*PRECEDENCE)).alias("published_pct")
+        F.max_by("value", F.struct(*_LEARNED)).alias("published_pct")
     )
     months_since = F.col("month") - F.col("latest.month")
     return (
@@ -132,13 +134,13 @@ def _fit_bridges(history: DataFrame, rates: DataFrame, misses: DataFrame) -> Dat
 def _known_points(
     silver: DataFrame, bronze: DataFrame, first_run: date, inflation_code: str
 ) -> DataFrame:
-    """The recent finite values that each run date knew. Points dated ahead are left out."""
+    """Recent finite values with the run date that brought each. Those dated ahead are left out."""
     since = (first_run.replace(day=1) - timedelta(days=1)).replace(day=1)
-    stored = silver.where(is_finite()).select(*OBSERVATION_KEY, "value", "run_date")
-    fetched = daily_contenders(bronze).where(is_finite())
+    stored = silver.select(*OBSERVATION_KEY, "value", "run_date")
+    fetched = revision_history(bronze).withColumnRenamed("valid_from", "run_date").drop("valid_to")
     recent = (F.col("obs_date") >= since) | (F.col("series_code") == inflation_code)
     points = fetched.unionByName(stored, allowMissingColumns=True)
-    return points.where(recent & (F.col("obs_date") <= F.col("run_date")))
+    return points.where(recent & is_finite() & (F.col("obs_date") <= F.col("run_date")))
 
 
 def _latest_by_day(published: DataFrame, last_run: date | None) -> DataFrame:
@@ -147,7 +149,7 @@ def _latest_by_day(published: DataFrame, last_run: date | None) -> DataFrame:
     day_before_next = F.date_sub(F.lead("run_date").over(in_order), 1)
     return (
         published.groupBy("series_code", "run_date")
-        .agg(F.max(F.struct("month", *PRECEDENCE, "value")).alias("latest"))
+        .agg(F.max(F.struct("month", *_LEARNED, "value")).alias("latest"))
         .withColumn("latest", F.max("latest").over(in_order))
         .withColumn("until", F.coalesce(day_before_next, F.greatest("run_date", F.lit(last_run))))
         .select(F.explode(F.sequence("run_date", "until")).alias("run_date"), "latest")
@@ -178,7 +180,7 @@ def _running_means(points: DataFrame) -> DataFrame:
     A point adds what it changes to the totals of its month. Those matter during that month, and
     during the next as its base, so each change is booked once for either.
     """
-    sightings = Window.partitionBy(*OBSERVATION_KEY).orderBy(*PRECEDENCE)
+    sightings = Window.partitionBy(*OBSERVATION_KEY).orderBy(*_LEARNED)
     is_base = F.col("months_on") == 1
     changes = {
         "total": F.col("value") - F.coalesce("known", F.lit(0.0)),

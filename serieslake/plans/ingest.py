@@ -10,7 +10,7 @@ from serieslake import schemas
 from serieslake.operators import answers, requests
 from serieslake.session import checkpoint
 from serieslake.sources import landed_files
-from serieslake.sources.lake import Lake
+from serieslake.sources.lake import BY_RUN_MONTH, Lake
 from serieslake.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ STOPPED_RUNS = Layout(
     """run_id bigint, run_date date, series_code string, position int, outcome string,
     http_status int""",
     key=["run_id"],
+    periods=BY_RUN_MONTH,
+    cores_per_bucket=32,
 )
 
 REJECTED_ANSWERS = Layout(
@@ -28,15 +30,18 @@ REJECTED_ANSWERS = Layout(
     http_status int, outcome string, body string""",
     key=["response_id"],
     periods={"fetch_week": "floor(unix_seconds(fetched_at) / 604800)"},
+    cores_per_bucket=8,
 )
 
 CORRUPT_FILES = Layout(
     "corrupt_files",
     "path string, series_code string, run_date date, modified_at timestamp",
     key=["path"],
+    periods=BY_RUN_MONTH,
+    cores_per_bucket=32,
 )
 
-OWED_RUNS = Layout("owed_runs", schemas.RUNS, key=["run_id"])
+OWED_RUNS = Layout("owed_runs", schemas.RUNS, key=["run_id"], cores_per_bucket=8)
 
 
 class FetchError(RuntimeError):

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from serieslake.operators import audit, cleaning, indicators, revisions
 from serieslake.schemas import SNAPSHOT_KEY
 from serieslake.session import checkpoint
+from serieslake.sources.lake import BY_RUN_MONTH
 from serieslake.sources.table import Layout, Table
 
 QUARANTINE = Layout(
@@ -12,7 +13,7 @@ QUARANTINE = Layout(
     """snapshot_id bigint, position int, series_code string, run_date date, date_text string,
     value_text string, reason string""",
     key=[*SNAPSHOT_KEY, "position"],
-    periods={"run_month": "trunc(run_date, 'month')"},
+    periods=BY_RUN_MONTH,
 )
 
 VERSIONS = Layout(

@@ -14,8 +14,11 @@ class Input:
     name: str
     schema: str
 
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None

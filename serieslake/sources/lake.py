@@ -8,12 +8,17 @@ from serieslake import schemas
 from serieslake.session import scratch_path
 from serieslake.sources.table import Layout, Table
 
+# The periods by which tables are cut into folders.
+BY_RUN_DATE = {"run_date": "run_date"}
+BY_RUN_MONTH = {"run_month": "trunc(run_date, 'month')"}
+BY_OBS_YEAR = {"obs_year": "year(obs_date)"}
+
 # ``response_id`` is set on snapshots that the ingest job fetched and null on imported ones.
 BRONZE = Layout(
     "bronze",
     f"{schemas.SNAPSHOTS}, response_id bigint",
     key=["series_code", "run_date"],
-    periods={"run_date": "run_date"},
+    periods=BY_RUN_DATE,
     optional=["response_id"],
     cores_per_bucket=8,
     format="json",
@@ -25,7 +30,7 @@ SILVER = Layout(
     "silver",
     f"{schemas.SILVER}, snapshot_id bigint",
     key=schemas.OBSERVATION_KEY,
-    periods={"obs_year": "year(obs_date)"},
+    periods=BY_OBS_YEAR,
     optional=["snapshot_id"],
     cores_per_bucket=4,
 )

@@ -33,6 +33,20 @@ def recorded(responses: DataFrame) -> AnswerSource:
     return lambda requests: responses
 
 
+def logged(source: AnswerSource, path: str) -> AnswerSource:
+    """Also append every answer of ``source`` to the Parquet table at ``path``.
+
+    That log is what replays, resumed runs and the reports on fetch health read.
+    """
+
+    def answer(requests: DataFrame) -> DataFrame:
+        answers = checkpoint(source(requests))
+        answers.write.parquet(path, mode="append")
+        return answers
+
+    return answer
+
+
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     """The default transport. It also reads ``file:`` URLs, to replay a mirror of the provider."""
     request = urllib.request.Request(urllib.parse.quote(url, _URL_PUNCTUATION), headers=_HEADERS)

@@ -33,8 +33,8 @@ class Layout:
     ``key`` identifies and sorts the rows, and its first column picks the bucket. ``periods`` maps
     further folder levels to the SQL expressions that give them. Columns named ``optional`` are
     null where the written rows lack them. Unless a number of buckets is given, a table gets one
-    for every ``cores_per_bucket`` cores of the cluster that creates it; tables with many periods
-    need fewer.
+    for every ``cores_per_bucket`` cores of the cluster that creates it; small tables and those
+    with many periods need fewer.
     """
 
     name: str
@@ -151,11 +151,9 @@ class Table:
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         absent = set(self.layout.optional) - set(rows.columns)
+        sources = {name: "NULL" if name in absent else f"`{name}`" for name in self._empty.columns}
         return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
-                for name, kind in self._empty.dtypes
-            )
+            *(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in self._empty.dtypes)
         )
 
     def _refuse_foreign_content(self) -> None:

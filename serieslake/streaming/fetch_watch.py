@@ -8,7 +8,7 @@ from serieslake.functions.dates import utc_date
 from serieslake.operators.answers import outcome
 from serieslake.operators.requests import requested_codes
 from serieslake.session import checkpoint
-from serieslake.sources.lake import Lake
+from serieslake.sources.lake import BY_RUN_DATE, Lake
 from serieslake.sources.table import Layout
 from serieslake.streaming.batches import run_batches
 
@@ -23,14 +23,18 @@ FETCH_HEALTH = Layout(
 # request without a series.
 RUN_EVENTS = Layout(
     "run_events",
-    "run_id bigint, series_code string, is_request boolean, happened_at timestamp",
-    key=["run_id", "series_code", "is_request", "happened_at"],
+    "run_id bigint, run_date date, series_code string, is_request boolean, happened_at timestamp",
+    key=["run_id", "run_date", "series_code", "is_request", "happened_at"],
+    periods=BY_RUN_DATE,
+    cores_per_bucket=8,
 )
 
 RUN_STATES = Layout(
     "run_states",
     "run_id bigint, run_date date, requested bigint, served bigint, status string",
     key=["run_id"],
+    periods=BY_RUN_DATE,
+    cores_per_bucket=32,
 )
 
 
@@ -69,16 +73,24 @@ def track_fetch_health(
     return run_batches(hourly_health(responses), progress, table.upsert, every, stateful=True)
 
 
-def run_events(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Runs and answers, as batches or streams, in the shape of ``RUN_EVENTS``."""
+def run_events(runs: DataFrame, responses: DataFrame, deadline_minutes: int) -> DataFrame:
+    """Runs and answers, as batches or streams, in the shape of ``RUN_EVENTS``.
+
+    An answer is filed under each day on which a run that it is in time for could have started.
+    That puts it beside its run before the run is known.
+    """
     requests = runs.select(
         "run_id",
+        utc_date("started_at").alias("run_date"),
         F.explode_outer(requested_codes()).alias("series_code"),
         F.lit(True).alias("is_request"),
         F.col("started_at").alias("happened_at"),
     )
+    earliest_start = F.timestamp_seconds(F.unix_seconds("fetched_at") - deadline_minutes * 60)
+    run_date = F.explode(F.sequence(utc_date(earliest_start), utc_date("fetched_at")))
     good = responses.where(outcome() == "ok")
-    return requests.union(good.select("run_id", "series_code", F.lit(False), "fetched_at"))
+    answers = good.select("run_id", run_date, "series_code", F.lit(False), "fetched_at")
+    return requests.union(answers)
 
 
 def run_states(events: DataFrame, deadline_minutes: int) -> DataFrame:
@@ -93,10 +105,10 @@ def run_states(events: DataFrame, deadline_minutes: int) -> DataFrame:
         .otherwise("partial")
     )
     return (
-        requests.join(good_answers, ["run_id", "series_code"], "left")
-        .groupBy("run_id", "series_code", "started_at")
+        requests.join(good_answers, ["run_id", "run_date", "series_code"], "left")
+        .groupBy("run_id", "run_date", "series_code")
         .agg(F.bool_or(on_time).alias("served"))
-        .groupBy("run_id", utc_date("started_at").alias("run_date"))
+        .groupBy("run_id", "run_date")
         .agg(F.count("series_code").alias("requested"), F.count_if("served").alias("served"))
         .withColumn("status", status)
     )
@@ -111,14 +123,15 @@ def track_run_completion(
 ) -> StreamingQuery:
     """Keep ``run_states`` current from the streams of runs and of answers.
 
-    Either side may come first, by any margin, so both wait in the table ``run_events``.
+    Either side may come first, by any margin, so both wait in the table ``run_events``. A batch
+    reads and rewrites only the run dates that it has rows for.
     """
 
     def merge(batch: DataFrame) -> None:
         events = lake.table(RUN_EVENTS)
         load = checkpoint(batch)
         events.merge(load, lambda stored, new: stored.unionByName(new).distinct())
-        of_touched_runs = events.read_near(load)
-        lake.table(RUN_STATES).upsert(run_states(of_touched_runs, deadline_minutes))
+        lake.table(RUN_STATES).upsert(run_states(events.read_near(load), deadline_minutes))
 
-    return run_batches(run_events(runs, responses), lake.progress_path("run_states"), merge, every)
+    stream = run_events(runs, responses, deadline_minutes)
+    return run_batches(stream, lake.progress_path("run_states"), merge, every)

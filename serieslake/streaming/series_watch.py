@@ -8,7 +8,7 @@ from serieslake.operators import cleaning, revisions
 from serieslake.operators.relational import keep_greatest, merge_spans, table_total
 from serieslake.schemas import OBSERVATION_KEY
 from serieslake.session import checkpoint
-from serieslake.sources.lake import Lake
+from serieslake.sources.lake import BY_OBS_YEAR, Lake
 from serieslake.sources.table import Layout
 from serieslake.streaming.batches import run_batches
 
@@ -26,7 +26,8 @@ SERVED_VALUES = Layout(
     "served_values",
     f"series_code string, obs_date date, value double, first {_SIGHTING}, last {_SIGHTING}",
     key=[*OBSERVATION_KEY, "value"],
-    periods={"obs_year": "year(obs_date)"},
+    periods=BY_OBS_YEAR,
+    cores_per_bucket=4,
 )
 
 REVISION_ALERTS = Layout(
@@ -34,7 +35,8 @@ REVISION_ALERTS = Layout(
     """series_code string, obs_date date, first_value double, latest_value double,
     distinct_values bigint""",
     key=OBSERVATION_KEY,
-    periods={"obs_year": "year(obs_date)"},
+    periods=BY_OBS_YEAR,
+    cores_per_bucket=4,
 )
 
 ACTIVE_SPANS = Layout(

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from serieslake.cli import main
+from serieslake.plans.ingest import OWED_RUNS
 from tests.rows import body, tuples
 
 
@@ -22,6 +23,22 @@ def test_ingest_refresh_and_query_with_sql(spark, lake, tmp_path, capsys):
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("007", 25.0)]
 
 
+def test_a_logged_run_is_resumed_until_nothing_is_owed(spark, lake, tmp_path):
+    log, owed = f"{tmp_path}/log", f"{lake.root}/owed_runs"
+    fetch = ["--url", f"file://{tmp_path}/{{code}}.json", "--log", log, "--connections", "1"]
+    (tmp_path / "1.json").write_text("[]")
+    with pytest.raises(SystemExit):
+        main(["ingest", lake.root, *fetch, "--series", "1,2"], spark)
+    main(["resume", lake.root, log], spark)
+    assert tuples(lake.table(OWED_RUNS).read(), "series_codes") == [("2",)]
+
+    (tmp_path / "2.json").write_text("[]")
+    main(["ingest", lake.root, *fetch, "--runs", owed], spark)
+    main(["resume", lake.root, log], spark)
+    assert tuples(lake.bronze.read(), "series_code") == [("1",), ("2",)]
+    assert not lake.table(OWED_RUNS).has_data()
+
+
 def test_a_cycle_can_replay_recorded_answers(spark, lake, odd_dir):
     database = f"test_{uuid.uuid4().hex}"
     replay = ["--runs", f"{odd_dir}/ingest_runs.parquet"]
