@@ -4,6 +4,7 @@ Months are handled as consecutive integers (*month numbers*), which group, sort
 cheaply, and are turned into ``yyyy-MM`` text only after aggregation.
 """
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,9 +17,13 @@ _SECONDS_PER_DAY = 86_400
 
 
 def parse_day(text: Column, pattern: str = DAY_PATTERN) -> Column:
-    """The real day that ``text`` spells exactly in a fixed-width numeric pattern, else null."""
-    plausible = (F.octet_length(text) == len(pattern)) & ~text.contains("0000")
-    return F.when(plausible, F.try_to_date(text, pattern))
+    """The real day that ``text`` spells exactly in a pattern of dd, MM and yyyy, else null.
+
+    ``try_to_date`` would be lenient or fail, depending on the session's ``timeParserPolicy``.
+    """
+    shape = re.sub("[dMy]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
+    parts = (text.substr(pattern.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *parts).try_cast("date"))
 
 
 def utc_date(instant: Column | str) -> Column:

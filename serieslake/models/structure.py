@@ -15,6 +15,8 @@ from serieslake.functions.numbers import total
 from serieslake.operators.comovement import Months
 from serieslake.session import checkpoint
 
+# Fitting ends once no mean moves further than this. A profile of 24 months is about 4.9 long.
+_TOLERANCE = 0.01
 _MAX_ITERATIONS = 100
 _ATTEMPTS = 3
 
@@ -30,7 +32,9 @@ def series_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> Da
         return points.select("series_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     # The block solver fails when there are fewer different profiles than clusters.
-    estimator = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster", solver="row")
+    estimator = KMeans(
+        k=clusters, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="cluster", solver="row"
+    )
     for attempt in range(_ATTEMPTS):
         model = estimator.setSeed(seed + attempt).setInitSteps(2 + 3 * attempt).fit(points)
         if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):

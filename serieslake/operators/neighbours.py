@@ -1,8 +1,8 @@
 """Finding highly correlated profiles without comparing all of them.
 
 Random hyperplanes (Charikar, 2002) sort the profiles into buckets, several times over, so that
-close ones almost surely share a bucket and few others do. Buckets are cut into tiles of bounded
-size, and a task checks a tile with one matrix product. A crowded bucket makes more tiles; no
+close ones almost surely share a bucket and few others do. A task checks one *tile* of bounded size
+with one matrix product. An ordinary bucket is a single tile and a crowded one is cut into many; no
 candidate is ever dropped, and only confirmed pairs leave a task.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from serieslake.functions.numbers import dot
@@ -20,6 +20,8 @@ from serieslake.operators.relational import with_group_totals
 from serieslake.session import checkpoint
 
 _BUCKET = ["band", "signature"]
+_TILE = [*_BUCKET, "left_block", "right_block"]
+_TILE_ROW = [*_TILE, "block", "series_code", "profile", "earlier"]
 
 
 @dataclass(frozen=True)
@@ -28,13 +30,14 @@ class Search:
 
     A pair exactly at ``min_correlation`` is missed with probability ``miss_rate``, and closer
     pairs far less often. Signatures lengthen with the number of profiles, which keeps the usual
-    bucket near ``bucket_size``. A tile compares two blocks of about ``block_size`` at most.
+    bucket near ``bucket_size``. A bucket above ``block_size`` is crowded.
     """
 
     min_correlation: float
     miss_rate: float = 1e-3
     bucket_size: int = 128
     block_size: int = 1024
+    max_broadcast_buckets: int = 500_000
     seed: int = 0
 
     def pairs(self, profiles: DataFrame) -> DataFrame:
@@ -51,7 +54,8 @@ class Search:
             found = [codes.take(left[new]), codes.take(right[new]), correlation[new]]
             return pa.table(found, names=["a", "b", "correlation"])
 
-        tiles = self._tiles(self._buckets(profiles).withColumn("settled", F.lit(False)))
+        ordinary, crowded = self._by_crowding(self._buckets(profiles))
+        tiles = self._tiles(ordinary, crowded.withColumn("settled", F.lit(False)))
         return tiles.applyInArrow(confirm, "a string, b string, correlation double").select(
             F.least("a", "b").alias("series_a"),
             F.greatest("a", "b").alias("series_b"),
@@ -59,10 +63,11 @@ class Search:
         )
 
     def links(self, profiles: DataFrame) -> DataFrame:
-        """Edges ``a``-``b`` that connect the same series as ``pairs``, in linear number.
+        """Edges ``a``-``b`` that connect the same series as ``pairs``, but are far fewer.
 
-        Members close to their bucket's pivot are *settled*: the pivot connects them, so they need
-        no comparing with each other. That keeps a huge family of near copies cheap.
+        A tile gives one edge per member at most. In a crowded bucket, the members close to a
+        random pivot are *settled*: the pivot connects them, so they are not compared with each
+        other. That keeps a huge family of near copies cheap.
         """
         min_correlation = self.min_correlation
 
@@ -73,17 +78,16 @@ class Search:
             codes = tile["series_code"]
             return pa.table({"a": codes.take(members), "b": codes.take(roots[members])})
 
-        lot = F.xxhash64("series_code", "band")
-        pivot = (F.min, F.struct(lot, "series_code", "profile"))
+        ordinary, crowded = self._by_crowding(self._buckets(profiles))
+        pivot = (F.min, F.struct(F.xxhash64("series_code", "band"), "series_code", "profile"))
         closeness = dot(F.col("profile"), F.col("pivot.profile")) / F.array_size("profile")
-        members = checkpoint(
-            with_group_totals(self._buckets(profiles), _BUCKET, "series_code", pivot=pivot)
+        crowded = checkpoint(
+            with_group_totals(crowded, _BUCKET, "series_code", pivot=pivot)
             .withColumn("settled", closeness >= min_correlation)
             .withColumn("pivot", F.col("pivot.series_code"))
         )
-        to_pivots = members.where("settled").select("series_code", "pivot")
-        in_tiles = self._tiles(members.drop("pivot")).applyInArrow(connect, "a string, b string")
-        return in_tiles.union(to_pivots)
+        in_tiles = self._tiles(ordinary, crowded).applyInArrow(connect, "a string, b string")
+        return in_tiles.union(crowded.where("settled").select("series_code", "pivot"))
 
     def shape(self, profile_count: int) -> tuple[int, int]:
         """The bits per signature and the number of bands for so many profiles."""
@@ -113,44 +117,52 @@ class Search:
             .drop("signatures")
         )
 
-    def _tiles(self, members: DataFrame) -> GroupedData:
-        """Deal each bucket into blocks, and group every two blocks that have to be compared.
+    def _by_crowding(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of ordinary buckets, and those of crowded ones.
+
+        With too many crowded buckets to broadcast, all are taken for crowded. That costs more
+        shuffles and gives the same result.
+        """
+        sizes = members.groupBy(*_BUCKET).count()
+        crowded = checkpoint(sizes.where(F.col("count") > self.block_size).drop("count"))
+        count, nobody = crowded.count(), members.where("false")
+        if count == 0:
+            return members, nobody
+        if count > self.max_broadcast_buckets:
+            return nobody, members
+        keys = F.broadcast(crowded)
+        return members.join(keys, _BUCKET, "left_anti"), members.join(keys, _BUCKET, "left_semi")
+
+    def _tiles(self, ordinary: DataFrame, crowded: DataFrame) -> GroupedData:
+        """Deal each crowded bucket into blocks, and group every two that have to be compared.
 
         Open members fill the first blocks and settled ones the rest. An open block meets every
         block, itself included; a settled block meets only the open ones.
         """
-
-        def blocks_for(count: str) -> Column:
-            return F.ceil(F.col(count) / self.block_size)
-
         settled = F.col("settled")
         counted = with_group_totals(
-            members,
+            crowded,
             _BUCKET,
             "series_code",
             open_count=(F.sum, (~settled).cast("int")),
             settled_count=(F.sum, settled.cast("int")),
-        ).where("open_count > 0 AND open_count + settled_count > 1")
-        open_blocks, settled_blocks = blocks_for("open_count"), blocks_for("settled_count")
+        )
+        open_blocks = F.ceil(F.col("open_count") / self.block_size)
+        settled_blocks = F.ceil(F.col("settled_count") / self.block_size)
         lot = F.xxhash64("series_code")
         block = F.when(settled, open_blocks + F.pmod(lot, settled_blocks)).otherwise(
             F.pmod(lot, open_blocks)
         )
         partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
-        return (
-            counted.withColumn("block", block)
+        dealt = (
+            counted.where(F.col("open_count") > 0)
+            .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .select(
-                *_BUCKET,
-                F.least("block", "partner").alias("left_block"),
-                F.greatest("block", "partner").alias("right_block"),
-                "block",
-                "series_code",
-                "profile",
-                "earlier",
-            )
-            .groupBy(*_BUCKET, "left_block", "right_block")
+            .withColumn("left_block", F.least("block", "partner"))
+            .withColumn("right_block", F.greatest("block", "partner"))
         )
+        whole = ordinary.selectExpr("*", "0 AS block", "0 AS left_block", "0 AS right_block")
+        return whole.select(_TILE_ROW).union(dealt.select(_TILE_ROW)).groupBy(_TILE)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -163,9 +175,10 @@ def _close_pairs(tile: pa.Table, min_correlation: float) -> tuple[np.ndarray, ..
     points, block = _matrix(tile["profile"]), tile["block"].to_numpy()
     left_block, right_block = tile["left_block"][0].as_py(), tile["right_block"][0].as_py()
     left, right = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
-    correlations = points[left] @ points[right].T / points.shape[1]
-    close = correlations >= min_correlation
-    rows, columns = np.nonzero(np.triu(close, 1) if left_block == right_block else close)
+    correlations = (points[left] / points.shape[1]) @ points[right].T
+    rows, columns = np.nonzero(correlations >= min_correlation)
+    if left_block == right_block:
+        rows, columns = rows[rows < columns], columns[rows < columns]
     return left[rows], right[columns], np.minimum(correlations[rows, columns], 1.0)
 
 

@@ -114,6 +114,14 @@ FETCH_FAILURE_STREAKS = f"""
     HAVING failures >= 3
 """
 
+DAILY_DURATIONS = f"""
+    SELECT {shared.utc_date("fetched_at")} AS fetch_date, count(*) AS answers,
+           answers - count(http_status) AS timeouts, list(elapsed_ms) AS durations
+    FROM {shared.ANSWERS}
+    WHERE elapsed_ms IS NOT NULL
+    GROUP BY fetch_date
+"""
+
 FIELD_DRIFT = f"""
     SELECT {shared.utc_date("fetched_at")} AS fetch_date,
            array_to_string(list_sort(json_keys(point)), ',') AS fields,

@@ -1,4 +1,4 @@
-"""The results of ``modelling`` in DuckDB's SQL, where they have only one right answer."""
+"""The results of ``modelling`` in DuckDB's SQL, or the parts of them that have one right answer."""
 
 from serieslake.queries import shared_sql as shared
 
@@ -20,3 +20,36 @@ SERIES_AUTOREGRESSION = f"""
     JOIN months USING (series_code)
     QUALIFY month = max(month) OVER (PARTITION BY series_code)
 """
+
+BACKTEST_MONTHS = f"""
+    WITH closes AS {shared.MONTHLY_CLOSES}
+    SELECT series_code, strftime(this.month, '%Y-%m') AS year_month,
+           earlier.close AS previous_close, this.close AS actual
+    FROM closes AS this
+    JOIN closes AS earlier USING (series_code)
+    WHERE this.month = earlier.month + INTERVAL 1 MONTH AND year(this.month) = 2023
+      AND series_code IN (
+          SELECT series_code FROM closes WHERE year(month) < 2023 GROUP BY ALL HAVING count(*) >= 36
+      )
+"""
+
+LABELLED_RELEASES = f"""(
+    SELECT series_code, obs_date, first_seen,
+           bool_or(value <> first_value AND run_date <= first_seen + 30) AS revised
+    FROM (
+        SELECT *, first(run_date) OVER seen AS first_seen, first(value) OVER seen AS first_value
+        FROM {shared.VALID_POINTS}
+        WHERE isfinite(value)
+        WINDOW seen AS (PARTITION BY series_code, obs_date ORDER BY run_date, snapshot_id, position)
+    ) AS points
+    WHERE obs_date >= (SELECT min(run_date) FROM snapshots WHERE series_code = points.series_code)
+    GROUP BY ALL
+)"""
+
+PROFILE_CHANGES = f"""
+    SELECT series_code, list(change ORDER BY month) AS changes
+    FROM {shared.MONTHLY_CLOSES}
+    WHERE month BETWEEN '2021-10-01' AND '2023-09-01'
+    GROUP BY ALL
+    HAVING count(change) = 24 AND min(change) < max(change)
+"""

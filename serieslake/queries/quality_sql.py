@@ -78,6 +78,14 @@ LAYER_RECONCILIATION = f"""
     GROUP BY series_code
 """
 
+EXACT_DISTINCT_OBSERVATIONS = f"""
+    SELECT coalesce(month, 'all') AS run_month, count(*) AS valid_points,
+           count(DISTINCT (series_code, obs_date)) AS distinct_observations,
+           count(DISTINCT series_code) AS distinct_series
+    FROM (SELECT *, strftime(run_date, '%Y-%m') AS month FROM {shared.VALID_POINTS})
+    GROUP BY ROLLUP (month)
+"""
+
 CONTESTED_OBSERVATIONS = f"""
     SELECT series_code, obs_date, run_date, last(value ORDER BY snapshot_id, position) AS value,
            min(value) AS min_value, max(value) AS max_value

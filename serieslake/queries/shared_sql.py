@@ -4,6 +4,7 @@ SILVER_COLUMNS = "series_code, source, obs_date, value, run_date"
 
 
 def utc_date(instant: str) -> str:
+    """The UTC day of a timestamp."""
     return f"CAST(timezone('UTC', {instant}) AS DATE)"
 
 
@@ -19,6 +20,7 @@ def typed(points: str) -> str:
 
 
 def valid(points: str) -> str:
+    """The typed ``points`` that have a date and a value."""
     return f"(FROM {typed(points)} WHERE obs_date IS NOT NULL AND value IS NOT NULL)"
 
 
@@ -36,6 +38,7 @@ def flattened(snapshots: str) -> str:
 
 
 def winners(points: str, keys: str = "series_code, obs_date") -> str:
+    """The newest of ``points`` per key."""
     return f"""(
         FROM {points}
         QUALIFY row_number() OVER (
@@ -45,10 +48,12 @@ def winners(points: str, keys: str = "series_code, obs_date") -> str:
 
 
 def percent_change(current: str, base: str) -> str:
+    """The change to two decimals, with -0.0 turned into 0.0."""
     return f"round(({current} - {base}) / nullif({base}, 0) * 100, 2) + 0.0"
 
 
 def gold(silver: str) -> str:
+    """The monthly figures of ``silver``."""
     return f"""(
         SELECT *,
                lag(avg_value) OVER (PARTITION BY series_code ORDER BY year_month) AS prev_avg_value,
@@ -63,6 +68,7 @@ def gold(silver: str) -> str:
 
 
 def ranked_moves(silver: str) -> str:
+    """Each series' defined changes, numbered by size."""
     return f"""(
         SELECT series_code, year_month, mom_pct,
                CAST(row_number() OVER (
@@ -74,10 +80,12 @@ def ranked_moves(silver: str) -> str:
 
 
 def latest(silver: str) -> str:
+    """Each series' newest row."""
     return f"(FROM {silver} QUALIFY obs_date = max(obs_date) OVER (PARTITION BY series_code))"
 
 
 def card_figures(silver: str) -> str:
+    """Latest value and largest move of each listed series."""
     return f"""(
         SELECT series_code, name, unit, obs_date, value, year_month AS move_month, mom_pct
         FROM series_catalog
@@ -87,6 +95,7 @@ def card_figures(silver: str) -> str:
 
 
 def cards(silver: str) -> str:
+    """The card figures with their display text."""
     return f"""
         SELECT * EXCLUDE (name, unit),
                coalesce(name || ' (' || obs_date || ')', name) AS label,
@@ -104,6 +113,7 @@ def cards(silver: str) -> str:
 
 
 def json_points(text: str) -> str:
+    """A JSON array as a list of date and value texts."""
     return f"""list_transform(
         CAST(CAST({text} AS JSON) AS JSON[]),
         lambda point: CASE WHEN json_type(point) = 'OBJECT'

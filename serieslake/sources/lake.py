@@ -40,7 +40,7 @@ GOLD = Layout("gold", schemas.GOLD, key=schemas.MONTH_KEY)
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder with one subfolder per table. ``buckets`` is passed on to each ``Table``."""
+    """A root folder with one subfolder per table. ``buckets`` applies to those cut by series."""
 
     spark: SparkSession
     root: str
@@ -52,7 +52,9 @@ class Lake:
         return cls(spark, root or scratch_path(spark, "lake"))
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{layout.name}", layout, self.buckets)
+        """The table of ``layout`` in this lake."""
+        buckets = self.buckets if layout.key[0] == "series_code" else None
+        return Table(self.spark, f"{self.root}/{layout.name}", layout, buckets)
 
     def progress_path(self, job: str) -> str:
         """Where a streaming job records what it has processed."""

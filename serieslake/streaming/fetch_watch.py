@@ -17,6 +17,7 @@ FETCH_HEALTH = Layout(
     """hour_start timestamp, answers bigint, good_answers bigint, timeouts bigint,
     http_errors bigint, bad_bodies bigint, avg_elapsed_ms double, max_elapsed_ms int""",
     key=["hour_start"],
+    cores_per_bucket=10_000,
 )
 
 # Requests, timed at the start of their run, and good answers. A run that requests nothing has one

@@ -51,6 +51,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def set_conf(spark):
+    """Sets a session setting that is otherwise unset, until the test ends."""
+    names = []
+
+    def set_one(name: str, value: str) -> None:
+        names.append(name)
+        spark.conf.set(name, value)
+
+    yield set_one
+    for name in names:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), buckets=2)

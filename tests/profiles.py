@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.queries import shared_sql
+from serieslake.queries.modelling_sql import PROFILE_CHANGES
 from tests.comparison import run_sql
 
 Profiles = dict[str, np.ndarray]
@@ -15,14 +15,7 @@ def standardised(changes) -> np.ndarray:
 
 
 def profiles_of(data_dir: str) -> Profiles:
-    sql = f"""
-        SELECT series_code, list(change ORDER BY month) AS changes
-        FROM {shared_sql.MONTHLY_CLOSES}
-        WHERE month BETWEEN '2021-10-01' AND '2023-09-01'
-        GROUP BY ALL
-        HAVING count(change) = 24 AND min(change) < max(change)
-    """
-    rows = run_sql(sql, data_dir).to_pylist()
+    rows = run_sql(PROFILE_CHANGES, data_dir).to_pylist()
     return {row["series_code"]: standardised(row["changes"]) for row in rows}
 
 

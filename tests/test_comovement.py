@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from tests.rows import tuples
 
 # Tiny blocks force crowded buckets into many tiles; the miss rate makes the search exhaustive.
 TILED = Search(0.98, miss_rate=1e-9, bucket_size=16, block_size=40)
+SEARCHES = [TILED, replace(TILED, max_broadcast_buckets=0)]
 
 
 def true_pairs(profiles: Profiles) -> dict[tuple[str, str], float]:
@@ -61,13 +63,15 @@ def test_pairs_and_groups_of_the_stored_series(spark, request, folder):
     assert tuples(modelling.comovement_groups(spark, data_dir)) == groups
 
 
-def test_crowded_buckets_lose_no_pair_and_repeat_none(spark, crowded):
-    pairs = tuples(TILED.pairs(profile_frame(spark, crowded)), "series_a", "series_b")
+@pytest.mark.parametrize("search", SEARCHES)
+def test_crowded_buckets_lose_no_pair_and_repeat_none(spark, crowded, search):
+    pairs = tuples(search.pairs(profile_frame(spark, crowded)), "series_a", "series_b")
     assert pairs == sorted(true_pairs(crowded))
 
 
-def test_links_connect_the_same_series_with_far_fewer_edges(spark, crowded):
-    links = set(tuples(TILED.links(profile_frame(spark, crowded))))
+@pytest.mark.parametrize("search", SEARCHES)
+def test_links_connect_the_same_series_with_far_fewer_edges(spark, crowded, search):
+    links = set(tuples(search.links(profile_frame(spark, crowded))))
     pairs = true_pairs(crowded)
     assert least_connected(crowded, links) == least_connected(crowded, pairs)
     assert len(links) < len(pairs) / 2

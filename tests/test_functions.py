@@ -20,7 +20,9 @@ def evaluate(spark):
     return on_each
 
 
-def test_days_must_be_real_and_spelled_exactly(evaluate):
+@pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
+def test_days_must_be_real_and_spelled_exactly(evaluate, set_conf, policy):
+    set_conf("spark.sql.legacy.timeParserPolicy", policy)
     bad = ["31/02/2024", "29/02/2023", "5/3/2024", "05/03/24", "2024-03-05", " 05/03/2024", ""]
     bad += ["05/03/2024 10:00", "5 /03/2024", "01/01/0000", "01/01/+2024", "01/01/12024", None]
     assert evaluate(dates.parse_day, bad) == [None] * len(bad)
@@ -28,7 +30,9 @@ def test_days_must_be_real_and_spelled_exactly(evaluate):
     assert evaluate(dates.parse_day, good) == list(good.values())
 
 
-def test_numbers_are_decimal_text_nan_or_infinity(evaluate):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_numbers_are_decimal_text_nan_or_infinity(evaluate, set_conf, ansi):
+    set_conf("spark.sql.ansi.enabled", ansi)
     good = {" 1.5 ": 1.5, "+4.97": 4.97, "4.970E0": 4.97, ".5": 0.5, "-Infinity": -math.inf}
     assert evaluate(numbers.parse_number, good) == list(good.values())
     assert math.isnan(evaluate(numbers.parse_number, [" NaN "])[0])

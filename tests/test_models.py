@@ -7,43 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from serieslake.models import forecasting, nowcast, revision_odds, structure
-from serieslake.queries import modelling, shared_sql
+from serieslake.queries import modelling
+from serieslake.queries.modelling_sql import BACKTEST_MONTHS, LABELLED_RELEASES
 from serieslake.sources.inputs import OBSERVATIONS, SNAPSHOTS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.profiles import Profiles, profile_frame, profiles_of, standardised
 from tests.rows import frame, snapshot, tuples
 
-BACKTEST_ROWS = f"""
-    WITH closes AS {shared_sql.MONTHLY_CLOSES}
-    SELECT series_code, strftime(this.month, '%Y-%m') AS year_month,
-           earlier.close AS previous_close, this.close AS actual
-    FROM closes AS this
-    JOIN closes AS earlier USING (series_code)
-    WHERE this.month = earlier.month + INTERVAL 1 MONTH AND year(this.month) = 2023
-      AND series_code IN (
-          SELECT series_code FROM closes WHERE year(month) < 2023 GROUP BY ALL HAVING count(*) >= 36
-      )
-"""
-
-RELEASES = f"""(
-    SELECT series_code, obs_date, first_seen,
-           bool_or(value <> first_value AND run_date <= first_seen + 30) AS revised
-    FROM (
-        SELECT *, first(run_date) OVER seen AS first_seen, first(value) OVER seen AS first_value
-        FROM {shared_sql.VALID_POINTS}
-        WHERE isfinite(value)
-        WINDOW seen AS (PARTITION BY series_code, obs_date ORDER BY run_date, snapshot_id, position)
-    ) AS points
-    WHERE obs_date >= (SELECT min(run_date) FROM snapshots WHERE series_code = points.series_code)
-    GROUP BY ALL
-)"""
-
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_the_backtest_has_a_finite_forecast_for_every_eligible_month(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     backtest = modelling.monthly_forecast(spark, data_dir)
-    assert_matches_sql(backtest.drop("forecast"), BACKTEST_ROWS, data_dir)
+    assert_matches_sql(backtest.drop("forecast"), BACKTEST_MONTHS, data_dir)
     assert np.isfinite(backtest.toArrow()["forecast"].to_numpy()).all()
 
 
@@ -71,13 +47,13 @@ def test_a_forecast_ignores_its_own_month_and_later_ones(spark, sample_dir):
 def test_releases_are_labelled_by_what_followed_within_thirty_days(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     labelled = revision_odds.label_releases(SNAPSHOTS.read(spark, data_dir))
-    assert_matches_sql(labelled, RELEASES, data_dir)
+    assert_matches_sql(labelled, LABELLED_RELEASES, data_dir)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_revision_risk_beats_the_overall_share(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    releases = run_sql(RELEASES, data_dir).to_pandas()
+    releases = run_sql(LABELLED_RELEASES, data_dir).to_pandas()
     share = releases.revised[releases.first_seen <= date(2024, 3, 31)].mean()
     scored = modelling.revision_risk(spark, data_dir).toArrow().to_pandas()
     assert len(scored) == releases.first_seen.between(date(2024, 5, 1), date(2024, 5, 31)).sum()

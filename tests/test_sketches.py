@@ -4,7 +4,9 @@ import math
 
 import pytest
 
-from serieslake.queries import dashboard, ingestion, quality, shared_sql
+from serieslake.queries import dashboard, ingestion, quality
+from serieslake.queries.ingestion_sql import DAILY_DURATIONS
+from serieslake.queries.quality_sql import EXACT_DISTINCT_OBSERVATIONS
 from tests.comparison import run_sql
 from tests.rows import tuples
 
@@ -37,27 +39,14 @@ def test_change_quantiles(spark, data_dir):
 
 
 def test_fetch_latency(spark, data_dir):
-    sql = f"""
-        SELECT {shared_sql.utc_date("fetched_at")}, count(*), count(*) - count(http_status),
-               list(elapsed_ms)
-        FROM {shared_sql.ANSWERS}
-        WHERE elapsed_ms IS NOT NULL
-        GROUP BY ALL
-    """
     result = tuples(ingestion.approx_fetch_latency(spark, data_dir))
-    for row, exact in zip(result, exact_rows(sql, data_dir), strict=True):
+    for row, exact in zip(result, exact_rows(DAILY_DURATIONS, data_dir), strict=True):
         assert row[:3] == exact[:3]
         assert_quantiles(row[3:], [0.5, 0.95, 0.99], exact[3], rank_error=0.0001)
 
 
 def test_distinct_observations(spark, data_dir):
-    sql = f"""
-        SELECT coalesce(run_month, 'all'), count(*), count(DISTINCT (series_code, obs_date)),
-               count(DISTINCT series_code)
-        FROM (SELECT *, strftime(run_date, '%Y-%m') AS run_month FROM {shared_sql.VALID_POINTS})
-        GROUP BY ROLLUP (run_month)
-    """
     result = tuples(quality.approx_distinct_observations(spark, data_dir))
-    for row, exact in zip(result, exact_rows(sql, data_dir), strict=True):
+    for row, exact in zip(result, exact_rows(EXACT_DISTINCT_OBSERVATIONS, data_dir), strict=True):
         assert row[:2] == exact[:2]
         assert row[2:] == pytest.approx(exact[2:], rel=0.03)

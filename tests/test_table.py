@@ -58,13 +58,10 @@ def test_missing_and_emptied_tables_read_as_no_rows_with_their_schema(lake, rows
     assert lake.silver.read().isEmpty() and lake.silver.read().dtypes == columns
 
 
-def test_replacing_leaves_no_stale_rows_whatever_the_session_default(spark, lake, rows, revised):
+def test_replacing_leaves_no_stale_rows_whatever_the_session_default(set_conf, lake, rows, revised):
+    set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     lake.silver.replace(rows)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        lake.silver.replace(revised)
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    lake.silver.replace(revised)
     assert tuples(lake.observations()) == tuples(revised)
 
 
