@@ -25,14 +25,23 @@ def rebuild_gold(silver: DataFrame, gold: Table) -> DataFrame:
 
 def rebuild(lake: Lake, bronze: DataFrame | None = None) -> None:
     """Rebuild silver from ``bronze`` (by default the lake's own), then gold from stored silver."""
-    if bronze is None:
-        lake.bronze.recover()
-        if lake.silver.has_data() and not lake.bronze.has_data():
-            raise FileNotFoundError(f"No snapshots in {lake.bronze.path} to rebuild silver from")
-        bronze = lake.bronze.read()
+    bronze = _own_bronze(lake) if bronze is None else bronze
     rebuild_gold(rebuild_silver(bronze, lake.silver), lake.gold)
 
 
+def _own_bronze(lake: Lake) -> DataFrame:
+    """The lake's snapshots, with those of each series side by side.
+
+    Bronze is stored by day, so a task that reads it never meets two copies of a point. Moving the
+    compact lists first is half the work of moving their points. No series is hot here: however
+    often it is fetched, bronze keeps one snapshot of it per day.
+    """
+    lake.bronze.recover()
+    if lake.silver.has_data() and not lake.bronze.has_data():
+        raise FileNotFoundError(f"No snapshots in {lake.bronze.path} to rebuild silver from")
+    return lake.bronze.read().repartition("series_code")
+
+
 def dashboard_figures(lake: Lake, catalog: DataFrame) -> DataFrame:
     """Latest value and largest move of each listed series, from the stored layers."""
     return serving.card_figures(catalog, lake.silver.read(), lake.gold.read())

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current as rows arrive.
 
-Rows can be weeks late and still count, so no job sets a watermark. Each batch is reduced and then
-merged into a stored table by a rule that ignores order and repetition, such as "the newest point
-wins". Spark records progress and replays an unfinished batch after a stop, which such a merge
-absorbs. Batching, arrival order and restarts therefore do not change the result.
+Rows can be weeks late and still count, so no job sets a watermark unless asked to. Each batch is
+reduced and then merged into a stored table by a rule that ignores order and repetition, such as
+"the newest point wins". Spark records progress and replays an unfinished batch after a stop, which
+such a merge absorbs. Batching, arrival order and restarts therefore do not change the result.
 """

@@ -49,7 +49,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     }
     return (
         responses.select("response_id", "fetched_at", "elapsed_ms", outcome().alias("outcome"))
-        .dropDuplicates(["response_id"])
+        .dropDuplicates(["response_id", "fetched_at"])
         .groupBy(F.window("fetched_at", "1 hour"))
         .agg(
             F.count("*").alias("answers"),
@@ -63,13 +63,16 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def track_fetch_health(
-    responses: DataFrame, lake: Lake, every: str | None = None
+    responses: DataFrame, lake: Lake, max_delay: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``fetch_health`` current. Each batch overwrites the totals of the hours it changed.
 
     An answer may be repeated at any later time, so Spark's state holds one id per answer. Unless
-    the session chooses otherwise, that state is kept in RocksDB, off the executors' heaps.
+    the session chooses otherwise, that state is kept in RocksDB, off the executors' heaps. A
+    ``max_delay`` such as ``"7 days"`` bounds it, at the price of ignoring answers later than that.
     """
+    if max_delay:
+        responses = responses.withWatermark("fetched_at", max_delay)
     table, progress = lake.table(FETCH_HEALTH), lake.progress_path("fetch_health")
     return run_batches(hourly_health(responses), progress, table.upsert, every, stateful=True)
 

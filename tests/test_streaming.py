@@ -8,11 +8,11 @@ import pytest
 from serieslake.plans import ingest
 from serieslake.queries import shared_sql, streams, streams_sql
 from serieslake.sources.inputs import RESPONSES, RUNS, SNAPSHOTS
-from serieslake.streaming import layers, series_watch
+from serieslake.streaming import fetch_watch, layers, series_watch
 from tests import example
 from tests.comparison import assert_matches_sql
 from tests.faults import stop_while_swapping
-from tests.rows import arrow_table, frame, snapshot, tuples
+from tests.rows import answer, arrow_table, frame, snapshot, tuples
 
 # Each query with the inputs it streams and the table at which its second run is stopped.
 JOBS = {
@@ -100,6 +100,20 @@ def test_a_late_row_shortens_then_removes_a_silence_while_the_query_runs(spark,
         query.stop()
 
 
+def test_a_maximum_delay_frees_state_and_ignores_what_comes_later(spark, lake, tmp_path):
+    def answers_per_hour_after(*hours: int) -> tuple[list[int], int]:
+        rows = [answer(hour * 3600, 1, "11", "[]") for hour in hours]
+        deliver(tmp_path, "api_responses", arrow_table("api_responses", rows))
+        stream = RESPONSES.stream(spark, str(tmp_path))
+        query = fetch_watch.track_fetch_health(stream, lake, max_delay="1 day")
+        counts = tuples(lake.table(fetch_watch.FETCH_HEALTH).read(), "hour_start", "answers")
+        remembered = max(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        return [count for _, count in counts], remembered
+
+    assert answers_per_hour_after(0, 1, 100) == ([1, 1, 1], 1)
+    assert answers_per_hour_after(1, 2, 99, 100) == ([1, 1, 1, 1], 2)
+
+
 def test_failed_answers_and_those_of_unknown_runs_are_set_aside(spark, lake, odd_dir):
     layers.land_answers(RESPONSES.stream(spark, odd_dir), RUNS.read(spark, odd_dir), lake)
     expected = f"""
