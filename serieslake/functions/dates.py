@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 DAY_PATTERN = "dd/MM/yyyy"
 
 _SECONDS_PER_DAY = 86_400
+_PART_SHAPES = {"dd": r"(?<day>\d\d)", "MM": r"(?<month>\d\d)", "yyyy": r"(?!0000)(?<year>\d{4})"}
 
 
 def parse_day(text: Column, pattern: str = DAY_PATTERN) -> Column:
@@ -21,9 +22,10 @@ def parse_day(text: Column, pattern: str = DAY_PATTERN) -> Column:
 
     ``try_to_date`` would be lenient or fail, depending on the session's ``timeParserPolicy``.
     """
-    shape = re.sub("[dMy]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
-    parts = (text.substr(pattern.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *parts).try_cast("date"))
+    shape = re.sub("dd|MM|yyyy", lambda part: _PART_SHAPES[part[0]], re.escape(pattern))
+    # Text of any other shape matches the second branch and becomes "--", which is no date.
+    iso_text = F.regexp_replace(text, rf"(?s)\A(?:{shape}\z|.*)", "${year}-${month}-${day}")
+    return iso_text.try_cast("date")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.sources.filesystem import Folder
 from serieslake.sources.lake import Lake
@@ -68,9 +68,20 @@ def _register(table: Table, name: str) -> None:
         raise PublishError(f"{name} already names a table that is not {location}")
     if Folder(spark, location).exists():
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    if table.has_data() and spark.table(name).isEmpty():
+    if table.has_data() and not _shows_rows(spark, name):
         raise PublishError(f"{name} shows no rows although {location} holds data")
 
 
+def _shows_rows(spark: SparkSession, name: str) -> bool:
+    """Tries one partition first, since a look at the whole table would list every folder."""
+    rows = spark.table(name)
+    if partition := spark.sql(f"SHOW PARTITIONS {name}").first():
+        levels = (level.split("=") for level in partition[0].split("/"))
+        within = " AND ".join(f"{column} = {_quoted(value)}" for column, value in levels)
+        if not rows.where(within).isEmpty():
+            return True
+    return not rows.isEmpty()
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

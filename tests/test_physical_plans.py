@@ -91,5 +91,5 @@ def test_measures_along_a_series_need_one_shuffle(cluster, sample_dir, query):
 
 
 def test_text_is_parsed_once_although_filters_follow(cluster, sample_dir):
-    assert plan_of(refining.valid_points(cluster, sample_dir)).count("concat_ws") == 1
+    assert plan_of(refining.valid_points(cluster, sample_dir)).count("regexp_replace") == 1
     assert plan_of(ingestion.ingest_manifest(cluster, sample_dir)).count("parseJson") == 1
