@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from serieslake.operators.requests import DEFAULT_LOOKBACK_DAYS, DEFAULT_SERIES, URL_TEMPLATE
 from serieslake.plans import ingest, rebuild
-from serieslake.queries.index import all_queries
+from serieslake.queries.index import all_queries, describe_queries
 from serieslake.session import build_session
 from serieslake.sources import catalog, landed_files, provider
 from serieslake.sources.filesystem import Folder
@@ -72,7 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--portuguese", action="store_true", help="use Portuguese column names")
     query = command("query", _query, showing)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
+    query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     return parser
 
@@ -174,7 +177,8 @@ def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     start = datetime.combine(options.run_date, time(), now.tzinfo) if options.run_date else now
     run_id = int(now.timestamp() * 1_000_000)
     run = (run_id, start, options.source, options.series, options.lookback_days)
-    return spark.createDataFrame([run], RUNS.schema)
+    row = F.struct(*map(F.lit, run)).cast(StructType.fromDDL(RUNS.schema))
+    return spark.range(1, numPartitions=1).select(row.alias("run")).select("run.*")
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:

@@ -8,54 +8,84 @@ from serieslake.sources.inputs import CATALOG, OBSERVATIONS
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly mean against the same month a year earlier."""
+    """Each monthly mean against the same month a year earlier.
+
+    Unlike the change from the previous month, it is free of seasonal swings.
+    """
     return indicators.year_over_year(OBSERVATIONS.read(spark, data_dir))
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' figures per quarter, per year and over its whole history."""
+    """Each series' figures per quarter, per year and over its whole history.
+
+    Averaging gold's monthly means instead would give short months too much weight.
+    """
     return indicators.period_rollup(OBSERVATIONS.read(spark, data_dir))
 
 
 def monthly_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last value of each month, and the end-of-month change."""
+    """First and last value of each month, and the end-of-month change.
+
+    Quotes and policy rates are usually reported by their close, not their mean.
+    """
     return indicators.monthly_open_close(OBSERVATIONS.read(spark, data_dir))
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, spread and range over the trailing 90 days."""
+    """Mean, spread and range over the trailing 90 days.
+
+    They give each value a recent norm to be read against.
+    """
     return daily.rolling_stats(OBSERVATIONS.read(spark, data_dir))
 
 
 def daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series on one daily calendar, its last value carried forward."""
+    """Every series on one daily calendar, its last value carried forward.
+
+    Series of different frequencies can then be joined on the date.
+    """
     return daily.daily_fill(OBSERVATIONS.read(spark, data_dir))
 
 
 def level_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a series stayed at one value."""
+    """The periods in which a series stayed at one value.
+
+    For a policy rate that is the time between decisions; for a quote it suggests a frozen feed.
+    """
     return daily.level_spells(OBSERVATIONS.read(spark, data_dir))
 
 
 def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly volatility of the frequently observed series."""
+    """Monthly volatility of the frequently observed series.
+
+    Two months with the same mean can differ widely in how calm they were.
+    """
     return daily.return_volatility(OBSERVATIONS.read(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' deepest fall from a peak."""
+    """Each series' deepest fall from a peak.
+
+    It shows a long decline that no single monthly move reveals.
+    """
     return daily.max_drawdown(OBSERVATIONS.read(spark, data_dir))
 
 
 def compounded_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent rates accumulated per month, year to date and over twelve months."""
+    """Percent rates accumulated per month, year to date and over twelve months.
+
+    The mean of a rate, which gold holds, is not what the rate earned or cost.
+    """
     return money.compounded_rates(OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir))
 
 
 def real_interest_rates(
     spark: SparkSession, data_dir: str, inflation_code: str = INFLATION
 ) -> DataFrame:
-    """The monthly return of every daily rate after inflation."""
+    """The monthly return of every daily rate after inflation.
+
+    It shows whether money kept at that rate gained or lost purchasing power.
+    """
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)
     return money.real_interest_rates(silver, catalog, inflation_code)
 
@@ -63,7 +93,10 @@ def real_interest_rates(
 def inflation_adjusted(
     spark: SparkSession, data_dir: str, inflation_code: str = INFLATION
 ) -> DataFrame:
-    """Local-currency series in the prices of the latest month."""
+    """Local-currency series in the prices of the latest month.
+
+    Growth that is only rising prices drops out, so distant years can be compared.
+    """
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)
     return money.inflation_adjusted(silver, catalog, inflation_code)
 
@@ -71,34 +104,52 @@ def inflation_adjusted(
 def currency_conversion(
     spark: SparkSession, data_dir: str, rate_code: str = EXCHANGE_RATE
 ) -> DataFrame:
-    """Every money series in both currencies."""
+    """Every money series in both currencies.
+
+    Each value uses the quote known on its date, never a later one.
+    """
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)
     return money.convert_currencies(silver, catalog, rate_code)
 
 
 def headline_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each series follows the policy rate, the exchange rate and inflation."""
+    """How each series follows the policy rate, the exchange rate and inflation.
+
+    The delay with the strongest correlation hints at how long a headline takes to pass through.
+    """
     return comovement.headline_correlation(OBSERVATIONS.read(spark, data_dir))
 
 
 def exponential_smoothing(
     spark: SparkSession, data_dir: str, level_weight: float = 0.3, slope_weight: float = 0.1
 ) -> DataFrame:
-    """A smoothed level and slope for every observation."""
+    """A smoothed level and slope for every observation.
+
+    It never looks ahead, so ``expected_value`` is a fair yardstick for each new value.
+    """
     silver = OBSERVATIONS.read(spark, data_dir)
     return decomposition.exponential_smoothing(silver, level_weight, slope_weight)
 
 
 def trend_cycle_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly means split into a smooth trend and a cycle."""
+    """Monthly means split into a smooth trend and a cycle.
+
+    The cycle says whether a series is running above or below its long-run path.
+    """
     return decomposition.trend_cycle_split(OBSERVATIONS.read(spark, data_dir))
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' history cut into regimes of different level."""
+    """Each series' history cut into regimes of different level.
+
+    A cut marks a change of policy or of method, across which figures should not be compared.
+    """
     return decomposition.level_shifts(OBSERVATIONS.read(spark, data_dir))
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly means without their recurring calendar pattern."""
+    """Monthly means without their recurring calendar pattern.
+
+    Otherwise every December looks like news.
+    """
     return decomposition.seasonal_adjustment(OBSERVATIONS.read(spark, data_dir))

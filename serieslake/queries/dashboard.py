@@ -88,7 +88,10 @@ def defined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' months ranked by the size of their change."""
+    """Each series' months ranked by the size of their change.
+
+    It puts a move in context: the largest ever, or one of many like it.
+    """
     return serving.rank_moves(_gold(spark, data_dir))
 
 
@@ -115,15 +118,24 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month, the ten series that moved the most."""
+    """For each month, the ten series that moved the most.
+
+    Unlisted series compete too, so a big move is not missed for lack of a catalog entry.
+    """
     return serving.top_movers(_gold(spark, data_dir), CATALOG.read(spark, data_dir))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the spread of all series' changes."""
+    """Per month, the spread of all series' changes.
+
+    A change outside its month's percentiles is the series' own news, not a general swing.
+    """
     return serving.change_quantiles(_gold(spark, data_dir))
 
 
 def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How current each series is, and which lack data or a catalog entry."""
+    """How current each series is, and which lack data or a catalog entry.
+
+    A card shows an old value as readily as a new one; this tells the two apart.
+    """
     return serving.series_freshness(_silver(spark, data_dir), CATALOG.read(spark, data_dir))

@@ -31,6 +31,13 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def describe_queries() -> str:
+    """One line per query: its name and what it returns."""
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    width = max(map(len, summaries))
+    return "\n".join(f"{name:{width}}  {summary}" for name, summary in summaries.items())
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, item in signature.parameters.items() if item.default is item.empty]

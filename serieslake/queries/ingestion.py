@@ -18,18 +18,27 @@ def recorded_answers(spark: SparkSession, data_dir: str) -> provider.AnswerSourc
 def request_plan(
     spark: SparkSession, data_dir: str, url_template: str = requests.URL_TEMPLATE
 ) -> DataFrame:
-    """One date-bounded request per run and series."""
+    """One date-bounded request per run and series.
+
+    Planning apart from fetching makes a run reproducible and lets it be checked before any call.
+    """
     planned = requests.plan_requests(RUNS.read(spark, data_dir), url_template)
     return planned.select("run_id", "series_code", "position", "start_date", "run_date", "url")
 
 
 def shared_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests left if runs of one day and source shared their fetches of a series."""
+    """The requests left if runs of one day and source shared their fetches of a series.
+
+    ``requests_saved`` shows how much load on the provider comes from overlapping schedules.
+    """
     return requests.share_requests(requests.plan_requests(RUNS.read(spark, data_dir)))
 
 
 def series_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every planned request with its last recorded answer and that answer's outcome."""
+    """Every planned request with its last recorded answer and that answer's outcome.
+
+    Failures are rows too, so the result accounts for every request that was planned.
+    """
     planned = requests.plan_requests(RUNS.read(spark, data_dir))
     fetched = answers.fetch_series(planned, recorded_answers(spark, data_dir))
     return fetched.select("run_id", "series_code", "run_date", "response_id", "outcome", "body")
@@ -50,7 +59,10 @@ def live_series_fetch(
 
 
 def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every good answer, as text. Rejected answers are stored with their series."""
+    """The points of every good answer, as text. Rejected answers are stored with their series.
+
+    Nothing is typed or trimmed yet, so the result shows exactly what the provider said.
+    """
     decoded = ingest.decode_answers(RESPONSES.read(spark, data_dir), Lake.at(spark))
     return cleaning.flatten_points(decoded).select(
         "response_id", "position", "series_code", "date_text", "value_text"
@@ -69,7 +81,10 @@ def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest job on the recorded answers and return its manifest."""
+    """Run the ingest job on the recorded answers and return its manifest.
+
+    Snapshots are written to bronze, and runs that stopped early to the table ``stopped_runs``.
+    """
     runs = RUNS.read(spark, data_dir)
     return ingest.ingest(runs, recorded_answers(spark, data_dir), Lake.at(spark)).manifest
 
@@ -81,18 +96,27 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches that stopped runs still owe; they are also stored as run settings."""
+    """The fetches that stopped runs still owe; they are also stored as run settings.
+
+    Running those settings catches up after an outage without fetching anything twice.
+    """
     runs, responses = RUNS.read(spark, data_dir), RESPONSES.read(spark, data_dir)
     return ingest.plan_resume(runs, responses, Lake.at(spark))
 
 
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests for the days that no fetch window of a series covered."""
+    """Requests for the days that no fetch window of a series covered.
+
+    A pause longer than the window leaves a hole that ordinary runs never go back for.
+    """
     return requests.plan_backfill(SNAPSHOTS.read(spark, data_dir))
 
 
 def bronze_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file's status, with its declared and its real number of points."""
+    """Every landed file's status, with its declared and its real number of points.
+
+    Use it to see what a landing folder really holds before building on it.
+    """
     points_read = F.array_size("points").cast("bigint").alias("points_read")
     return landed_files.scan_files(FILES.read(spark, data_dir)).select(
         "series_code", "run_date", "status", "source", "point_count", points_read
@@ -100,20 +124,32 @@ def bronze_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaks of three or more failed answers of a series, and when each ended."""
+    """Streaks of three or more failed answers of a series, and when each ended.
+
+    Single failures are routine. A streak points to an outage or a series that was taken down.
+    """
     return fetch_health.failure_streaks(RESPONSES.read(spark, data_dir))
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of fetch duration."""
+    """Daily percentiles of fetch duration.
+
+    A 99th percentile near the timeout means that slow but good answers are being cut off.
+    """
     return fetch_health.daily_latency(RESPONSES.read(spark, data_dir))
 
 
 def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sets of fields the provider's points had on each day."""
+    """Which sets of fields the provider's points had on each day.
+
+    A renamed field would otherwise show only as a rise in rejected points.
+    """
     return fetch_health.field_drift(RESPONSES.read(spark, data_dir))
 
 
 def most_fetched_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series behind at least one percent of all deliveries."""
+    """The series behind at least one percent of all deliveries.
+
+    These are the ones where a single shared fetch would save the most.
+    """
     return fetch_health.most_fetched_series(SNAPSHOTS.read(spark, data_dir))

@@ -19,38 +19,56 @@ def _profiles(spark: SparkSession, data_dir: str, months: Months) -> DataFrame:
 def similar_series(
     spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS
 ) -> DataFrame:
-    """The pairs of series whose monthly changes move almost identically."""
+    """The pairs of series whose monthly changes move almost identically.
+
+    It finds rescaled and lightly altered copies, which a test for equal values misses.
+    """
     return comovement.similar_series(_profiles(spark, data_dir, months))
 
 
 def comovement_groups(
     spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS
 ) -> DataFrame:
-    """The groups that chains of almost identically moving series form."""
+    """The groups that chains of almost identically moving series form.
+
+    One series per group is enough to show them all.
+    """
     return comovement.comovement_groups(_profiles(spark, data_dir, months))
 
 
 def series_clusters(
     spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS
 ) -> DataFrame:
-    """All series sorted into eight families by the shape of their monthly changes."""
+    """All series sorted into eight families by the shape of their monthly changes.
+
+    A large ``distance`` marks a series that behaves like no other.
+    """
     return structure.series_clusters(_profiles(spark, data_dir, months))
 
 
 def common_factors(
     spark: SparkSession, data_dir: str, months: Months = PROFILE_MONTHS
 ) -> DataFrame:
-    """The three monthly movements that explain most of how all series change."""
+    """The three monthly movements that explain most of how all series change.
+
+    They summarise thousands of series in three lines on a chart.
+    """
     return structure.common_factors(_profiles(spark, data_dir, months), months)
 
 
 def series_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One autoregression per series, and its forecast of the next close."""
+    """One autoregression per series, and its forecast of the next close.
+
+    A positive slope means that moves tend to continue, a negative one that they reverse.
+    """
     return forecasting.series_autoregression(OBSERVATIONS.read(spark, data_dir))
 
 
 def monthly_forecast(spark: SparkSession, data_dir: str, test_year: int = 2023) -> DataFrame:
-    """One-month-ahead forecasts over ``test_year``, beside what happened."""
+    """One-month-ahead forecasts over ``test_year``, beside what happened.
+
+    A model is worth using only where it beats ``previous_close``, which the rows also give.
+    """
     return forecasting.backtest(OBSERVATIONS.read(spark, data_dir), test_year)
 
 
@@ -61,12 +79,18 @@ def revision_risk(
     score_from: date = date(2024, 5, 1),
     score_until: date = date(2024, 5, 31),
 ) -> DataFrame:
-    """The chance that each value first seen in the scored period is revised within 30 days."""
+    """The chance that each value first seen in the scored period is revised within 30 days.
+
+    A dashboard can label the likely ones as provisional.
+    """
     snapshots = SNAPSHOTS.read(spark, data_dir)
     return revision_odds.revision_risk(snapshots, train_until, score_from, score_until)
 
 
 def inflation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run date, an estimate of that month's inflation from what was known by then."""
+    """For each run date, an estimate of that month's inflation from what was known by then.
+
+    The official figure comes weeks after the month ends, while daily series are already in.
+    """
     silver, catalog = OBSERVATIONS.read(spark, data_dir), CATALOG.read(spark, data_dir)
     return nowcast.inflation_nowcast(silver, SNAPSHOTS.read(spark, data_dir), catalog)

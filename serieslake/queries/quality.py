@@ -13,92 +13,146 @@ AUDIT_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
 def point_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table after every rejected point is written to it."""
+    """The quarantine table after every rejected point is written to it.
+
+    Cleaning drops these points silently. Here they can be counted and taken up with the provider.
+    """
     quarantine = Lake.at(spark).table(upkeep.QUARANTINE)
     return upkeep.quarantine_points(SNAPSHOTS.read(spark, data_dir), quarantine)
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that each snapshot breaks."""
+    """The rules that each snapshot breaks.
+
+    It catches faults that no single point shows, such as a cut-off or reversed list.
+    """
     return audit.broken_rules(SNAPSHOTS.read(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, where every raw point ends up. Fails if any is unaccounted for."""
+    """Per series, where every raw point ends up. Fails if any is unaccounted for.
+
+    Run it as a gate before publishing, to be sure that no job lost or invented rows.
+    """
     return upkeep.reconcile_jobs(SNAPSHOTS.read(spark, data_dir))
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's runs is overlap."""
+    """How much of each month's runs is overlap.
+
+    Points per distinct observation is what compaction or a shorter window could save.
+    """
     return audit.overlap_by_run_month(SNAPSHOTS.read(spark, data_dir))
 
 
 def contested_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows on which the snapshots of the newest run date disagree."""
+    """Silver rows on which the snapshots of the newest run date disagree.
+
+    Their value depends on the order of landing, so they deserve a second look.
+    """
     return audit.contested_observations(SNAPSHOTS.read(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table of every published version of each observation."""
+    """The history table of every published version of each observation.
+
+    Silver keeps only the last value; this answers what was published on any run date.
+    """
     versions = Lake.at(spark).table(upkeep.VERSIONS)
     return upkeep.rebuild_versions(SNAPSHOTS.read(spark, data_dir), versions)
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how far each series' first values were revised."""
+    """How often and how far each series' first values were revised.
+
+    It tells how far a series' fresh figures can be trusted, and whether they lean one way.
+    """
     return revisions.revision_summary(SNAPSHOTS.read(spark, data_dir))
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = AUDIT_CUTOFF) -> DataFrame:
-    """Silver as it was known at ``cutoff``, beside today's values."""
+    """Silver as it was known at ``cutoff``, beside today's values.
+
+    Audits and backtests must not use values that arrived or were revised later.
+    """
     return revisions.silver_as_of(SNAPSHOTS.read(spark, data_dir), cutoff)
 
 
 def gold_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly mean as it stood at the end of every month of runs."""
+    """Each monthly mean as it stood at the end of every month of runs.
+
+    It explains why a figure in an old report differs from the same figure today.
+    """
     return revisions.gold_vintages(SNAPSHOTS.read(spark, data_dir))
 
 
 def withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations that the provider has stopped serving."""
+    """Observations that the provider has stopped serving.
+
+    Merging never deletes, so they stay in silver until someone decides otherwise.
+    """
     return revisions.withdrawn_observations(SNAPSHOTS.read(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each series takes to publish an observation."""
+    """How many days each series takes to publish an observation.
+
+    It sets what to expect: before that many days, a missing value is not yet late.
+    """
     return revisions.publication_lag(SNAPSHOTS.read(spark, data_dir))
 
 
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each series' next observation is due, and which are overdue."""
+    """When each series' next observation is due, and which are overdue.
+
+    Fetches of a series that has stopped publishing still succeed, so nothing else notices.
+    """
     return revisions.release_calendar(SNAPSHOTS.read(spark, data_dir))
 
 
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What other fetch windows would have caught and missed."""
+    """What other fetch windows would have caught and missed.
+
+    A shorter window shrinks bronze in proportion; this shows what it would cost in lost values.
+    """
     return revisions.lookback_sizing(SNAPSHOTS.read(spark, data_dir))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extent, value range and inferred frequency of each series."""
+    """Extent, value range and inferred frequency of each series.
+
+    Daily and quarterly series share one table, and nothing else says which is which.
+    """
     return profiling.series_profile(OBSERVATIONS.read(spark, data_dir))
 
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in each series, judged by its own rhythm."""
+    """Holes in each series, judged by its own rhythm.
+
+    Gold compares a month with the last observed one, so a hole can hide inside a change.
+    """
     return profiling.observation_gaps(OBSERVATIONS.read(spark, data_dir))
 
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which monthly figures rest on a full month, and which changes are comparable."""
+    """Which monthly figures rest on a full month, and which changes are comparable.
+
+    Gold treats a month of two days like any other; readers can grey such rows out.
+    """
     return profiling.month_coverage(OBSERVATIONS.read(spark, data_dir))
 
 
 def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations far from their neighbours."""
+    """Observations far from their neighbours.
+
+    One misplaced decimal point is enough to become a series' largest move.
+    """
     return profiling.value_spikes(OBSERVATIONS.read(spark, data_dir))
 
 
 def duplicate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series published under several codes."""
+    """Series published under several codes.
+
+    Keeping only each ``canonical_code`` saves fetches and avoids counting a history twice.
+    """
     return profiling.duplicate_series(OBSERVATIONS.read(spark, data_dir))

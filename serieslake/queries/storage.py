@@ -72,12 +72,18 @@ def bronze_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the snapshots that silver depends on to a new bronze, and say why each was kept."""
+    """Copy the snapshots that silver depends on to a new bronze, and say why each was kept.
+
+    Overlapping windows make most snapshots redundant, so later rebuilds can read far less.
+    """
     return upkeep.compact_bronze(SNAPSHOTS.read(spark, data_dir), Lake.at(spark).bronze)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job: silver as stored after a rebuild from all snapshots."""
+    """The cleaning job: silver as stored after a rebuild from all snapshots.
+
+    Everything downstream can then count on one typed value per series and day.
+    """
     return rebuild.rebuild_silver(SNAPSHOTS.read(spark, data_dir), Lake.at(spark).silver)
 
 
@@ -94,7 +100,10 @@ def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator job: gold as stored after a rebuild from the observations."""
+    """The indicator job: gold as stored after a rebuild from the observations.
+
+    Dashboards read these few monthly rows instead of aggregating on every visit.
+    """
     return rebuild.rebuild_gold(OBSERVATIONS.read(spark, data_dir), Lake.at(spark).gold)
 
 
@@ -111,20 +120,29 @@ def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored observations after the snapshots are merged in, with the action on each row."""
+    """The stored observations after the snapshots are merged in, with the action on each row.
+
+    Its cost follows the size of the load, where that of a rebuild follows all of bronze.
+    """
     lake = _lake_of_observations(spark, data_dir)
     return upsert.upsert_silver(SNAPSHOTS.read(spark, data_dir), lake.silver)
 
 
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months restated when the snapshots are merged into stored silver and gold."""
+    """The months restated when the snapshots are merged into stored silver and gold.
+
+    The result doubles as a notice to readers of which published figures have moved.
+    """
     lake = _lake_of_observations(spark, data_dir)
     rebuild.rebuild_gold(lake.observations(), lake.gold)
     return upsert.upsert_layers(SNAPSHOTS.read(spark, data_dir), lake.silver, lake.gold)
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and publish all three layers, and show per series what SQL sees under each name."""
+    """Store and publish all three layers, and show per series what SQL sees under each name.
+
+    A table can be registered and still show nothing; the counts prove that these do not.
+    """
     lake, database = _lake_of_snapshots(spark, data_dir), _new_database()
     lake.silver.replace(OBSERVATIONS.read(spark, data_dir))
     rebuild.rebuild_gold(lake.observations(), lake.gold)
@@ -158,7 +176,10 @@ def bronze_to_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after the runs are landed on a bronze of the snapshots and the lake is rebuilt."""
+    """Gold after the runs are landed on a bronze of the snapshots and the lake is rebuilt.
+
+    This is the whole day's work in one call, ending with all three layers published.
+    """
     lake = _lake_of_snapshots(spark, data_dir)
     runs = RUNS.read(spark, data_dir)
     rebuild.daily_cycle(runs, recorded_answers(spark, data_dir), lake, _new_database())

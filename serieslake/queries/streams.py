@@ -11,14 +11,20 @@ from serieslake.streaming import fetch_watch, layers, series_watch
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Gold after the snapshots have streamed into an empty lake."""
+    """Gold after the snapshots have streamed into an empty lake.
+
+    Each batch restates only the months it touches, yet the result equals a full rebuild.
+    """
     lake = Lake.at(spark, root)
     layers.refresh_layers(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.gold.read()
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The snapshots in bronze after the answers have streamed in."""
+    """The snapshots in bronze after the answers have streamed in.
+
+    An answer lands as soon as it comes, without waiting for the rest of its run.
+    """
     lake = Lake.at(spark, root)
     layers.land_answers(RESPONSES.stream(spark, data_dir), RUNS.read(spark, data_dir), lake)
     stored = lake.bronze.read()
@@ -28,14 +34,20 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str, root: str | None =
 def stream_files_to_silver(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Silver after the landed files have streamed in."""
+    """Silver after the landed files have streamed in.
+
+    New values become queryable within a batch instead of after the next rebuild.
+    """
     lake = Lake.at(spark, root)
     layers.files_to_silver(FILES.stream(spark, data_dir), lake)
     return lake.observations()
 
 
 def stream_latest_value(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Each series' latest value after the snapshots have streamed in."""
+    """Each series' latest value after the snapshots have streamed in.
+
+    Cards can read this small table and be current between rebuilds.
+    """
     lake = Lake.at(spark, root)
     series_watch.track_latest_values(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.table(series_watch.LATEST_VALUES).read().drop("snapshot_id", "position")
@@ -44,28 +56,40 @@ def stream_latest_value(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_revision_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """The observations that were served with more than one value."""
+    """The observations that were served with more than one value.
+
+    Anyone who used the first value may need to hear that it changed.
+    """
     lake = Lake.at(spark, root)
     series_watch.track_revisions(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.table(series_watch.REVISION_ALERTS).read()
 
 
 def stream_silent_series(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The times when a series landed nothing for longer than a weekend pause."""
+    """The times when a series landed nothing for longer than a weekend pause.
+
+    A schedule that has died produces no failures, only silence.
+    """
     lake = Lake.at(spark, root)
     series_watch.track_silences(SNAPSHOTS.stream(spark, data_dir), lake)
     return lake.table(series_watch.SILENCES).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Hourly counts and durations of good and failed fetches."""
+    """Hourly counts and durations of good and failed fetches.
+
+    The class that rises tells an overloaded provider from a broken one.
+    """
     lake = Lake.at(spark, root)
     fetch_watch.track_fetch_health(RESPONSES.stream(spark, data_dir), lake)
     return lake.table(fetch_watch.FETCH_HEALTH).read()
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Whether each run was served completely and on time."""
+    """Whether each run was served completely and on time.
+
+    It covers runs that got no answers at all, which the answers alone cannot show.
+    """
     lake = Lake.at(spark, root)
     runs, responses = RUNS.stream(spark, data_dir), RESPONSES.stream(spark, data_dir)
     fetch_watch.track_run_completion(runs, responses, lake)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
+    current = context.getCheckpointDir()
+    if current is None or f"{urlparse(folder).path}/" not in f"{current}/":
         context.setCheckpointDir(folder)
     stored = rows.checkpoint()
     _checkpoints.add(stored)

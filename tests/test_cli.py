@@ -60,3 +60,9 @@ def test_ready_made_queries_run_by_name(spark, sample_dir, capsys):
     assert "mom_pct" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", sample_dir], spark)
+
+
+def test_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "Each series' deepest fall from a peak." in capsys.readouterr().out
