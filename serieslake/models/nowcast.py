@@ -159,7 +159,7 @@ def _latest_by_day(published: DataFrame, last_run: date | None) -> DataFrame:
 def _corrections(points: DataFrame, bridges: DataFrame) -> DataFrame:
     """Per day, the bridges' averaged ``correction`` to the baseline, and the ``series_used``."""
     fast = points.join(bridges, "series_code", "left_semi")
-    moves = _running_means(fast).join(bridges, "series_code")
+    moves = running_means(fast).join(bridges, "series_code")
     unusual = _move(F.col("mean"), F.col("previous_mean")) - F.col("usual_move")
     limit = F.col("deviation") * _MAX_DEVIATIONS
     votes = moves.where(is_finite(unusual)).select(
@@ -174,7 +174,7 @@ def _corrections(points: DataFrame, bridges: DataFrame) -> DataFrame:
     )
 
 
-def _running_means(points: DataFrame) -> DataFrame:
+def running_means(points: DataFrame) -> DataFrame:
     """Each series' ``mean`` of the running month and ``previous_mean``, from ``day`` to ``until``.
 
     A point adds what it changes to the totals of its month. Those matter during that month, and

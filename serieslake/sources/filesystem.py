@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Options for file streams, which otherwise skip files dated a week before the newest one seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _PARALLEL_CHECKS = 16
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake import schemas
+from serieslake.sources.filesystem import FILES_OF_ANY_AGE
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Input:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of its files, including those added later."""
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema).options(**FILES_OF_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path for a folder; a pattern may match a single file as well.

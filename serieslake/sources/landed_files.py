@@ -11,7 +11,7 @@ from serieslake.functions.addresses import code_in, run_date_in
 from serieslake.functions.strict_json import parse_object
 from serieslake.operators.relational import with_columns_once
 from serieslake.schemas import POINTS, FieldNames
-from serieslake.sources.filesystem import Folder
+from serieslake.sources.filesystem import FILES_OF_ANY_AGE, Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,7 +36,8 @@ def read_folder(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, landing: str) -> DataFrame:
     """Like ``read_folder``, as files appear. Each path is read once; empty files give no row."""
-    return _as_rows(_load(spark.readStream, landing), _prefix(spark, landing))
+    files = _load(spark.readStream.options(**FILES_OF_ANY_AGE), landing)
+    return _as_rows(files, _prefix(spark, landing))
 
 
 def _load(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:

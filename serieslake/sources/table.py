@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from serieslake.operators.relational import keep_greatest
 from serieslake.session import checkpoint
-from serieslake.sources.filesystem import Folder
+from serieslake.sources.filesystem import FILES_OF_ANY_AGE, Folder
 
 # As a number of buckets: give every series a folder of its own. Suits a few thousand series.
 FOLDER_PER_SERIES = 0
@@ -88,7 +88,7 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows of every file as it appears. A merge delivers its folders' old rows again."""
         reader = self.spark.readStream.format(self.layout.format).schema(self.stored_schema)
-        reader = reader.options(ignoreMissingFiles=True, **self.layout.options)
+        reader = reader.options(ignoreMissingFiles=True, **FILES_OF_ANY_AGE, **self.layout.options)
         return self._declared(reader.load(self.path))
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,8 +1,10 @@
 """Models: accuracy on held-out data, no peeking ahead, and agreement with plain linear algebra."""
 
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +159,31 @@ def test_the_nowcast_finds_the_one_informative_series(economy):
     assert len(judged) == 10 and errors.nowcast_pct < 0.4 * errors.baseline_pct
 
 
+def test_running_means_equal_those_of_the_values_known_on_each_day(spark):
+    random, days = Random(4), [date(2023, 12, 1) + timedelta(days=n) for n in range(200)]
+    points = []
+    for version in range(120):
+        observed = random.choice(days[:110:7])
+        learned = observed + timedelta(days=random.choice([0, 0, 1, 9, 45, 80]))
+        points.append((learned, version, random.choice("ab"), observed, random.choice([0.0, 1, 7])))
+
+    def mean_known(code: str, on: date, month: date) -> float | None:
+        known = {p[3]: p[4] for p in sorted(points) if p[2] == code and p[0] <= on}
+        values = [value for when, value in known.items() if when.replace(day=1) == month]
+        return sum(values) / len(values) if values else None
+
+    expected = []
+    for code, day in ((code, day) for code in "ab" for day in days):
+        month = day.replace(day=1)
+        before = (month - timedelta(days=1)).replace(day=1)
+        expected.append((code, day, mean_known(code, day, month), mean_known(code, day, before)))
+
+    names = ["run_date", "version", "series_code", "obs_date", "value"]
+    means = nowcast.running_means(spark.createDataFrame(pa.table(list(zip(*points)), names=names)))
+    daily = means.withColumn("day", F.explode(F.sequence("day", "until"))).drop("until")
+    assert tuples(daily) == [row for row in expected if row[2:] != (None, None)]
+
+
 def test_the_nowcast_ignores_later_runs(economy):
     silver, bronze, catalog = economy
     by_march = F.col("run_date") <= date(2024, 3, 12)

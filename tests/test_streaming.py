@@ -1,5 +1,6 @@
 """Streams give the batch result however rows are cut, ordered, repeated and interrupted."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,12 +28,12 @@ JOBS = {
 }
 
 
-def deliver(inbox: Path, name: str, rows) -> None:
+def deliver(inbox: Path, name: str, rows) -> Path:
     """Add a file to an input table. It is hidden until whole, as a query may be watching."""
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, folder / "_writing")
-    (folder / "_writing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+    return (folder / "_writing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -67,6 +68,15 @@ def test_a_restart_takes_only_what_is_new(spark, lake, tmp_path):
     assert batches_after_delivering(example.SNAPSHOTS[2]) == [2]
 
 
+def test_a_file_copied_in_with_its_old_timestamp_is_not_too_late(spark, lake, tmp_path):
+    deliver(tmp_path, "snapshots", arrow_table("snapshots", example.SNAPSHOTS[:1]))
+    streams.stream_latest_value(spark, str(tmp_path), lake.root)
+    old_file = deliver(tmp_path, "snapshots", arrow_table("snapshots", example.SNAPSHOTS[2:3]))
+    os.utime(old_file, (1e9, 1e9))
+    latest = streams.stream_latest_value(spark, str(tmp_path), lake.root)
+    assert tuples(latest, "series_code") == [("11",), ("433",)]
+
+
 def test_following_bronze_a_revision_also_corrects_the_next_month(spark, lake):
     ingest.land_snapshots(frame(spark, "snapshots", example.SNAPSHOTS), lake.bronze)
     layers.refresh_layers(lake.bronze.stream(), lake)
