@@ -50,6 +50,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of two 31-bit numbers once, in ascending order."""
+    packed = np.sort(major.astype(np.int64) << 32 | minor)
+    packed = packed[run_starts(packed)]
+    return packed >> 32, packed & 0xFFFFFFFF
+
+
 class SpanHasher:
     """Hashes any stretch of a sequence of hashes in constant time, wherever it stands."""
 

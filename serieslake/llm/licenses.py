@@ -11,9 +11,8 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from serieslake.llm.arrays import HashIndex, owners_of, run_starts, sums_between
+from serieslake.llm.arrays import HashIndex, distinct_pairs, owners_of, run_starts, sums_between
 from serieslake.llm.batches import Texts, map_slices
 from serieslake.llm.corpus import texts_of
 from serieslake.llm.license_templates import NAMES, TEMPLATES, Template
@@ -137,9 +136,9 @@ def _inverse_document_frequencies(texts: DataFrame, symbols: np.ndarray) -> np.n
     def count(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
         places, entries = index.find(words.hashes())
-        pairs = np.sort(words.text_of(places) * size + entries)
+        _, entries = distinct_pairs(words.text_of(places), entries)
         # The entry after the last word counts the documents themselves.
-        counts = np.append(np.bincount(pairs[run_starts(pairs)] % size, minlength=size), len(batch))
+        counts = np.append(np.bincount(entries, minlength=size), len(batch))
         return [np.flatnonzero(counts), counts[counts > 0]]
 
     totals = map_slices(texts.select("text"), count, "entry long, documents long")
