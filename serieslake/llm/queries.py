@@ -4,11 +4,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm import tokenizer
-from serieslake.llm.corpus import BENCHMARK, DOCUMENTS, one_row_per_id, texts_of
+from serieslake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, one_row_per_id, texts_of
 from serieslake.llm.decontamination import contamination
 from serieslake.llm.exact_duplicates import exact_duplicates
+from serieslake.llm.language import fit_languages, identify_languages
 from serieslake.llm.licenses import scan_licenses
+from serieslake.llm.line_duplicates import dedup_lines
+from serieslake.llm.near_duplicates import near_duplicates
 from serieslake.llm.piece_model import read_model
+from serieslake.llm.repeated_passages import remove_repeats
+from serieslake.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near duplicates, of which the least id stays."""
+    return near_duplicates(DOCUMENTS.read(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity and offending sentences of every document; a fifth is held out of training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity(docs, LABELS.read(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted", "offending")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to earlier ones, and the digest of what it keeps."""
+    trimmed = remove_repeats(DOCUMENTS.read(spark, data_dir))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -42,5 +66,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, earlier ones."""
+    cleaned = dedup_lines(DOCUMENTS.read(spark, data_dir))
+    n_removed = F.array_size("removed").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "text")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter is held out of training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(2, of=4)
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
