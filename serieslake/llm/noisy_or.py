@@ -1,86 +1,87 @@
 """Multiple-instance logistic regression under a leaky noisy-or (Viola, Platt and Zhang, 2005).
 
 A bag is positive if any of its instances is, or, with the probability of the leak, for a reason
-that no feature shows. The leak keeps unexplained positives from counting against long bags.
-Probabilities are handled as hazards, ``-log(1 - p)``, which add up under a noisy-or.
+that no feature shows. An instance without evidence is never positive, so a bag is not held to be
+positive for its size. Probabilities are handled as hazards, ``-log(1 - p)``, which add up under a
+noisy-or.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
+# An instance is as likely positive as not once the weights of its features add up to about this.
+_EVEN_ODDS = 6.0
 _STEPS = 600
 _LEARNING_RATE = 0.3
 _MEMORY = 0.9
-_START_LOGIT = -6.0
 
 
 @dataclass(frozen=True)
 class Bags:
     """Entry ``i`` says that instance ``instance[i]`` has feature ``feature[i]``.
 
-    Instance ``j`` lies in bag ``bag[j]``. Bag ``k`` has ``plain[k]`` more without any feature.
+    Instance ``j`` lies in bag ``bag[j]``, of ``count`` bags in all.
     """
 
     instance: np.ndarray
     feature: np.ndarray
     bag: np.ndarray
-    plain: np.ndarray
+    count: int
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """The weights of features, the logit of an instance without any, and that of the leak."""
+    """The weights of features, and the logit of the leak."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
-    def instance_hazards(self, bags: Bags) -> np.ndarray:
-        evidence = np.bincount(bags.instance, self.weights[bags.feature], len(bags.bag))
-        return _hazard(self.bias + evidence)
+    def logits(self, bags: Bags) -> np.ndarray:
+        return np.bincount(bags.instance, self.weights[bags.feature], len(bags.bag)) - _EVEN_ODDS
 
-    def bag_hazards(self, bags: Bags, instance_hazards: np.ndarray) -> np.ndarray:
-        listed = np.bincount(bags.bag, instance_hazards, len(bags.plain))
-        return listed + bags.plain * _hazard(self.bias) + _hazard(self.leak)
-
-
-def probability(hazard: np.ndarray) -> np.ndarray:
-    return -np.expm1(-hazard)
+    def chances(self, bags: Bags, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities that each instance, and that each bag, is positive."""
+        hazards = _hazard(logits) - _hazard(-_EVEN_ODDS)
+        totals = np.bincount(bags.bag, hazards, bags.count) + _hazard(self.leak)
+        return _probability(hazards), _probability(totals)
 
 
 def fit(
     bags: Bags, positive: np.ndarray, importance: np.ndarray, features: int, penalty: float
 ) -> NoisyOr:
-    """Maximise the likelihood of the bags' labels, each counted ``importance`` times.
+    """Maximise the likelihood of the bags' labels, each counted ``importance`` times, by Adam.
 
     Weights cannot be negative, so harmless words never outweigh an offence, and each unit of
     weight costs ``penalty``, so the fewest features that explain the positive bags remain.
     """
-    parameters = np.append(np.zeros(features), [_START_LOGIT, _START_LOGIT])
+    parameters = np.append(np.zeros(features), -_EVEN_ODDS)
     mean, square = np.zeros((2, len(parameters)))
     for step in range(_STEPS):
-        gradient = _gradient(NoisyOr(parameters[:-2], *parameters[-2:]), bags, positive, importance)
-        gradient[:-2] += penalty
+        gradient = _gradient(NoisyOr(parameters[:-1], parameters[-1]), bags, positive, importance)
+        gradient[:-1] += penalty
         mean += (1 - _MEMORY) * (gradient - mean)
         square += (1 - _MEMORY) * (gradient**2 - square)
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
-        np.maximum(parameters[:-2], 0, out=parameters[:-2])
-    return NoisyOr(parameters[:-2], *parameters[-2:])
+        np.maximum(parameters[:-1], 0, out=parameters[:-1])
+    return NoisyOr(parameters[:-1], parameters[-1])
 
 
 def _gradient(
     model: NoisyOr, bags: Bags, positive: np.ndarray, importance: np.ndarray
 ) -> np.ndarray:
-    """Of the negative log-likelihood, by the weights, the bias and the leak."""
-    instance_hazards = model.instance_hazards(bags)
-    chance = np.maximum(probability(model.bag_hazards(bags, instance_hazards)), 1e-300)
-    by_bag = importance * (1 - positive / chance)
-    by_instance = by_bag[bags.bag] * probability(instance_hazards)
+    """Of the negative log-likelihood, by the weights and the leak."""
+    logits = model.logits(bags)
+    _, chances = model.chances(bags, logits)
+    by_bag = importance * (1 - positive / np.maximum(chances, 1e-100))
+    by_instance = by_bag[bags.bag] * _probability(_hazard(logits))
     by_weight = np.bincount(bags.feature, by_instance[bags.instance], len(model.weights))
-    by_bias = by_instance.sum() + (by_bag * bags.plain).sum() * probability(_hazard(model.bias))
-    return np.append(by_weight, [by_bias, by_bag.sum() * probability(_hazard(model.leak))])
+    return np.append(by_weight, by_bag.sum() * _probability(_hazard(model.leak)))
 
 
 def _hazard(logit: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, logit)
+
+
+def _probability(hazard: np.ndarray) -> np.ndarray:
+    return -np.expm1(-hazard)

@@ -18,6 +18,7 @@ from serieslake.llm.arrays import (
     bounds_of,
     distinct_pairs,
     owners_of,
+    ranges,
     run_starts,
     sums_between,
 )
@@ -33,7 +34,7 @@ _STEM_BYTES = (4, 6, 8)
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _SCREENING_BYTES = 2 << 20
-_UNTRAINED = NoisyOr(np.zeros(0), -np.inf, -np.inf)
+_UNTRAINED = NoisyOr(np.zeros(0), -np.inf)
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,14 @@ def fit_toxicity(
     importance = labelled / labelled.sum() * sampled.sum() / np.maximum(sampled, 1)
     fitted = noisy_or.fit(bags, toxic, importance[toxic], len(features), penalty)
     used = fitted.weights > 0
-    return ToxicityModel(features[used], NoisyOr(fitted.weights[used], fitted.bias, fitted.leak))
+    return ToxicityModel(features[used], NoisyOr(fitted.weights[used], fitted.leak))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Per row: ``doc_id``, ``score``, ``predicted`` (1 from ``threshold`` on) and ``offending``.
 
     ``offending`` has the ``number`` (from 0), ``score`` and ``text`` of the sentences that reach
-    the threshold, and for a toxic document always those with its highest score. A null or empty
+    the threshold, and for a toxic document those with its highest score above 0. A null or empty
     text has no sentences and gets the least score possible. Every row gets a result, whatever its
     id. Nothing is shuffled.
     """
@@ -86,13 +87,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     def compute(batch: pa.RecordBatch) -> list:
         sentences = _Sentences(batch["text"])
-        bags = Bags(*sentences.having(index), sentences.rows, np.zeros(len(batch)))
-        hazards = model.classifier.instance_hazards(bags)
-        scores = noisy_or.probability(model.classifier.bag_hazards(bags, hazards))
-        chances, highest = noisy_or.probability(hazards), np.zeros(len(batch))
+        bags = Bags(*sentences.having(index), sentences.rows, len(batch))
+        chances, scores = model.classifier.chances(bags, model.classifier.logits(bags))
+        highest = np.zeros(len(batch))
         np.maximum.at(highest, sentences.rows, chances)
         bar = np.where(scores >= threshold, np.minimum(highest, threshold), threshold)
-        chosen = np.flatnonzero(chances >= bar[sentences.rows])
+        chosen = np.flatnonzero((chances >= bar[sentences.rows]) & (chances > 0))
         fields = [sentences.numbers[chosen], chances[chosen], sentences.quote(chosen)]
         offending = pa.StructArray.from_arrays(fields, ["number", "score", "text"])
         bounds = bounds_of(np.bincount(sentences.rows[chosen], minlength=len(batch)))
@@ -119,8 +119,7 @@ class _Sentences:
         self._marks_before = marks_before[firsts]
         self._sentence_of_word = owners_of(np.diff(firsts, append=len(rows)))
         self.rows = rows[firsts]
-        self.counts = np.bincount(self.rows, minlength=len(texts))
-        self.numbers = np.arange(len(firsts)) - bounds_of(self.counts)[self.rows]
+        self.numbers = ranges(0, np.bincount(self.rows))
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and the hash of every word and every stem."""
@@ -206,14 +205,13 @@ def _gather(examples: DataFrame, index: HashIndex) -> tuple[Bags, np.ndarray]:
         bounds = bounds_of(np.bincount(sentences.rows[places], minlength=len(batch)))
         entries = sentences.numbers[places], features
         lists = (list_column(column.astype(np.int32), bounds) for column in entries)
-        return [batch["doc_id"], batch["toxic"], sentences.counts, *lists]
+        return [batch["doc_id"], batch["toxic"], *lists]
 
-    schema = "doc_id long, toxic int, n_sentences long, sentences array<int>, features array<int>"
+    schema = "doc_id long, toxic int, sentences array<int>, features array<int>"
     table = map_slices(examples, locate, schema).toArrow().sort_by("doc_id")
     sentences = pc.list_flatten(table["sentences"]).to_numpy()
     features = pc.list_flatten(table["features"]).to_numpy().astype(np.int64)
     owners = owners_of(pc.list_value_length(table["features"]).to_numpy())
     firsts = run_starts(owners, sentences)
-    plain = table["n_sentences"].to_numpy() - np.bincount(owners[firsts], minlength=len(table))
     instances = owners_of(np.diff(firsts, append=len(owners)))
-    return Bags(instances, features, owners[firsts], plain), table["toxic"].to_numpy()
+    return Bags(instances, features, owners[firsts], len(table)), table["toxic"].to_numpy()
