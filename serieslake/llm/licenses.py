@@ -6,6 +6,8 @@ positions. A second scan looks those words up; postings that agree on where the
 begin make a candidate, which is scored on all its words and must hold its key phrases.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -35,7 +37,7 @@ def scan_licenses(
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case, and are
     numbered from 0. A mention is a place where one of ``names`` stands. A notice is a match of a
-    template; its score is the IDF-weighted share of the template's words that stand in place, and
+    template; its score is the IDF-weighted share of the template's words that stand in order, and
     is ``min_score`` at least. Each insertion or omission may shift the rest by ``slack`` words.
 
     Null and empty texts have no words and no findings. Every row gets a result and counts towards
@@ -119,13 +121,32 @@ class RareWordIndex:
         if not all(len(_places(region, phrase)) for phrase in self._phrases[template]):
             return None
         places, positions = HashIndex(wanted).find(region)
-        origins = start + places - positions
-        in_place = (earliest <= origins) & (origins <= latest)
-        score = round(float(self._weights[own][np.unique(positions[in_place])].sum()), 9)
+        score, first, last = _best_chain(places, positions, self._weights[own], self._slack)
         if score < self._min_score:
             return None
-        found = start + places[in_place]
-        return found[0], found[-1], self._labels[template], score
+        return start + first, start + last, self._labels[template], score
+
+
+def _best_chain(
+    places: np.ndarray, positions: np.ndarray, weights: np.ndarray, slack: int
+) -> tuple[float, int, int]:
+    """Weight, first and last place of the heaviest chain of words in the template's order.
+
+    From one word to the next, place less position may change by ``slack`` at most.
+    """
+    best = 0.0, 0, 0
+    # For each value of place less position: the last place, weight and first place of its chains.
+    chains: dict[int, list[tuple[int, float, int]]] = defaultdict(list)
+    for place, position in zip(places.tolist(), positions.tolist()):
+        origin, before = place - position, (0.0, place)
+        for nearby in range(origin - slack, origin + slack + 1):
+            earlier = bisect_left(chains[nearby], (min(place, position + nearby),))
+            if earlier:
+                before = max(before, chains[nearby][earlier - 1][1:])
+        weight, first = before[0] + float(weights[position]), before[1]
+        chains[origin].append((place, weight, first))
+        best = max(best, (round(weight, 9), first, place))
+    return best
 
 
 def _inverse_document_frequencies(texts: DataFrame, symbols: np.ndarray) -> np.ndarray:
