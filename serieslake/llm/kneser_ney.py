@@ -34,7 +34,12 @@ class KneserNey:
     """``P(c | h) = share(h c) + backoff(h) * P(c | h less its first character)``."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """From distinct n-grams of the highest order, one at least, and their counts."""
+        """From distinct n-grams of the highest order, one at least, and their counts.
+
+        Counts are scaled so that the rarest is 1. A table whose rare n-grams were pruned then
+        leaves room for unseen ones, as a smaller corpus would.
+        """
+        counts = counts // counts.min()
         self._levels: list[tuple[HashedValues, HashedValues]] = []
         for order in range(ORDER, 0, -1):
             discount = _discount(counts)
