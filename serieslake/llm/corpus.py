@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.staging import stage
-from serieslake.operators.relational import keep_greatest
+from serieslake.llm.staging import Staged, stage
 from serieslake.sources.inputs import Input
 
 DOCUMENTS = Input("documents", "doc_id long, text string, lang string, source string, n_chars long")
@@ -29,14 +28,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = stage(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.count:
         return named
-    whole_row = F.to_json(F.struct("*"))
-    copies = named.join(repeated.lookup, "doc_id", "left_semi")
-    chosen = keep_greatest(copies, ["doc_id"], ["text", whole_row])
-    single = named.join(repeated.lookup, "doc_id", "left_anti")
-    return single.unionByName(chosen).select(*docs.columns)
+    row = F.col("row")
+    copies = named.select("doc_id", F.struct("*").alias("row")).join(repeated.lookup, "doc_id")
+    greatest = F.max_by(row, F.struct(row["text"], F.to_json(row))).alias("row")
+    return _except(named, repeated).union(copies.groupBy("doc_id").agg(greatest).select("row.*"))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``, with all their columns."""
-    ids = stage(rejected.select("doc_id"))
-    return docs.join(ids.lookup, "doc_id", "left_anti").select(*docs.columns)
+    return _except(docs, stage(rejected.select("doc_id")))
+
+
+def _except(docs: DataFrame, ids: Staged) -> DataFrame:
+    return docs.alias("d").join(ids.lookup.alias("i"), F.expr("d.doc_id = i.doc_id"), "left_anti")
