@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marks source-code literals (30d, 1.5f, 0x1p3), which a plain cast would take for numbers.
-_CODE_LITERAL = "[0-9.][dDfFxX]"
+# The spellings of a number. A plain cast would also take inf, nan, 30d, 1.5f and 0x1p3.
+_NUMBER = r"\A[\x00-\x20]*+[+-]?(?:[0-9.eE+-]++|Infinity|NaN)[\x00-\x20]*+\z"
 
 
 def parse_number(text: Column) -> Column:
     """Trimmed decimal text, NaN or Infinity as a double; null for anything else."""
-    return F.when(~text.rlike(_CODE_LITERAL), text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def is_finite(number: Column | str = "value") -> Column:

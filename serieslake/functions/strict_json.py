@@ -2,11 +2,14 @@
 
 Spark's parsers stop after the first value and ignore what follows it. Here the text is embedded
 in an object that has one more field behind it; the parser reaches that field only if the whole
-text is sound.
+text is sound. Whatever passes that test is decoded, and a number read as text keeps its digits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -14,6 +17,14 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Matches wherever a number might stand that Spark would spell anew, as 1.0E-4 for 0.0001.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+
+# Tagging turns the string "a" into ":a" and the number 1.50 into the string "1.50:".
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_UNTAGGED = rf'"({_CONTENT})"|(-?\d[\d.eE+-]*+)'
+_TAGGED = rf'("):({_CONTENT}")|"([^":]++):"'
+
 
 def is_json_array(text: Column) -> Column:
     """Whether ``text`` is one well-formed JSON array. Never null; builds no values."""
@@ -33,18 +44,48 @@ def parse_object(text: Column, schema: str) -> Column:
 def _parse(text: Column, schema: str) -> Column:
     """Decode with ``schema``, leaving null only the parts that have another shape.
 
-    ``from_json`` discards a whole array over one element of the wrong shape. Such rare texts are
-    read again as variants, which are slower but convert element by element.
+    ``from_json`` discards a whole array over one element of the wrong shape, and rounds numbers
+    that it reads as text. The rare texts that it would harm are taken apart level by level.
     """
     decoded = F.from_json(_embed(text), f"value {schema}, end boolean, misfit string", _STRICT)
-    part_by_part = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    tagged = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), _UNTAGGED, '"$2:$1"')
+    part_by_part = _bind(tagged, lambda part: _decode(part, T.DataType.fromDDL(schema)))
 
     def choose(result: Column) -> Column:
-        fits = result["end"] & result["misfit"].isNull()
+        fits = result["end"] & result["misfit"].isNull() & ~text.rlike(_RESPELLED_NUMBER)
         return F.when(fits, result["value"]).when(_is_well_formed(text), part_by_part)
 
-    # As a lambda argument the text is decoded once, however often the result is looked at.
-    return F.transform(F.array(decoded), choose)[0]
+    return _bind(decoded, choose)
+
+
+def _decode(part: Column, kind: T.DataType) -> Column:
+    """One part of tagged JSON, read as a string, as ``kind``; null if it has another shape.
+
+    Its ends tell what it was, so a string that holds the text of an object is not taken for one.
+    """
+    is_string = part.startswith(":")
+    number = F.when(~is_string & part.endswith(":"), F.substring_index(part, ":", 1))
+    original = F.regexp_replace(part, _TAGGED, "$1$2$3")
+    if isinstance(kind, T.StringType):
+        return F.when(is_string, F.substr(part, F.lit(2))).otherwise(F.coalesce(number, original))
+    if isinstance(kind, T.ArrayType):
+        elements = F.when(part.startswith("["), F.from_json(part, "array<string>"))
+        return F.transform(elements, lambda element: _decode(element, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.when(part.startswith("{"), F.from_json(original, kind))
+    if not isinstance(kind, T.StructType):
+        return number.try_cast(kind)
+
+    def fields(parts: Column) -> Column:
+        return F.struct(*(_decode(parts[f":{f.name}"], f.dataType).alias(f.name) for f in kind))
+
+    as_texts = T.StructType([T.StructField(f":{name}", T.StringType()) for name in kind.names])
+    return F.when(part.startswith("{"), _bind(F.from_json(part, as_texts), fields))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As a lambda argument ``value`` is computed once, however often ``use`` looks at it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _embed(text: Column) -> Column:

@@ -14,7 +14,8 @@ def typed(points: str) -> str:
         SELECT *,
                CASE WHEN regexp_full_match(date_text, '\d\d/\d\d/\d\d\d\d')
                     THEN CAST(try_strptime(date_text, '%d/%m/%Y') AS DATE) END AS obs_date,
-               TRY_CAST(trim(value_text) AS DOUBLE) AS value
+               CASE WHEN regexp_full_match(trim(value_text), '[0-9.eE+-]+|[+-]?(Infinity|NaN)')
+                    THEN TRY_CAST(trim(value_text) AS DOUBLE) END AS value
         FROM {points}
     )"""
 

@@ -31,6 +31,7 @@ GOLD = """
     obs_count bigint, prev_avg_value double, mom_pct double
 """
 
+RESPONSE_COLUMNS = [field.split()[0] for field in RESPONSES.split(",")]
 SILVER_COLUMNS = [field.split()[0] for field in SILVER.split(",")]
 GOLD_COLUMNS = [field.split()[0] for field in GOLD.split(",")]
 
@@ -56,6 +57,6 @@ class FieldNames:
     @property
     def file_type(self) -> str:
         return (
-            f"struct<`{self.source}`: string, `{self.point_count}`: variant, "
+            f"struct<`{self.source}`: string, `{self.point_count}`: bigint, "
             f"`{self.points}`: {self.points_type}>"
         )

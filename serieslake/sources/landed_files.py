@@ -1,8 +1,12 @@
 """Raw snapshots that were landed as one JSON file per series and run date."""
 
-from urllib.parse import quote, unquote, urlparse
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,24 +18,29 @@ from serieslake.schemas import POINTS, FieldNames
 from serieslake.sources.filesystem import FILES_OF_ANY_AGE, Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, modified_at timestamp, size bigint"
+_LISTED_ENTRY = pa.struct(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+)
 
 
 def read_folder(spark: SparkSession, landing: str) -> DataFrame:
     """The files below ``landing`` as rows of relative ``path``, ``modified_at`` and ``content``.
 
-    Spark lists files without any bytes but gives no row for them. They are failed uploads, so they
-    are added from its listing, with empty content and no time.
+    Spark gives no row for a file without any bytes. Those are failed uploads, so they are added.
     """
-    files, prefix = _load(spark.read, landing), _prefix(spark, landing)
-    depth = urlparse(quote(prefix, safe=":/@")).path.count("/")
-    listed = [unquote(urlparse(uri).path.split("/", depth)[-1]) for uri in files.inputFiles()]
-    rows = _as_rows(files, prefix)
-    without_bytes = (
-        spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-        .join(rows.select("path"), "path", "left_anti")
-        .withColumn("content", F.lit(""))
-    )
-    return rows.unionByName(without_bytes, allowMissingColumns=True)
+    files = _as_rows(_load(spark.read, landing), _prefix(spark, landing))
+    return files.union(empty_files(spark, landing))
+
+
+def empty_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The rows of ``read_folder`` that have no content. Executors list a series' folder each."""
+    prefix = _prefix(spark, landing)
+    top = spark.range(1, numPartitions=1).select(F.lit("bronze").alias("path"))
+    series = top.mapInArrow(partial(_list, prefix, recursive=False), _LISTING).where("size IS NULL")
+    dealt = series.repartition(spark.sparkContext.defaultParallelism, "path")
+    listed = dealt.mapInArrow(partial(_list, prefix, recursive=True), _LISTING)
+    return listed.where("size = 0").select("path", "modified_at", F.lit("").alias("content"))
 
 
 def stream_folder(spark: SparkSession, landing: str) -> DataFrame:
@@ -40,6 +49,19 @@ def stream_folder(spark: SparkSession, landing: str) -> DataFrame:
     return _as_rows(files, _prefix(spark, landing))
 
 
+def _list(
+    prefix: str, folders: Iterable[pa.RecordBatch], recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """What lies in each folder ``path`` below ``prefix``. Subfolders have no size."""
+    storage, root = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", prefix), safe=":/@"))
+    root = root.rstrip("/") + "/"
+    for path in (path for batch in folders for path in batch["path"].to_pylist()):
+        selector = fs.FileSelector(root + path, allow_not_found=True, recursive=recursive)
+        entries = storage.get_file_info(selector)
+        rows = [(e.path.removeprefix(root), e.mtime, e.size) for e in entries]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _LISTED_ENTRY))
+
+
 def _load(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
     return reader.load(landing, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
 
@@ -69,8 +91,6 @@ def scan_files(files: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
     parsed = with_columns_once(addressed, file=parse_object(F.col("content"), names.file_type))
     file = F.col("file")
     ok = file[names.points].isNotNull()
-    count = file[names.point_count]
-    whole_count = F.when(F.schema_of_variant(count) == "BIGINT", count.try_cast("bigint"))
     return parsed.select(
         "path",
         "modified_at",
@@ -78,7 +98,7 @@ def scan_files(files: DataFrame, names: FieldNames = FieldNames()) -> DataFrame:
         "run_date",
         F.when(ok, "ok").otherwise("corrupt").alias("status"),
         F.when(ok, file[names.source]).alias("source"),
-        F.when(ok, whole_count).alias("point_count"),
+        F.when(ok, file[names.point_count]).alias("point_count"),
         file[names.points].cast(POINTS).alias("points"),
     )
 

@@ -1,17 +1,20 @@
 """Column expressions on awkward text. The corrupted values are made up for the tests."""
 
+import json
 import math
 from datetime import date
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from serieslake.functions import dates, numbers, strict_json, text
 from tests.rows import instant
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def evaluate(spark):
     def on_each(expression, inputs) -> list:
         rows = spark.createDataFrame(pa.table({"input": list(inputs)}))
@@ -37,6 +40,7 @@ def test_numbers_are_decimal_text_nan_or_infinity(evaluate, set_conf, ansi):
     assert evaluate(numbers.parse_number, good) == list(good.values())
     assert math.isnan(evaluate(numbers.parse_number, [" NaN "])[0])
     bad = ["", " ", "-", "n/d", "4,97", "1_000", "30d", "1.5F", "0x1p3", "1.5 (draft)", None]
+    bad += ["inf", "+INF", "infinity", "nan", "NAN", "1e", "1-2"]
     assert evaluate(numbers.parse_number, bad) == [None] * len(bad)
 
 
@@ -75,7 +79,7 @@ def test_templates_do_not_rescan_what_they_fill_in(evaluate):
         text.fill_template("{y}", x=F.lit(1))
 
 
-ARRAYS = ["[]", " [\n] ", '[null, 1, "]"]', '[{"a": [1]}, {"a": 1, "a": 2}]']
+ARRAYS = ["[]", " [\n] ", '[null, 1, "]"]', '[{"a": [1]}, {"a": 1, "a": 2}]', '[7, {"x": 1, "x": 2}]']
 NOT_ARRAYS = [None, "", "[", "[1,]", "[1] x", "[1]]", "[1],[2]", '[1],"x":[2]', '[],"end":true}']
 NOT_ARRAYS += ["['a']", "[NaN]", "[01]", '["\t"]', "null", '{"a": []}', '"[]"', "<html>"]
 
@@ -93,3 +97,37 @@ def test_an_element_of_another_shape_does_not_spoil_its_array(evaluate):
     body = r'[{"a": "é\/"}, 7, "{\"a\": 1}", {"A": 1}, {"a": 4.5}, {"a": {"b": [true]}}]'
     (parsed,) = evaluate(lambda c: strict_json.parse_array(c, "array<struct<a: string>>").a, [body])
     assert parsed == ["é/", None, None, None, "4.5", '{"b":[true]}']
+
+
+NUMBERS = ["0.0001", "12345678.5", "1.0", "4.250", "12345678901234567890.123", "1e400", "-0", "7"]
+
+
+@pytest.mark.parametrize("neighbour", ["{}", "7", '{"x": 1, "x": 2.0}', '"\\"1.0:\\""'])
+def test_a_number_keeps_its_digits_whatever_its_neighbours(evaluate, neighbour):
+    bodies = [f'[{neighbour}, {{"a" : {number}}}]' for number in NUMBERS]
+    parsed = evaluate(lambda c: strict_json.parse_array(c, "array<struct<a: string>>").a, bodies)
+    assert parsed == [[None, number] for number in NUMBERS]
+
+
+def json_containers(values):
+    members = st.lists(st.tuples(st.sampled_from(['"a"', '"\\u0061"', '"b"']), values), max_size=3)
+    objects = members.map(lambda pairs: "{" + ",".join(map(":".join, pairs)) + "}")
+    return objects | st.lists(values, max_size=3).map(lambda items: f"[{','.join(items)}]")
+
+
+JSON_STRINGS = st.text('a:"\\{[1.,é', max_size=5).map(json.dumps)
+JSON_VALUES = st.recursive(JSON_STRINGS | st.sampled_from([*NUMBERS, "null", "true"]), json_containers)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(JSON_VALUES, max_size=3), min_size=20, max_size=20))
+def test_every_well_formed_array_decodes_as_python_reads_it(evaluate, arrays):
+    def read(text: str):
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode)
+
+    bodies = [f" [{' , '.join(elements)}]" for elements in arrays]
+    parsed = evaluate(lambda c: strict_json.parse_array(c, "array<struct<a: string>>").a, bodies)
+    for body, texts in zip(bodies, parsed):
+        for element, found in zip(read(body), texts, strict=True):
+            field = element.get("a") if isinstance(element, dict) else None
+            assert field == (found if isinstance(field, str | None) else read(found))

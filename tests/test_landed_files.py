@@ -62,3 +62,13 @@ def test_other_field_names(spark):
     row = ("bronze/serie=1/data_execucao=2024-03-01/dados.json", instant("2024-03-01"), content)
     scanned = landed_files.scan_files(frame(spark, "bronze_files", [row]), names)
     assert tuples(scanned, "source", "point_count", "points.value") == [("feed", 1, ["2"])]
+
+
+def test_repeated_keys_beside_a_stray_element_do_not_corrupt_a_file(spark):
+    points = '[7, {"data": "01/02/2024", "valor": 0.0001, "x": 1, "x": 2}]'
+    content = f'{{"fonte": "feed", "quantidade_pontos": 2, "dados": {points}}}'
+    row = ("bronze/serie=1/data_execucao=2024-03-01/dados.json", instant("2024-03-01"), content)
+    scanned = landed_files.scan_files(frame(spark, "bronze_files", [row]))
+    assert tuples(scanned, "status", "source", "point_count", "points") == [
+        ("ok", "feed", 2, [None, ("01/02/2024", "0.0001")])
+    ]
