@@ -11,11 +11,12 @@ from serieslake.functions.numbers import is_finite, varies
 from serieslake.operators.indicators import monthly_closes
 from serieslake.operators.series import by_month, month_before
 
-# Years of the same calendar month that make up the seasonal change.
-_SEASON_YEARS = 6
+# The whole history counts. A row weighs its number in the series to these powers, so that the
+# distant past fades from the seasonal change and from the experts' errors.
+_SEASON_DECAY = 1
+_ERROR_DECAY = 2
 
-# Months over which the experts' errors are compared, and how sharply lower error earns weight.
-_SCORED_MONTHS = 48
+# How sharply lower error earns an expert weight.
 _SHARPNESS = 12
 
 
@@ -56,8 +57,11 @@ def with_forecasts(closes: DataFrame) -> DataFrame:
     refitted every month and mixed according to how well each has done for this series lately.
     """
     past = by_month().rowsBetween(Window.unboundedPreceding, -1)
-    lately = by_month().rowsBetween(-_SCORED_MONTHS, -1)
     season = Window.partitionBy("series_code", F.col("month") % 12).orderBy("month")
+    past_seasons = season.rowsBetween(Window.unboundedPreceding, -1)
+    recency = F.when(F.col("change").isNotNull(), F.col("number"))
+    usual_change = F.sum(F.col("change") * recency**_SEASON_DECAY).over(past_seasons)
+    usual_change /= F.sum(recency**_SEASON_DECAY).over(past_seasons)
 
     def carried_over(name: str) -> Column:
         """What an autoregression on the series' past expects of the column ``name``."""
@@ -73,14 +77,15 @@ def with_forecasts(closes: DataFrame) -> DataFrame:
         "season": seasonal,
         "corrected_season": seasonal + carried_over("surprise"),
     }
-    misses = {name: F.abs(F.col("change") - F.col(name)) for name in experts}
+    misses = {name: F.abs(F.col("change") - F.col(name)) * recency**_ERROR_DECAY for name in experts}
     scored = (
-        closes.withColumn("seasonal", F.avg("change").over(season.rowsBetween(-_SEASON_YEARS, -1)))
+        closes.withColumn("number", F.row_number().over(by_month()))
+        .withColumn("seasonal", usual_change)
         .withColumn("surprise", F.col("change") - seasonal)
         .withColumn("previous_close", month_before("close"))
         .withColumns({f"last_{name}": month_before(name) for name in ("change", "surprise")})
         .withColumns({name: F.coalesce(guess, F.lit(0.0)) for name, guess in experts.items()})
-        .withColumns({f"{name}_error": F.sum(miss).over(lately) for name, miss in misses.items()})
+        .withColumns({f"{name}_error": F.sum(miss).over(past) for name, miss in misses.items()})
     )
     least_error = F.least(*(f"{name}_error" for name in experts))
     weights = {

@@ -1,9 +1,10 @@
 """Estimating the running month's inflation from faster series, as they were known on each day.
 
-The baseline carries the last published figure forward by an autoregression. Each fast series has a
-*bridge*: a regression of what that autoregression missed on the series' own monthly move. The
-bridges are averaged by their evidence, against even odds that none of them helps, so a few
-informative series stand out among thousands and pure noise leaves the baseline alone.
+The baseline carries the last published figure forward by an autoregression. Each series that is
+observed more often than inflation has a *bridge*: a regression of what that autoregression missed
+on the series' own monthly move. The bridges are averaged by their evidence, against even odds that
+none of them helps, so a few informative series stand out among thousands and pure noise leaves the
+baseline alone.
 """
 
 from dataclasses import dataclass
@@ -14,24 +15,14 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label, month_number
 from serieslake.functions.numbers import is_finite
-from serieslake.operators.indicators import finite_monthly_means
 from serieslake.operators.revisions import revision_history
 from serieslake.operators.series import INFLATION, aggregate_months, for_series, month_before
 from serieslake.schemas import OBSERVATION_KEY
 from serieslake.session import checkpoint
 
-# A fast series has at least this many observations in an average month.
-_FAST_OBSERVATIONS = 3
-
-# Months of shared history that a bridge needs.
-_MIN_MONTHS = 24
-
 # Moves are clipped to this many deviations, so that a slipped decimal point cannot run away.
 _MAX_DEVIATIONS = 3.0
 
-# Keeps the sum of the bridges' weights within the range of a double.
-_MAX_LOG_EVIDENCE = 600.0
-
 # The order in which an observation's values became known. Rows of silver have no version.
 _LEARNED = ("run_date", "version")
 
@@ -64,15 +55,15 @@ def inflation_nowcast(
     rates = catalog.select("series_code", F.trim("unit").startswith("%").alias("is_rate"))
 
     history = silver.where(is_finite() & (F.greatest("run_date", "obs_date") < first_run))
-    inflation = finite_monthly_means(for_series(history, inflation_code)).withColumn(
-        "last", month_before("avg_value")
-    )
-    mean, slope = inflation.agg(F.avg("avg_value"), F.regr_slope("avg_value", "last")).first()
+    monthly = aggregate_months(history, mean=F.avg("value"), obs_count=F.count("*"))
+    inflation = for_series(monthly, inflation_code).withColumn("last", month_before("mean"))
+    summary = F.avg("mean"), F.regr_slope("mean", "last"), F.avg("obs_count")
+    mean, slope, pace = inflation.agg(*summary).first()
     baseline = _Baseline(mean, min(max(slope or 0.0, -1.0), 1.0))
     misses = inflation.select(
-        "month", (F.col("avg_value") - baseline.expect(F.col("last"), 1)).alias("miss")
+        "month", (F.col("mean") - baseline.expect(F.col("last"), 1)).alias("miss")
     )
-    bridges = _fit_bridges(history, rates, misses)
+    bridges = _fit_bridges(monthly, rates, misses).where(F.col("pace") > F.lit(pace))
 
     points = checkpoint(_known_points(silver, bronze, first_run, inflation_code))
     published = for_series(points, inflation_code).withColumn("month", month_number("obs_date"))
@@ -105,11 +96,14 @@ def _move(mean: Column, previous_mean: Column) -> Column:
     return F.try_divide(mean - previous_mean, base)
 
 
-def _fit_bridges(history: DataFrame, rates: DataFrame, misses: DataFrame) -> DataFrame:
-    """Per fast series, its regression and its ``evidence``, the Bayes factor that BIC implies."""
+def _fit_bridges(monthly: DataFrame, rates: DataFrame, misses: DataFrame) -> DataFrame:
+    """Per series, its regression and the logarithm of its Bayes factor, ``log_evidence``.
+
+    Zellner's prior, with the weight of one month, shrinks the slope of a short history and gives it
+    little evidence however well it fits.
+    """
     fits = (
-        aggregate_months(history, mean=F.avg("value"), obs_count=F.count("*"))
-        .join(rates, "series_code", "left")
+        monthly.join(rates, "series_code", "left")
         .withColumn("move", _move(F.col("mean"), month_before("mean")))
         .where(is_finite("move"))
         .join(F.broadcast(misses), "month")
@@ -125,10 +119,10 @@ def _fit_bridges(history: DataFrame, rates: DataFrame, misses: DataFrame) -> Dat
     )
     months = F.col("months")
     explained = F.try_divide((F.col("slope") * F.col("deviation")) ** 2, "miss_variance")
-    bic_gain = -months * F.log1p(-explained) - F.log(months)
-    log_evidence = F.least(bic_gain / 2, F.lit(_MAX_LOG_EVIDENCE))
-    usable = (months >= _MIN_MONTHS) & (F.col("pace") >= _FAST_OBSERVATIONS) & explained.isNotNull()
-    return fits.where(usable).withColumn("evidence", F.exp(log_evidence))
+    unexplained = F.greatest(1 - explained, F.lit(0.0))
+    gain = (months - 2) * F.log1p(months) - (months - 1) * F.log1p(months * unexplained)
+    shrunk = F.col("slope") * months / (months + 1)
+    return fits.where(is_finite(explained)).withColumns({"log_evidence": gain / 2, "slope": shrunk})
 
 
 def _known_points(
@@ -159,18 +153,24 @@ def _latest_by_day(published: DataFrame, last_run: date | None) -> DataFrame:
 def _corrections(points: DataFrame, bridges: DataFrame) -> DataFrame:
     """Per day, the bridges' averaged ``correction`` to the baseline, and the ``series_used``."""
     fast = points.join(bridges, "series_code", "left_semi")
-    moves = running_means(fast).join(bridges, "series_code")
+    moves = checkpoint(running_means(fast).join(bridges, "series_code"))
     unusual = _move(F.col("mean"), F.col("previous_mean")) - F.col("usual_move")
     limit = F.col("deviation") * _MAX_DEVIATIONS
     votes = moves.where(is_finite(unusual)).select(
         F.explode(F.sequence("day", "until")).alias("run_date"),
         (F.col("slope") * F.greatest(-limit, F.least(unusual, limit))).alias("vote"),
-        "evidence",
+        "log_evidence",
     )
-    evidence = F.col("evidence")
-    return votes.groupBy("run_date").agg(
-        (F.sum(evidence * F.col("vote")) / F.sum(evidence + 1)).alias("correction"),
-        F.count("*").alias("series_used"),
+    # Weights are taken relative to each day's greatest, so that none overflows.
+    peaks = votes.groupBy("run_date").agg(F.greatest(F.max("log_evidence"), F.lit(0)).alias("peak"))
+    weight, no_help = F.exp(F.col("log_evidence") - F.col("peak")), F.exp(-F.col("peak"))
+    return (
+        votes.join(F.broadcast(peaks), "run_date")
+        .groupBy("run_date")
+        .agg(
+            (F.sum(weight * F.col("vote")) / F.sum(weight + no_help)).alias("correction"),
+            F.count("*").alias("series_used"),
+        )
     )
 
 

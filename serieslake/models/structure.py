@@ -7,46 +7,59 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label
 from serieslake.functions.numbers import total
 from serieslake.operators.comovement import Months
+from serieslake.operators.relational import with_columns_once
 from serieslake.session import checkpoint
 
-# Fitting ends once no mean moves further than this. A profile of 24 months is about 4.9 long.
+# Fitting ends only once no mean moves further than this. A profile of 24 months is about 4.9 long.
 _TOLERANCE = 0.01
-_MAX_ITERATIONS = 100
-_ATTEMPTS = 3
+_NO_LIMIT = 2**31 - 1
+_ROUNDING = 1e-9
 
 
-def series_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+class ClusteringError(RuntimeError):
+    """No fit used all clusters and left the series nearest to their own."""
+
+
+def series_clusters(
+    profiles: DataFrame, clusters: int = 8, seed: int = 0, settled: float = 0.95, attempts: int = 5
+) -> DataFrame:
     """Each series' k-means ``cluster`` and its ``distance`` from that cluster's mean profile.
 
-    Seeding can leave a cluster empty when many profiles are equal; the fit is then tried again.
+    A fit is accepted if the share ``settled`` of the series is nearest to its own mean, and every
+    cluster is used as far as there are different profiles. Otherwise it is tried again with more
+    careful seeding and a finer tolerance; after ``attempts`` tries, ``ClusteringError`` is raised.
     """
     points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    example = points.select(F.array_size("profile")).first()
-    if example is None:
+    examples = points.select("profile").distinct().limit(clusters).collect()
+    if not examples:
         return points.select("series_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     # The block solver fails when there are fewer different profiles than clusters.
-    estimator = KMeans(
-        k=clusters, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="cluster", solver="row"
-    )
-    for attempt in range(_ATTEMPTS):
-        model = estimator.setSeed(seed + attempt).setInitSteps(2 + 3 * attempt).fit(points)
-        if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
-            break
-
-    assigned = model.transform(points)
-    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(example[0])))
-    one_row_per_cluster = assigned.groupBy("cluster").agg(mean.alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
-    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").select(
-        "series_code", "cluster", F.sqrt(total(squares)).alias("distance")
-    )
+    estimator = KMeans(k=clusters, maxIter=_NO_LIMIT, predictionCol="cluster", solver="row")
+    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(examples[0].profile))))
+    for attempt in range(attempts):
+        estimator.setSeed(seed + attempt).setInitSteps(2 + 3 * attempt)
+        assigned = estimator.setTol(_TOLERANCE / 10**attempt).fit(points).transform(points)
+        means = dict(assigned.groupBy("cluster").agg(mean).collect())
+        to_means = F.map_from_arrays(F.lit(list(means)), F.array(*map(_distance, means.values())))
+        measured = with_columns_once(assigned, to_means=to_means)
+        measured = measured.withColumn("distance", F.col("to_means")[F.col("cluster")])
+        is_settled = F.col("distance") <= F.array_min(F.map_values("to_means")) + _ROUNDING
+        share, furthest = measured.agg(F.avg(is_settled.cast("int")), F.max("distance")).first()
+        if share >= settled and (len(means) == len(examples) or furthest <= _ROUNDING):
+            return measured.select("series_code", "cluster", "distance")
+    raise ClusteringError(f"{attempts} fits did not find {len(examples)} settled clusters")
+
+
+def _distance(mean: list[float]) -> Column:
+    squares = F.zip_with("profile", F.lit(mean), lambda own, usual: (own - usual) * (own - usual))
+    return F.sqrt(total(squares))
 
 
 def common_factors(profiles: DataFrame, months: Months, factors: int = 3) -> DataFrame:

@@ -102,6 +102,12 @@ def test_many_copies_of_one_profile_leave_no_cluster_empty(spark):
     assert_good_clusters(rows, profiles, 8)
 
 
+def test_clustering_fails_rather_than_return_a_fit_that_misses_its_rule(spark):
+    three = {str(power): standardised(np.arange(24.0) ** power) for power in (1, 2, 3)}
+    with pytest.raises(structure.ClusteringError):
+        structure.series_clusters(profile_frame(spark, three), clusters=2, settled=1.1, attempts=1)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
 def test_factors_equal_a_singular_value_decomposition(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -120,14 +126,15 @@ def test_two_series_have_no_three_factors(spark):
 
 @pytest.fixture(scope="module")
 def economy(spark):
-    """A made-up economy whose inflation follows one weekly price among twenty unrelated ones."""
+    """A made-up economy whose inflation follows one fortnightly price among twenty weekly ones."""
     random = np.random.RandomState(7)
     months = [date(2018 + index // 12, index % 12 + 1, 1) for index in range(78)]
     points = {}
     for code in ["fuel", *map(str, range(100, 120))]:
         moves = random.normal(0, 0.04, len(months))
         levels = zip(months, 50 * np.exp(moves.cumsum()))
-        points[code] = [(m.replace(day=d), level) for m, level in levels for d in (2, 9, 16, 23)]
+        days = (2, 16) if code == "fuel" else (2, 9, 16, 23)
+        points[code] = [(month.replace(day=day), level) for month, level in levels for day in days]
         if code == "fuel":
             inflation = 0.4 + 10 * moves + random.normal(0, 0.05, len(months))
             points["433"] = list(zip(months, inflation))
@@ -159,6 +166,15 @@ def test_the_nowcast_finds_the_one_informative_series(economy):
     assert len(judged) == 10 and errors.nowcast_pct < 0.4 * errors.baseline_pct
 
 
+def test_the_nowcast_uses_a_series_with_a_short_history(economy):
+    silver, bronze, catalog = economy
+    one_year = silver.where("series_code != 'fuel' OR obs_date >= '2022-11-01'")
+    rows = nowcast.inflation_nowcast(one_year, bronze, catalog).toArrow().to_pandas()
+    judged = rows[rows.series_used == 21].dropna()
+    errors = judged[["nowcast_pct", "baseline_pct"]].sub(judged.published_pct, axis=0).abs().mean()
+    assert len(judged) == 10 and errors.nowcast_pct < 0.6 * errors.baseline_pct
+
+
 def test_running_means_equal_those_of_the_values_known_on_each_day(spark):
     random, days = Random(4), [date(2023, 12, 1) + timedelta(days=n) for n in range(200)]
     points = []
