@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from http.client import HTTPException
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ MAX_CONNECTIONS = 4096
 _HEADERS = {"Accept": "application/json", "User-Agent": "serieslake"}
 _URL_PUNCTUATION = "%/:?=&#@+,;[]"
 _ANSWERS_PER_BATCH = 256
+_NANOSECONDS_PER_ID = 4000
+_NUMBERED = "run_id bigint, series_code string, url string, response_id bigint"
+_REPLIES = "url string, fetched_at timestamp, http_status int, elapsed_ms int, body string"
 
 
 def recorded(responses: DataFrame) -> AnswerSource:
@@ -68,40 +72,41 @@ def live(
     timeout: float = TIMEOUT_SECONDS,
     connections: int = CONNECTIONS,
 ) -> AnswerSource:
-    """Fetch each request's URL from the executors, over at most ``connections`` at a time.
+    """Fetch from the executors, over at most ``connections`` at a time.
 
-    A failed fetch becomes a row, not an error. The answers are checkpointed, so later actions and
-    lost executors do not call the provider again.
+    Each distinct URL is called once, and its answer goes to every request for it. A failed fetch
+    becomes a row, not an error. The answers are checkpointed, so later actions and lost executors
+    do not call the provider again.
     """
     if not 1 <= connections <= MAX_CONNECTIONS:
         raise ValueError(f"connections must be from 1 to {MAX_CONNECTIONS}")
 
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = _response_ids(TaskContext.get().partitionId())
-
-        def fetch(run_id: int, code: str, url: str) -> tuple:
-            began = time.monotonic()
-            status, body = transport(url, timeout)
-            elapsed_ms = int((time.monotonic() - began) * 1000)
-            return next(ids), run_id, code, datetime.now(timezone.utc), status, elapsed_ms, body
+    def fetch(url: str) -> tuple:
+        began = time.monotonic()
+        status, body = transport(url, timeout)
+        return url, datetime.now(timezone.utc), status, int((time.monotonic() - began) * 1000), body
 
+    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                requests = batch.iloc[start : start + _ANSWERS_PER_BATCH]
-                yield pd.DataFrame(fetch(*request) for request in requests.itertuples(index=False))
+                yield pd.DataFrame(map(fetch, batch.url.iloc[start : start + _ANSWERS_PER_BATCH]))
 
     def answer(requests: DataFrame) -> DataFrame:
-        dealt = requests.select("run_id", "series_code", "url").repartition(
-            connections, "run_id", "series_code"
-        )
-        return checkpoint(dealt.mapInPandas(fetch_partition, schemas.RESPONSES))
+        asked = requests.select("run_id", "series_code", "url")
+        dealt = asked.repartition(connections, "run_id", "series_code")
+        numbered = checkpoint(dealt.mapInPandas(_with_response_ids, _NUMBERED))
+        urls = numbered.select("url").distinct().repartition(connections, "url")
+        replies = checkpoint(urls.mapInPandas(fetch_partition, _REPLIES))
+        # Spark takes the replies to be as small as their URLs, and would broadcast them.
+        return numbered.join(replies.hint("merge"), "url").select(*schemas.RESPONSE_COLUMNS)
 
     return answer
 
 
-def _response_ids(connection: int) -> Iterator[int]:
-    """Ids that rise with time and never repeat among the connections of a fetch."""
-    millisecond = 0
-    while True:
-        millisecond = max(millisecond + 1, time.time_ns() // 1_000_000)
-        yield millisecond * MAX_CONNECTIONS + connection
+def _with_response_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add ids that rise with time and never repeat among the tasks of a fetch."""
+    task, tick = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        tick = max(tick, time.time_ns() // _NANOSECONDS_PER_ID)
+        yield batch.assign(response_id=(tick + np.arange(len(batch))) * MAX_CONNECTIONS + task)
+        tick += len(batch)
