@@ -1,7 +1,9 @@
 """The command line: one subcommand per job, for a scheduler or a person to call."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
 
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from serieslake.operators.requests import DEFAULT_LOOKBACK_DAYS, DEFAULT_SERIES, URL_TEMPLATE
-from serieslake.plans import ingest, rebuild
+from serieslake.operators.series import POLICY_RATE
+from serieslake.plans import ingest, rebuild, repair, serve
 from serieslake.queries.index import all_queries, describe_queries
 from serieslake.session import build_session
 from serieslake.sources import catalog, landed_files, provider
 from serieslake.sources.filesystem import Folder
-from serieslake.sources.inputs import RESPONSES, RUNS
+from serieslake.sources.inputs import CATALOG, RESPONSES, RUNS
 from serieslake.sources.lake import Lake
 from serieslake.streaming import layers
 
@@ -24,13 +27,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. The exit status is not zero if it fails or any run stops early."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.run(spark or build_session(options.master), options)
 
 
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("lake", help="root folder of the lake")
-    lake.add_argument("--buckets", type=int, help="buckets of new tables; 0 for one per series")
+    lake.add_argument("--buckets", type=int, help="buckets of the tables that are created")
 
     fetching = argparse.ArgumentParser(add_help=False)
     origin = fetching.add_mutually_exclusive_group(required=True)
@@ -44,11 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
     fetching.add_argument("--source", default="provider", help="label of the run's snapshots")
 
-    publishing = argparse.ArgumentParser(add_help=False)
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--portuguese", action="store_true", help="use Portuguese column names")
+
+    publishing = argparse.ArgumentParser(add_help=False, parents=[naming])
     publishing.add_argument("--database", required=True)
 
     showing = argparse.ArgumentParser(add_help=False)
-    showing.add_argument("--output", help="new Parquet folder for all rows; default: show some")
+    showing.add_argument("--output", help="new Parquet folder for the rows; default: print as CSV")
 
     parser = argparse.ArgumentParser(prog="serieslake", description=__doc__)
     parser.add_argument("--master", help="Spark master; default: that of spark-submit")
@@ -62,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, lake, fetching).add_argument(
         "--all-or-nothing", action="store_true", help="land nothing if any request fails"
     )
+    command("manifest", _manifest, lake, showing).add_argument("run_id", type=int, nargs="?")
     command("resume", _resume, lake).add_argument("log", help="the folder given to --log")
     command("import-files", _import_files, lake).add_argument(
         "landing", help="the folder that holds bronze/serie=..."
@@ -70,9 +78,15 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, lake).add_argument("--every", help="keep running, e.g. '1 hour'")
     command("publish", _publish, lake, publishing)
     command("cycle", _cycle, lake, fetching, publishing)
-    sql = command("sql", _sql, lake, showing)
-    sql.add_argument("statement")
-    sql.add_argument("--portuguese", action="store_true", help="use Portuguese column names")
+    rollback = command("rollback", _rollback, lake, showing)
+    rollback.add_argument("source", help="label of the snapshots to take back")
+    rollback.add_argument("first_run", type=date.fromisoformat)
+    rollback.add_argument("last_run", type=date.fromisoformat)
+    serving = command("serve", _serve, lake, showing)
+    serving.add_argument("catalog", help="Parquet table of the listed series")
+    serving.add_argument("--panel", choices=serve.PANELS, help="default: the whole page")
+    serving.add_argument("--series", default=POLICY_RATE, help="code for trend and detail")
+    command("sql", _sql, lake, naming, showing).add_argument("statement")
     query = command("query", _query, showing)
     query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -84,14 +98,19 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch series and land them in bronze."""
     job = _prepare_fetch(spark, options)
     result = ingest.ingest(**job, all_or_nothing=options.all_or_nothing)
-    result.manifest.show(truncate=False)
+    _print(result.manifest)
     _fail_on_stops(result)
 
 
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what became of every request of one run, or of all runs."""
+    _deliver(ingest.run_log(_lake_with_bronze(spark, options), options.run_id), options)
+
+
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the fetches that stopped runs owe to LAKE/owed_runs, for ingest --runs."""
     runs, responses = RUNS.read(spark, options.log), RESPONSES.read(spark, options.log)
-    ingest.plan_resume(runs, responses, _lake(spark, options)).show(truncate=False)
+    _print(ingest.plan_resume(runs, responses, _lake(spark, options)))
 
 
 def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,31 +126,39 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge what is new in bronze into silver and gold."""
-    lake = _lake_with_bronze(spark, options)
-    layers.refresh_layers(lake.bronze.stream(), lake, options.every).awaitTermination()
+    """Bring silver and gold in line with what is new or replaced in bronze."""
+    layers.follow_bronze(_lake_with_bronze(spark, options), options.every).awaitTermination()
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set a source's snapshots of some run dates aside, and repair silver and gold."""
+    load = options.source, options.first_run, options.last_run
+    _deliver(repair.roll_back(_lake_with_bronze(spark, options), *load), options)
+
+
+def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the dashboard's cards, history, trend and detail from the stored layers."""
+    listed = spark.read.schema(CATALOG.schema).parquet(options.catalog)
+    dashboard = serve.Dashboard(_lake(spark, options), listed, options.series)
+    _deliver(getattr(dashboard, options.panel or "page")(), options)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register the three layers as tables of a database."""
-    catalog.register_layers(_lake(spark, options), options.database)
+    catalog.register_layers(_lake(spark, options), options.database, options.portuguese)
 
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, rebuild and publish."""
     job = _prepare_fetch(spark, options)
-    _fail_on_stops(rebuild.daily_cycle(**job, database=options.database))
+    result = rebuild.daily_cycle(**job, database=options.database, portuguese=options.portuguese)
+    _print(result.manifest)
+    _fail_on_stops(result)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL on the views bronze, silver and gold."""
-    lake = _lake(spark, options)
-    catalog.register_views(
-        catalog.PORTUGUESE_COLUMNS if options.portuguese else None,
-        bronze=lake.bronze.read(),
-        silver=lake.observations(),
-        gold=lake.gold.read(),
-    )
+    catalog.register_lake_views(_lake(spark, options), options.portuguese)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -185,4 +212,11 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(truncate=False)
+        _print(rows)
+
+
+def _print(rows: DataFrame) -> None:
+    """Write all rows to standard output as CSV, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.addresses import address_of
 from serieslake.functions.strict_json import is_json_array, parse_array
-from serieslake.operators.relational import keep_greatest, with_columns_once
+from serieslake.operators.relational import keep_greatest, with_columns_once, with_group_totals
 from serieslake.schemas import POINTS, FieldNames
 
 # Takes planned requests and gives rows of ``schemas.RESPONSES``, which may hold other answers too.
@@ -79,3 +79,34 @@ def ingest_manifest(landed: DataFrame) -> DataFrame:
         address_of(F.col("series_code"), F.col("run_date")).alias("path"),
         F.array_size("points").cast("bigint").alias("point_count"),
     )
+
+
+def log_entries(progressed: DataFrame) -> DataFrame:
+    """Requests with their ``progress`` as their ``status``, and what landed for them."""
+    landed = {
+        "path": address_of(F.col("series_code"), F.col("run_date")),
+        "point_count": F.array_size("points"),
+        "response_id": F.col("response_id"),
+    }
+    return progressed.select(
+        *_REQUEST_KEY,
+        "position",
+        "run_date",
+        F.col("progress").alias("status"),
+        *(F.when(F.col("progress") == "landed", fact).alias(name) for name, fact in landed.items()),
+    )
+
+
+def merge_logs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One entry per request, with each landed one marked as ``stored`` or ``replaced``.
+
+    A request that is run again gets its later entry, unless it had already landed a newer answer.
+    """
+    both = earlier.selectExpr("*", "0 AS load").union(later.selectExpr("*", "1"))
+    entries = keep_greatest(both, _REQUEST_KEY, ["response_id", "load"])
+    kept = F.struct("response_id", "run_id")
+    entries = with_group_totals(entries, ["series_code", "run_date"], "run_id", kept=(F.max, kept))
+    has_landed, keeper = F.col("response_id").isNotNull(), F.col("kept.run_id")
+    replaced = has_landed & (F.col("run_id") != keeper)
+    status = F.when(replaced, "replaced").when(has_landed, "stored").otherwise(F.col("status"))
+    return entries.withColumns({"status": status, "replaced_by": F.when(replaced, keeper)})

@@ -107,20 +107,23 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
 def overlap_by_run_month(bronze: DataFrame) -> DataFrame:
     """Valid points, and estimated distinct observations and series, per month of runs and in all.
 
-    The row ``all`` merges the monthly sketches instead of reading the points again.
+    Sketches ignore repeats, so points go into them where they are read. Repeated deliveries only
+    matter to the count, for which one number per snapshot is shuffled. The row ``all`` merges the
+    monthly sketches.
     """
-    observation = F.xxhash64("series_code", "obs_date")
+    delivered = bronze.withColumns(
+        {"month": month_number("run_date"), "delivery": F.monotonically_increasing_id()}
+    )
+    points = cleaning.valid_points(cleaning.type_points(cleaning.flatten_points(delivered)))
+    per_snapshot = points.groupBy("month", "snapshot_id", "delivery").count().drop("delivery")
+    counts = per_snapshot.distinct().groupBy("month").agg(F.sum("count").alias("valid_points"))
     sketches = (
-        snapshot_digests(bronze)
-        .withColumn("month", month_number("run_date"))
-        .select("month", "series_code", F.posexplode("days").alias("position", "obs_date"))
-        .withColumn("series", F.when(F.col("position") == 0, F.xxhash64("series_code")))
-        .groupBy("month")
+        points.groupBy("month")
         .agg(
-            F.count("*").alias("valid_points"),
-            F.hll_sketch_agg(observation, _SKETCH_BITS).alias("observations"),
-            F.hll_sketch_agg("series", _SKETCH_BITS).alias("series"),
+            F.hll_sketch_agg(F.xxhash64(*OBSERVATION_KEY), _SKETCH_BITS).alias("observations"),
+            F.hll_sketch_agg(F.xxhash64("series_code"), _SKETCH_BITS).alias("series"),
         )
+        .join(counts, "month")
     )
     return (
         sketches.withColumn("run_month", F.explode(F.array(month_label(), F.lit("all"))))

@@ -19,7 +19,7 @@ def merge_observations(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
     A winner is ``inserted`` if its series and date are new. It replaces a stored row that is not
     from a later snapshot, and is then ``confirmed`` if the numbers are equal, else ``updated``.
-    All other stored rows are ``kept``.
+    All other stored rows are ``kept``. A row ``differs`` if any of its columns must be written.
     """
     version = F.struct(F.struct("run_date", "snapshot_id").alias("origin"), "source", "value")
     old, new = F.col("old"), F.col("new")
@@ -29,15 +29,25 @@ def merge_observations(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .when(new["value"] == old["value"], "confirmed")
         .otherwise("updated")
     )
+    verdict = ["action", "old_value", "differs"]
     return (
         stored.select(*OBSERVATION_KEY, version.alias("old"))
         .join(winners.select(*OBSERVATION_KEY, version.alias("new")), OBSERVATION_KEY, "full")
         .withColumns({"action": action, "old_value": old["value"]})
         .withColumn("row", F.when(F.col("action") == "kept", old).otherwise(new))
-        .select(*OBSERVATION_KEY, "row.origin.*", "row.source", "row.value", "action", "old_value")
+        .withColumn("differs", ~F.col("row").eqNullSafe(old))
+        .select(*OBSERVATION_KEY, "row.origin.*", "row.source", "row.value", *verdict)
     )
 
 
+def unsupported(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``stored`` rows that no winner from the same snapshot, or a later one, would replace."""
+    origin = F.struct("run_date", "snapshot_id")
+    offered = winners.select(*OBSERVATION_KEY, origin.alias("offered"))
+    joined = stored.join(offered, OBSERVATION_KEY, "left")
+    return joined.where(F.col("offered").isNull() | (origin > F.col("offered"))).drop("offered")
+
+
 def touched_months(merged: DataFrame) -> DataFrame:
     """New statistics and ``old_avg_value`` of the months in which a merge altered any number.
 

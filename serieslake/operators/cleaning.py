@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import DAY_PATTERN, parse_day
-from serieslake.functions.numbers import parse_number
+from serieslake.functions.numbers import is_finite, parse_number
 from serieslake.functions.precedence import HIGH_BITS, PRECEDENCE, packed, unpacked
 from serieslake.operators.relational import keep_greatest, with_columns_once
 from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS, SNAPSHOT_KEY
@@ -51,11 +51,16 @@ def valid_points(typed: DataFrame) -> DataFrame:
 
 def valid_days(points: Column | str = "points") -> Column:
     """The dates of a list's valid points, in list order; null for a null list."""
+    return F.array_compact(F.transform(points, _day_if_valid))
 
-    def day_if_valid(point: Column) -> Column:
-        return F.when(parse_number(point["value"]).isNotNull(), parse_day(point["date"]))
 
-    return F.array_compact(F.transform(points, day_if_valid))
+def is_valid_point(point: Column) -> Column:
+    """Whether an element of a list has both a date and a value."""
+    return _day_if_valid(point).isNotNull()
+
+
+def _day_if_valid(point: Column) -> Column:
+    return F.when(parse_number(point["value"]).isNotNull(), parse_day(point["date"]))
 
 
 def dedup_observations(
@@ -87,23 +92,25 @@ def contending_points(
     return valid_points(type_points(sightings)).select(*_POINT, *per)
 
 
-def daily_contenders(bronze: DataFrame) -> DataFrame:
+def daily_contenders(bronze: DataFrame, per: Sequence[str] = (), finite: bool = False) -> DataFrame:
     """The last valid point per series, day and run date, and seldom one that it supersedes.
 
     Unlike ``contending_points`` this also folds points that disagree, so an observation keeps
-    about one row per run date however many different values it was given.
+    about one row per run date however many different values it was given. Points that differ in
+    one of the snapshot columns ``per`` stay apart, and ``finite`` ignores NaN and infinities.
     """
-    group = ["series_code", "date_text", "run_date", *HIGH_BITS]
+    group = ["series_code", "date_text", "run_date", *per, *HIGH_BITS]
+    counts = is_finite() if finite else F.col("value").isNotNull()
     lasts = (
         flatten_points(bronze)
         .withColumns({"value": parse_number(F.col("value_text")), **packed()})
-        .withColumn("rank", F.when(F.col("value").isNotNull(), F.col("rank")))
+        .withColumn("rank", F.when(counts, F.col("rank")))
         .groupBy(*group)
         .agg(F.max("rank").alias("rank"), F.max_by("value", "rank").alias("value"))
         .withColumns(unpacked())
     )
     dated = with_columns_once(lasts, obs_date=parse_day(F.col("date_text")))
-    return valid_points(dated).select(*_POINT)
+    return valid_points(dated).select(*_POINT, *per)
 
 
 def winning_points(bronze: DataFrame) -> DataFrame:

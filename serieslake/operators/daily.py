@@ -3,7 +3,9 @@
 Each needs one shuffle, by series; the later windows and groupings reuse it.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_label
@@ -11,23 +13,28 @@ from serieslake.functions.numbers import is_finite
 from serieslake.operators.relational import table_total
 from serieslake.operators.series import aggregate_months, by_date
 
+# Dividing by this power of two is exact, and leaves the largest doubles room to be squared.
+_HUGE = 2.0**600
+
 
 def rolling_stats(silver: DataFrame, days: int = 90) -> DataFrame:
     """Count, mean, sample deviation and range over each observation and the ``days`` before it."""
     trailing = Window.partitionBy("series_code").orderBy("day").rangeBetween(-days, 0)
+    value = F.col("value")
+
+    def without_overflow(figure: Callable[[Column], Column]) -> Column:
+        plain = figure(value).over(trailing)
+        return F.when(is_finite(plain), plain).otherwise(figure(value / _HUGE).over(trailing) * _HUGE)
+
     figures = {
-        "window_count": F.count,
-        "avg_value": F.avg,
-        "stddev_value": F.stddev_samp,
-        "min_value": F.min,
-        "max_value": F.max,
+        "window_count": F.count(value).over(trailing),
+        "avg_value": without_overflow(F.avg),
+        "stddev_value": without_overflow(F.stddev_samp),
+        "min_value": F.min(value).over(trailing),
+        "max_value": F.max(value).over(trailing),
     }
-    return (
-        silver.where(is_finite())
-        .withColumn("day", F.unix_date("obs_date"))
-        .withColumns({name: figure("value").over(trailing) for name, figure in figures.items()})
-        .select("series_code", "obs_date", *figures)
-    )
+    days_numbered = silver.where(is_finite()).withColumn("day", F.unix_date("obs_date"))
+    return days_numbered.withColumns(figures).select("series_code", "obs_date", *figures)
 
 
 def daily_fill(silver: DataFrame, max_age_days: int = 90) -> DataFrame:

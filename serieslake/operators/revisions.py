@@ -13,11 +13,14 @@ from serieslake.operators.cleaning import (
     contending_points,
     daily_contenders,
     dedup_observations,
+    flatten_points,
+    is_valid_point,
+    type_points,
     valid_days,
+    valid_points,
 )
 from serieslake.operators.relational import merge_spans, table_total, with_columns_once
-from serieslake.operators.series import by_date
-from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS
+from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS, SNAPSHOT_KEY
 
 CANDIDATE_LOOKBACKS = (7, 14, 30, 60, 90, 180)
 
@@ -196,28 +199,6 @@ def publication_lag(bronze: DataFrame) -> DataFrame:
     )
 
 
-def release_calendar(bronze: DataFrame) -> DataFrame:
-    """When each series' next observation is ``due_on``, and its ``days_overdue`` at the last run.
-
-    That is the latest date plus the median gap between dates plus the median publication lag. It
-    takes two releases to tell; dates that were served ahead of time are left out.
-    """
-    usual_days = lower_median("gap_days") + lower_median("lag_days")
-    overdue = F.datediff(table_total(bronze, F.max("run_date")), "due_on")
-    return (
-        _releases(bronze)
-        .where(F.col("lag_days") >= 0)
-        .withColumn("gap_days", F.datediff("obs_date", F.lag("obs_date").over(by_date())))
-        .groupBy("series_code")
-        .agg(
-            F.max("obs_date").alias("latest_date"),
-            F.date_add(F.max("obs_date"), usual_days.cast("int")).alias("due_on"),
-        )
-        .where(F.col("due_on").isNotNull())
-        .withColumn("days_overdue", F.greatest(overdue, F.lit(0)))
-    )
-
-
 def lookback_sizing(
     bronze: DataFrame, candidates: Sequence[int] = CANDIDATE_LOOKBACKS
 ) -> DataFrame:
@@ -236,3 +217,68 @@ def lookback_sizing(
     ]
     versions = watched(revision_history(bronze), bronze)
     return versions.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
+def expirable_snapshots(bronze: DataFrame) -> DataFrame:
+    """The snapshots without which silver has the same dates and values at every past moment.
+
+    In their order of precedence, an observation's snapshots fall into stretches of one value. A
+    stretch needs the snapshot that begins it and the one that landed first. The ``reason`` of the
+    others is ``redundant``, or ``no_valid_points``.
+    """
+    points = valid_points(type_points(flatten_points(bronze)))
+    stretches = points.groupBy(*SNAPSHOT_KEY, "landed_at", "obs_date").agg(
+        F.max_by("value", "position").alias("value"),
+        F.struct("run_date", "snapshot_id").alias("first"),
+        F.struct("landed_at", "snapshot_id").alias("earliest"),
+    )
+    # Stretches are formed within each run date first, so no window sees all of an observation.
+    for scope in ([*OBSERVATION_KEY, "run_date"], OBSERVATION_KEY):
+        in_order = Window.partitionBy(*scope).orderBy("first")
+        begins = ~F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+        stretches = (
+            stretches.withColumn("begins", begins)
+            .withColumn("stretch", F.count_if("begins").over(in_order))
+            .groupBy(*scope, "stretch")
+            .agg(*(F.min(name).alias(name) for name in ("value", "first", "earliest")))
+        )
+    ends = F.explode(F.array("first.snapshot_id", "earliest.snapshot_id")).alias("snapshot_id")
+    reason = F.when(F.exists("points", is_valid_point), "redundant").otherwise("no_valid_points")
+    listed = bronze.select(*SNAPSHOT_KEY, reason.alias("reason")).distinct()
+    return listed.join(stretches.select(ends).distinct(), "snapshot_id", "left_anti")
+
+
+def source_staleness(bronze: DataFrame) -> DataFrame:
+    """Per source, how often and how long it served a value that another source had given up.
+
+    A reading is a source's winning finite point of an observation and run date. A source retires
+    a value with the reading after its last one of that value, and later readings of the value by
+    other sources are stale. A case is all stale readings of one source, observation and value; it
+    lasts from the first retirement to the last of them.
+    """
+    own = ["source", *OBSERVATION_KEY]
+    contenders = daily_contenders(bronze.dropna(subset="source"), per=["source"], finite=True)
+    following = F.lead("run_date").over(Window.partitionBy(*own).orderBy("run_date"))
+    is_last = F.col("run_date") == F.max("run_date").over(Window.partitionBy(*own, "value"))
+    # A source's own retirement comes after all its readings of the value, so it never counts.
+    retired = F.min(F.when(F.col("is_last"), F.col("following")))
+    is_stale, days = F.col("retired") < F.col("run_date"), F.col("days")
+    return (
+        dedup_observations(contenders, [*own, "run_date"])
+        .repartition(*OBSERVATION_KEY)
+        .withColumns({"following": following, "is_last": is_last})
+        .withColumn("retired", retired.over(Window.partitionBy(*OBSERVATION_KEY, "value")))
+        .groupBy(*own, "value")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_stale).alias("stale_readings"),
+            F.max(F.when(is_stale, F.datediff("run_date", "retired"))).alias("days"),
+        )
+        .groupBy("source")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("readings", "stale_readings")),
+            F.count(days).alias("stale_cases"),
+            F.avg(days).alias("mean_days"),
+            F.max(days).alias("max_days"),
+        )
+    )

@@ -21,7 +21,16 @@ STOPPED_RUNS = Layout(
     http_status int""",
     key=["run_id"],
     periods=BY_RUN_MONTH,
-    cores_per_bucket=32,
+)
+
+# ``response_id`` is set on the requests that landed, and decides which of them bronze keeps.
+RUN_MANIFESTS = Layout(
+    "run_manifests",
+    """run_id bigint, series_code string, position int, run_date date, status string, path string,
+    point_count bigint, replaced_by bigint, response_id bigint""",
+    key=["series_code", "run_date", "run_id"],
+    periods={"run_week": "trunc(run_date, 'week')"},
+    optional=["replaced_by"],
 )
 
 REJECTED_ANSWERS = Layout(
@@ -30,7 +39,6 @@ REJECTED_ANSWERS = Layout(
     http_status int, outcome string, body string""",
     key=["response_id"],
     periods={"fetch_week": "floor(unix_seconds(fetched_at) / 604800)"},
-    cores_per_bucket=8,
 )
 
 CORRUPT_FILES = Layout(
@@ -38,10 +46,9 @@ CORRUPT_FILES = Layout(
     "path string, series_code string, run_date date, modified_at timestamp",
     key=["path"],
     periods=BY_RUN_MONTH,
-    cores_per_bucket=32,
 )
 
-OWED_RUNS = Layout("owed_runs", schemas.RUNS, key=["run_id"], cores_per_bucket=8)
+OWED_RUNS = Layout("owed_runs", schemas.RUNS, key=["run_id"])
 
 
 class FetchError(RuntimeError):
@@ -76,7 +83,7 @@ def ingest(
 
     A run stops at its first request without a good answer. Its earlier series stay written, and
     the stop is recorded in the table ``stopped_runs``. With ``all_or_nothing`` any stop raises
-    ``FetchError`` instead, before anything is written.
+    ``FetchError`` instead, before anything is written. Every request is logged; see ``run_log``.
     """
     planned = requests.plan_requests(runs, url_template)
     decoded = answers.decode_points(source(planned)).drop("body")
@@ -87,11 +94,23 @@ def ingest(
             raise FetchError(summary)
         log.warning(summary)
         lake.table(STOPPED_RUNS).upsert(stopped)
-    landed = requests.with_progress(fetched, stopped).where(F.col("progress") == "landed")
+    progressed = requests.with_progress(fetched, stopped)
+    landed = progressed.where(F.col("progress") == "landed")
     land_snapshots(answers.to_envelopes(landed), lake.bronze)
+    lake.table(RUN_MANIFESTS).merge(answers.log_entries(progressed), answers.merge_logs)
     return IngestResult(answers.ingest_manifest(landed), stopped)
 
 
+def run_log(lake: Lake, run_id: int | None = None) -> DataFrame:
+    """What became of every request that ``ingest`` has seen, or of one run's, in request order.
+
+    ``status`` is ``stored``, ``replaced`` by the answer to the run ``replaced_by``, ``failed`` where
+    the run stopped, or ``not_reached``.
+    """
+    logged = lake.table(RUN_MANIFESTS).read().drop("response_id")
+    return logged if run_id is None else logged.where(F.col("run_id") == run_id).orderBy("position")
+
+
 def _describe_stops(stopped: DataFrame) -> str | None:
     count, example = stopped.agg(F.count("*"), F.min(F.struct(*stopped.columns))).first()
     if not count:

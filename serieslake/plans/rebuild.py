@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from serieslake.operators import cleaning, indicators, requests, serving
+from serieslake.operators import cleaning, indicators, requests
 from serieslake.operators.answers import AnswerSource
 from serieslake.plans.ingest import IngestResult, accept_files, ingest
+from serieslake.plans.serve import Dashboard
 from serieslake.schemas import SILVER_COLUMNS
 from serieslake.sources.catalog import register_layers
 from serieslake.sources.lake import Lake
@@ -42,15 +43,10 @@ def _own_bronze(lake: Lake) -> DataFrame:
     return lake.bronze.read().repartition("series_code")
 
 
-def dashboard_figures(lake: Lake, catalog: DataFrame) -> DataFrame:
-    """Latest value and largest move of each listed series, from the stored layers."""
-    return serving.card_figures(catalog, lake.silver.read(), lake.gold.read())
-
-
 def files_to_dashboard(files: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
     """From landed JSON files, through stored silver and gold, to the dashboard's figures."""
     rebuild(lake, accept_files(files, lake))
-    return dashboard_figures(lake, catalog)
+    return Dashboard(lake, catalog).figures()
 
 
 def daily_cycle(
@@ -59,6 +55,7 @@ def daily_cycle(
     lake: Lake,
     database: str,
     url_template: str = requests.URL_TEMPLATE,
+    portuguese: bool = False,
 ) -> IngestResult:
     """Land new answers on the lake's bronze, rebuild silver and gold, and publish all three.
 
@@ -66,5 +63,5 @@ def daily_cycle(
     """
     result = ingest(runs, source, lake, url_template)
     rebuild(lake)
-    register_layers(lake, database)
+    register_layers(lake, database, portuguese)
     return result

@@ -1,4 +1,4 @@
-"""Jobs that look after bronze: quarantine, version history, compaction and reconciliation."""
+"""Jobs that look after bronze: quarantine, version history, compaction, expiry and reconciliation."""
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,13 @@ VERSIONS = Layout(
     key=["series_code", "obs_date", "version"],
 )
 
+EXPIRY = Layout(
+    "expiry",
+    "snapshot_id bigint, series_code string, run_date date, reason string",
+    key=["series_code", "run_date", "snapshot_id"],
+    periods=BY_RUN_MONTH,
+)
+
 
 def quarantine_points(bronze: DataFrame, quarantine: Table) -> DataFrame:
     """Add the points that cleaning rejects to the quarantine, once each, and return it."""
@@ -47,6 +54,12 @@ def compact_bronze(bronze: DataFrame, target: Table) -> DataFrame:
     return kept
 
 
+def plan_expiry(bronze: DataFrame, expiry: Table) -> DataFrame:
+    """Replace the expiry table by the snapshots that no past silver needs, and return it."""
+    expiry.replace(revisions.expirable_snapshots(bronze))
+    return expiry.read()
+
+
 def reconcile_jobs(bronze: DataFrame) -> DataFrame:
     """Run cleaning and aggregation on ``bronze``, and account for every point in their output."""
     silver = checkpoint(cleaning.to_silver(bronze))

@@ -1,4 +1,7 @@
-"""Merging a load of snapshots into stored silver and gold, without reading bronze again."""
+"""Merging a load of snapshots into stored silver and gold, without reading bronze again.
+
+Only the load's own series are joined, and only folders in which a row changes are written.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +12,16 @@ from serieslake.session import checkpoint
 from serieslake.sources.table import Table
 
 
-def merge_into_silver(load: DataFrame, silver: Table) -> None:
-    """Merge the winning points of ``load`` into silver. Nothing is deleted or reported."""
-    silver.upsert(cleaning.winning_points(load), order=["run_date", "snapshot_id"])
+def merge_into_silver(load: DataFrame, silver: Table) -> DataFrame:
+    """Merge the winning points of ``load`` into silver, and return the ``action`` taken on each."""
+    merged = _merged_months(cleaning.winning_points(load), silver)
+    silver.upsert(merged.where("differs"))
+    return merged.where(F.col("action") != "kept").select(*OBSERVATION_KEY, "action")
 
 
 def upsert_silver(load: DataFrame, silver: Table) -> DataFrame:
     """Merge ``load`` into silver and return the whole table, with each row's ``action``."""
-    merged = _merged_folders(load, silver)
-    silver.replace_folders(merged)
-    actions = merged.where(F.col("action") != "kept").select(*OBSERVATION_KEY, "action")
+    actions = merge_into_silver(load, silver)
     return (
         silver.read()
         .join(actions, OBSERVATION_KEY, "left")
@@ -27,22 +30,32 @@ def upsert_silver(load: DataFrame, silver: Table) -> DataFrame:
 
 
 def upsert_layers(load: DataFrame, silver: Table, gold: Table) -> DataFrame:
-    """Merge ``load`` into silver and gold, and return the months that it restates.
+    """Merge ``load`` into silver and gold, and return the months that it restates."""
+    return merge_winners(cleaning.winning_points(load), silver, gold)
+
+
+def merge_winners(winners: DataFrame, silver: Table, gold: Table) -> DataFrame:
+    """As ``upsert_layers``, given the load's winning points.
 
     Gold goes first. Had silver been merged before a stop, a rerun would find nothing changed and
     leave gold stale; this way it works out the same months again.
     """
-    merged = _merged_folders(load, silver)
+    merged = _merged_months(winners, silver)
     gold.recover()
-    affected = gold.read_near(merged.where(changes.alters_a_number()))
-    restated = checkpoint(changes.restate_months(affected, changes.touched_months(merged)))
-    gold.replace_folders(restated)
-    silver.replace_folders(merged)
-    return restated.where(F.col("reason").isNotNull())
+    affected = gold.read_series(merged.where(changes.alters_a_number()))
+    months = changes.restate_months(affected, changes.touched_months(merged))
+    restated = checkpoint(months.where(F.col("reason").isNotNull()))
+    gold.upsert(restated)
+    silver.upsert(merged.where("differs"))
+    return restated
 
 
-def _merged_folders(load: DataFrame, silver: Table) -> DataFrame:
-    """The new content of the folders of silver that the load has points for."""
+def _merged_months(winners: DataFrame, silver: Table) -> DataFrame:
+    """The winners merged with what silver holds of their series in the folders they belong in."""
     silver.recover()
-    winners = checkpoint(cleaning.winning_points(load))
-    return checkpoint(changes.merge_observations(silver.read_near(winners), winners))
+    if not silver.has_data():
+        return checkpoint(changes.merge_observations(silver.read(), winners))
+    winners = checkpoint(winners)
+    series = winners.select("series_code").distinct()
+    stored = silver.read_near(winners).join(series, "series_code", "left_semi")
+    return checkpoint(changes.merge_observations(stored, winners))

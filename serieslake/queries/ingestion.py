@@ -89,6 +89,16 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest(runs, recorded_answers(spark, data_dir), Lake.at(spark)).manifest
 
 
+def run_manifest_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored log of all runs: what landed where, what a rerun replaced, and what never landed.
+
+    Given the ``root`` of an earlier call, the runs are added to that lake and its log.
+    """
+    lake = Lake.at(spark, root)
+    ingest.ingest(RUNS.read(spark, data_dir), recorded_answers(spark, data_dir), lake)
+    return ingest.run_log(lake)
+
+
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the snapshots that have landed as files."""
     scanned = landed_files.scan_files(FILES.read(spark, data_dir))

@@ -51,6 +51,21 @@ INGEST_BRONZE = f"""
     WHERE landed
 """
 
+RUN_MANIFEST_LOG = f"""
+    SELECT run_id, series_code, position, run_date,
+           CASE WHEN position = stop THEN 'failed'
+                WHEN NOT landed THEN 'not_reached'
+                WHEN run_id = keeper THEN 'stored'
+                ELSE 'replaced' END AS status,
+           path, point_count, CASE WHEN status = 'replaced' THEN keeper END AS replaced_by
+    FROM (
+        SELECT *, arg_max(run_id, response_id) FILTER (landed)
+                      OVER (PARTITION BY series_code, run_date) AS keeper
+        FROM {shared.FETCHES}
+    )
+    LEFT JOIN ({INGEST_BRONZE}) USING (run_id, series_code, run_date)
+"""
+
 INGEST_MANIFEST = f"""
     SELECT series_code, run_date, source, path, len(points) AS point_count
     FROM {shared.LANDED_FILES}

@@ -4,9 +4,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators import audit, profiling, revisions
+from serieslake.operators import audit, calendar, profiling, revisions, spikes
 from serieslake.plans import upkeep
-from serieslake.sources.inputs import OBSERVATIONS, SNAPSHOTS
+from serieslake.session import checkpoint
+from serieslake.sources.inputs import MIRRORS, OBSERVATIONS, SNAPSHOTS
 from serieslake.sources.lake import Lake
 
 AUDIT_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -94,6 +95,22 @@ def withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.withdrawn_observations(SNAPSHOTS.read(spark, data_dir))
 
 
+def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expiry table: snapshots that no past version of silver needs for its dates and values.
+
+    Unlike compaction, expiring these keeps every audit and backtest reproducible.
+    """
+    return upkeep.plan_expiry(SNAPSHOTS.read(spark, data_dir), Lake.at(spark).table(upkeep.EXPIRY))
+
+
+def source_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each source keeps serving values that another has revised.
+
+    The newest run wins in silver, so a source that trails can bring an old value back.
+    """
+    return revisions.source_staleness(MIRRORS.read(spark, data_dir))
+
+
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each series takes to publish an observation.
 
@@ -103,11 +120,11 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each series' next observation is due, and which are overdue.
+    """When each series' next observation is due, and which are overdue or have stopped.
 
     Fetches of a series that has stopped publishing still succeed, so nothing else notices.
     """
-    return revisions.release_calendar(SNAPSHOTS.read(spark, data_dir))
+    return calendar.release_calendar(SNAPSHOTS.read(spark, data_dir))
 
 
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +167,25 @@ def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_spikes(OBSERVATIONS.read(spark, data_dir))
 
 
+def spike_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections for values that are off by a power of ten, with their effect on the month.
+
+    They are only proposed, for someone to accept or to take up with the provider.
+    """
+    silver = OBSERVATIONS.read(spark, data_dir)
+    proposals = checkpoint(spikes.propose_repairs(silver))
+    return spikes.with_effects(proposals, spikes.effect_on_gold(silver, proposals))
+
+
+def spike_repair_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of gold that those corrections would change, before and after.
+
+    A repaired month also moves the change of the month that follows it.
+    """
+    silver = OBSERVATIONS.read(spark, data_dir)
+    return spikes.effect_on_gold(silver, checkpoint(spikes.propose_repairs(silver)))
+
+
 def duplicate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series published under several codes.
 

@@ -164,20 +164,42 @@ PUBLICATION_LAG = f"""
 """
 
 RELEASE_CALENDAR = f"""
-    SELECT series_code, max(obs_date) AS latest_date,
-           latest_date + CAST(quantile_disc(gap, 0.5) + quantile_disc(delay, 0.5) AS INTEGER)
-               AS due_on,
-           CAST(greatest(any_value(last_run) - due_on, 0) AS INTEGER) AS days_overdue
-    FROM (
-        SELECT series_code, obs_date, min(run_date) - obs_date AS delay,
-               obs_date - lag(obs_date) OVER (PARTITION BY series_code ORDER BY obs_date) AS gap,
-               (SELECT max(run_date) FROM snapshots) AS last_run
-        FROM {_WATCHED_POINTS}
+    WITH dates AS (
+        SELECT series_code, obs_date, min(run_date) AS first_seen,
+               lag(obs_date) OVER (PARTITION BY series_code ORDER BY obs_date) AS earlier
+        FROM {shared.VALID_POINTS}
+        WHERE obs_date <= run_date
         GROUP BY series_code, obs_date
-        HAVING delay >= 0
+    ),
+    rhythms AS (
+        SELECT series_code, max(obs_date) AS latest,
+               CAST(quantile_disc(obs_date - earlier, 0.5) AS INTEGER) AS gap,
+               quantile_disc(first_seen - obs_date, 0.5) FILTER (first_seen > first_run) AS delay,
+               2 * count_if(
+                   day(obs_date) = day(earlier) OR (day(obs_date + 1) = 1 AND day(earlier + 1) = 1)
+               ) > count(earlier) AS by_month,
+               max(isodow(obs_date)) <= 5 AS on_working_days,
+               (SELECT max(run_date) FROM snapshots) AS last_run
+        FROM (SELECT series_code, min(run_date) AS first_run FROM snapshots GROUP BY ALL)
+        LEFT JOIN dates USING (series_code)
+        GROUP BY series_code
+    )
+    SELECT series_code, latest AS latest_date,
+           CASE WHEN by_month AND gap >= 28 THEN if(day(latest + 1) = 1, last_day(later), later)
+                WHEN on_working_days AND isodow(latest + gap) > 5
+                    THEN CAST(date_trunc('week', latest + gap) AS DATE) + 7
+                ELSE latest + gap END AS next_date,
+           next_date + CAST(coalesce(delay, 0) AS INTEGER) AS due_on,
+           CAST(if(due_on > last_run, 0, last_run - due_on) AS INTEGER) AS days_overdue,
+           CASE WHEN latest IS NULL THEN 'no_data'
+                WHEN days_overdue = 0 THEN 'on_time'
+                WHEN last_run - latest > 180 THEN 'stopped'
+                WHEN gap IS NULL THEN 'unknown'
+                ELSE 'overdue' END AS status
+    FROM (
+        SELECT *, CAST(latest + to_months(CAST(round(gap / 30.4375) AS INTEGER)) AS DATE) AS later
+        FROM rhythms
     )
-    GROUP BY series_code
-    HAVING count(*) >= 2
 """
 
 LOOKBACK_SIZING = f"""
@@ -263,3 +285,109 @@ DUPLICATE_SERIES = """
     WINDOW twins AS (PARTITION BY history)
     QUALIFY group_size > 1
 """
+
+BRONZE_RETENTION = f"""
+    WITH readings AS (
+        SELECT *, value IS DISTINCT FROM lag(value) OVER (
+                   PARTITION BY series_code, obs_date ORDER BY run_date, snapshot_id
+               ) AS begins
+        FROM {shared.winners(shared.VALID_POINTS, "snapshot_id, obs_date")}
+    ),
+    needed AS (
+        SELECT snapshot_id
+        FROM (
+            SELECT *, count_if(begins) OVER (
+                       PARTITION BY series_code, obs_date ORDER BY run_date, snapshot_id
+                   ) AS stretch
+            FROM readings
+        )
+        QUALIFY begins OR row_number() OVER (
+            PARTITION BY series_code, obs_date, stretch ORDER BY landed_at, snapshot_id
+        ) = 1
+    )
+    SELECT DISTINCT snapshot_id, series_code, run_date,
+           if(snapshot_id IN (SELECT snapshot_id FROM readings), 'redundant', 'no_valid_points')
+               AS reason
+    FROM snapshots
+    ANTI JOIN needed USING (snapshot_id)
+"""
+
+_SOURCED_POINTS = f"""(
+    FROM {shared.valid(shared.flattened("mirror_snapshots"))}
+    WHERE isfinite(value) AND source IS NOT NULL
+)"""
+
+SOURCE_STALENESS = f"""
+    WITH readings AS {shared.winners(_SOURCED_POINTS, "source, series_code, obs_date, run_date")},
+    retirements AS (
+        SELECT source AS retirer, series_code, obs_date, last.value, min(run_date) AS retired
+        FROM (
+            SELECT source, series_code, obs_date, value, max(run_date) AS last_read
+            FROM readings
+            GROUP BY ALL
+        ) AS last
+        JOIN readings USING (source, series_code, obs_date)
+        WHERE run_date > last_read
+        GROUP BY ALL
+    ),
+    cases AS (
+        SELECT source, count(DISTINCT run_date) AS stale, max(run_date) - min(retired) AS days
+        FROM readings
+        JOIN retirements USING (series_code, obs_date, value)
+        WHERE retirer <> source AND retired < run_date
+        GROUP BY source, series_code, obs_date, value
+    )
+    SELECT source, readings, CAST(coalesce(sum(stale), 0) AS BIGINT) AS stale_readings,
+           count(days) AS stale_cases, avg(days) AS mean_days,
+           CAST(max(days) AS INTEGER) AS max_days
+    FROM (SELECT source, count(*) AS readings FROM readings GROUP BY ALL)
+    LEFT JOIN cases USING (source)
+    GROUP BY ALL
+"""
+
+_PROPOSALS = f"""(
+    SELECT series_code, obs_date, value, local_median, CAST(exponent AS INTEGER) AS exponent,
+           value / 10 ** exponent AS proposed_value, strftime(obs_date, '%Y-%m') AS year_month
+    FROM (
+        SELECT *, (len(around) + 1) // 2 AS middle, list_sort(around)[middle] AS local_median
+        FROM (
+            SELECT *, list(value) OVER (
+                       PARTITION BY series_code ORDER BY obs_date
+                       ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING
+                   ) AS around
+            FROM {shared.FINITE}
+            QUALIFY count(*) OVER (PARTITION BY series_code) >= 6
+        )
+    ), range(-308, 309) AS powers(exponent)
+    WHERE exponent <> 0 AND local_median <> 0
+      AND abs(proposed_value - local_median) <= abs(local_median) * 0.1
+      AND abs(value - local_median)
+          > 10 * list_sort(list_transform(around, lambda other: abs(other - local_median)))[middle]
+)"""
+
+_REPAIRED = f"""(
+    SELECT series_code, obs_date, coalesce(proposed_value, observations.value) AS value
+    FROM observations
+    LEFT JOIN {_PROPOSALS} USING (series_code, obs_date)
+)"""
+
+SPIKE_REPAIR_MONTHS = f"""
+    SELECT series_code, year_month, coalesce(proposals, 0) AS proposals,
+           was.avg_value AS old_avg_value, now.avg_value AS new_avg_value,
+           was.min_value AS old_min_value, now.min_value AS new_min_value,
+           was.max_value AS old_max_value, now.max_value AS new_max_value,
+           was.prev_avg_value AS old_prev_avg_value, now.prev_avg_value AS new_prev_avg_value,
+           was.mom_pct AS old_mom_pct, now.mom_pct AS new_mom_pct
+    FROM {shared.GOLD} AS was
+    JOIN {shared.gold(_REPAIRED)} AS now USING (series_code, year_month)
+    LEFT JOIN (
+        SELECT series_code, year_month, count(*) AS proposals FROM {_PROPOSALS} GROUP BY ALL
+    ) USING (series_code, year_month)
+    QUALIFY proposals > 0 OR lag(proposals) OVER (PARTITION BY series_code ORDER BY year_month) > 0
+"""
+
+SPIKE_REPAIR = f"""
+    SELECT proposed.*, old_avg_value, new_avg_value, old_mom_pct, new_mom_pct
+    FROM {_PROPOSALS} AS proposed
+    JOIN ({SPIKE_REPAIR_MONTHS}) USING (series_code, year_month)
+"""

@@ -1,23 +1,39 @@
 """Jobs that build, merge into and publish the stored layers."""
 
 import uuid
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import utc_date
-from serieslake.operators import serving
+from serieslake.operators import cleaning, serving
 from serieslake.operators.relational import table_total
-from serieslake.plans import ingest, rebuild, upkeep, upsert
+from serieslake.operators.series import POLICY_RATE
+from serieslake.plans import ingest, rebuild, repair, upkeep, upsert
+from serieslake.plans.serve import Dashboard
 from serieslake.queries.ingestion import recorded_answers
 from serieslake.sources.catalog import register_layers
 from serieslake.sources.inputs import CATALOG, FILES, OBSERVATIONS, RUNS, SNAPSHOTS
 from serieslake.sources.lake import Lake
 
+# The source and the first and last run date of the load that is taken back by default.
+BAD_LOAD = "VELDA-OPEN", date(2024, 6, 17), date(2024, 6, 30)
 
-def _new_database() -> str:
-    return f"lake_{uuid.uuid4().hex}"
+# One series' observations beside the figures of their months, on the published Portuguese names.
+SERIES_WITH_MONTHS = """
+    SELECT silver.*, gold.* EXCEPT (codigo_serie)
+    FROM IDENTIFIER(:silver) AS silver
+    JOIN IDENTIFIER(:gold) AS gold
+        ON gold.codigo_serie = silver.codigo_serie AND ano_mes = left(string(data_referencia), 7)
+    WHERE silver.codigo_serie = :code AND gold.codigo_serie = :code
+"""
+
+
+def _named(database: str | None) -> str:
+    """The caller's database, or else a new name, which publishing logs."""
+    return database or f"lake_{uuid.uuid4().hex}"
 
 
 def _lake_of_snapshots(spark: SparkSession, data_dir: str) -> Lake:
@@ -39,6 +55,13 @@ def _lake_of_observations(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _with_silver_and_gold(lake: Lake, data_dir: str) -> Lake:
+    observations = OBSERVATIONS.read(lake.spark, data_dir)
+    lake.silver.replace(observations)
+    rebuild.rebuild_gold(observations, lake.gold)
+    return lake
+
+
 def _stored_snapshots(lake: Lake) -> DataFrame:
     stored_points = F.array_size("points").cast("bigint").alias("stored_points")
     return lake.bronze.read().select(
@@ -122,7 +145,7 @@ def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations after the snapshots are merged in, with the action on each row.
 
-    Its cost follows the size of the load, where that of a rebuild follows all of bronze.
+    Only the months and buckets in which a row changes are rewritten, and bronze is not read.
     """
     lake = _lake_of_observations(spark, data_dir)
     return upsert.upsert_silver(SNAPSHOTS.read(spark, data_dir), lake.silver)
@@ -133,19 +156,30 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result doubles as a notice to readers of which published figures have moved.
     """
-    lake = _lake_of_observations(spark, data_dir)
-    rebuild.rebuild_gold(lake.observations(), lake.gold)
+    lake = _with_silver_and_gold(Lake.at(spark), data_dir)
     return upsert.upsert_layers(SNAPSHOTS.read(spark, data_dir), lake.silver, lake.gold)
 
 
-def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rollback(
+    spark: SparkSession, data_dir: str, load: tuple[str, date, date] = BAD_LOAD
+) -> DataFrame:
+    """What stands in place of each value of a bad load after it is taken out of a full lake.
+
+    Only the series that the load had supplied are rebuilt.
+    """
+    lake, snapshots = Lake.at(spark), SNAPSHOTS.read(spark, data_dir)
+    lake.bronze.replace(cleaning.distinct_snapshots(snapshots))
+    rebuild.rebuild(lake, snapshots)
+    return repair.roll_back(lake, *load)
+
+
+def catalog_register(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Store and publish all three layers, and show per series what SQL sees under each name.
 
     A table can be registered and still show nothing; the counts prove that these do not.
     """
-    lake, database = _lake_of_snapshots(spark, data_dir), _new_database()
-    lake.silver.replace(OBSERVATIONS.read(spark, data_dir))
-    rebuild.rebuild_gold(lake.observations(), lake.gold)
+    lake = _with_silver_and_gold(_lake_of_snapshots(spark, data_dir), data_dir)
+    database = _named(database)
     register_layers(lake, database)
     periods = {"bronze": "run_date", "silver": "obs_date", "gold": "year_month"}
     extents = (
@@ -162,6 +196,32 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, extents)
 
 
+def published_series_sql(
+    spark: SparkSession,
+    data_dir: str,
+    code: str = POLICY_RATE,
+    database: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """One series as plain SQL sees it in layers that are published under Portuguese column names.
+
+    SQL that was written against those names runs unchanged, and opens one bucket of each layer.
+    """
+    lake, database = _with_silver_and_gold(Lake.at(spark, root), data_dir), _named(database)
+    names = {layer: f"`{database}`.{layer}" for layer in ("silver", "gold")}
+    register_layers(lake, database, portuguese=True, layers=list(names))
+    return spark.sql(SERIES_WITH_MONTHS, {"code": code, **names})
+
+
+def dashboard_from_lake(spark: SparkSession, data_dir: str, code: str = POLICY_RATE) -> DataFrame:
+    """The whole dashboard page, served from a stored silver and gold.
+
+    A visit then costs a few small reads, and no aggregation of observations by month.
+    """
+    lake = _with_silver_and_gold(Lake.at(spark), data_dir)
+    return Dashboard(lake, CATALOG.read(spark, data_dir), code).page()
+
+
 def files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the landed files, through stored silver and gold, to each listed series' figures."""
     files, catalog = FILES.read(spark, data_dir), CATALOG.read(spark, data_dir)
@@ -172,15 +232,15 @@ def bronze_to_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the snapshots, through stored silver and gold, to the dashboard's cards."""
     lake = Lake.at(spark)
     rebuild.rebuild(lake, SNAPSHOTS.read(spark, data_dir))
-    return serving.kpi_cards(rebuild.dashboard_figures(lake, CATALOG.read(spark, data_dir)))
+    return Dashboard(lake, CATALOG.read(spark, data_dir)).cards()
 
 
-def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cycle(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Gold after the runs are landed on a bronze of the snapshots and the lake is rebuilt.
 
     This is the whole day's work in one call, ending with all three layers published.
     """
     lake = _lake_of_snapshots(spark, data_dir)
     runs = RUNS.read(spark, data_dir)
-    rebuild.daily_cycle(runs, recorded_answers(spark, data_dir), lake, _new_database())
+    rebuild.daily_cycle(runs, recorded_answers(spark, data_dir), lake, _named(database))
     return lake.gold.read()

@@ -110,3 +110,49 @@ _BRONZE_AFTER_RUNS = f"""(
 DAILY_CYCLE = f"""
     SELECT * FROM {shared.gold(shared.winners(shared.valid(shared.flattened(_BRONZE_AFTER_RUNS))))}
 """
+
+_IN_BAD_LOAD = """(
+    source IS NOT DISTINCT FROM 'VELDA-OPEN' AND run_date BETWEEN '2024-06-17' AND '2024-06-30'
+)"""
+
+LOAD_ROLLBACK = f"""
+    WITH remaining AS {shared.winners(f"(FROM {shared.VALID_POINTS} WHERE NOT {_IN_BAD_LOAD})")}
+    SELECT series_code, obs_date, old_value, value, run_date,
+           CASE WHEN value IS NULL THEN 'deleted'
+                WHEN value = old_value THEN 'confirmed'
+                ELSE 'restored' END AS action,
+           avg_value, obs_count, mom_pct
+    FROM (
+        SELECT series_code, obs_date, value AS old_value, strftime(obs_date, '%Y-%m') AS year_month
+        FROM {shared.WINNERS}
+        WHERE {_IN_BAD_LOAD}
+    )
+    LEFT JOIN remaining USING (series_code, obs_date)
+    LEFT JOIN {shared.gold("remaining")} USING (series_code, year_month)
+"""
+
+PUBLISHED_SERIES_SQL = f"""
+    SELECT series_code AS codigo_serie, source AS fonte, obs_date AS data_referencia,
+           value AS valor, CAST(run_date AS VARCHAR) AS data_execucao, year_month AS ano_mes,
+           avg_value AS valor_medio, min_value AS valor_minimo, max_value AS valor_maximo,
+           obs_count AS qtd_observacoes, prev_avg_value AS valor_medio_mes_anterior,
+           mom_pct AS variacao_percentual_mom
+    FROM observations
+    JOIN {shared.GOLD} USING (series_code)
+    WHERE series_code = '11' AND year_month = strftime(obs_date, '%Y-%m')
+"""
+
+DASHBOARD_FROM_LAKE = f"""
+    SELECT 'card' AS panel, series_code, 'all' AS year_month, label, value_text, move_text
+    FROM ({shared.cards("observations")})
+    UNION ALL BY NAME
+    SELECT 'history' AS panel, * EXCLUDE (prev_avg_value) FROM {shared.GOLD}
+    UNION ALL BY NAME
+    SELECT 'detail' AS panel, * EXCLUDE (prev_avg_value) FROM {shared.GOLD} WHERE series_code = '11'
+    UNION ALL BY NAME
+    SELECT 'trend' AS panel, series_code, year_month, avg_value, mom_pct,
+           'Média mensal — ' || name AS label, 'Valor médio (' || unit || ')' AS value_text
+    FROM {shared.GOLD}
+    JOIN series_catalog USING (series_code)
+    WHERE series_code = '11'
+"""

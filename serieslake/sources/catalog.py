@@ -1,7 +1,8 @@
 """Names under which SQL can query the layers."""
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,10 @@ from serieslake.sources.filesystem import Folder
 from serieslake.sources.lake import Lake
 from serieslake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+LAYERS = ("bronze", "silver", "gold")
+
 # Portuguese names of the silver and gold columns, for SQL that was written against them.
 PORTUGUESE_COLUMNS = {
     "series_code": "codigo_serie",
@@ -32,23 +37,52 @@ class PublishError(RuntimeError):
     """A layer cannot be seen under its table name."""
 
 
-def register_views(column_names: Mapping[str, str] | None = None, **layers: DataFrame) -> None:
-    """Offer each DataFrame to this session's SQL under its keyword, with columns renamed."""
+def register_views(**layers: DataFrame) -> None:
+    """Offer each DataFrame to this session's SQL under its keyword."""
     for name, rows in layers.items():
-        rows.withColumnsRenamed(dict(column_names or {})).createOrReplaceTempView(name)
+        rows.createOrReplaceTempView(name)
+
+
+def register_lake_views(lake: Lake, portuguese: bool = False) -> None:
+    """Offer the stored layers to this session's SQL as ``bronze``, ``silver`` and ``gold``."""
+    for table in (lake.bronze, lake.silver, lake.gold):
+        rows = table.read_prunable().selectExpr(*_shown_columns(table, portuguese))
+        rows.createOrReplaceTempView(table.layout.name)
 
 
-def register_layers(lake: Lake, database: str) -> None:
-    """Publish the stored layers as ``bronze``, ``silver`` and ``gold`` in ``database``.
+def register_layers(
+    lake: Lake, database: str, portuguese: bool = False, layers: Sequence[str] = LAYERS
+) -> None:
+    """Publish the stored ``layers`` under their names in ``database``.
 
-    Call it again after a load to make new folders visible and to forget vanished ones.
+    Each name is a view of the table ``stored_NAME``. The view hides how rows are stored and states
+    which bucket a series is in, so that a plain condition on the series opens only that bucket.
+    Call this again after a load to make new folders visible and to forget vanished ones.
     """
     if not re.fullmatch(r"\w+", database):
         raise ValueError(f"Not a plain database name: {database!r}")
-    home = _quoted(Folder(lake.spark, f"{lake.root}/catalog").qualified())
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
-    for table in (lake.bronze, lake.silver, lake.gold):
-        _register(table, f"`{database}`.{table.layout.name}")
+    spark = lake.spark
+    home = _quoted(Folder(spark, f"{lake.root}/catalog").qualified())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
+    for layer in layers:
+        table, view = getattr(lake, layer), f"`{database}`.{layer}"
+        stored, in_place = f"`{database}`.stored_{layer}", f"bucket = {table.bucket_sql()}"
+        table.check_whole()
+        _register(table, stored)
+        columns = ", ".join(_shown_columns(table, portuguese))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {stored} WHERE {in_place}")
+        if not (_shows_rows(spark, stored, in_place) or table.read().isEmpty()):
+            raise PublishError(f"{view} shows no rows although {table.path} holds data")
+    log.info("Published %s as the database %s", lake.root, database)
+
+
+def _shown_columns(table: Table, portuguese: bool) -> list[str]:
+    """A select list without bookkeeping. With Portuguese names, the run date is text."""
+    names = [name for name in table.schema.names if name not in table.layout.optional]
+    if not portuguese:
+        return names
+    sources = {name: name for name in names} | {"run_date": "string(run_date)"}
+    return [f"{sources[name]} AS {PORTUGUESE_COLUMNS.get(name, name)}" for name in names]
 
 
 def _register(table: Table, name: str) -> None:
@@ -68,13 +102,11 @@ def _register(table: Table, name: str) -> None:
         raise PublishError(f"{name} already names a table that is not {location}")
     if Folder(spark, location).exists():
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    if table.has_data() and not _shows_rows(spark, name):
-        raise PublishError(f"{name} shows no rows although {location} holds data")
 
 
-def _shows_rows(spark: SparkSession, name: str) -> bool:
+def _shows_rows(spark: SparkSession, name: str, condition: str) -> bool:
     """Tries one partition first, since a look at the whole table would list every folder."""
-    rows = spark.table(name)
+    rows = spark.table(name).where(condition)
     if partition := spark.sql(f"SHOW PARTITIONS {name}").first():
         levels = (level.split("=") for level in partition[0].split("/"))
         within = " AND ".join(f"{column} = {_quoted(value)}" for column, value in levels)

@@ -32,11 +32,11 @@ class Folder:
         return self._storage.exists(self._location)
 
     def existing(self, names: Sequence[str]) -> list[str]:
-        """The full paths of those relative ``names`` that exist."""
+        """Those of the relative ``names`` that exist."""
         children = [self / name for name in names]
         with ThreadPoolExecutor(_PARALLEL_CHECKS) as pool:
             found = list(pool.map(Folder.exists, children))
-        return [child.path for child, exists in zip(children, found) if exists]
+        return [name for name, exists in zip(names, found) if exists]
 
     def names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it is missing."""

@@ -38,5 +38,6 @@ RESPONSES = Input("api_responses", schemas.RESPONSES)
 FILES = Input("bronze_files", schemas.FILES)
 SNAPSHOTS = Input("snapshots", schemas.SNAPSHOTS)
 OBSERVATIONS = Input("observations", schemas.SILVER)
+MIRRORS = Input("mirror_snapshots", schemas.SNAPSHOTS)
 
-ALL_INPUTS = (CATALOG, RUNS, RESPONSES, FILES, SNAPSHOTS, OBSERVATIONS)
+ALL_INPUTS = (CATALOG, RUNS, RESPONSES, FILES, SNAPSHOTS, OBSERVATIONS, MIRRORS)

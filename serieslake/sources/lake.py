@@ -20,7 +20,7 @@ BRONZE = Layout(
     key=["series_code", "run_date"],
     periods=BY_RUN_DATE,
     optional=["response_id"],
-    cores_per_bucket=8,
+    buckets=2,
     format="json",
     options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 )
@@ -30,17 +30,26 @@ SILVER = Layout(
     "silver",
     f"{schemas.SILVER}, snapshot_id bigint",
     key=schemas.OBSERVATION_KEY,
-    periods=BY_OBS_YEAR,
+    periods={"obs_month": "trunc(obs_date, 'month')"},
     optional=["snapshot_id"],
-    cores_per_bucket=4,
+    buckets=2,
 )
 
-GOLD = Layout("gold", schemas.GOLD, key=schemas.MONTH_KEY)
+GOLD = Layout(
+    "gold",
+    schemas.GOLD,
+    key=schemas.MONTH_KEY,
+    periods={"obs_year": "int(left(year_month, 4))"},
+    buckets=2,
+)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder with one subfolder per table. ``buckets`` applies to those cut by series."""
+    """A root folder with one subfolder per table. ``buckets`` applies to those that it creates.
+
+    The layouts' own numbers suit some thousands of series, and never depend on the cluster.
+    """
 
     spark: SparkSession
     root: str
@@ -53,8 +62,7 @@ class Lake:
 
     def table(self, layout: Layout) -> Table:
         """The table of ``layout`` in this lake."""
-        buckets = self.buckets if layout.key[0] == "series_code" else None
-        return Table(self.spark, f"{self.root}/{layout.name}", layout, buckets)
+        return Table(self.spark, f"{self.root}/{layout.name}", layout, self.buckets)
 
     def progress_path(self, job: str) -> str:
         """Where a streaming job records what it has processed."""

@@ -10,31 +10,32 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from serieslake.operators.relational import keep_greatest
 from serieslake.session import checkpoint
 from serieslake.sources.filesystem import FILES_OF_ANY_AGE, Folder
 
-# As a number of buckets: give every series a folder of its own. Suits a few thousand series.
-FOLDER_PER_SERIES = 0
+_OWN_NAMES = ("bucket=", "_", "._", ".spark-staging")
+_BUCKET_NAME = re.compile(r"bucket=\d+of(\d+)")
+# Replacing a table takes this file away first and puts it back last.
+_WHOLE = "_whole"
 
-_OWN_NAMES = ("bucket=", "_", "._SUCCESS", ".spark-staging")
-_HASHED_BUCKET = re.compile(r"bucket=\d+of(\d+)")
+
+class IncompleteTableError(RuntimeError):
+    """A table is missing, or the job that writes it is running or stopped halfway."""
 
 
 @dataclass(frozen=True)
 class Layout:
     """What a table holds and how it is cut into folders.
 
-    ``key`` identifies and sorts the rows, and its first column picks the bucket. ``periods`` maps
-    further folder levels to the SQL expressions that give them. Columns named ``optional`` are
-    null where the written rows lack them. Unless a number of buckets is given, a table gets one
-    for every ``cores_per_bucket`` cores of the cluster that creates it; small tables and those
-    with many periods need fewer.
+    ``key`` identifies and sorts the rows, and its first column picks one of the ``buckets``.
+    ``periods`` maps further folder levels to the SQL expressions that give them. Columns named
+    ``optional`` are null where the written rows lack them.
     """
 
     name: str
@@ -42,7 +43,7 @@ class Layout:
     key: Sequence[str]
     periods: Mapping[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
-    cores_per_bucket: int = 2
+    buckets: int = 1
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -50,43 +51,78 @@ class Layout:
 class Table:
     """The rows of one ``Layout`` at one location.
 
-    ``buckets`` applies when the table is first written or replaced. Folder names record the
-    number (``bucket=3of8``), so later merges and lookups need not be told.
+    ``buckets`` overrides the layout's number when the table is first written or replaced. Folder
+    names record the number (``bucket=3of8``), so later merges and lookups need not be told.
+    Every way of reading raises ``IncompleteTableError`` on a table that is half written.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise ValueError("A table needs one bucket at least")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
         self.folder_columns = ["bucket", *layout.periods]
-        self._buckets = buckets
+        self._new_buckets = buckets or layout.buckets
         self._folder = Folder(spark, self.path)
 
     def has_data(self) -> bool:
-        """Whether any rows are stored."""
+        """Whether any folder of rows is stored."""
         return self._stored_buckets() is not None
 
+    def required(self) -> "Table":
+        """This table, provided that it has been written, even if without any rows."""
+        self.check_whole()
+        if not (self._folder / _WHOLE).exists():
+            raise IncompleteTableError(f"There is no {self.layout.name} at {self.path}")
+        return self
+
+    def check_whole(self) -> None:
+        """Raise if a replacement or a merge has begun to change the table and has not finished."""
+        names = set(self._folder.names())
+        if (names and _WHOLE not in names) or self._unpublished_stages():
+            raise IncompleteTableError(
+                f"The {self.layout.name} at {self.path} is half written. "
+                "Wait for the job that writes it, or run that job again."
+            )
+
     def read(self) -> DataFrame:
         """All rows, in the declared schema. A missing or empty table has none."""
+        self.check_whole()
         return self._declared(self._scan(self.path)) if self.has_data() else self._empty
 
+    def read_prunable(self) -> DataFrame:
+        """As ``read``, but Spark can tell from a condition on one series which bucket to open."""
+        self.check_whole()
+        if not self.has_data():
+            return self._empty
+        return self._declared(self._scan(self.path).where(f"bucket = {self.bucket_sql()}"))
+
     def lookup(self, *key: object) -> DataFrame:
         """The rows whose leading key columns have these values; only their bucket is opened."""
         types = dict(self._empty.dtypes)
         wanted = {name: F.lit(value).cast(types[name]) for name, value in zip(self.layout.key, key)}
-        bucket = _bucket(wanted[self.layout.key[0]], self._stored_buckets()).alias("bucket")
-        folders = self._stored_folders(self.spark.range(1, numPartitions=1).select(bucket))
+        bucket = self._read_folders_of(self.spark.range(1, numPartitions=1).withColumns(wanted), 1)
         matches = (F.col(name) == value for name, value in wanted.items())
-        return reduce(DataFrame.where, matches, self._read_folders(folders))
+        return reduce(DataFrame.where, matches, bucket)
+
+    def read_series(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of every series in ``rows``; only their buckets are opened."""
+        series = rows.select(self.layout.key[0]).distinct()
+        stored = self._read_folders_of(series, levels=1)
+        return stored.join(series, series.columns, "left_semi").select(*stored.columns)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the folders that ``rows`` belong in; no other folder is opened."""
-        if not self.has_data():
-            return self._empty
-        return self._read_folders(self._stored_folders(self._placed(rows, self._stored_buckets())))
+        return self._read_folders_of(rows)
 
     def stream(self) -> DataFrame:
-        """The rows of every file as it appears. A merge delivers its folders' old rows again."""
+        """The rows of every file as it appears.
+
+        A merge delivers its folders' old rows again, so a file that it replaced before the stream
+        came to it can be skipped.
+        """
+        self.check_whole()
         reader = self.spark.readStream.format(self.layout.format).schema(self.stored_schema)
         reader = reader.options(ignoreMissingFiles=True, **FILES_OF_ANY_AGE, **self.layout.options)
         return self._declared(reader.load(self.path))
@@ -94,111 +130,144 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, leaving nothing of its earlier content."""
         self._refuse_foreign_content()
-        self._write(self._balanced(rows, self._new_buckets()), self.path, "static")
-
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folders they belong in, and keep the others."""
-        self.merge(rows, lambda stored, load: load)
+        placed = self._placed(self._declared(rows), self._new_buckets)
+        self._write(placed.hint("rebalance", *self.folder_columns), self.path, "static")
+        (self._folder / _WHOLE).touch()
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Per key, keep the stored or new row that sorts last by ``order``; on a tie, the new."""
+        """Per key of ``rows``, keep the stored or new row that sorts last by ``order``.
+
+        On a tie the new row wins. Stored rows of other keys pass through untouched, even if they
+        share a key. All rows are shuffled once and sorted once, in the order of their files.
+        """
+        place = list(dict.fromkeys([*self.folder_columns, *self.layout.key]))
+        contenders = Window.partitionBy(*place).orderBy(*order, "is_new")
+        whole_key = contenders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stays = F.lead("is_new").over(contenders).isNull() | ~F.max("is_new").over(whole_key)
 
         def keep_winners(stored: DataFrame, load: DataFrame) -> DataFrame:
-            both = load.withColumn("is_new", F.lit(True)).unionByName(stored, True)
-            return keep_greatest(both, self.layout.key, [*order, "is_new"])
+            both = load.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+            ranged = self._placed(both).repartitionByRange(*place)
+            return ranged.withColumn("stays", stays).where("stays").drop("is_new", "stays")
 
-        self.merge(rows, keep_winners)
+        self._rewrite(rows, keep_winners)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the folders that ``rows`` belong in as ``combine(their stored rows, rows)``.
+        """Rewrite the folders that ``rows`` belong in as ``combine(their stored rows, rows)``."""
 
-        Swapping a folder is not atomic, so the new content is first staged in full. Whenever the
-        job stops, every stored row is in the table or in a complete stage that ``recover`` finds.
-        """
-        self._refuse_foreign_content()
+        def balanced(stored: DataFrame, load: DataFrame) -> DataFrame:
+            placed = self._placed(self._declared(combine(stored, load)))
+            return placed.hint("rebalance", *self.folder_columns)
+
+        self._rewrite(rows, balanced)
+
+    def replace_series(self, series: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds of ``series``, rewriting the folders that differ."""
         self.recover()
-        buckets, folders = self._stored_buckets(), []
-        if buckets is None:
-            buckets = self._new_buckets()
-        else:
-            rows = checkpoint(rows)
-            folders = self._stored_folders(self._placed(self._declared(rows), buckets))
-        merged = self._balanced(combine(self._read_folders(folders), self._declared(rows)), buckets)
-        if not folders:
-            self._write(merged, self.path, "dynamic")
-            return
-        with (self._folder / "_staged").work_folder(marker="complete") as stage:
-            self._write(merged, (stage / "rows").path, "static")
-            (stage / "complete").touch()
-            self._publish(stage)
+        old, new = self.read_series(series), self._declared(rows)
+        signed = old.selectExpr("*", "-1 AS sign").union(new.selectExpr("*", "1"))
+        balance = signed.groupBy(*new.columns).agg(F.sum("sign").alias("sign"))
+        changes = checkpoint(balance.where("sign != 0"))
+        added, key = self._declared(changes.where("sign > 0")), list(self.layout.key)
+        self.merge(changes, lambda stored, load: stored.join(load, key, "anti").unionByName(added))
 
     def recover(self) -> None:
         """Finish a merge that stopped while its folders were being swapped in."""
-        stages = self._folder / "_staged"
-        for stage in (stages / name for name in stages.names()):
-            if (stage / "complete").exists() and not (stage / "published").exists():
-                self._publish(stage)
+        for stage in self._unpublished_stages():
+            self._publish(stage)
+
+    def bucket_sql(self, buckets: int | None = None) -> str:
+        """The SQL expression that gives the name of a row's bucket."""
+        buckets = buckets or self._stored_buckets() or self._new_buckets
+        return f"concat(string(pmod(xxhash64(`{self.layout.key[0]}`), {buckets})), 'of{buckets}')"
 
     @cached_property
     def stored_schema(self) -> StructType:
         """The declared schema together with the folder columns."""
         return self._placed(self._empty, 1).schema.toNullable()
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.layout.schema)
+
     @cached_property
     def _empty(self) -> DataFrame:
-        nothing = F.lit(None).cast(StructType.fromDDL(self.layout.schema)).alias("row")
+        nothing = F.lit(None).cast(self.schema).alias("row")
         return self.spark.range(1).where("false").select(nothing).select("row.*")
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         absent = set(self.layout.optional) - set(rows.columns)
-        sources = {name: "NULL" if name in absent else f"`{name}`" for name in self._empty.columns}
+        sources = {name: "NULL" if name in absent else f"`{name}`" for name in self.schema.names}
         return rows.selectExpr(
             *(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in self._empty.dtypes)
         )
 
+    def _rewrite(self, rows: DataFrame, plan: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Swap the folders that ``rows`` belong in for the placed rows that ``plan`` makes of them.
+
+        Swapping a folder is not atomic, so the new content is first staged in full. Whenever the
+        job stops, every stored row is in the table or in a complete stage that ``recover`` finds.
+        """
+        self._refuse_foreign_content()
+        self.recover()
+        self.check_whole()
+        folders = []
+        if self.has_data():
+            rows = checkpoint(rows)
+            folders = self._stored_folders(self._declared(rows))
+        merged = plan(self._read_folders(folders), self._declared(rows))
+        if not folders:
+            (self._folder / _WHOLE).touch()
+            self._write(merged, self.path, "dynamic")
+            return
+        with (self._folder / "_staged").work_folder(marker="complete") as stage:
+            self._write(merged, (stage / "rows").path, "static")
+            for name in set(folders).difference((stage / "rows").existing(folders)):
+                (stage / "emptied" / quote(name, safe="")).touch()
+            (stage / "complete").touch()
+            self._publish(stage)
+
     def _refuse_foreign_content(self) -> None:
         """Keeps a mistaken path from costing anyone their files."""
         for name in self._folder.names():
             if not name.startswith(_OWN_NAMES):
                 raise FileExistsError(f"{self.path} holds {name!r}, so it is not a table of a lake")
 
-    def _new_buckets(self) -> int:
-        if self._buckets is not None:
-            return self._buckets
-        return max(1, self.spark.sparkContext.defaultParallelism // self.layout.cores_per_bucket)
+    def _unpublished_stages(self) -> list[Folder]:
+        parent = self._folder / "_staged"
+        stages = (parent / name for name in parent.names())
+        return [s for s in stages if (s / "complete").exists() and not (s / "published").exists()]
 
     def _stored_buckets(self) -> int | None:
-        for name in self._folder.names():
-            if name.startswith("bucket="):
-                hashed = _HASHED_BUCKET.fullmatch(name)
-                return int(hashed[1]) if hashed else FOLDER_PER_SERIES
-        return None
-
-    def _stored_folders(self, placed: DataFrame) -> list[str]:
-        """The existing folders of ``placed`` rows. One name is collected per folder, not row."""
-        levels = [name for name in self.folder_columns if name in placed.columns]
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in levels)
-        names = placed.select(F.concat_ws("/", *parts)).distinct().collect()
+        matches = filter(None, map(_BUCKET_NAME.fullmatch, self._folder.names()))
+        return next((int(match[1]) for match in matches), None)
+
+    def _stored_folders(self, rows: DataFrame, levels: int | None = None) -> list[str]:
+        """The existing folders of ``rows``. Buckets times periods bound the names collected."""
+        sources = [("bucket", self.bucket_sql()), *self.layout.periods.items()][:levels]
+        parts = (F.expr(f"concat('{name}=', string({source}))") for name, source in sources)
+        names = rows.select(F.concat_ws("/", *parts)).distinct().collect()
         return self._folder.existing([name for (name,) in names])
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        return self._declared(self._scan(self.path, folders)) if folders else self._empty
+    def _read_folders_of(self, rows: DataFrame, levels: int | None = None) -> DataFrame:
+        self.check_whole()
+        return self._read_folders(self._stored_folders(rows, levels) if self.has_data() else [])
 
-    def _scan(self, root: str, folders: list[str] | None = None) -> DataFrame:
-        reader = self.spark.read.format(self.layout.format).schema(self.stored_schema)
-        return reader.options(basePath=root, **self.layout.options).load(folders or root)
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        return self._declared(self._scan(self.path, paths)) if paths else self._empty
 
-    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        periods = {name: F.expr(source) for name, source in self.layout.periods.items()}
-        return rows.withColumns({"bucket": _bucket(F.col(self.layout.key[0]), buckets), **periods})
+    def _scan(self, root: str, paths: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.format(self.layout.format).schema(self.stored_schema)
+        return reader.options(basePath=root, **self.layout.options).load(paths or root)
 
-    def _balanced(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Bring each folder's rows together; Spark splits large folders and packs small ones."""
-        return self._placed(self._declared(rows), buckets).hint("rebalance", *self.folder_columns)
+    def _placed(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        sources = {"bucket": self.bucket_sql(buckets), **self.layout.periods}
+        return rows.withColumns({name: F.expr(source) for name, source in sources.items()})
 
     def _write(self, placed: DataFrame, path: str, overwrite_mode: str) -> None:
         (
-            placed.sortWithinPartitions(*self.folder_columns, *self.layout.key)
+            placed.sortWithinPartitions(*dict.fromkeys([*self.folder_columns, *self.layout.key]))
             .write.format(self.layout.format)
             .options(partitionOverwriteMode=overwrite_mode, **self.layout.options)
             .partitionBy(*self.folder_columns)
@@ -207,15 +276,7 @@ class Table:
 
     def _publish(self, stage: Folder) -> None:
         self._write(self._scan((stage / "rows").path), self.path, "dynamic")
+        # A dynamic overwrite passes over the folders for which it has no rows.
+        for name in (stage / "emptied").names():
+            self._empty.write.save(f"{self.path}/{unquote(name)}", self.layout.format, "overwrite")
         (stage / "published").touch()
-
-
-def _bucket(value: Column, buckets: int | None) -> Column:
-    """A bucket's name. It has only characters that need no escaping in a path."""
-    if buckets:
-        number = F.pmod(F.xxhash64(value), F.lit(buckets))
-        return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
-    text = value.cast("string")
-    return F.when(text.rlike(r"\A[0-9a-z_-]{1,64}\z"), F.concat(F.lit("only-"), text)).otherwise(
-        F.concat(F.lit("sha-"), F.sha1(text))
-    )

@@ -1,57 +1,29 @@
 """Running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_batches(
     stream: DataFrame,
     progress_path: str,
     apply: Callable[[DataFrame], object],
     every: str | None = None,
-    stateful: bool = False,
 ) -> StreamingQuery:
     """Call ``apply`` on each new batch of ``stream``, recording progress at ``progress_path``.
 
     By default this works through all that has arrived and returns when done. With an interval such
-    as ``every="5 minutes"`` it returns at once and the query keeps running. The batches of a
-    ``stateful`` stream hold the aggregates that changed.
+    as ``every="5 minutes"`` it returns at once and the query keeps running.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(stream.sparkSession) if stateful else nullcontext():
-        query = (
-            stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
-            .outputMode("update" if stateful else "append")
-            .option("checkpointLocation", progress_path)
-            .trigger(**trigger)
-            .start()
-        )
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        .option("checkpointLocation", progress_path)
+        .trigger(**trigger)
+        .start()
+    )
     if not every:
         query.awaitTermination()
     return query
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk, in one store per core, unless the session chooses otherwise.
-
-    A query copies the settings as it starts, so they are taken back right after.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -12,12 +12,18 @@ from serieslake.sources.lake import BY_RUN_DATE, Lake
 from serieslake.sources.table import Layout
 from serieslake.streaming.batches import run_batches
 
+FETCH_OUTCOMES = Layout(
+    "fetch_outcomes",
+    "response_id bigint, fetched_at timestamp, elapsed_ms int, outcome string",
+    key=["response_id"],
+    periods={"fetch_day": "floor(unix_seconds(fetched_at) / 86400)"},
+)
+
 FETCH_HEALTH = Layout(
     "fetch_health",
     """hour_start timestamp, answers bigint, good_answers bigint, timeouts bigint,
     http_errors bigint, bad_bodies bigint, avg_elapsed_ms double, max_elapsed_ms int""",
     key=["hour_start"],
-    cores_per_bucket=10_000,
 )
 
 # Requests, timed at the start of their run, and good answers. A run that requests nothing has one
@@ -27,7 +33,6 @@ RUN_EVENTS = Layout(
     "run_id bigint, run_date date, series_code string, is_request boolean, happened_at timestamp",
     key=["run_id", "run_date", "series_code", "is_request", "happened_at"],
     periods=BY_RUN_DATE,
-    cores_per_bucket=8,
 )
 
 RUN_STATES = Layout(
@@ -35,12 +40,11 @@ RUN_STATES = Layout(
     "run_id bigint, run_date date, requested bigint, served bigint, status string",
     key=["run_id"],
     periods=BY_RUN_DATE,
-    cores_per_bucket=32,
 )
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Answers per UTC hour by outcome, with their duration. Works on batches and on streams."""
+def hourly_health(outcomes: DataFrame) -> DataFrame:
+    """Rows of ``FETCH_OUTCOMES`` counted per UTC hour and outcome, with their duration."""
     classes = {
         "good_answers": "ok",
         "timeouts": "timeout",
@@ -48,9 +52,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         "bad_bodies": "bad_body",
     }
     return (
-        responses.select("response_id", "fetched_at", "elapsed_ms", outcome().alias("outcome"))
-        .dropDuplicates(["response_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", "1 hour"))
+        outcomes.groupBy(F.window("fetched_at", "1 hour"))
         .agg(
             F.count("*").alias("answers"),
             *(F.count_if(F.col("outcome") == kind).alias(name) for name, kind in classes.items()),
@@ -63,18 +65,21 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def track_fetch_health(
-    responses: DataFrame, lake: Lake, max_delay: str | None = None, every: str | None = None
+    responses: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``fetch_health`` current. Each batch overwrites the totals of the hours it changed.
+    """Keep ``fetch_health`` current, however late an answer comes or is repeated.
 
-    An answer may be repeated at any later time, so Spark's state holds one id per answer. Unless
-    the session chooses otherwise, that state is kept in RocksDB, off the executors' heaps. A
-    ``max_delay`` such as ``"7 days"`` bounds it, at the price of ignoring answers later than that.
+    Each answer's outcome is kept once in the table ``fetch_outcomes``. A batch reads and counts
+    again only the days that it has answers for.
     """
-    if max_delay:
-        responses = responses.withWatermark("fetched_at", max_delay)
-    table, progress = lake.table(FETCH_HEALTH), lake.progress_path("fetch_health")
-    return run_batches(hourly_health(responses), progress, table.upsert, every, stateful=True)
+
+    def merge(batch: DataFrame) -> None:
+        outcomes, load = lake.table(FETCH_OUTCOMES), checkpoint(batch)
+        outcomes.upsert(load)
+        lake.table(FETCH_HEALTH).upsert(hourly_health(outcomes.read_near(load)))
+
+    judged = responses.select("response_id", "fetched_at", "elapsed_ms", outcome().alias("outcome"))
+    return run_batches(judged, lake.progress_path("fetch_health"), merge, every)
 
 
 def run_events(runs: DataFrame, responses: DataFrame, deadline_minutes: int) -> DataFrame:

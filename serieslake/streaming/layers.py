@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from serieslake.functions.dates import utc_date
 from serieslake.operators import answers
-from serieslake.plans import ingest, upsert
+from serieslake.plans import ingest, repair, upsert
 from serieslake.session import checkpoint
 from serieslake.sources.lake import Lake
 from serieslake.streaming.batches import run_batches
@@ -47,10 +47,19 @@ def files_to_silver(files: DataFrame, lake: Lake, every: str | None = None) -> S
 def refresh_layers(snapshots: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep silver and gold equal to a full rebuild from all the snapshots streamed so far.
 
-    Pass ``lake.bronze.stream()`` to follow the lake's own bronze.
+    No snapshot replaces another here; ``follow_bronze`` is for the lake's own bronze.
     """
 
     def merge(batch: DataFrame) -> None:
         upsert.upsert_layers(batch, lake.silver, lake.gold)
 
     return run_batches(snapshots, lake.progress_path("refresh_layers"), merge, every)
+
+
+def follow_bronze(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep silver and gold equal to a full rebuild from the lake's bronze, also after reruns."""
+
+    def merge(batch: DataFrame) -> None:
+        repair.apply_landings(batch, lake)
+
+    return run_batches(lake.bronze.stream(), lake.progress_path("follow_bronze"), merge, every)

@@ -27,7 +27,6 @@ SERVED_VALUES = Layout(
     f"series_code string, obs_date date, value double, first {_SIGHTING}, last {_SIGHTING}",
     key=[*OBSERVATION_KEY, "value"],
     periods=BY_OBS_YEAR,
-    cores_per_bucket=4,
 )
 
 REVISION_ALERTS = Layout(
@@ -36,7 +35,6 @@ REVISION_ALERTS = Layout(
     distinct_values bigint""",
     key=OBSERVATION_KEY,
     periods=BY_OBS_YEAR,
-    cores_per_bucket=4,
 )
 
 ACTIVE_SPANS = Layout(

@@ -1,6 +1,8 @@
 """Comparing a query's rows with those of DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from serieslake.sources.inputs import ALL_INPUTS
 
 # Columns kept to two decimals, where the last bit of a mean can tip a tie.
-_TWO_DECIMALS = {"mom_pct", "yoy_pct"}
+_TWO_DECIMALS = {"mom_pct", "yoy_pct", "old_mom_pct", "new_mom_pct"}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -21,6 +23,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, types and rows, in any order of rows."""
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))

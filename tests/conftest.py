@@ -1,4 +1,5 @@
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,23 @@ def set_conf(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Runs a query on hand-made tables. Dates come back as text and numbers with six decimals."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, float):
+            return round(value, 6)
+        return value.isoformat()[:19] if isinstance(value, date) else value
+
+    def rows_of(query, *columns: str, **tables: list[tuple]) -> list[tuple]:
+        result = query(spark, write_tables(tmp_path / "tables", tables)).select(*columns or "*")
+        rows = result.orderBy(*result.columns).toArrow().to_pylist()
+        return [tuple(map(plain, row.values())) for row in rows]
+
+    return rows_of
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), buckets=2)

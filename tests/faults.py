@@ -45,3 +45,19 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Table, "_write", interrupted)
         yield
+
+
+@contextmanager
+def stop_while_replacing(table_name: str) -> Iterator[None]:
+    """Stop a job when all but one of the named table's new folders are in place."""
+    write = Table._write
+
+    def interrupted(table: Table, *arguments) -> None:
+        write(table, *arguments)
+        if table.layout.name == table_name:
+            shutil.rmtree(next(Path(table.path).rglob("part-*")).parent)
+            raise Stopped("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Table, "_write", interrupted)
+        yield

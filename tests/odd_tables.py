@@ -8,7 +8,7 @@ import math
 from datetime import date, timedelta
 from random import Random
 
-from tests.rows import instant
+from tests.rows import instant, snapshot
 
 CODES = ["11", "1", "433", "7", "007", "ação", "a b", "x=1%", "{code}"]
 SOURCES = ["feed", "Órvia", "", " ", None]
@@ -41,6 +41,7 @@ def build(seed: int) -> dict[str, list[tuple]]:
         "bronze_files": _files(random),
         "snapshots": _repeated(random, _snapshots(random)),
         "observations": random.sample(observations, len(observations)),
+        "mirror_snapshots": _repeated(random, _snapshots(random)),
     }
 
 
@@ -86,7 +87,9 @@ def _snapshots(random: Random) -> list[tuple]:
         landed_at = instant(f"{run_date} 00:00") + timedelta(hours=random.choice([0, 12, 84, 900]))
         rows.append((snapshot_id, code, run_date, random.choice(SOURCES), count, points, landed_at))
     only_null = (999, "silent", date(2024, 1, 1), None, None, None, instant("2024-01-01 00:00"))
-    return [*rows, only_null]
+    points = [("10/01/2024", "1.5"), ("25/04/2024", "9"), ("01/06/2024", "NaN")]
+    bad_load = [snapshot(1000 + n, CODES[n], "2024-06-17", points, "VELDA-OPEN") for n in range(4)]
+    return [*rows, only_null, *bad_load]
 
 
 def _runs(random: Random) -> list[tuple]:

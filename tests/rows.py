@@ -47,6 +47,7 @@ COLUMNS = {
         "run_date": _DAY,
     },
 }
+COLUMNS["mirror_snapshots"] = COLUMNS["snapshots"]
 
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -104,6 +105,14 @@ def monthly(code: str, values: Iterable[float | None], first: str = "2015-01") -
     ]
 
 
+def dated(code: str, values: Mapping[int, float], first: str = "2023-01-01") -> list[tuple]:
+    """Observations that many days after ``first``."""
+    return [
+        (code, "feed", day(first) + timedelta(days), float(value), day("2023-12-21"))
+        for days, value in values.items()
+    ]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     chosen = rows.select(*columns) if columns else rows

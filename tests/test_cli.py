@@ -1,12 +1,18 @@
 """The command line, from a made-up file mirror of the provider to SQL on gold."""
 
+import csv
 import uuid
 
 import pytest
 
 from serieslake.cli import main
-from serieslake.plans.ingest import OWED_RUNS
-from tests.rows import body, tuples
+from serieslake.plans.ingest import OWED_RUNS, land_snapshots
+from serieslake.sources.table import IncompleteTableError
+from tests.rows import answer, body, day, frame, run, snapshot, tuples, write_tables
+
+
+def printed(capsys) -> list[dict]:
+    return list(csv.DictReader(capsys.readouterr().out.splitlines()))
 
 
 def test_ingest_refresh_and_query_with_sql(spark, lake, tmp_path, capsys):
@@ -23,6 +29,56 @@ def test_ingest_refresh_and_query_with_sql(spark, lake, tmp_path, capsys):
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("007", 25.0)]
 
 
+def test_the_whole_manifest_is_printed_and_kept(spark, lake, tmp_path, capsys):
+    codes = [str(code) for code in range(30, 0, -1)]
+    tables = {
+        "ingest_runs": [run(5, "2024-03-01", ",".join(codes))],
+        "api_responses": [answer(int(code), 5, code, "[]") for code in codes],
+    }
+    data = write_tables(tmp_path / "data", tables)
+    replay = ["--runs", f"{data}/ingest_runs.parquet", "--replay", f"{data}/api_responses.parquet"]
+    main(["ingest", lake.root, *replay], spark)
+    assert sorted(row["series_code"] for row in printed(capsys)) == sorted(codes)
+    main(["manifest", lake.root, "5"], spark)
+    assert [row["series_code"] for row in printed(capsys)] == codes
+
+
+def test_serving_publishing_and_rolling_back(spark, lake, tmp_path, capsys):
+    snapshots = [
+        snapshot(1, "11", "2024-03-01", [("31/01/2024", "4"), ("01/02/2024", "5")]),
+        snapshot(2, "011", "2024-03-01", [("01/02/2024", "1")]),
+        snapshot(3, "11", "2024-03-02", [("01/02/2024", "50")], source="faulty"),
+    ]
+    land_snapshots(frame(spark, "snapshots", snapshots), lake.bronze)
+    data = write_tables(tmp_path / "data", {"series_catalog": [("11", "Rate", "%")]})
+    serve = ["serve", lake.root, f"{data}/series_catalog.parquet"]
+    with pytest.raises(IncompleteTableError, match="no silver"):
+        main(serve, spark)
+    main(["rebuild", lake.root], spark)
+    main(["rollback", lake.root, "faulty", "2024-03-02", "2024-03-02"], spark)
+    assert [(row["action"], row["value"]) for row in printed(capsys)] == [("restored", "5.0")]
+
+    def panel(name: str, column: str, *options: str) -> list[str]:
+        main([*serve, "--panel", name, *options], spark)
+        return [row[column] for row in printed(capsys)]
+
+    assert panel("cards", "move_text") == ["Maior variação: +25.00% em 2024-02"]
+    assert panel("history", "avg_value") == ["1.0", "4.0", "5.0"]
+    assert panel("trend", "label") == ["Média mensal — Rate"] * 2
+    assert panel("detail", "mom_pct") == ["", "25.0"]
+    assert panel("detail", "mom_pct", "--series", "011") == []
+
+    database = f"test_{uuid.uuid4().hex}"
+    main(["publish", lake.root, "--database", database, "--portuguese"], spark)
+    assert spark.table(f"{database}.silver").where("codigo_serie = '011'").first().asDict() == {
+        "codigo_serie": "011",
+        "fonte": "feed",
+        "data_referencia": day("2024-02-01"),
+        "valor": 1.0,
+        "data_execucao": "2024-03-01",
+    }
+
+
 def test_a_logged_run_is_resumed_until_nothing_is_owed(spark, lake, tmp_path):
     log, owed = f"{tmp_path}/log", f"{lake.root}/owed_runs"
     fetch = ["--url", f"file://{tmp_path}/{{code}}.json", "--log", log, "--connections", "1"]

@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -13,8 +14,9 @@ from serieslake.operators import answers, fetch_health, requests
 from serieslake.plans import ingest
 from serieslake.queries import ingestion, ingestion_sql, shared_sql
 from serieslake.sources import provider
-from serieslake.sources.inputs import RESPONSES, SNAPSHOTS
+from serieslake.sources.inputs import RESPONSES, RUNS, SNAPSHOTS
 from tests.comparison import assert_matches_sql, run_sql
+from tests.faults import stop_while_swapping
 from tests.rows import answer, body, day, frame, run, snapshot, tuples, write_tables
 
 ONE, TWO = body(("01/02/2024", "1.5")), body(("01/02/2024", "1.5"), ("02/02/2024", "x"))
@@ -80,6 +82,46 @@ def test_owed_runs_fetch_just_what_is_missing(lake, runs, responses):
     ]
 
 
+def test_the_log_marks_what_a_later_load_replaces_and_keeps_what_landed(spark, lake, runs, responses):
+    ingest.ingest(runs, provider.recorded(responses), lake)
+    rerun = frame(spark, "ingest_runs", [run(2, "2024-03-01 18:00", "11")])
+    later_answer = frame(spark, "api_responses", [answer(9, 2, "11", ONE)])
+    for source in (later_answer, later_answer.limit(0)):
+        ingest.ingest(rerun, provider.recorded(source), lake)
+    columns = ["series_code", "status", "point_count", "replaced_by"]
+    assert ingest.run_log(lake, 1).select(columns).collect() == [
+        ("11", "replaced", 2, 2),
+        ("1", "failed", None, None),
+        ("433", "not_reached", None, None),
+    ]
+    assert ingest.run_log(lake, 2).select(columns).collect() == [("11", "stored", 1, None)]
+
+
+def test_the_log_does_not_depend_on_how_runs_are_cut_into_loads(spark, lake, odd_dir):
+    runs, source = RUNS.read(spark, odd_dir), ingestion.recorded_answers(spark, odd_dir)
+    ingest.ingest(runs.where("run_id % 2 = 0"), source, lake)
+    with stop_while_swapping("run_manifests"):
+        ingest.ingest(runs.where("run_id % 2 != 0"), source, lake)
+    ingest.ingest(runs.where("run_id % 2 != 0"), source, lake)
+    assert_matches_sql(ingest.run_log(lake), ingestion_sql.RUN_MANIFEST_LOG, odd_dir)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_every_request_has_either_landed_or_is_owed(spark, lake, seed):
+    elements = ["7", "null", '"{}"', "[]", '{"x":1,"x":2}', '{"valor":1e400}', ONE[1:-1], "{", "01"]
+    chance, codes = Random(seed), [str(code) for code in range(200)]
+    bodies = [f"[{','.join(chance.choices(elements, k=chance.randrange(4)))}]" for _ in codes]
+    runs = frame(spark, "ingest_runs", [run(int(code), "2024-03-01", code) for code in codes])
+    replies = [answer(n, n, code, bodies[n]) for n, code in enumerate(codes)]
+    responses = frame(spark, "api_responses", replies)
+    ingest.ingest(runs, provider.recorded(responses), lake)
+    owed = tuples(ingest.plan_resume(runs, responses, lake), "series_code")
+    assert sorted(tuples(lake.bronze.read(), "series_code") + owed) == sorted(zip(codes))
+    for (code,) in owed:
+        with pytest.raises(json.JSONDecodeError):
+            json.loads(bodies[int(code)])
+
+
 def test_a_table_of_series_becomes_one_run_each(spark):
     series = frame(spark, "series_catalog", [("7", "", ""), ("007", "", "")])
     planned = requests.plan_requests(requests.single_series_runs(series, date(2024, 3, 31), "feed"))
@@ -116,16 +158,16 @@ def test_the_live_source_calls_each_url_once_and_names_what_fails(spark, tmp_pat
             calls.write(f"{url} {timeout}\n")
         return replies[url.split("?")[0]]
 
-    tables = {"ingest_runs": [run(2**62 + 1, "2024-03-31 23:59", ",".join(replies))] * 2}
-    data_dir = write_tables(tmp_path / "data", tables)
+    runs = [run(run_id, "2024-03-31 23:59", ",".join(replies)) for run_id in (1, 1, 2**62 + 1)]
+    data_dir = write_tables(tmp_path / "data", {"ingest_runs": runs})
     fetched = ingestion.live_series_fetch(spark, data_dir, "{code}?{start}-{end}", transport)
-    assert tuples(fetched, "series_code", "http_status", "outcome", "body") == [
+    assert tuples(fetched.select("series_code", "http_status", "outcome", "body").distinct()) == [
         ("1", None, "timeout", None),
         ("11", 200, "ok", ONE),
         ("433", 406, "http_error", None),
         ("7", 200, "bad_body", None),
     ]
-    assert fetched.count() == 4
+    assert tuples(fetched.groupBy("run_id").count()) == [(1, 4), (2**62 + 1, 4)]
     calls = sorted(log.read_text().splitlines())
     assert calls == sorted(f"{code}?01/01/2024-31/03/2024 15.0" for code in replies)
 

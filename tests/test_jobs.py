@@ -14,10 +14,11 @@ from serieslake.sources import provider
 from serieslake.sources.catalog import PublishError, register_layers
 from serieslake.sources.inputs import CATALOG, FILES, OBSERVATIONS, SNAPSHOTS
 from serieslake.sources.lake import Lake
+from serieslake.sources.table import IncompleteTableError
 from tests import example
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before_writing, stop_while_swapping
-from tests.rows import answer, body, frame, monthly, run, tuples
+from tests.rows import answer, body, frame, monthly, run, snapshot, tuples
 
 MERGED_SILVER = f"(SELECT * EXCLUDE (action) FROM ({storage_sql.SILVER_UPSERT}))"
 
@@ -86,7 +87,7 @@ def test_the_daily_cycle_publishes_the_same_layers_after_a_stop(spark, lake, bro
     replaced = ("999", "2024-02", 5.0, 5.0, 5.0, 1, None, None)
     for _ in range(2):
         result = rebuild.daily_cycle(runs, source, lake, database)
-        published = spark.table(f"{database}.gold").drop("bucket")
+        published = spark.table(f"{database}.gold")
         assert tuples(published) == [*example.GOLD[:-1], replaced]
     assert tuples(result.stopped, "series_code") == [("unanswered",)]
     assert spark.table(f"{database}.bronze").count() == len(example.SNAPSHOTS)
@@ -94,7 +95,7 @@ def test_the_daily_cycle_publishes_the_same_layers_after_a_stop(spark, lake, bro
 
 def test_publishing_again_shows_added_and_removed_data(spark, lake, database):
     register_layers(lake, database)
-    assert spark.table(f"{database}.gold").drop("bucket").dtypes == lake.gold.read().dtypes
+    assert spark.table(f"{database}.gold").dtypes == lake.gold.read().dtypes
     assert spark.table(f"{database}.silver").isEmpty()
     for rows in (monthly("007", [1] * 30) + monthly("7", [2]), monthly("7", [3], "2020-01"), []):
         lake.silver.replace(frame(spark, "observations", rows))
@@ -102,12 +103,36 @@ def test_publishing_again_shows_added_and_removed_data(spark, lake, database):
         assert tuples(spark.table(f"{database}.silver"), *lake.observations().columns) == rows
 
 
-def test_publishing_fails_if_a_layer_with_folders_shows_no_rows(lake, database):
+def test_publishing_fails_if_a_layer_with_rows_shows_none(spark, lake, database):
+    lake.silver.replace(frame(spark, "observations", monthly("7", [1])))
+    (bucket,) = Path(lake.silver.path).glob("bucket=*")
+    bucket.rename(bucket.with_name("bucket=9of2"))
+    with pytest.raises(PublishError, match="silver shows no rows"):
+        register_layers(lake, database)
+
+
+def test_a_half_written_layer_is_not_published(lake, database):
     Path(lake.gold.path, "bucket=0of2").mkdir(parents=True)
-    with pytest.raises(PublishError, match="shows no rows"):
+    with pytest.raises(IncompleteTableError, match="gold"):
         register_layers(lake, database)
 
 
+def test_a_one_day_load_rewrites_one_month_of_silver_and_one_year_of_gold(spark, lake):
+    history = [row for code in ("11", "1", "433") for row in monthly(code, range(1, 15), "2022-12")]
+    lake.silver.replace(frame(spark, "observations", history))
+    rebuild.rebuild_gold(lake.observations(), lake.gold)
+    load = frame(spark, "snapshots", [snapshot(1, "11", "2024-01-03", [("02/01/2024", "16")])])
+
+    def folders_written() -> list[str]:
+        before = set(Path(lake.root).rglob("part-*"))
+        upsert.upsert_layers(load, lake.silver, lake.gold)
+        return sorted(file.parent.name for file in set(Path(lake.root).rglob("part-*")) - before)
+
+    assert folders_written() == ["obs_month=2024-01-01", "obs_year=2024"]
+    assert folders_written() == []
+    assert tuples(lake.gold.lookup("11", "2024-01"), "avg_value", "mom_pct") == [(15, 15.38)]
+
+
 def test_publishing_does_not_take_over_the_names_of_another_lake(spark, lake, tmp_path, database):
     register_layers(lake, database)
     with pytest.raises(PublishError, match="already names"):
@@ -123,6 +148,16 @@ def test_compacted_bronze_is_unchanged_and_gives_the_same_silver(spark, lake, od
     assert_matches_sql(cleaning.to_silver(compacted), storage_sql.BRONZE_TO_SILVER, odd_dir)
 
 
+def test_landing_on_a_compacted_bronze_leaves_other_series_alone(spark, tmp_path):
+    same_day = [snapshot(n, "11", "2024-03-01", [(f"0{n}/02/2024", str(n))]) for n in (1, 2)]
+    bronze = Lake(spark, str(tmp_path), buckets=1).bronze
+    upkeep.compact_bronze(frame(spark, "snapshots", same_day), bronze)
+    ingest.land_snapshots(frame(spark, "snapshots", [snapshot(3, "433", "2024-03-01", [])]), bronze)
+    assert tuples(cleaning.to_silver(bronze.read()), "value") == [(1,), (2,)]
+    ingest.land_snapshots(frame(spark, "snapshots", [snapshot(4, "11", "2024-03-01", [])]), bronze)
+    assert tuples(bronze.read(), "snapshot_id") == [(3,), (4,)]
+
+
 def test_compaction_never_overwrites_a_bronze(lake, bronze):
     ingest.land_snapshots(bronze, lake.bronze)
     with pytest.raises(ValueError, match="already holds"):

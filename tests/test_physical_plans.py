@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter
 
 from serieslake.operators import cleaning
+from serieslake.plans import ingest, rebuild
 from serieslake.queries import analysis, dashboard, ingestion, quality, refining
 from serieslake.queries.index import all_queries
+from serieslake.sources import catalog
 from serieslake.sources.inputs import SNAPSHOTS
+from serieslake.sources.lake import Lake
+from tests.comparison import plan_of
+from tests.rows import frame, monthly
 
 LAZY_QUERIES = {
     name: query
@@ -36,12 +39,6 @@ def cluster(spark):
     return session
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"Exchange (hash|range)partitioning", plan))
 
@@ -92,4 +89,42 @@ def test_measures_along_a_series_need_one_shuffle(cluster, sample_dir, query):
 
 def test_text_is_parsed_once_although_filters_follow(cluster, sample_dir):
     assert plan_of(refining.valid_points(cluster, sample_dir)).count("regexp_replace") == 1
-    assert plan_of(ingestion.ingest_manifest(cluster, sample_dir)).count("parseJson") == 1
+    assert plan_of(ingestion.ingest_manifest(cluster, sample_dir)).count("StructField(misfit") == 1
+
+
+def test_landing_shuffles_and_sorts_the_points_once(cluster, sample_dir, tmp_path, monkeypatch):
+    bronze = Lake(cluster, str(tmp_path)).bronze
+    snapshots = SNAPSHOTS.read(cluster, sample_dir).where("run_date = '2024-03-01'")
+    ingest.land_snapshots(snapshots, bronze)
+    plans, save = [], DataFrameWriter.save
+
+    def recording_save(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+    ingest.land_snapshots(snapshots, bronze)
+    staging, publishing = plans
+    assert (shuffles(staging), staging.count("Sort "), shuffles(publishing)) == (1, 1, 0)
+
+
+def test_sketches_are_filled_at_the_scan_and_no_dates_are_shuffled(cluster, sample_dir):
+    plan = plan_of(quality.approx_distinct_observations(cluster, sample_dir))
+    shuffled = re.findall(r"Exchange .*\n(.*)", plan)
+    assert all(re.search(r"HashAggregate\(keys=\[(run_)?month", node) for node in shuffled)
+    assert not re.search(r"keys=\[[^]]*obs_date|lambdafunction", plan)
+
+
+@pytest.mark.parametrize("portuguese, column", [(False, "series_code"), (True, "codigo_serie")])
+def test_sql_on_one_series_reads_one_bucket(cluster, tmp_path, portuguese, column):
+    lake, database = Lake(cluster, str(tmp_path), buckets=8), f"pruned_{column}"
+    rows = [row for code in range(30) for row in monthly(str(code), [code])]
+    lake.silver.replace(frame(cluster, "observations", rows))
+    rebuild.rebuild_gold(lake.observations(), lake.gold)
+    catalog.register_layers(lake, database, portuguese)
+    catalog.register_lake_views(lake, portuguese)
+    (bucket,) = re.findall(r"bucket=(\w+)", lake.silver.lookup("11").inputFiles()[0])
+    for name in ("silver", "gold", f"{database}.silver", f"{database}.gold"):
+        one_series = cluster.sql(f"SELECT * FROM {name} WHERE {column} = '11'")
+        assert re.search(rf"PartitionFilters: \[[^]]*bucket#\d+ = {bucket}", plan_of(one_series))
+        assert one_series.count() == 1 and "bucket" not in one_series.columns

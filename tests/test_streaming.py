@@ -79,11 +79,11 @@ def test_a_file_copied_in_with_its_old_timestamp_is_not_too_late(spark, lake, tm
 
 def test_following_bronze_a_revision_also_corrects_the_next_month(spark, lake):
     ingest.land_snapshots(frame(spark, "snapshots", example.SNAPSHOTS), lake.bronze)
-    layers.refresh_layers(lake.bronze.stream(), lake)
+    layers.follow_bronze(lake)
     assert tuples(lake.gold.read()) == example.GOLD
     rerun = snapshot(8, "433", "2024-06-01", [("01/02/2024", "1"), ("01/05/2024", "0.25")])
     ingest.land_snapshots(frame(spark, "snapshots", [rerun]), lake.bronze)
-    layers.refresh_layers(lake.bronze.stream(), lake)
+    layers.follow_bronze(lake)
     changes = tuples(lake.gold.lookup("433"), "year_month", "mom_pct")
     assert changes == [("2024-01", None), ("2024-02", 100), ("2024-03", -125), ("2024-05", -200)]
 
@@ -110,18 +110,17 @@ def test_a_late_row_shortens_then_removes_a_silence_while_the_query_runs(spark,
         query.stop()
 
 
-def test_a_maximum_delay_frees_state_and_ignores_what_comes_later(spark, lake, tmp_path):
-    def answers_per_hour_after(*hours: int) -> tuple[list[int], int]:
-        rows = [answer(hour * 3600, 1, "11", "[]") for hour in hours]
+def test_no_answer_is_too_late_and_none_counts_twice(spark, lake, tmp_path):
+    def answers_per_hour_after(*seconds: int) -> list[int]:
+        rows = [answer(second, 1, "11", "[]") for second in seconds]
         deliver(tmp_path, "api_responses", arrow_table("api_responses", rows))
-        stream = RESPONSES.stream(spark, str(tmp_path))
-        query = fetch_watch.track_fetch_health(stream, lake, max_delay="1 day")
+        fetch_watch.track_fetch_health(RESPONSES.stream(spark, str(tmp_path)), lake)
         counts = tuples(lake.table(fetch_watch.FETCH_HEALTH).read(), "hour_start", "answers")
-        remembered = max(state.numRowsTotal for state in query.lastProgress.stateOperators)
-        return [count for _, count in counts], remembered
+        return [count for _, count in counts]
 
-    assert answers_per_hour_after(0, 1, 100) == ([1, 1, 1], 1)
-    assert answers_per_hour_after(1, 2, 99, 100) == ([1, 1, 1, 1], 2)
+    years_later = 10**8
+    assert answers_per_hour_after(0, 3600, years_later) == [1, 1, 1]
+    assert answers_per_hour_after(0, 3599, 7200, years_later) == [2, 1, 1, 1]
 
 
 def test_failed_answers_and_those_of_unknown_runs_are_set_aside(spark, lake, odd_dir):

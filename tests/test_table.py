@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from serieslake.sources.lake import SILVER
-from serieslake.sources.table import FOLDER_PER_SERIES, Table
-from tests.faults import stop_before_writing, stop_while_swapping
+from serieslake.sources.table import IncompleteTableError, Table
+from tests.faults import stop_before_writing, stop_while_replacing, stop_while_swapping
 from tests.rows import frame, monthly, tuples
 
 CODES = ["7", "007", "A", "a", "ação", "x=1/%", "", "3of8"]
@@ -30,7 +30,7 @@ def values_of(table: Table, code: str) -> list[float]:
     return [value for _, value in tuples(table.lookup(code), "obs_date", "value")]
 
 
-@pytest.mark.parametrize("buckets", [None, 3, FOLDER_PER_SERIES])
+@pytest.mark.parametrize("buckets", [None, 1, 7])
 def test_any_code_is_stored_merged_and_found_as_text(spark, tmp_path, rows, revised, buckets):
     table = Table(spark, tmp_path, SILVER, buckets)
     table.replace(rows)
@@ -69,9 +69,9 @@ def test_a_merge_rewrites_only_its_folders_and_keeps_their_number(spark, tmp_pat
     Table(spark, tmp_path, SILVER, buckets=4).replace(rows)
     table = Table(spark, tmp_path, SILVER, buckets=7)
     before = data_files(table)
-    table.upsert(revised)
+    table.upsert(revised.where("value = 20"))
     (old,), (new,) = before - data_files(table), data_files(table) - before
-    assert old.parent == new.parent and new.parent.name == "obs_year=2023"
+    assert old.parent == new.parent and new.parent.name == "obs_month=2023-01-01"
 
 
 @pytest.mark.parametrize("stop", [stop_before_writing, stop_while_swapping])
@@ -84,6 +84,49 @@ def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(lake, rows, revi
     assert values_of(lake.silver, "007") == [1, 20, 30]
 
 
+def test_no_reader_sees_a_half_swapped_table(lake, rows, revised):
+    table = lake.silver
+    table.replace(rows)
+    with stop_while_swapping("silver"):
+        table.upsert(revised)
+    readers = [table.read, table.read_prunable, table.stream, lambda: table.lookup("7")]
+    for read in [*readers, lambda: table.read_near(rows), lambda: table.read_series(rows)]:
+        with pytest.raises(IncompleteTableError, match="silver .* is half written"):
+            read()
+    table.recover()
+    assert values_of(table, "007") == [1, 20, 30]
+
+
+def test_a_half_replaced_table_is_neither_read_nor_merged_into(lake, rows, revised):
+    with stop_while_replacing("silver"):
+        lake.silver.replace(rows)
+    for use in (lake.silver.read, lambda: lake.silver.upsert(revised)):
+        with pytest.raises(IncompleteTableError, match="half written"):
+            use()
+    lake.silver.replace(rows)
+    assert tuples(lake.observations()) == tuples(rows)
+
+
+def test_replacing_a_series_can_empty_a_folder_also_after_a_stop(spark, tmp_path, rows, revised):
+    table = Table(spark, tmp_path, SILVER, buckets=1)
+    table.replace(rows)
+    table.upsert(revised)
+    untouched = {file for file in data_files(table) if "2022-12" in str(file)}
+    with stop_while_swapping("silver"):
+        table.replace_series(revised, rows.where("series_code = '007'"))
+    table.recover()
+    assert tuples(table.read().drop("snapshot_id")) == tuples(rows)
+    assert untouched < data_files(table)
+
+
+def test_the_layout_does_not_depend_on_the_cores(spark, tmp_path, rows, monkeypatch):
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        table = Table(spark, tmp_path / str(cores), SILVER)
+        table.replace(rows)
+        assert {file.parts[-3] for file in data_files(table)} == {"bucket=0of2", "bucket=1of2"}
+
+
 def test_a_recovered_merge_is_not_applied_again_over_later_ones(lake, rows, revised):
     lake.silver.replace(rows)
     with stop_while_swapping("silver"):
