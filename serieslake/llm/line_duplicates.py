@@ -1,7 +1,8 @@
 """Repeated and nearly repeated lines, found by MinHash with DataFrame functions alone."""
 
 import random
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ _DIGEST = ["digest_0", "digest_1"]
 # Shingles are cut from UTF-32, in which a character can be found without scanning to it.
 _CHAR_BYTES = 4
 # Shingles per exploded row. Several at a time share the cost of finding their line's aggregate.
-_STRIDE = 8
-_PARITY_WORDS = 16
+_HASHES = [f"hash_{step}" for step in range(16)]
+_PARITY_WORDS = 32
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -89,8 +90,12 @@ def repeated_lines(
 def _lines(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``number``, the trimmed ``line`` and its digest, for lines that are not blank."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_PADDING))).where("line != ''")
-    return trimmed.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
+    line = F.col("line")
+    # Trimming indexes every character of a line, so it is spared those that have no padding.
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _PADDING))
+    trimmed = F.when(padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+    filled = lines.withColumn("line", trimmed).where(line != "")
+    return filled.withColumns({name: F.xxhash64(F.lit(name), line) for name in _DIGEST})
 
 
 def _signatures(lines: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
@@ -99,65 +104,70 @@ def _signatures(lines: DataFrame, width: int, bands: int, band_size: int) -> Dat
     Shingles are hashed once. Each MinHash orders those hashes after flipping its own mask of bits,
     under which every shingle is equally likely to come first.
     """
-    distinct = lines.groupBy(*_DIGEST).agg(
-        F.count("*").alias("copies"), _characters(F.first("line")).alias("chars")
-    )
-    strides = distinct.withColumn("last", _last_start(F.col("chars"), width)).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * _CHAR_BYTES)))
-    )
-    starts = (F.least(F.col("start") + step * _CHAR_BYTES, "last") for step in range(_STRIDE))
-    hashes = {f"hash_{n}": _shingle(F.col("chars"), at, width) for n, at in enumerate(starts)}
+    distinct = lines.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), F.first("line").alias("text"))
     masks = random.Random(0)
     minima = []
     for _ in range(bands * band_size):
         mask = masks.getrandbits(64) - 2**63
-        minima.append(F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))"))
+        minima.append(F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))"))
     buckets = (F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands))
     return (
-        strides.withColumns(hashes)
+        _hash_shingles(distinct, width)
         .groupBy(*_DIGEST, "copies")
         .agg(F.array(*buckets).alias("bands"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _characters(line: Column) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
-
+def _hash_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """In place of ``text``, as many rows of ``_HASHES`` as its shingles need.
 
-def _last_start(chars: Column, width: int) -> Column:
-    return F.greatest(F.length(chars) - width * _CHAR_BYTES + 1, F.lit(1))
-
-
-def _shingle(chars: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES))
+    The last row is filled up with the last shingle. A lambda over each line's positions would be
+    shorter to write, but Spark interprets lambdas, at six times the cost of this generated code.
+    """
+    size, stride = width * _CHAR_BYTES, len(_HASHES) * _CHAR_BYTES
+    hashes = (
+        f"xxhash64(substring(chars, least(start + {step * _CHAR_BYTES}, last), {size})) AS {name}"
+        for step, name in enumerate(_HASHES)
+    )
+    return (
+        lines.withColumn("chars", F.encode(F.make_valid_utf8("text"), "UTF-32"))
+        .withColumn("last", F.greatest(F.length("chars") - size + 1, F.lit(1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
+        .selectExpr(*lines.drop("text").columns, *hashes)
+    )
 
 
-def _shingle_set(chars: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(_CHAR_BYTES))
-    return F.array_distinct(F.transform(starts, lambda start: _shingle(chars, start, width)))
+def _shingle_set(hashes: Column) -> Column:
+    """Aggregate: the distinct elements of arrays of hashes."""
+    return F.array_distinct(F.flatten(F.collect_list(hashes)))
 
 
 def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
-    chars = {f"chars_{side}": _characters(F.col(f"text_{side}")) for side in "ab"}
-    sets = {f"set_{side}": _shingle_set(F.col(f"chars_{side}"), width) for side in "ab"}
-    sizes = {
-        "intersection": F.size(F.array_intersect("set_a", "set_b")),
-        "both": F.size("set_a") + F.size("set_b"),
-    }
-    for columns in (chars, sets, sizes):
-        pairs = with_columns_once(pairs, **columns).select("a", "b", *columns)
-    return pairs.withColumn("union", F.col("both") - F.col("intersection"))
+    sides = pairs.select("a", "b", F.posexplode(F.array("text_a", "text_b")).alias("side", "text"))
+    sets = (
+        _shingle_set(F.when(F.col("side") == side, F.array(*_HASHES))).alias(name)
+        for side, name in enumerate(["one", "other"])
+    )
+    return (
+        _hash_shingles(sides, width)
+        .groupBy("a", "b")
+        .agg(*sets)
+        .transform(with_columns_once, intersection=F.size(F.array_intersect("one", "other")))
+        .withColumn("union", F.size("one") + F.size("other") - F.col("intersection"))
+    )
 
 
 def _parities(texts: DataFrame, width: int) -> DataFrame:
-    chars = with_columns_once(texts, chars=_characters(F.col("text")))
-    hashes = chars.select("id", F.explode(_shingle_set(F.col("chars"), width)).alias("hash"))
-    bits = hashes.selectExpr(
-        "id", f"pmod(hash >> 6, {_PARITY_WORDS}) AS word", "1L << int(hash & 63) AS bit"
+    hashed = _hash_shingles(texts.repartition("id"), width)
+    sets = hashed.groupBy("id").agg(_shingle_set(F.array(*_HASHES)).alias("hashes"))
+    words = (
+        sets.select("id", F.explode("hashes").alias("hash"))
+        .groupBy("id", F.expr(f"pmod(hash >> 6, {_PARITY_WORDS}) AS word"))
+        .agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(hash & 63)) AS bits"))
     )
-    parities = (f"bit_xor(if(word = {n}, bit, 0L)) AS parity_{n}" for n in range(_PARITY_WORDS))
-    return bits.groupBy("id").agg(F.count("*").alias("size"), *map(F.expr, parities))
+    parities = (f"bit_or(if(word = {n}, bits, 0L)) AS parity_{n}" for n in range(_PARITY_WORDS))
+    return words.groupBy("id").agg(F.sum("size").alias("size"), *map(F.expr, parities))
 
 
 def _all_but_first(places: DataFrame) -> DataFrame:
