@@ -69,3 +69,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     stored = rows.checkpoint()
     _checkpoints.add(stored)
     return stored
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files and broadcasts that no DataFrame refers to any more.
+
+    It notices those only when its JVM collects garbage, which may not happen for half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
