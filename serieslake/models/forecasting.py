@@ -77,7 +77,8 @@ def with_forecasts(closes: DataFrame) -> DataFrame:
         "season": seasonal,
         "corrected_season": seasonal + carried_over("surprise"),
     }
-    misses = {name: F.abs(F.col("change") - F.col(name)) * recency**_ERROR_DECAY for name in experts}
+    relevance = recency**_ERROR_DECAY
+    misses = {name: F.abs(F.col("change") - F.col(name)) * relevance for name in experts}
     scored = (
         closes.withColumn("number", F.row_number().over(by_month()))
         .withColumn("seasonal", usual_change)

@@ -39,7 +39,8 @@ def release_calendar(bronze: DataFrame, stopped_after_days: int = 180) -> DataFr
     overdue = F.when(gap.isNotNull(), F.greatest(F.datediff(last_run, "due_on"), F.lit(0)))
     return (
         _rhythms(bronze)
-        .withColumns({"next_date": _next_date(), "last_run": table_total(bronze, F.max("run_date"))})
+        .withColumn("last_run", table_total(bronze, F.max("run_date")))
+        .withColumn("next_date", _next_date())
         .withColumn("due_on", F.date_add("next_date", F.coalesce("lag_days", F.lit(0))))
         .withColumns({"days_overdue": overdue, "status": status})
         .select("series_code", "latest_date", "next_date", "due_on", "days_overdue", "status")

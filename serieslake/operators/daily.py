@@ -23,8 +23,8 @@ def rolling_stats(silver: DataFrame, days: int = 90) -> DataFrame:
     value = F.col("value")
 
     def without_overflow(figure: Callable[[Column], Column]) -> Column:
-        plain = figure(value).over(trailing)
-        return F.when(is_finite(plain), plain).otherwise(figure(value / _HUGE).over(trailing) * _HUGE)
+        plain, scaled = figure(value).over(trailing), figure(value / _HUGE).over(trailing)
+        return F.when(is_finite(plain), plain).otherwise(scaled * _HUGE)
 
     figures = {
         "window_count": F.count(value).over(trailing),

@@ -104,8 +104,8 @@ def ingest(
 def run_log(lake: Lake, run_id: int | None = None) -> DataFrame:
     """What became of every request that ``ingest`` has seen, or of one run's, in request order.
 
-    ``status`` is ``stored``, ``replaced`` by the answer to the run ``replaced_by``, ``failed`` where
-    the run stopped, or ``not_reached``.
+    ``status`` is ``stored``, ``replaced`` by the answer to the run ``replaced_by``, ``failed``
+    where the run stopped, or ``not_reached``.
     """
     logged = lake.table(RUN_MANIFESTS).read().drop("response_id")
     return logged if run_id is None else logged.where(F.col("run_id") == run_id).orderBy("position")

@@ -1,4 +1,4 @@
-"""Jobs that look after bronze: quarantine, version history, compaction, expiry and reconciliation."""
+"""Jobs that look after bronze: quarantine, versions, compaction, expiry and reconciliation."""
 
 from pyspark.sql import DataFrame
 

@@ -69,8 +69,8 @@ def register_layers(
         stored, in_place = f"`{database}`.stored_{layer}", f"bucket = {table.bucket_sql()}"
         table.check_whole()
         _register(table, stored)
-        columns = ", ".join(_shown_columns(table, portuguese))
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {stored} WHERE {in_place}")
+        shown = f"SELECT {', '.join(_shown_columns(table, portuguese))} FROM {stored}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {shown} WHERE {in_place}")
         if not (_shows_rows(spark, stored, in_place) or table.read().isEmpty()):
             raise PublishError(f"{view} shows no rows although {table.path} holds data")
     log.info("Published %s as the database %s", lake.root, database)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -162,7 +162,7 @@ class Table:
         self._rewrite(rows, balanced)
 
     def replace_series(self, series: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds of ``series``, rewriting the folders that differ."""
+        """Make ``rows`` all that the table holds of ``series``. Equal folders are left alone."""
         self.recover()
         old, new = self.read_series(series), self._declared(rows)
         signed = old.selectExpr("*", "-1 AS sign").union(new.selectExpr("*", "1"))

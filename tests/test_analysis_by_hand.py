@@ -18,7 +18,9 @@ def test_a_year_ago_means_exactly_twelve_months(ask):
 
 
 def test_periods_weigh_every_observation_alike(ask):
-    assert ask(analysis.period_rollup, observations=dated("a", {-1: 6, 0: 1, 1: 2, 89: 9, 90: 2})) == [
+    assert ask(
+        analysis.period_rollup, observations=dated("a", {-1: 6, 0: 1, 1: 2, 89: 9, 90: 2})
+    ) == [
         ("a", "all", "all", 4, 1, 9, 5, 4),
         ("a", "quarter", "2022-Q4", 6, 6, 6, 1, 1),
         ("a", "quarter", "2023-Q1", 4, 1, 9, 3, 2),
@@ -38,7 +40,9 @@ def test_closes_are_finite_and_compare_only_adjacent_months(ask):
 
 
 def test_the_rolling_window_holds_day_90_but_not_day_91(ask):
-    assert ask(analysis.rolling_stats, observations=dated("a", {0: 1, 45: 3, 50: nan, 90: 5, 91: 7})) == [
+    assert ask(
+        analysis.rolling_stats, observations=dated("a", {0: 1, 45: 3, 50: nan, 90: 5, 91: 7})
+    ) == [
         ("a", "2023-01-01", 1, 1, None, 1, 1),
         ("a", "2023-02-15", 2, 2, 1.414214, 1, 3),
         ("a", "2023-04-01", 3, 3, 2, 1, 5),
@@ -48,12 +52,16 @@ def test_the_rolling_window_holds_day_90_but_not_day_91(ask):
 
 def test_rolling_figures_of_the_largest_values_do_not_overflow(ask):
     rows = dated("a", {0: 1.7e308, 1: 1.7e308, 2: 0, 3: -1.7e308, 4: -1.7e308})
-    figures = ask(analysis.rolling_stats, "window_count", "avg_value", "stddev_value", observations=rows)
+    figures = ask(
+        analysis.rolling_stats, "window_count", "avg_value", "stddev_value", observations=rows
+    )
     assert figures[1] == (2, 1.7e308, 0) and figures[4] == (5, 0, pytest.approx(1.7e308))
 
 
 def test_a_value_is_carried_90_days_and_not_past_the_end_of_the_table(ask):
-    filled = ask(analysis.daily_fill, observations=dated("a", {0: 1, 93: 2}) + dated("b", {94: nan}))
+    filled = ask(
+        analysis.daily_fill, observations=dated("a", {0: 1, 93: 2}) + dated("b", {94: nan})
+    )
     assert len(filled) == 93 and filled[-3:] == [
         ("a", "2023-04-01", "2023-01-01", 1, 90),
         ("a", "2023-04-04", "2023-04-04", 2, 0),
@@ -104,7 +112,9 @@ def test_a_real_rate_divides_by_inflation(ask):
 
 def test_prices_are_restated_in_those_of_the_last_month_with_inflation(ask):
     rows = monthly("a", [10, 10, 10, 10, 10]) + monthly("433", [7, 100, None, 50])
-    assert ask(analysis.inflation_adjusted, observations=rows, series_catalog=[("a", "", "LCU")]) == [
+    assert ask(
+        analysis.inflation_adjusted, observations=rows, series_catalog=[("a", "", "LCU")]
+    ) == [
         ("a", "2015-01", 10, 3, 30),
         ("a", "2015-02", 10, 1.5, 15),
         ("a", "2015-03", 10, None, None),
@@ -135,7 +145,9 @@ def test_a_correlation_needs_twelve_pairs_and_some_variation(ask):
 
 def test_a_january_peak_on_a_straight_trend_is_removed_given_24_months(ask):
     values = [month + (12 if month % 12 == 0 else 0) for month in range(24)]
-    rows = ask(analysis.seasonal_adjustment, observations=monthly("a", values) + monthly("b", values[1:]))
+    rows = ask(
+        analysis.seasonal_adjustment, observations=monthly("a", values) + monthly("b", values[1:])
+    )
     assert len(rows) == 24 and [rows[0], rows[6], rows[12]] == [
         ("a", "2015-01", 12, None, 11, 1),
         ("a", "2015-07", 6, 7, -1, 7),
@@ -146,14 +158,18 @@ def test_a_january_peak_on_a_straight_trend_is_removed_given_24_months(ask):
 def test_changes_that_alternate_between_3_and_1_are_forecast_to_go_on(ask):
     closes = [2 * month + month % 2 for month in range(14)]
     rows = monthly("a", closes) + monthly("short", closes[1:]) + monthly("line", range(20))
-    assert ask(modelling.series_autoregression, observations=rows) == [("a", 12, 4, -1, "2016-03", 28)]
+    assert ask(
+        modelling.series_autoregression, observations=rows
+    ) == [("a", 12, 4, -1, "2016-03", 28)]
 
 
 def test_a_tie_at_tenth_place_goes_to_the_lesser_code(ask):
     rows = [row for n in range(9) for row in monthly(f"big{n}", [100, 120 + n])]
     rows += monthly("9", [100, 105]) + monthly("10", [100, 95]) + monthly("endless", [1, inf])
     movers = ask(dashboard.top_movers, observations=rows, series_catalog=[("10", "Ten", "")])
-    assert [movers[0], *movers[9:]] == [("2015-02", 1, "big8", None, 28), ("2015-02", 10, "10", "Ten", -5)]
+    assert [movers[0], *movers[9:]] == [
+        ("2015-02", 1, "big8", None, 28), ("2015-02", 10, "10", "Ten", -5)
+    ]
 
 
 def test_a_series_is_stale_from_91_days_behind(ask):

@@ -79,7 +79,9 @@ def test_templates_do_not_rescan_what_they_fill_in(evaluate):
         text.fill_template("{y}", x=F.lit(1))
 
 
-ARRAYS = ["[]", " [\n] ", '[null, 1, "]"]', '[{"a": [1]}, {"a": 1, "a": 2}]', '[7, {"x": 1, "x": 2}]']
+ARRAYS = [
+    "[]", " [\n] ", '[null, 1, "]"]', '[{"a": [1]}, {"a": 1, "a": 2}]', '[7, {"x": 1, "x": 2}]'
+]
 NOT_ARRAYS = [None, "", "[", "[1,]", "[1] x", "[1]]", "[1],[2]", '[1],"x":[2]', '[],"end":true}']
 NOT_ARRAYS += ["['a']", "[NaN]", "[01]", '["\t"]', "null", '{"a": []}', '"[]"', "<html>"]
 
@@ -116,7 +118,9 @@ def json_containers(values):
 
 
 JSON_STRINGS = st.text('a:"\\{[1.,é', max_size=5).map(json.dumps)
-JSON_VALUES = st.recursive(JSON_STRINGS | st.sampled_from([*NUMBERS, "null", "true"]), json_containers)
+JSON_VALUES = st.recursive(
+    JSON_STRINGS | st.sampled_from([*NUMBERS, "null", "true"]), json_containers
+)
 
 
 @settings(max_examples=15, deadline=None)

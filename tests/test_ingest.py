@@ -82,7 +82,9 @@ def test_owed_runs_fetch_just_what_is_missing(lake, runs, responses):
     ]
 
 
-def test_the_log_marks_what_a_later_load_replaces_and_keeps_what_landed(spark, lake, runs, responses):
+def test_the_log_marks_what_a_later_load_replaces_and_keeps_what_landed(
+    spark, lake, runs, responses
+):
     ingest.ingest(runs, provider.recorded(responses), lake)
     rerun = frame(spark, "ingest_runs", [run(2, "2024-03-01 18:00", "11")])
     later_answer = frame(spark, "api_responses", [answer(9, 2, "11", ONE)])

@@ -18,7 +18,9 @@ def landed_at(moment: str, row: tuple) -> tuple:
 
 def test_a_pause_is_filled_in_requests_of_91_days(ask):
     rows = [served(1, "01-01", {}), served(2, "04-01", {}), served(3, "07-02", {})]
-    assert ask(ingestion.backfill_plan, snapshots=[*rows, snapshot(4, "a", "2024-10-03", None)]) == [
+    assert ask(
+        ingestion.backfill_plan, snapshots=[*rows, snapshot(4, "a", "2024-10-03", None)]
+    ) == [
         ("a", "2024-04-02", "2024-04-02", 1),
         ("a", "2024-07-03", "2024-10-01", 91),
         ("a", "2024-10-02", "2024-10-03", 2),
@@ -28,7 +30,9 @@ def test_a_pause_is_filled_in_requests_of_91_days(ask):
 def test_runs_of_one_day_share_the_widest_window(ask):
     runs = [run(1, "2024-03-31 01:00", "a", 7), run(2, "2024-03-31 23:59", "a", 30)]
     columns = "run_date", "start_date", "requests_saved"
-    rows = ask(ingestion.shared_fetch_plan, *columns, ingest_runs=[*runs, run(3, "2024-04-01", "a", 7)])
+    rows = ask(
+        ingestion.shared_fetch_plan, *columns, ingest_runs=[*runs, run(3, "2024-04-01", "a", 7)]
+    )
     assert rows == [("2024-03-31", "2024-03-01", 1), ("2024-04-01", "2024-03-25", 0)]
 
 
@@ -43,7 +47,9 @@ def test_a_renamed_field_shows_as_an_unexpected_set(ask):
 
 def test_exactly_one_percent_of_the_deliveries_is_enough(ask):
     counts = {"hot": 296, "edge": 3, "seldom": 1}
-    rows = [served(len(code), "01-01", {}, code) for code, count in counts.items() for _ in range(count)]
+    rows = [
+        served(len(code), "01-01", {}, code) for code, count in counts.items() for _ in range(count)
+    ]
     assert ask(ingestion.most_fetched_series, snapshots=rows) == [("edge", 3), ("hot", 296)]
 
 
@@ -101,12 +107,16 @@ def test_a_snapshot_that_lands_at_the_cutoff_was_not_yet_known(ask):
         landed_at("2024-03-31 23:59:59", served(1, "03-20", {"03-01": 1})),
         landed_at("2024-04-01 00:00:00", served(2, "03-21", {"03-01": 2, "03-02": 7})),
     ]
-    assert ask(quality.silver_as_of, snapshots=rows) == [("a", "feed", "2024-03-01", 1, "2024-03-20", 2)]
+    assert ask(quality.silver_as_of, snapshots=rows) == [
+        ("a", "feed", "2024-03-01", 1, "2024-03-20", 2)
+    ]
 
 
 def test_a_vintage_repeats_what_a_series_had_without_a_run_of_its_own(ask):
     rows = [served(1, "01-31", {"01-01": 1}), served(2, "02-01", {}, "b")]
-    assert ask(quality.gold_vintages, snapshots=[*rows, served(3, "04-01", {"01-01": 2, "01-02": 6})]) == [
+    assert ask(
+        quality.gold_vintages, snapshots=[*rows, served(3, "04-01", {"01-01": 2, "01-02": 6})]
+    ) == [
         ("2024-01", "a", "2024-01", 1, 1),
         ("2024-02", "a", "2024-01", 1, 1),
         ("2024-04", "a", "2024-01", 4, 2),
@@ -120,11 +130,16 @@ def test_a_withdrawal_takes_three_run_dates_that_skip_the_observation(ask):
         served(2, "02-02", {**ends, "01-04": 4}),
         *(served(n, run_date, ends) for n, run_date in enumerate(["02-03", "02-03", "02-04"], 3)),
     ]
-    assert ask(quality.withdrawn_observations, snapshots=rows) == [("a", "2024-01-03", 3, "2024-02-01", 3)]
+    assert ask(
+        quality.withdrawn_observations, snapshots=rows
+    ) == [("a", "2024-01-03", 3, "2024-02-01", 3)]
 
 
 def test_the_median_of_an_even_number_of_lags_is_the_lower_middle(ask):
-    rows = [served(1, "01-02", {}), served(2, "01-10", dict.fromkeys(["01-01", "01-02", "01-06", "01-09", "01-11"], 1))]
+    rows = [
+        served(1, "01-02", {}),
+        served(2, "01-10", dict.fromkeys(["01-01", "01-02", "01-06", "01-09", "01-11"], 1)),
+    ]
     assert ask(quality.publication_lag, snapshots=rows) == [("a", 4, -1, 1, 8)]
 
 
@@ -181,7 +196,9 @@ def test_a_stretch_of_one_value_needs_its_first_and_its_earliest_landed_snapshot
 
 def test_a_reading_is_stale_from_the_day_after_another_source_retired_its_value(ask):
     values = {"quick": [1, 2, 1, 2, 2, 2], "slow": [1, 1, 1, 1, 1, 1], None: [1, 3, 3, 3, 3, 3]}
-    readings = [(source, n, value) for source in values for n, value in enumerate(values[source], 1)]
+    readings = [
+        (source, n, value) for source in values for n, value in enumerate(values[source], 1)
+    ]
     rows = [
         served(number, f"02-0{n}", {"01-01": value}, source=source)
         for number, (source, n, value) in enumerate(readings)
@@ -193,7 +210,9 @@ def test_a_reading_is_stale_from_the_day_after_another_source_retired_its_value(
 
 
 def test_a_profile_takes_the_lower_middle_of_values_and_gaps(ask):
-    rows = dated("a", {0: 9, 4: 1, 8: inf, 13: 4, 18: 2}) + dated("b", {0: 1, 5: 1}) + dated("c", {0: nan})
+    rows = dated(
+        "a", {0: 9, 4: 1, 8: inf, 13: 4, 18: 2}
+    ) + dated("b", {0: 1, 5: 1}) + dated("c", {0: nan})
     assert ask(quality.series_profile, observations=rows) == [
         ("a", 5, "2023-01-01", "2023-01-19", 1, 1, 2, 9, 4, "daily"),
         ("b", 2, "2023-01-01", "2023-01-06", 0, 1, 1, 1, 5, "weekly"),
@@ -223,14 +242,20 @@ def test_three_quarters_of_the_usual_count_make_a_month_complete(ask):
 
 
 def test_a_spike_lies_more_than_ten_spreads_away(ask):
-    rows = [row for peak in (20, 21) for row in monthly(str(peak), [9, 9, 9, 9, 10, peak, 10, 11, 11, 11, 11])]
+    rows = [
+        row
+        for peak in (20, 21)
+        for row in monthly(str(peak), [9, 9, 9, 9, 10, peak, 10, 11, 11, 11, 11])
+    ]
     rows += monthly("flat", [1] * 5 + [99] + [1] * 5)
     assert ask(quality.value_spikes, observations=rows) == [("21", "2015-06-01", 21, 10, 1)]
 
 
 def test_only_a_slipped_decimal_point_is_repaired_and_the_next_month_follows(ask):
     rows = monthly("a", [10, 10, 1050, 10, 10, 10]) + monthly("too short", [10, 10, 100, 10, 10])
-    rows += monthly("no power", [10, 10, 1200, -100, 10, 10]) + monthly("edge", [1, 10, 10, 10, 10, 10])
+    rows += monthly(
+        "no power", [10, 10, 1200, -100, 10, 10]
+    ) + monthly("edge", [1, 10, 10, 10, 10, 10])
     assert ask(quality.spike_repair, observations=rows) == [
         ("a", "2015-03-01", 1050, 10, 2, 10.5, "2015-03", 1050, 10.5, 10400, 5),
         ("edge", "2015-01-01", 1, 10, -1, 10, "2015-01", 1, 10, None, None),
@@ -246,6 +271,10 @@ def test_only_a_slipped_decimal_point_is_repaired_and_the_next_month_follows(ask
 
 def test_duplicates_have_twelve_equal_observations_on_equal_dates(ask):
     rest = [nan, *range(10)]
-    rows = monthly("7", [0.0, *rest]) + monthly("007", [-0.0, *rest]) + monthly("late", [None, 0, *rest])
+    rows = monthly("7", [0.0, *rest]) + monthly("007", [-0.0, *rest]) + monthly(
+        "late", [None, 0, *rest]
+    )
     rows += monthly("short", rest) + monthly("short too", rest)
-    assert ask(quality.duplicate_series, observations=rows) == [("007", "007", 2, 12), ("7", "007", 2, 12)]
+    assert ask(
+        quality.duplicate_series, observations=rows
+    ) == [("007", "007", 2, 12), ("7", "007", 2, 12)]

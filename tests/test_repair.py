@@ -15,7 +15,9 @@ from tests.rows import day, frame, snapshot, tuples
 
 BAD_LOAD = "bad", day("2024-04-02"), day("2024-04-03")
 SNAPSHOTS = [
-    snapshot(1, "11", "2024-04-01", [("01/01/2024", "2"), ("01/03/2024", "3"), ("02/03/2024", "5")]),
+    snapshot(
+        1, "11", "2024-04-01", [("01/01/2024", "2"), ("01/03/2024", "3"), ("02/03/2024", "5")]
+    ),
     snapshot(2, "11", "2024-04-02", [("01/02/2024", "9"), ("01/03/2024", "30")], "bad"),
     snapshot(3, "11", "2024-04-03", [("02/03/2024", "5.0")], "bad"),
     snapshot(4, "gone", "2024-04-02", [("01/01/2020", "1")], "bad"),
@@ -45,10 +47,14 @@ def test_refreshing_after_a_rerun_that_drops_points_equals_a_rebuild(spark, lake
     older = snapshot(1, "11", "2024-02-20", [("03/02/2024", "3")])
     ingest.land_snapshots(frame(spark, "snapshots", [older, *first]), lake.bronze)
     layers.follow_bronze(lake)
-    rerun = frame(spark, "snapshots", [snapshot(rerun_id, "11", "2024-03-01", [("01/02/2024", "5")])])
+    rerun = frame(
+        spark, "snapshots", [snapshot(rerun_id, "11", "2024-03-01", [("01/02/2024", "5")])]
+    )
     ingest.land_snapshots(rerun.selectExpr("*", "snapshot_id AS response_id"), lake.bronze)
     layers.follow_bronze(lake)
-    assert tuples(lake.gold.lookup("11"), "year_month", "avg_value", "mom_pct") == [("2024-02", 4, None)]
+    assert tuples(
+        lake.gold.lookup("11"), "year_month", "avg_value", "mom_pct"
+    ) == [("2024-02", 4, None)]
     assert_equal_to_a_rebuild(lake)
 
 
