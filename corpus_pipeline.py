@@ -5,6 +5,8 @@ given, extra ones too. Rows without a ``doc_id`` go, and rows that share one bec
 and empty texts pass every filter and get no tokens. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from serieslake.llm.line_duplicates import drop_repeated_lines
 from serieslake.llm.near_duplicates import near_duplicates
 from serieslake.llm.piece_model import read_model
 from serieslake.llm.toxicity import fit_toxicity, score_toxicity
-from serieslake.session import scratch_path
+from serieslake.session import build_session, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,3 +69,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
