@@ -38,8 +38,8 @@ def find_leaks(
 
     An item of ``item_words`` words is held if some stretch of the document is at most
     ``floor(error_rate * item_words)`` inserted, deleted or replaced words away. ``distance`` is
-    the least such number, and ``end_word`` counts the words up to the end of the first best stretch.
-    Texts without words, null ones too, match nothing. Repeated items count once.
+    the least such number, and ``end_word`` counts the words up to the end of the first best
+    stretch. Texts without words, null ones too, match nothing. Repeated items count once.
 
     The benchmark goes to the tasks in blocks of about ``block_bytes``, with one scan of the corpus
     for each block. The corpus is never shuffled.
@@ -57,7 +57,7 @@ def find_leaks(
 
 
 def contamination(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """Per ``doc_id``: ``contaminated``, the sorted ``item_ids`` it holds and their ``min_distance``.
+    """Per ``doc_id``: ``contaminated``, its sorted ``item_ids`` and their ``min_distance``.
 
     Rows that share an id are judged together, and rows without one are left out. A clean document
     has no ids and a null distance; without items, all are clean. See ``find_leaks`` for the rest.

@@ -80,7 +80,8 @@ def fingerprints(
     huge = F.octet_length("text") > chunk_bytes
     dealt = _chunks(texts.where(huge), chunk_bytes).repartition("doc_id", "offset")
     schema = ", ".join(f"{name} long" for name in ["doc_id", "length", *names])
-    parts = map_slices(_chunks(texts.where(~huge), chunk_bytes).union(dealt), shifted_hashes, schema)
+    chunks = _chunks(texts.where(~huge), chunk_bytes).union(dealt)
+    parts = map_slices(chunks, shifted_hashes, schema)
     combined = F.array(F.sum("length"), *(F.sum(name) % PRIME for name in names))
     return parts.groupBy("doc_id").agg(combined.alias("fingerprint"))
 

@@ -56,7 +56,8 @@ class KneserNey:
         chances = np.full(len(grams), 0.5**CHAR_BITS)
         for order, (shares, backoffs) in enumerate(self._levels, 1):
             ending = _ending(grams, order)
-            chances = shares.get(mix(ending), 0) + backoffs.get(mix(ending >> CHAR_BITS), 1) * chances
+            backoff = backoffs.get(mix(ending >> CHAR_BITS), 1)
+            chances = shares.get(mix(ending), 0) + backoff * chances
         return -np.log2(chances)
 
 

@@ -93,6 +93,6 @@ TEMPLATES = (
     _one_line("epl", "Eclipse Public License"),
     _one_line("cc0", "CC0 1.0"),
     *(_one_line(label, name) for label, name in _GNU.items()),
-    *(_one_line(label, f"{label} 4.0") for label in _CREATIVE_COMMONS),
-    *(_one_line(label, f"Creative Commons {name} 4.0") for label, name in _CREATIVE_COMMONS.items()),
+    *(_one_line(cc, f"{cc} 4.0") for cc in _CREATIVE_COMMONS),
+    *(_one_line(cc, f"Creative Commons {name} 4.0") for cc, name in _CREATIVE_COMMONS.items()),
 )

@@ -48,7 +48,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document names a licence, all licences found in it, and its best notice's score."""
+    """Where every document names a licence, all licences found in it, and its best score."""
     return scan_licenses(DOCUMENTS.read(spark, data_dir)).select(
         "doc_id",
         "n_words",

@@ -133,8 +133,8 @@ def _cut_out(batch: pa.RecordBatch) -> list:
     kept = np.delete(np.arange(len(words.starts)), _spanned(batch["spans"], words))
     bounds = np.searchsorted(kept, words.bounds)
     edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
-    words_and_gaps = Texts(words.data, edges).to_arrow()
-    texts = pc.binary_join(list_column(words_and_gaps.take(2 * kept).cast(pa.binary()), bounds), b" ")
+    words_and_gaps = Texts(words.data, edges).to_arrow().cast(pa.binary())
+    texts = pc.binary_join(list_column(words_and_gaps.take(2 * kept), bounds), b" ")
     removed = words.counts - np.diff(bounds)
     spans = [found or [] for found in batch["spans"].to_pylist()]
     return [batch["doc_id"], words.counts, removed, spans, texts.cast(pa.string())]

@@ -33,7 +33,8 @@ def union(links: DataFrame, forest: Staged | None = None) -> Staged:
     while pending.count:
         tasks = 1 + (pending.count + forest.count) // _LINKS_PER_TASK
         edges = pending.rows.coalesce(tasks)
-        hooks = _compress(stage(edges.groupBy("id").agg(F.min("root").alias("root")).coalesce(tasks)))
+        least_neighbours = edges.groupBy("id").agg(F.min("root").alias("root"))
+        hooks = _compress(stage(least_neighbours.coalesce(tasks)))
         if forest.count:
             moved = find(forest.rows, hooks, root="root").select("id", "root")
             forest = stage(moved.union(hooks.rows).coalesce(tasks))

@@ -59,8 +59,8 @@ def build_derivatives(records: DataFrame, max_inflated_bytes: int = 64 << 20) ->
     the response's declared digests hold, and is null if it has none.
 
     Records of other types give no row. A null or damaged record gives one row with only ``error``.
-    A body that cannot be decoded, or inflates beyond the limit, gives its metadata and an ``error``.
-    An empty page gives an empty conversion. Nothing is shuffled.
+    A body that cannot be decoded, or inflates beyond the limit, gives its metadata and an
+    ``error``. An empty page gives an empty conversion. Nothing is shuffled.
     """
 
     def derive(batch: pa.RecordBatch) -> list:

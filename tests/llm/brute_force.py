@@ -89,6 +89,8 @@ def best_match(pattern, text):
     for end, symbol in enumerate(text, 1):
         previous, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(previous[row] + (wanted != symbol), previous[row + 1] + 1, column[row] + 1))
+            column.append(
+                min(previous[row] + (wanted != symbol), previous[row + 1] + 1, column[row] + 1)
+            )
         best = min(best, (column[-1], end))
     return best

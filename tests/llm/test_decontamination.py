@@ -23,10 +23,13 @@ def test_bit_parallel_search_equals_dynamic_programming(pattern, text):
 
 @pytest.mark.parametrize("block_bytes", [600, 1 << 20])
 def test_every_occurrence_within_the_budget_is_found_and_no_other(spark, block_bytes):
-    items = {n: prose(n, size, vocabulary=12) for n, size in enumerate([1, 4, 5, 9, 20, 20, 70, 150])}
+    items = {
+        n: prose(n, size, vocabulary=12) for n, size in enumerate([1, 4, 5, 9, 20, 20, 70, 150])
+    }
+    copies = [edited(items[4 + n % 4], n // 2, n) for n in range(80)]
     texts = {
-        n: f"{prose(('a', n), n % 7, 12)} {edited(items[4 + n % 4], n // 2, n)} {prose(('b', n), n % 5, 12)}"
-        for n in range(80)
+        n: f"{prose(('a', n), n % 7, 12)} {copy} {prose(('b', n), n % 5, 12)}"
+        for n, copy in enumerate(copies)
     }
     expected = []
     for doc_id, text in texts.items():

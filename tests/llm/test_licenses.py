@@ -16,7 +16,9 @@ def labels_of(spark, texts, **options) -> list[set[str]]:
 
 
 def test_every_template_is_found_under_its_own_label_alone(spark):
-    texts = [f"{prose(n, n)}\n/* {t.text.upper()} */\n{prose(n, 9)}" for n, t in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n, n)}\n/* {t.text.upper()} */\n{prose(n, 9)}" for n, t in enumerate(TEMPLATES)
+    ]
     assert labels_of(spark, texts) == [{template.label} for template in TEMPLATES]
 
 
@@ -24,7 +26,9 @@ def test_edits_are_tolerated_but_order_and_key_phrases_are_needed(spark):
     cases = {
         MIT_GRANT.replace("this software", "the Example 2 toolkit").replace("merge, ", ""): {"mit"},
         MIT_GRANT.replace("hereby granted", "hereby refused"): set(),
-        "Permission is hereby granted without restriction: " + " ".join(MIT_GRANT.split()[::-1]): set(),
+        "Permission is hereby granted without restriction: " + " ".join(
+            MIT_GRANT.split()[::-1]
+        ): set(),
         "Licensed under CC BY-NC 4.0.": {"cc-by-nc"},
         "This work is licensed under the GNU Lesser General Public License": {"lgpl"},
     }

@@ -18,10 +18,14 @@ def test_families_of_lines_equal_brute_force_and_no_python_runs(spark, no_broadc
         for n in range(60)
     }
     plans, checkpoint = [], staging.checkpoint
-    monkeypatch.setattr(staging, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(
+        staging, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
     result = dedup_lines(documents(spark, texts))
     assert dict(tuples(result, "doc_id", "text")) == brute_force.deduplicated_lines(texts)
-    assert not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", "".join(plans) + plan_of(result))
+    assert not re.search(
+        "Python|Pandas|MapInArrow|Cartesian|NestedLoop", "".join(plans) + plan_of(result)
+    )
 
 
 def test_ties_padding_and_odd_rows(spark):

@@ -92,4 +92,6 @@ def test_a_sketch_does_not_depend_on_the_texts_beside_it():
     texts = ["one", prose(1, 30), "", prose(2, 3000)]
     together = near.similarity_sketches(near.shingle_sets(pa.array(texts), 5), 64)
     for text, sketch in zip(texts, together):
-        assert (near.similarity_sketches(near.shingle_sets(pa.array([text]), 5), 64) == sketch).all()
+        assert (
+            near.similarity_sketches(near.shingle_sets(pa.array([text]), 5), 64) == sketch
+        ).all()

@@ -36,7 +36,9 @@ def test_toxicity_of_held_out_documents(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scores.join(LABELS.read(spark, large_dir), "doc_id")
     caught = "sum(toxic * predicted)"
-    recall, precision = judged.selectExpr(f"{caught} / sum(toxic)", f"{caught} / sum(predicted)").first()
+    recall, precision = judged.selectExpr(
+        f"{caught} / sum(toxic)", f"{caught} / sum(predicted)"
+    ).first()
     assert recall > 0.85 and precision > 0.95
 
 
@@ -53,12 +55,16 @@ def test_exactly_the_documents_that_hold_an_item_are_contaminated(spark, sample_
         for doc_id, text in tuples(DOCUMENTS.read(spark, sample_dir), "doc_id", "text")
     ]
     assert any(held for _, held in expected)
-    assert tuples(queries.benchmark_contamination(spark, sample_dir), "doc_id", "item_ids") == expected
+    assert tuples(
+        queries.benchmark_contamination(spark, sample_dir), "doc_id", "item_ids"
+    ) == expected
 
 
 def test_every_document_survives_encoding(spark, sample_dir):
     encoded = queries.piece_encoding(spark, sample_dir)
-    assert encoded.where("round_trip AND n_tokens > 0").count() == DOCUMENTS.read(spark, sample_dir).count()
+    assert encoded.where(
+        "round_trip AND n_tokens > 0"
+    ).count() == DOCUMENTS.read(spark, sample_dir).count()
 
 
 def test_the_pipeline_equals_its_steps_done_by_brute_force(spark, data_root):
@@ -87,7 +93,9 @@ def test_stages_keep_their_columns_and_settle_odd_rows(spark, sample_dir):
         docs = checkpoint(result)
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     encoded = corpus_pipeline.encode(spark, docs, sample_dir)
-    assert tuples(encoded, "doc_id", "round_trip") == [(doc_id, True) for doc_id in (-7, -3, -2, -1)]
+    assert tuples(encoded, "doc_id", "round_trip") == [
+        (doc_id, True) for doc_id in (-7, -3, -2, -1)
+    ]
 
 
 def test_the_pipeline_on_empty_tables(spark, sample_dir, tmp_path):

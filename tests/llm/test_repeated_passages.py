@@ -23,7 +23,9 @@ def test_equal_windows_get_equal_anchors_in_any_context(passage, contexts, full_
     words, window = [s for context in contexts for s in context + passage], 20
     anchors, seen = window_anchors(mix(np.array(words, int)), window, full_length), {}
     for start in range(len(words) - window + 1):
-        assert seen.setdefault(tuple(words[start : start + window]), anchors[start]) == anchors[start]
+        assert seen.setdefault(
+            tuple(words[start : start + window]), anchors[start]
+        ) == anchors[start]
 
 
 def test_few_anchors_cover_nearly_all_windows_of_ordinary_text():
@@ -35,11 +37,18 @@ def test_few_anchors_cover_nearly_all_windows_of_ordinary_text():
 @pytest.mark.parametrize("window", [3, 50])
 def test_removal_equals_brute_force(spark, no_broadcasts, window):
     parts = [edited(prose(n % 3, 400), n % 6, n) for n in range(20)]
-    parts += [f"{prose(('a', n), n)} {prose('shared', 48 + n % 5)} {prose(('b', n), 30)}" for n in range(20)]
+    parts += [
+        f"{prose(('a', n), n)} {prose('shared', 48 + n % 5)} {prose(('b', n), 30)}"
+        for n in range(20)
+    ]
     parts += [prose(n, 300, vocabulary=2) for n in range(5)]
-    parts += ["x " * 49, "x " * 120, "y " + "x " * 50, "p q " * 40, "q p " * 25, prose("twice", 60) * 2]
+    parts += [
+        "x " * 49, "x " * 120, "y " + "x " * 50, "p q " * 40, "q p " * 25, prose("twice", 60) * 2
+    ]
     texts = {(number * 37) % 101: text for number, text in enumerate(parts)}
-    result = tuples(remove_repeats(documents(spark, texts), window), "doc_id", "n_words", "n_removed", "text")
+    result = tuples(
+        remove_repeats(documents(spark, texts), window), "doc_id", "n_words", "n_removed", "text"
+    )
     assert {row[0]: row[1:] for row in result} == brute_force.without_repeats(texts, window)
 
 

@@ -102,7 +102,9 @@ def test_without_byte_pieces_a_foreign_character_is_unknown(spark):
 
 
 def test_odd_rows_survive_a_round_trip_through_spark(spark, model):
-    rows = [(None, " x "), (1, None), (2, ""), (3, prose(3, 200_000)), (4, "a" * 5000), (4, "a" * 5000)]
+    rows = [
+        (None, " x "), (1, None), (2, ""), (3, prose(3, 200_000)), (4, "a" * 5000), (4, "a" * 5000)
+    ]
     encoded = encode(documents(spark, rows), model)
     assert tuples(encoded, "round_trip") == [(True,)] * len(rows)
     assert tuples(decode(encoded, model)) == [(doc_id, text or "") for doc_id, text in rows]

@@ -64,4 +64,6 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
 
 def test_only_toxic_examples_without_words_still_give_a_model(spark):
     docs = documents(spark, {1: None})
-    assert tuples(score_toxicity(docs, fit_toxicity(docs, labels_of(spark, [(1, 1)]))), "predicted") == [(1,)]
+    assert tuples(
+        score_toxicity(docs, fit_toxicity(docs, labels_of(spark, [(1, 1)]))), "predicted"
+    ) == [(1,)]

@@ -49,7 +49,9 @@ def test_both_records_link_to_the_response_and_keep_its_headers_and_digests(spar
         assert record.get("WARC-Target-URI") == "https://pages.example/1"
         assert record.get("WARC-Date") == "2024-03-01T12:00:00Z"
         assert record.get("Source-Payload-Digest") == digest(PAGE.encode())
-        assert base64.b32decode(record.get("WARC-Block-Digest")[5:]) == hashlib.sha1(record.body).digest()
+        assert base64.b32decode(
+            record.get("WARC-Block-Digest")[5:]
+        ) == hashlib.sha1(record.body).digest()
     assert conversion.body.decode() == TEXT
     assert conversion.get("Metadata-Record-ID") == metadata.get("WARC-Record-ID")
     envelope = json.loads(metadata.body)["Envelope"]
