@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from serieslake.llm import union_find
 from serieslake.llm.corpus import one_row_per_id, texts_of
-from serieslake.llm.linking import Candidates, Jaccard
+from serieslake.llm.linking import PARITY_WORDS, Candidates, Jaccard
 from serieslake.llm.staging import Staged, stage
 from serieslake.operators.relational import with_columns_once
 
@@ -20,7 +20,8 @@ _DIGEST = ["digest_0", "digest_1"]
 _CHAR_BYTES = 4
 # Shingles per exploded row. Several at a time share the cost of finding their line's aggregate.
 _HASHES = [f"hash_{step}" for step in range(16)]
-_PARITY_WORDS = 32
+_VALUE_BITS = 52
+_LENDERS = 3
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -49,11 +50,12 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     docs = one_row_per_id(docs)
     removals = repeated_lines(texts_of(docs), **options)
     # Packed into one column, the others cannot clash with the names used here.
-    marked = docs.select("doc_id", F.struct("*").alias("row")).join(removals.lookup, "doc_id", "left")
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    marked = packed.join(removals.lookup, "doc_id", "left")
     cleaned = with_columns_once(marked, text=_without_lines(F.col("row.text"), F.col("removed")))
     emptied = F.col("removed").isNotNull() & (F.btrim("text", F.lit(f"{_PADDING}\n")) == "")
-    rows = cleaned.where(~emptied).select(F.col("row").withField("text", F.col("text")).alias("row"))
-    return rows.select("row.*")
+    rewritten = F.col("row").withField("text", F.col("text"))
+    return cleaned.where(~emptied).select(rewritten.alias("row")).select("row.*")
 
 
 def repeated_lines(
@@ -101,20 +103,32 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _signatures(lines: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
     """Per distinct line: its digest, number of ``copies``, a new ``id`` and its ``bands``.
 
-    Shingles are hashed once. Each MinHash orders those hashes after flipping its own mask of bits,
-    under which every shingle is equally likely to come first.
+    This is one-permutation MinHash. A shingle's hash picks its bin, and each bin keeps its least.
+    An empty bin borrows from the first of its lenders that is filled. A band that is still all
+    empty, as with very short lines, is left out.
     """
-    distinct = lines.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), F.first("line").alias("text"))
-    masks = random.Random(0)
-    minima = []
-    for _ in range(bands * band_size):
-        mask = masks.getrandbits(64) - 2**63
-        minima.append(F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))"))
-    buckets = (F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands))
+    bins = bands * band_size
+    distinct = lines.groupBy(*_DIGEST).agg(F.count("*"), F.first("line"))
+    hashed = _hash_shingles(distinct.toDF(*_DIGEST, "copies", "text"), width)
+    # The bin goes above the value's bits. Flipping a bin's number there puts its members first.
+    binned = {name: F.shiftrightunsigned(name, 64 - _VALUE_BITS) * bins for name in _HASHES}
+    occupied = F.expr(" | ".join(f"(1L << int({name} >> {_VALUE_BITS}))" for name in _HASHES))
+
+    def least_in(number: int) -> Column:
+        flipped = ", ".join(f"{name} ^ {number << _VALUE_BITS}L" for name in _HASHES)
+        return F.expr(f"min(if((occupied & (1L << {number})) = 0, NULL, least({flipped})))")
+
+    names, lenders = [f"bin_{number}" for number in range(bins)], random.Random(0)
+    minima = (least_in(number).alias(name) for number, name in enumerate(names))
+    filled = [F.coalesce(name, *lenders.choices(names, k=_LENDERS)) for name in names]
+    buckets = (F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands))
+    empty = F.array(*(F.xxhash64(F.lit(band)) for band in range(bands)))
     return (
-        _hash_shingles(distinct, width)
+        hashed.withColumns(binned)
+        .withColumn("occupied", occupied)
         .groupBy(*_DIGEST, "copies")
-        .agg(F.array(*buckets).alias("bands"))
+        .agg(*minima)
+        .select(*_DIGEST, "copies", F.array_except(F.array(*buckets), empty).alias("bands"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
@@ -153,8 +167,8 @@ def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
         _hash_shingles(sides, width)
         .groupBy("a", "b")
         .agg(*sets)
-        .transform(with_columns_once, intersection=F.size(F.array_intersect("one", "other")))
-        .withColumn("union", F.size("one") + F.size("other") - F.col("intersection"))
+        .transform(with_columns_once, union=F.size(F.array_union("one", "other")))
+        .withColumn("intersection", F.size("one") + F.size("other") - F.col("union"))
     )
 
 
@@ -163,10 +177,10 @@ def _parities(texts: DataFrame, width: int) -> DataFrame:
     sets = hashed.groupBy("id").agg(_shingle_set(F.array(*_HASHES)).alias("hashes"))
     words = (
         sets.select("id", F.explode("hashes").alias("hash"))
-        .groupBy("id", F.expr(f"pmod(hash >> 6, {_PARITY_WORDS}) AS word"))
+        .groupBy("id", F.expr(f"pmod(hash >> 6, {PARITY_WORDS}) AS word"))
         .agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(hash & 63)) AS bits"))
     )
-    parities = (f"bit_or(if(word = {n}, bits, 0L)) AS parity_{n}" for n in range(_PARITY_WORDS))
+    parities = (f"bit_or(if(word = {n}, bits, 0L)) AS parity_{n}" for n in range(PARITY_WORDS))
     return words.groupBy("id").agg(F.sum("size").alias("size"), *map(F.expr, parities))
 
 

@@ -21,6 +21,8 @@ from serieslake.llm import union_find
 from serieslake.llm.staging import Staged, stage
 
 TILE_SIDE = 512
+# Many more would make the code that Spark generates for the join too long for the JVM to compile.
+PARITY_WORDS = 24
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,12 @@ class Jaccard:
 
     def reached(self, intersection: Column, union: Column) -> Column:
         """Whether sizes reach the threshold, in whole numbers so that a tie counts."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return intersection.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
+        return self.allows(union - intersection, union + intersection)
+
+    def allows(self, differing: Column, both: Column) -> Column:
+        """Whether two sets, of ``both`` shingles together, may differ in this many."""
+        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return differing.cast("long") * (whole + part) <= both.cast("long") * (whole - part)
 
 
 @dataclass(frozen=True)
@@ -78,8 +84,9 @@ class Candidates:
         contested = _contested(spokes, forest)
         if not contested.count:
             return forest
-        needed = texts.join(contested.lookup.select("id"), "id", "left_semi")
-        sketched = contested.rows.join(stage(jaccard.parities(needed)).lookup, "id")
+        buckets = stage(contested.rows.groupBy("id").agg(F.collect_list("bucket").alias("buckets")))
+        parities = jaccard.parities(texts.join(buckets.lookup, "id", "left_semi"))
+        sketched = contested.rows.join(stage(parities.join(buckets.lookup, "id")).lookup, "id")
         return union_find.union(confirmed(_possible_links(sketched, jaccard, tile_side)), forest)
 
     def _spokes(self) -> DataFrame:
@@ -105,7 +112,7 @@ def _possible_links(members: DataFrame, jaccard: Jaccard, tile_side: int) -> Dat
     """Pairs of a stray and a member of another component that their parities cannot rule out.
 
     Shared shingles flip the same bits, so two sets differ in at least as many shingles as their
-    parities do in bits.
+    parities do in bits. Of all the ``buckets`` that a pair shares, only the least gives it out.
     """
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -118,10 +125,10 @@ def _possible_links(members: DataFrame, jaccard: Jaccard, tile_side: int) -> Dat
     parities = [name for name in members.columns if name.startswith("parity_")]
     flipped = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in parities)
     differing = F.greatest(flipped, F.abs(F.col("x.size") - F.col("y.size")))
-    both = F.col("x.size") + F.col("y.size")
     return (
         strays.join(everyone.hint("merge"), ["bucket", "strays_strip", "crowd_strip"])
         .where("x.component != y.component AND (x.id < y.id OR NOT y.stray)")
-        .where(jaccard.reached(both - differing, both + differing))
+        .where(jaccard.allows(differing, F.col("x.size") + F.col("y.size")))
+        .where("bucket = array_min(array_intersect(x.buckets, y.buckets))")
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )

@@ -21,13 +21,12 @@ from serieslake.llm.arrays import (
 )
 from serieslake.llm.batches import Texts, list_column, map_slices
 from serieslake.llm.corpus import one_row_per_id, texts_of
-from serieslake.llm.linking import Candidates, Jaccard
+from serieslake.llm.linking import PARITY_WORDS, Candidates, Jaccard
 from serieslake.llm.staging import stage
 from serieslake.llm.words import NON_SPACE, Words
 
 EMPTY_BIN = np.uint64(2**64 - 1)
 _VALUE_BITS = np.uint64(48)
-_PARITY_WORDS = 32
 
 
 class Sets(NamedTuple):
@@ -139,10 +138,10 @@ def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
 def _parities(texts: DataFrame, width: int) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list:
         sets = shingle_sets(batch["text"], width)
-        word, bit = np.divmod((sets.hashes % (64 * _PARITY_WORDS)).view(np.int64), 64)
-        parities = np.zeros((_PARITY_WORDS, len(batch)), np.int64)
+        word, bit = np.divmod((sets.hashes % (64 * PARITY_WORDS)).view(np.int64), 64)
+        parities = np.zeros((PARITY_WORDS, len(batch)), np.int64)
         np.bitwise_xor.at(parities.ravel(), word * len(batch) + owners_of(sets.sizes), 1 << bit)
         return [batch["id"], sets.sizes, *parities]
 
-    names = ["id", "size", *(f"parity_{word}" for word in range(_PARITY_WORDS))]
+    names = ["id", "size", *(f"parity_{word}" for word in range(PARITY_WORDS))]
     return map_slices(texts, compute, ", ".join(f"{name} long" for name in names))

@@ -1,6 +1,8 @@
 """Line removal against a comparison of all pairs of lines."""
 
+import random
 import re
+import string
 
 from serieslake.llm import staging
 from serieslake.llm.line_duplicates import dedup_lines, drop_repeated_lines
@@ -28,6 +30,17 @@ def test_families_of_lines_equal_brute_force_and_no_python_runs(spark, no_broadc
     )
 
 
+def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark):
+    chance, texts = random.Random(0), {}
+    for pair in range(3000):
+        shingles = (5, 25, 400)[pair % 3]
+        line = "".join(chance.choices(string.ascii_letters, k=shingles + 7))
+        texts[pair] = f"{line}\n{line[: -shingles // 5]}"
+    found = dedup_lines(documents(spark, texts)).where("removed = array(1)")
+    per_length = tuples(found.groupBy(found.doc_id % 3).count(), "count")
+    assert len(per_length) == 3 and all(count >= 990 for (count,) in per_length)
+
+
 def test_ties_padding_and_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [
