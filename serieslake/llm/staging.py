@@ -1,16 +1,19 @@
 """Intermediate tables that survive the loss of executors and know their own size."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serieslake.session import checkpoint
+from serieslake.session import checkpoint, release_unused
 
 BROADCAST_SETTING = "spark.serieslake.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
+_LEAST_PARTITION_BYTES = 2 << 20
+_LONG_STEP_SECONDS = 3
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,20 @@ class Staged:
 
 
 def stage(rows: DataFrame) -> Staged:
-    """Compute ``rows`` once into the shared folder, measuring them on the way."""
+    """Compute ``rows`` once into the shared folder, measuring them on the way.
+
+    A small result of a large step is read back by few tasks. After a long step, the shuffle files
+    and broadcasts that the checkpoint has made needless are released.
+    """
     widths = (_width(F.col(field.name), field.dataType) for field in rows.schema)
-    size = F.sum(sum(widths, F.lit(_SLOT_BYTES).cast("long")))
-    measured = Observation()
-    stored = checkpoint(rows.observe(measured, F.count("*").alias("count"), size.alias("size")))
-    return Staged(stored, measured.get["count"], measured.get["size"] or 0)
+    total = F.coalesce(F.sum(sum(widths, F.lit(_SLOT_BYTES).cast("long"))), F.lit(0))
+    measured, began = Observation(), time.monotonic()
+    stored = checkpoint(rows.observe(measured, F.count("*").alias("count"), total.alias("size")))
+    count, size = measured.get["count"], measured.get["size"]
+    if time.monotonic() - began > _LONG_STEP_SECONDS:
+        release_unused(rows.sparkSession)
+    # Spark would run all later steps of a single partition in one task.
+    return Staged(stored.coalesce(2 + size // _LEAST_PARTITION_BYTES), count, size)
 
 
 def _width(value: Column, kind: T.DataType) -> Column:
