@@ -145,7 +145,7 @@ def _hash_shingles(lines: DataFrame, width: int) -> DataFrame:
         for step, name in enumerate(_HASHES)
     )
     return (
-        lines.withColumn("chars", F.encode(F.make_valid_utf8("text"), "UTF-32"))
+        lines.withColumn("chars", F.encode("text", "UTF-32"))
         .withColumn("last", F.greatest(F.length("chars") - size + 1, F.lit(1)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
         .selectExpr(*lines.drop("text").columns, *hashes)
@@ -159,14 +159,11 @@ def _shingle_set(hashes: Column) -> Column:
 
 def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
     sides = pairs.select("a", "b", F.posexplode(F.array("text_a", "text_b")).alias("side", "text"))
-    sets = (
-        _shingle_set(F.when(F.col("side") == side, F.array(*_HASHES))).alias(name)
-        for side, name in enumerate(["one", "other"])
-    )
+    one, other = (F.when(F.col("side") == side, F.array(*_HASHES)) for side in (0, 1))
     return (
         _hash_shingles(sides, width)
         .groupBy("a", "b")
-        .agg(*sets)
+        .agg(_shingle_set(one).alias("one"), _shingle_set(other).alias("other"))
         .transform(with_columns_once, union=F.size(F.array_union("one", "other")))
         .withColumn("intersection", F.size("one") + F.size("other") - F.col("union"))
     )

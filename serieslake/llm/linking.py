@@ -24,6 +24,8 @@ TILE_SIDE = 512
 # Many more would make the code that Spark generates for the join too long for the JVM to compile.
 PARITY_WORDS = 24
 
+_TILE = ["bucket", "strays_strip", "crowd_strip"]
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -118,17 +120,20 @@ def _possible_links(members: DataFrame, jaccard: Jaccard, tile_side: int) -> Dat
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         strips = {name: F.ceil(F.col(name) / tile_side) for name in (own, other)}
         rows = rows.withColumn(f"{own}_strip", F.pmod(F.xxhash64("id"), strips[own]))
-        return rows.withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), strips[other] - 1)))
+        rows = rows.withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), strips[other] - 1)))
+        # Tiles are bounded already. Dealt out by hand, they are not split again on both sides.
+        return rows.repartition(*_TILE)
 
     strays = tiled(members.where("stray"), "strays", "crowd").alias("x")
     everyone = tiled(members, "crowd", "strays").alias("y")
     parities = [name for name in members.columns if name.startswith("parity_")]
     flipped = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in parities)
     differing = F.greatest(flipped, F.abs(F.col("x.size") - F.col("y.size")))
-    return (
-        strays.join(everyone.hint("merge"), ["bucket", "strays_strip", "crowd_strip"])
-        .where("x.component != y.component AND (x.id < y.id OR NOT y.stray)")
-        .where(jaccard.allows(differing, F.col("x.size") + F.col("y.size")))
-        .where("bucket = array_min(array_intersect(x.buckets, y.buckets))")
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    # Written as one condition, the tests run in this order: the cheapest first.
+    possible = (
+        F.expr("x.component != y.component AND (x.id < y.id OR NOT y.stray)")
+        & jaccard.allows(differing, F.col("x.size") + F.col("y.size"))
+        & F.expr("bucket = array_min(array_intersect(x.buckets, y.buckets))")
     )
+    pairs = strays.join(everyone.hint("merge"), _TILE).where(possible)
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))

@@ -13,7 +13,7 @@ BROADCAST_SETTING = "spark.serieslake.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
 _LEAST_PARTITION_BYTES = 2 << 20
-_LONG_STEP_SECONDS = 3
+_LONG_STEP_SECONDS = 1
 
 
 @dataclass(frozen=True)
