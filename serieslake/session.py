@@ -16,6 +16,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A merge runs dozens of small plans; repeated batches should find their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has hundreds of small folders: write them from several tasks, and list them in few.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Lets Spark remove checkpoints that are no longer used, which matters to long-lived streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
