@@ -1,27 +1,20 @@
-"""Repeated and nearly repeated lines, found by MinHash with DataFrame functions alone."""
+"""Repeated and nearly repeated lines, found by MinHash of their character shingles."""
 
-import random
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm import union_find
+from serieslake.llm import line_shingles, line_shingles_numpy, union_find
 from serieslake.llm.corpus import one_row_per_id, texts_of
-from serieslake.llm.linking import PARITY_WORDS, Candidates, Jaccard
+from serieslake.llm.linking import Candidates
 from serieslake.llm.staging import Staged, stage
 from serieslake.operators.relational import with_columns_once
 
 _PADDING = " \t\r\v\f"
 # Equal lines are told by this 128-bit digest.
 _DIGEST = ["digest_0", "digest_1"]
-# Shingles are cut from UTF-32, in which a character can be found without scanning to it.
-_CHAR_BYTES = 4
-# Shingles per exploded row. Several at a time share the cost of finding their line's aggregate.
-_HASHES = [f"hash_{step}" for step in range(16)]
-_VALUE_BITS = 52
-_LENDERS = 3
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -59,7 +52,12 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def repeated_lines(
-    texts: DataFrame, threshold: float = 0.8, width: int = 8, bands: int = 12, band_size: int = 4
+    texts: DataFrame,
+    threshold: float = 0.8,
+    width: int = 8,
+    bands: int = 12,
+    band_size: int = 4,
+    native: bool = True,
 ) -> Staged:
     """The ``removed`` line numbers of each ``doc_id`` that has any. Ids must be unique.
 
@@ -72,9 +70,14 @@ def repeated_lines(
     Equal lines are always found, and no link is false. A pair of similarity ``s`` is missed with a
     probability of about ``(1 - s ** band_size) ** bands``: by default 0.2% right at the threshold,
     and three in a million at 0.9.
+
+    If ``native``, only DataFrame functions run. Otherwise shingles are hashed in NumPy.
     """
     lines = _lines(texts)
-    signed = stage(_signatures(lines, width, bands, band_size)).rows
+    shingles = line_shingles if native else line_shingles_numpy
+    distinct = lines.groupBy(*_DIGEST).agg(F.count("*"), F.first("line"))
+    banded = shingles.bands_of(distinct.toDF(*_DIGEST, "copies", "text"), width, bands, band_size)
+    signed = stage(banded.withColumn("id", F.monotonically_increasing_id())).rows
     candidates = Candidates.of(signed)
 
     # Only lines that have a copy or a candidate partner are looked at again.
@@ -84,8 +87,7 @@ def repeated_lines(
     places = stage(found.select("id", "doc_id", "number", F.expr("if(fuzzy, line, NULL) AS text")))
     wording = places.rows.select("id", "text").dropna().distinct()
 
-    jaccard = Jaccard(threshold, partial(_overlaps, width=width), partial(_parities, width=width))
-    forest = candidates.components(stage(wording).rows, jaccard)
+    forest = candidates.components(stage(wording).rows, shingles.exact_jaccard(threshold, width))
     return stage(_all_but_first(union_find.find(places.rows, forest, component="id")))
 
 
@@ -100,87 +102,6 @@ def _lines(texts: DataFrame) -> DataFrame:
     return filled.withColumns({name: F.xxhash64(F.lit(name), line) for name in _DIGEST})
 
 
-def _signatures(lines: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
-    """Per distinct line: its digest, number of ``copies``, a new ``id`` and its ``bands``.
-
-    This is one-permutation MinHash. A shingle's hash picks its bin, and each bin keeps its least.
-    An empty bin borrows from the first of its lenders that is filled. A band that is still all
-    empty, as with very short lines, is left out.
-    """
-    bins = bands * band_size
-    distinct = lines.groupBy(*_DIGEST).agg(F.count("*"), F.first("line"))
-    hashed = _hash_shingles(distinct.toDF(*_DIGEST, "copies", "text"), width)
-    # The bin goes above the value's bits. Flipping a bin's number there puts its members first.
-    binned = {name: F.shiftrightunsigned(name, 64 - _VALUE_BITS) * bins for name in _HASHES}
-    occupied = F.expr(" | ".join(f"(1L << int({name} >> {_VALUE_BITS}))" for name in _HASHES))
-
-    def least_in(number: int) -> Column:
-        flipped = ", ".join(f"{name} ^ {number << _VALUE_BITS}L" for name in _HASHES)
-        return F.expr(f"min(if((occupied & (1L << {number})) = 0, NULL, least({flipped})))")
-
-    names, lenders = [f"bin_{number}" for number in range(bins)], random.Random(0)
-    minima = (least_in(number).alias(name) for number, name in enumerate(names))
-    filled = [F.coalesce(name, *lenders.choices(names, k=_LENDERS)) for name in names]
-    buckets = (F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands))
-    empty = F.array(*(F.xxhash64(F.lit(band)) for band in range(bands)))
-    return (
-        hashed.withColumns(binned)
-        .withColumn("occupied", occupied)
-        .groupBy(*_DIGEST, "copies")
-        .agg(*minima)
-        .select(*_DIGEST, "copies", F.array_except(F.array(*buckets), empty).alias("bands"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-
-
-def _hash_shingles(lines: DataFrame, width: int) -> DataFrame:
-    """In place of ``text``, as many rows of ``_HASHES`` as its shingles need.
-
-    The last row is filled up with the last shingle. A lambda over each line's positions would be
-    shorter to write, but Spark interprets lambdas, at six times the cost of this generated code.
-    """
-    size, stride = width * _CHAR_BYTES, len(_HASHES) * _CHAR_BYTES
-    hashes = (
-        f"xxhash64(substring(chars, least(start + {step * _CHAR_BYTES}, last), {size})) AS {name}"
-        for step, name in enumerate(_HASHES)
-    )
-    return (
-        lines.withColumn("chars", F.encode("text", "UTF-32"))
-        .withColumn("last", F.greatest(F.length("chars") - size + 1, F.lit(1)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
-        .selectExpr(*lines.drop("text").columns, *hashes)
-    )
-
-
-def _shingle_set(hashes: Column) -> Column:
-    """Aggregate: the distinct elements of arrays of hashes."""
-    return F.array_distinct(F.flatten(F.collect_list(hashes)))
-
-
-def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
-    sides = pairs.select("a", "b", F.posexplode(F.array("text_a", "text_b")).alias("side", "text"))
-    one, other = (F.when(F.col("side") == side, F.array(*_HASHES)) for side in (0, 1))
-    return (
-        _hash_shingles(sides, width)
-        .groupBy("a", "b")
-        .agg(_shingle_set(one).alias("one"), _shingle_set(other).alias("other"))
-        .transform(with_columns_once, union=F.size(F.array_union("one", "other")))
-        .withColumn("intersection", F.size("one") + F.size("other") - F.col("union"))
-    )
-
-
-def _parities(texts: DataFrame, width: int) -> DataFrame:
-    hashed = _hash_shingles(texts.repartition("id"), width)
-    sets = hashed.groupBy("id").agg(_shingle_set(F.array(*_HASHES)).alias("hashes"))
-    words = (
-        sets.select("id", F.explode("hashes").alias("hash"))
-        .groupBy("id", F.expr(f"pmod(hash >> 6, {PARITY_WORDS}) AS word"))
-        .agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(hash & 63)) AS bits"))
-    )
-    parities = (f"bit_or(if(word = {n}, bits, 0L)) AS parity_{n}" for n in range(PARITY_WORDS))
-    return words.groupBy("id").agg(F.sum("size").alias("size"), *map(F.expr, parities))
-
-
 def _all_but_first(places: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their ``component``."""
     place = F.struct("doc_id", "number")

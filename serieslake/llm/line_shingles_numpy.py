@@ -1,0 +1,37 @@
+"""The functions of ``line_shingles`` in NumPy, which needs less CPU but Python in the tasks."""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from serieslake.llm import sketches
+from serieslake.llm.arrays import bounds_of, mix
+from serieslake.llm.batches import map_slices
+from serieslake.llm.linking import Jaccard
+
+# Every byte becomes several 64-bit numbers, which should still fit the CPU's cache.
+_SLICE_BYTES = 1 << 17
+
+
+def bands_of(lines: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
+    """In place of ``text``, its ``bands``."""
+    keys = lines.drop("text").schema.toNullable()
+
+    def compute(batch: pa.RecordBatch) -> list:
+        buckets = sketches.band_buckets(_shingles(batch["text"], width), bands, band_size)
+        return [*batch.select(keys.names).columns, buckets]
+
+    return map_slices(lines, compute, f"{keys.toDDL()}, bands array<long>", _SLICE_BYTES)
+
+
+def exact_jaccard(threshold: float, width: int) -> Jaccard:
+    """Compares lines by the full sets of their shingles."""
+    return sketches.exact_jaccard(threshold, partial(_shingles, width=width))
+
+
+def _shingles(column: pa.Array, width: int) -> sketches.Sets:
+    lines = [line.decode(errors="replace") for line in column.cast(pa.binary()).to_pylist()]
+    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    return sketches.shingles(mix(characters), bounds_of([*map(len, lines)]), width)

@@ -1,44 +1,20 @@
 """Near-duplicate documents, by fast similarity sketching, banding and exact verification."""
 
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm import union_find
-from serieslake.llm.arrays import (
-    SpanHasher,
-    bounds_of,
-    mix,
-    owners_of,
-    ranges,
-    run_starts,
-    sums_between,
-)
-from serieslake.llm.batches import Texts, list_column, map_slices
+from serieslake.llm import sketches, union_find
+from serieslake.llm.arrays import mix, sums_between
+from serieslake.llm.batches import Texts, map_slices
 from serieslake.llm.corpus import one_row_per_id, texts_of
-from serieslake.llm.linking import PARITY_WORDS, Candidates, Jaccard
+from serieslake.llm.linking import Candidates
 from serieslake.llm.staging import stage
 from serieslake.llm.words import NON_SPACE, Words
 
-EMPTY_BIN = np.uint64(2**64 - 1)
-_VALUE_BITS = np.uint64(48)
-
-
-class Sets(NamedTuple):
-    """Sets of hashes laid end to end, each in ascending order."""
-
-    hashes: np.ndarray
-    bounds: np.ndarray
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.bounds)
-
 
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, bands: int = 48, band_size: int = 5
@@ -68,80 +44,20 @@ def near_duplicates(
 
     candidates = Candidates.of(folded.where("id = doc_id AND n_shingles > 0"))
     wanted = texts.toDF("id", "text").join(candidates.ids.lookup, "id", "left_semi")
-    jaccard = Jaccard(threshold, partial(_overlaps, width=width), partial(_parities, width=width))
+    jaccard = sketches.exact_jaccard(threshold, partial(word_shingles, width=width))
     forest = candidates.components(stage(wanted).rows, jaccard)
     return union_find.find(folded, forest, component_id="id").select(
         "doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id").alias("kept")
     )
 
 
-def shingle_sets(column: pa.Array, width: int) -> Sets:
-    """The 64-bit hashes of the distinct word shingles of each text."""
+def word_shingles(column: pa.Array, width: int) -> sketches.Sets:
     words = Words.of(Texts.of(column).ascii_lower(), NON_SPACE)
-    spans = np.minimum(words.counts, width)
-    counts = np.where(spans > 0, words.counts - spans + 1, 0)
-    starts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-    hashes = SpanHasher(words.hashes())(starts, starts + np.repeat(spans, counts))
-    for start, end in pairwise(bounds.tolist()):
-        hashes[start:end].sort()
-    distinct = run_starts(hashes, owners_of(counts))
-    return Sets(hashes[distinct], np.searchsorted(distinct, bounds))
-
-
-def similarity_sketches(sets: Sets, bins: int) -> np.ndarray:
-    """One row of ``bins`` values per set (Dahlgaard, Knudsen and Thorup, 2017).
-
-    In each round every element is hashed to a bin and a value. A bin keeps its least value, and
-    earlier rounds beat later ones, so a set is finished as soon as all its bins are filled: after
-    about ``size + bins * log(bins)`` hashes. From round ``bins`` on, round ``bins + i`` sends all
-    elements to bin ``i``, which leaves no bin of a non-empty set empty. Two sketches agree in each
-    bin with the probability of their Jaccard similarity, and the count obeys Chernoff bounds.
-    """
-    sizes = sets.sizes
-    sketches = np.full((len(sizes), bins), EMPTY_BIN)
-    unfinished, done = np.flatnonzero(sizes), 0
-    while len(unfinished):
-        # Rounds beyond those needed change nothing, so they are taken in doubling batches.
-        rounds = np.arange(done, min(2 * done + 1, 2 * bins), dtype=np.uint64)[:, None]
-        elements = sets.hashes[ranges(sets.bounds[unfinished], sizes[unfinished])]
-        draws = mix(elements ^ mix(rounds))
-        hashed_bins = (draws & np.uint64(2**32 - 1)) * np.uint64(bins) >> np.uint64(32)
-        targets = np.where(rounds < bins, hashed_bins, rounds % bins).view(np.int64)
-        cells = np.repeat(unfinished * bins, sizes[unfinished]) + targets
-        values = rounds << _VALUE_BITS | draws >> np.uint64(64) - _VALUE_BITS
-        np.minimum.at(sketches.ravel(), cells.ravel(), values.ravel())
-        unfinished = unfinished[(sketches[unfinished] == EMPTY_BIN).any(axis=1)]
-        done += len(rounds)
-    return sketches
+    return sketches.shingles(words.hashes(), words.bounds, width)
 
 
 def _signatures(batch: pa.RecordBatch, width: int, bands: int, band_size: int) -> list:
-    sets = shingle_sets(batch["text"], width)
-    bins = bands * band_size
-    placed = mix(similarity_sketches(sets, bins) ^ mix(np.arange(bins)))
-    buckets = placed.reshape(-1, band_size).sum(axis=1).view(np.int64)
-    digests = (sums_between(h, sets.bounds).view(np.int64) for h in (sets.hashes, mix(sets.hashes)))
-    banded = list_column(buckets, np.arange(len(batch) + 1) * bands)
-    return [batch["doc_id"], sets.sizes, *digests, banded]
-
-
-def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
-    def compute(batch: pa.RecordBatch) -> list:
-        one, other = (shingle_sets(batch[name], width) for name in ("text_a", "text_b"))
-        apart = (np.split(sets.hashes, sets.bounds[1:-1]) for sets in (one, other))
-        shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*apart)])
-        return [batch["a"], batch["b"], shared, one.sizes + other.sizes - shared]
-
-    return map_slices(pairs, compute, "a long, b long, intersection long, union long")
-
-
-def _parities(texts: DataFrame, width: int) -> DataFrame:
-    def compute(batch: pa.RecordBatch) -> list:
-        sets = shingle_sets(batch["text"], width)
-        word, bit = np.divmod((sets.hashes % (64 * PARITY_WORDS)).view(np.int64), 64)
-        parities = np.zeros((PARITY_WORDS, len(batch)), np.int64)
-        np.bitwise_xor.at(parities.ravel(), word * len(batch) + owners_of(sets.sizes), 1 << bit)
-        return [batch["id"], sets.sizes, *parities]
-
-    names = ["id", "size", *(f"parity_{word}" for word in range(PARITY_WORDS))]
-    return map_slices(texts, compute, ", ".join(f"{name} long" for name in names))
+    sets = word_shingles(batch["text"], width).distinct()
+    halves = mix(sets.hashes), mix(~sets.hashes)
+    digests = (sums_between(half, sets.bounds).view(np.int64) for half in halves)
+    return [batch["doc_id"], sets.sizes, *digests, sketches.band_buckets(sets, bands, band_size)]

@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+import pytest
+
 from serieslake.llm import staging
 from serieslake.llm.line_duplicates import dedup_lines, drop_repeated_lines
 from tests.comparison import plan_of
@@ -30,18 +32,20 @@ def test_families_of_lines_equal_brute_force_and_no_python_runs(spark, no_broadc
     )
 
 
-def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark, native):
     chance, texts = random.Random(0), {}
     for pair in range(3000):
         shingles = (5, 25, 400)[pair % 3]
         line = "".join(chance.choices(string.ascii_letters, k=shingles + 7))
         texts[pair] = f"{line}\n{line[: -shingles // 5]}"
-    found = dedup_lines(documents(spark, texts)).where("removed = array(1)")
+    found = dedup_lines(documents(spark, texts), native=native).where("removed = array(1)")
     per_length = tuples(found.groupBy(found.doc_id % 3).count(), "count")
     assert len(per_length) == 3 and all(count >= 990 for (count,) in per_length)
 
 
-def test_ties_padding_and_odd_rows(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_ties_padding_and_odd_rows(spark, native):
     long = prose("long", 30_000)
     rows = [
         (1, "abcdefghijkl\nhi\n\nhi\n  \nHi"),
@@ -54,7 +58,7 @@ def test_ties_padding_and_odd_rows(spark):
         (7, f"{long} more\nlast"),
         (None, "hi"),
     ]
-    assert tuples(dedup_lines(documents(spark, rows))) == [
+    assert tuples(dedup_lines(documents(spark, rows), native=native)) == [
         (1, 6, [3], "abcdefghijkl\nhi\n\n  \nHi"),
         (2, 3, [0, 2], "abcdefghi"),
         (3, 2, [1], "ñ😀ñ€ñ😀ñ€a😀bc"),

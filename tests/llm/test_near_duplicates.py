@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from serieslake.llm import near_duplicates as near
+from serieslake.llm import sketches
 from serieslake.llm.arrays import bounds_of, mix
 from serieslake.llm.linking import Candidates, Jaccard
+from serieslake.llm.sketches import Sets, similarity_sketches
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, prose
 from tests.rows import tuples
@@ -32,12 +34,13 @@ def test_components_equal_brute_force(spark, no_broadcasts):
 
 def test_one_bucket_of_everything_gives_exact_components_without_comparing_all_pairs(spark):
     texts, compared = documents(spark, families()).select(F.col("doc_id").alias("id"), "text"), []
+    exact = sketches.exact_jaccard(0.75, partial(near.word_shingles, width=5))
 
     def counted_overlaps(pairs):
         compared.append(pairs.count())
-        return near._overlaps(pairs, width=5)
+        return exact.overlaps(pairs)
 
-    jaccard = Jaccard(0.75, counted_overlaps, partial(near._parities, width=5))
+    jaccard = Jaccard(0.75, counted_overlaps, exact.parities)
     candidates = Candidates.of(texts.withColumn("bands", F.array(F.lit(0))))
     expected = brute_force.near_duplicates(families())
     forest = candidates.components(texts, jaccard, tile_side=16)
@@ -78,10 +81,10 @@ def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(union):
     trials, bins = 300, 240
     elements = mix(np.arange(trials * union)).reshape(trials, union)
     one, other = (
-        near.similarity_sketches(near.Sets(part.ravel(), bounds_of([part.shape[1]] * trials)), bins)
+        similarity_sketches(Sets(part.ravel(), bounds_of([part.shape[1]] * trials)), bins)
         for part in (elements, elements[:, : union * 3 // 4])
     )
-    assert (one != near.EMPTY_BIN).all() and (other != near.EMPTY_BIN).all()
+    assert (one != sketches.EMPTY_BIN).all() and (other != sketches.EMPTY_BIN).all()
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.75, abs=0.006)
     assert estimates.std() < 1.1 * (0.75 * 0.25 / bins) ** 0.5
@@ -90,8 +93,8 @@ def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(union):
 
 def test_a_sketch_does_not_depend_on_the_texts_beside_it():
     texts = ["one", prose(1, 30), "", prose(2, 3000)]
-    together = near.similarity_sketches(near.shingle_sets(pa.array(texts), 5), 64)
+    together = similarity_sketches(near.word_shingles(pa.array(texts), 5), 64)
     for text, sketch in zip(texts, together):
         assert (
-            near.similarity_sketches(near.shingle_sets(pa.array([text]), 5), 64) == sketch
+            similarity_sketches(near.word_shingles(pa.array([text]), 5), 64) == sketch
         ).all()

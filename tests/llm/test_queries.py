@@ -32,6 +32,12 @@ def test_query_equals_its_sql(spark, sample_dir, query, sql):
     assert_same_tables(query(spark, sample_dir).select(expected.column_names).toArrow(), expected)
 
 
+def test_line_removal_equals_brute_force(spark, sample_dir):
+    texts = dict(tuples(DOCUMENTS.read(spark, sample_dir), "doc_id", "text"))
+    cleaned = dict(tuples(queries.line_dedup(spark, sample_dir), "doc_id", "text"))
+    assert cleaned == brute_force.deduplicated_lines(texts)
+
+
 def test_toxicity_of_held_out_documents(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scores.join(LABELS.read(spark, large_dir), "doc_id")
