@@ -33,6 +33,9 @@ _SENTENCE_ENDS = byte_class(b".!?\n")
 _STEM_BYTES = (4, 6, 8)
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# Toxic documents must have a feature this many times as often. Common words that lean only slightly
+# would make up nearly all of the gathered sample.
+_LEAST_LIFT = 2
 _SCREENING_BYTES = 2 << 20
 _UNTRAINED = NoisyOr(np.zeros(0), -np.inf)
 
@@ -185,7 +188,8 @@ def _screen(examples: DataFrame, sampled: np.ndarray, limit: int) -> np.ndarray:
     all_clean, all_toxic = map(F.lit, sampled.tolist())
     apart = _log_likelihood(clean, toxic) + _log_likelihood(all_clean - clean, all_toxic - toxic)
     statistic = 2 * (apart - _log_likelihood(all_clean, all_toxic))
-    evidence = F.when(toxic * all_clean > clean * all_toxic, statistic).alias("evidence")
+    lifted = toxic * all_clean > _LEAST_LIFT * clean * all_toxic
+    evidence = F.when(lifted, statistic).alias("evidence")
     telling = counts.groupBy("feature").agg(evidence).where(F.col("evidence") >= _SIGNIFICANT)
     best = telling.orderBy(F.desc("evidence"), "feature").limit(limit)
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
