@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm import line_shingles, line_shingles_numpy, union_find
+from serieslake.llm import line_shingles, union_find
 from serieslake.llm.corpus import one_row_per_id, texts_of
 from serieslake.llm.linking import Candidates
 from serieslake.llm.staging import Staged, stage
@@ -52,12 +52,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def repeated_lines(
-    texts: DataFrame,
-    threshold: float = 0.8,
-    width: int = 8,
-    bands: int = 12,
-    band_size: int = 4,
-    native: bool = True,
+    texts: DataFrame, threshold: float = 0.8, width: int = 8, bands: int = 12, band_size: int = 4
 ) -> Staged:
     """The ``removed`` line numbers of each ``doc_id`` that has any. Ids must be unique.
 
@@ -69,14 +64,15 @@ def repeated_lines(
 
     Equal lines are always found, and no link is false. A pair of similarity ``s`` is missed with a
     probability of about ``(1 - s ** band_size) ** bands``: by default 0.2% right at the threshold,
-    and three in a million at 0.9.
+    and three in a million at 0.9. Short lines fill few bins, and up to 1% are missed at the
+    threshold.
 
-    If ``native``, only DataFrame functions run. Otherwise shingles are hashed in NumPy.
+    Only DataFrame functions run; no Python is started on the executors.
     """
     lines = _lines(texts)
-    shingles = line_shingles if native else line_shingles_numpy
     distinct = lines.groupBy(*_DIGEST).agg(F.count("*"), F.first("line"))
-    banded = shingles.bands_of(distinct.toDF(*_DIGEST, "copies", "text"), width, bands, band_size)
+    distinct = distinct.toDF(*_DIGEST, "copies", "text")
+    banded = line_shingles.bands_of(distinct, width, bands, band_size)
     signed = stage(banded.withColumn("id", F.monotonically_increasing_id())).rows
     candidates = Candidates.of(signed)
 
@@ -87,7 +83,8 @@ def repeated_lines(
     places = stage(found.select("id", "doc_id", "number", F.expr("if(fuzzy, line, NULL) AS text")))
     wording = places.rows.select("id", "text").dropna().distinct()
 
-    forest = candidates.components(stage(wording).rows, shingles.exact_jaccard(threshold, width))
+    jaccard = line_shingles.exact_jaccard(threshold, width)
+    forest = candidates.components(stage(wording).rows, jaccard)
     return stage(_all_but_first(union_find.find(places.rows, forest, component="id")))
 
 
