@@ -93,6 +93,16 @@ def test_a_snapshot_may_break_several_rules(ask):
     ]
 
 
+def test_only_disagreement_on_the_newest_run_date_contests_a_value(ask):
+    rows = [
+        served(1, "02-01", {"01-01": 1, "01-02": 9, "01-03": 3}),
+        served(2, "02-01", {"01-01": 2, "01-02": 4, "01-03": "3.0"}),
+        served(3, "02-02", {"01-01": 5}),
+    ]
+    contested = ask(quality.contested_observations, snapshots=rows)
+    assert contested == [("a", "2024-01-02", "2024-02-01", 4, 4, 9)]
+
+
 def test_a_revision_that_was_undone_does_not_count(ask):
     rows = [
         served(1, "02-01", {"01-01": 1, "01-02": 5, "01-03": 2}),
