@@ -29,14 +29,14 @@ def merge_observations(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .when(new["value"] == old["value"], "confirmed")
         .otherwise("updated")
     )
-    verdict = ["action", "old_value", "differs"]
+    findings = ["action", "old_value", "differs"]
     return (
         stored.select(*OBSERVATION_KEY, version.alias("old"))
         .join(winners.select(*OBSERVATION_KEY, version.alias("new")), OBSERVATION_KEY, "full")
         .withColumns({"action": action, "old_value": old["value"]})
         .withColumn("row", F.when(F.col("action") == "kept", old).otherwise(new))
         .withColumn("differs", ~F.col("row").eqNullSafe(old))
-        .select(*OBSERVATION_KEY, "row.origin.*", "row.source", "row.value", *verdict)
+        .select(*OBSERVATION_KEY, "row.origin.*", "row.source", "row.value", *findings)
     )
 
 

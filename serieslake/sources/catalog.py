@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +37,10 @@ class PublishError(RuntimeError):
     """A layer cannot be seen under its table name."""
 
 
-def register_views(**layers: DataFrame) -> None:
-    """Offer each DataFrame to this session's SQL under its keyword."""
+def register_views(column_names: Mapping[str, str] | None = None, **layers: DataFrame) -> None:
+    """Offer each DataFrame to this session's SQL under its keyword, with columns renamed."""
     for name, rows in layers.items():
-        rows.createOrReplaceTempView(name)
+        rows.withColumnsRenamed(dict(column_names or {})).createOrReplaceTempView(name)
 
 
 def register_lake_views(lake: Lake, portuguese: bool = False) -> None:
