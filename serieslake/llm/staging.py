@@ -1,9 +1,11 @@
 """Intermediate tables that survive the loss of executors and know their own size."""
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +54,22 @@ def stage(rows: DataFrame) -> Staged:
     return Staged(stored.coalesce(2 + size // _LEAST_PARTITION_BYTES), count, size)
 
 
+@contextmanager
+def broadcasts_up_to(spark: SparkSession, size: int) -> Iterator[None]:
+    """Use another limit for the joins that are built within, unless the session has set its own.
+
+    As a hash table, and while it is built, a broadcast takes several times its measured size.
+    """
+    if spark.conf.get(BROADCAST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BROADCAST_SETTING, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+
+
 def _width(value: Column, kind: T.DataType) -> Column:
     """The bytes that Spark's row format takes for a value."""
     slot = F.lit(_SLOT_BYTES).cast("long")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from serieslake.llm import union_find
 from serieslake.llm.batches import Texts, slices
 from serieslake.llm.corpus import one_row_per_id
-from serieslake.llm.staging import BROADCAST_SETTING, stage
+from serieslake.llm.staging import BROADCAST_SETTING, broadcasts_up_to, stage
 from serieslake.llm.words import NON_SPACE, Words
 from tests.comparison import plan_of
 from tests.llm import brute_force
@@ -27,6 +27,13 @@ def test_a_table_is_broadcast_only_up_to_its_measured_size(spark, set_conf):
         assert join in plan_of(spark.range(10**9).join(staged.lookup, "id"))
 
 
+def test_a_job_can_lower_the_limit_for_a_while(spark):
+    staged, large = stage(spark.range(100)), spark.range(10**9)
+    with broadcasts_up_to(spark, 0):
+        assert "SortMergeJoin" in plan_of(large.join(staged.lookup, "id"))
+    assert "BroadcastHashJoin" in plan_of(large.join(staged.lookup, "id"))
+
+
 def test_rows_that_share_an_id_become_one_and_rows_without_an_id_go(spark):
     rows = [(1, "b"), (1, "b"), (1, "a"), (1, None), (None, "c"), (2, None), (3, None), (3, None)]
     docs = documents(spark, rows)
