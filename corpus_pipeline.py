@@ -16,9 +16,13 @@ from serieslake.llm.decontamination import find_leaks, with_long_lines
 from serieslake.llm.line_duplicates import drop_repeated_lines
 from serieslake.llm.near_duplicates import near_duplicates
 from serieslake.llm.piece_model import read_model
+from serieslake.llm.staging import broadcasts_up_to
 from serieslake.llm.toxicity import fit_toxicity, score_toxicity
 from serieslake.session import build_session, scratch_path
 
+# Line removal builds many lookups, in a session that holds the other stages' code and models too.
+_LINE_BROADCAST_BYTES = 4 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model of the table ``labels`` finds toxic."""
@@ -29,7 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each family of similar lines. A document that loses all its lines goes."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    with broadcasts_up_to(spark, _LINE_BROADCAST_BYTES):
+        return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
