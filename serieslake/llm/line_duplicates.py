@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from serieslake.llm import line_shingles, union_find
 from serieslake.llm.corpus import one_row_per_id, texts_of
 from serieslake.llm.linking import Candidates
-from serieslake.llm.staging import Staged, stage
+from serieslake.llm.staging import Staged, broadcasts_up_to, stage
 from serieslake.operators.relational import with_columns_once
 
 _PADDING = " \t\r\v\f"
 # Equal lines are told by this 128-bit digest.
 _DIGEST = ["digest_0", "digest_1"]
+# Joins among the suspects are cheap to shuffle, and not worth the memory of large broadcasts.
+_MINOR_BROADCAST_BYTES = 4 << 20
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -84,8 +86,9 @@ def repeated_lines(
     wording = places.rows.select("id", "text").dropna().distinct()
 
     jaccard = line_shingles.exact_jaccard(threshold, width)
-    forest = candidates.components(stage(wording).rows, jaccard)
-    return stage(_all_but_first(union_find.find(places.rows, forest, component="id")))
+    with broadcasts_up_to(texts.sparkSession, _MINOR_BROADCAST_BYTES):
+        forest = candidates.components(stage(wording).rows, jaccard)
+        return stage(_all_but_first(union_find.find(places.rows, forest, component="id")))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
