@@ -1,7 +1,7 @@
 """Intermediate tables that survive the loss of executors and know their own size."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serieslake.session import checkpoint, release_unused
+from serieslake.session import checkpoint, release_unused, scratch_path
 
 BROADCAST_SETTING = "spark.serieslake.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
@@ -20,7 +20,7 @@ _LONG_STEP_SECONDS = 1
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpoint in the shared folder, with its number of rows and their bytes in memory."""
+    """A table in the shared folder, with its number of rows and their bytes in memory."""
 
     rows: DataFrame
     count: int
@@ -43,10 +43,30 @@ def stage(rows: DataFrame) -> Staged:
     A small result of a large step is read back by few tasks. After a long step, the shuffle files
     and broadcasts that the checkpoint has made needless are released.
     """
+    return _stage(rows, checkpoint)
+
+
+def stage_afresh(rows: DataFrame) -> Staged:
+    """As ``stage``, but through Parquet files. This is the one to use in a loop.
+
+    A checkpoint inherits the size that Spark estimated for its plan, and a join's estimate is the
+    product of its sides'. Joining checkpoints over and over thus doubles the digits of that number
+    each time, until it fills the heap. Files are estimated by their own size.
+    """
+    return _stage(rows, _through_parquet)
+
+
+def _through_parquet(rows: DataFrame) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _stage(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Staged:
     widths = (_width(F.col(field.name), field.dataType) for field in rows.schema)
     total = F.coalesce(F.sum(sum(widths, F.lit(_SLOT_BYTES).cast("long"))), F.lit(0))
     measured, began = Observation(), time.monotonic()
-    stored = checkpoint(rows.observe(measured, F.count("*").alias("count"), total.alias("size")))
+    stored = store(rows.observe(measured, F.count("*").alias("count"), total.alias("size")))
     count, size = measured.get["count"], measured.get["size"]
     if time.monotonic() - began > _LONG_STEP_SECONDS:
         release_unused(rows.sparkSession)

@@ -7,7 +7,7 @@ its set. Roots and lone ids have no row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.staging import Staged, stage
+from serieslake.llm.staging import Staged, stage_afresh
 
 _LINKS_PER_TASK = 500_000
 
@@ -28,22 +28,22 @@ def union(links: DataFrame, forest: Staged | None = None) -> Staged:
     the links move up to the new roots. Two rounds at least halve the sets that still have links.
     Only minima are aggregated, so no task ever holds the members of a set.
     """
-    pending = stage(_between_roots(find(links, forest, a="a", b="b") if forest else links))
+    pending = stage_afresh(_between_roots(find(links, forest, a="a", b="b") if forest else links))
     forest = forest or Staged(pending.rows.limit(0), 0, 0)
     while pending.count:
         tasks = 1 + (pending.count + forest.count) // _LINKS_PER_TASK
         edges = pending.rows.coalesce(tasks)
         least_neighbours = edges.groupBy("id").agg(F.min("root").alias("root"))
-        hooks = _compress(stage(least_neighbours.coalesce(tasks)))
+        hooks = _compress(stage_afresh(least_neighbours.coalesce(tasks)))
         if forest.count:
             moved = find(forest.rows, hooks, root="root").select("id", "root")
-            forest = stage(moved.union(hooks.rows).coalesce(tasks))
+            forest = stage_afresh(moved.union(hooks.rows).coalesce(tasks))
         else:
             forest = hooks
         if hooks.count == pending.count:
             break
         remaining = find(edges.toDF("a", "b"), hooks, a="a", b="b")
-        pending = stage(_between_roots(remaining).coalesce(tasks))
+        pending = stage_afresh(_between_roots(remaining).coalesce(tasks))
     return forest
 
 
@@ -56,5 +56,5 @@ def _between_roots(links: DataFrame) -> DataFrame:
 def _compress(pointers: Staged) -> Staged:
     """Point ids at their grandparents until all point at roots. Each pass halves the paths."""
     while not pointers.rows.join(pointers.lookup.toDF("root", "above"), "root").isEmpty():
-        pointers = stage(find(pointers.rows, pointers, root="root").select("id", "root"))
+        pointers = stage_afresh(find(pointers.rows, pointers, root="root").select("id", "root"))
     return pointers

@@ -29,6 +29,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def estimate_bits(rows: DataFrame) -> int:
+    """The length in bits of the number that Spark takes for the size of ``rows``."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, types and rows, in any order of rows."""
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))

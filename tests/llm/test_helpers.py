@@ -13,7 +13,7 @@ from serieslake.llm.batches import Texts, slices
 from serieslake.llm.corpus import one_row_per_id
 from serieslake.llm.staging import BROADCAST_SETTING, broadcasts_up_to, stage
 from serieslake.llm.words import NON_SPACE, Words
-from tests.comparison import plan_of
+from tests.comparison import estimate_bits, plan_of
 from tests.llm import brute_force
 from tests.llm.samples import documents
 from tests.rows import tuples
@@ -70,3 +70,9 @@ def test_union_find_in_two_steps_equals_brute_force(spark, shape):
         forest = union_find.union(spark.createDataFrame(table), forest)
     roots = brute_force.components(links, nodes)
     assert tuples(forest.rows) == [(node, root) for node, root in roots.items() if node != root]
+
+
+def test_the_estimated_size_of_a_forest_does_not_compound_over_its_passes(spark):
+    forest = union_find.union(spark.range(32).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(forest.rows) == [(node, 0) for node in range(1, 33)]
+    assert estimate_bits(forest.rows) < 20
