@@ -6,7 +6,7 @@ import string
 
 from serieslake.llm import staging
 from serieslake.llm.line_duplicates import dedup_lines, drop_repeated_lines
-from tests.comparison import plan_of
+from tests.comparison import estimate_bits, plan_of
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, prose
 from tests.rows import tuples
@@ -41,6 +41,14 @@ def test_nearly_all_pairs_right_at_the_threshold_are_found_at_any_length(spark):
     assert len(per_length) == 3 and all(count >= 990 for (count,) in per_length)
 
 
+def test_a_chain_of_similar_lines_keeps_one_and_leaves_a_plan_of_modest_size(spark):
+    letters = "".join(random.Random(0).choices(string.ascii_letters, k=600))
+    texts = {n: letters[12 * n : 12 * n + 200] for n in range(32)}
+    result = dedup_lines(documents(spark, texts))
+    assert tuples(result.where("text != ''"), "doc_id") == [(0,)]
+    assert estimate_bits(result) < 2000
+
+
 def test_ties_padding_and_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [
