@@ -36,8 +36,8 @@ class KneserNey:
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         """From distinct n-grams of the highest order, one at least, and their counts.
 
-        Counts are scaled so that the rarest is 1. A table whose rare n-grams were pruned then
-        leaves room for unseen ones, as a smaller corpus would.
+        Counts are scaled so that the rarest is 1. A corpus whose texts are all repeated then
+        leaves room for unseen n-grams, as a smaller corpus would.
         """
         counts = counts // counts.min()
         self._levels: list[tuple[HashedValues, HashedValues]] = []

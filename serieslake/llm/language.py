@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.llm.arrays import bounds_of, sums_between
-from serieslake.llm.batches import Texts, map_slices
+from serieslake.llm.batches import Texts, list_column, map_slices
 from serieslake.llm.corpus import texts_of
 from serieslake.llm.kneser_ney import CHAR_BITS, ORDER, KneserNey
+from serieslake.llm.kneser_ney_tables import KneserNeyTables
 from serieslake.llm.staging import stage
 
 UNDETERMINED = "und"
@@ -28,6 +29,50 @@ _LEAST_CALIBRATION_TEXTS = 20
 _COUNTS = "lang string, gram long, n long, n_spare long"
 
 
+class StoredModels:
+    """Models that stay in tables. Tasks hold the bits of frequent n-grams; the rest are joined."""
+
+    def __init__(self, counts: DataFrame, max_ngrams: int):
+        self._tables = KneserNeyTables(counts)
+        self.names = self._tables.names
+        frequent = _most_frequent(counts, max_ngrams // len(self.names))
+        self._held = self._tables.bits(frequent).toArrow()
+
+    def __iter__(self):
+        return iter(self.names)
+
+    def measure(self, texts: DataFrame, key: str) -> DataFrame:
+        """Per row: its column ``key``, ``has_letter``, ``length`` and ``bits`` under each model."""
+        held, languages = self._held["gram"].combine_chunks(), len(self.names)
+        # A last row of zeros stands for the n-grams that are not held.
+        table = np.append(pc.list_flatten(self._held["bits"]).to_numpy(), np.zeros(languages))
+        table = table.reshape(-1, languages)
+
+        def compute(batch: pa.RecordBatch) -> list:
+            grams = _Grams(batch["text"])
+            distinct, bounds = grams.distinct.view(np.int64), bounds_of(grams.counts)
+            slots = pc.index_in(distinct, held).fill_null(len(held)).to_numpy()[grams.indices]
+            sums = np.array([sums_between(own[slots], bounds) for own in table.T])
+            bits = list_column(sums.T.ravel(), np.arange(len(batch) + 1) * languages)
+            is_rare = slots == len(held)
+            rare = list_column(distinct[grams.indices[is_rare]], bounds_of(is_rare)[bounds])
+            return [batch[key], grams.has_letter, grams.counts, bits, rare]
+
+        columns = "has_letter boolean, length long, bits array<double>, rare array<long>"
+        schema = f"{key} {dict(texts.dtypes)[key]}, {columns}"
+        partly = map_slices(texts.select(key, "text"), compute, schema, _SLICE_BYTES)
+        partly = stage(partly.withColumn("row", F.monotonically_increasing_id())).rows
+        rare = partly.select("row", F.explode("rare").alias("gram"))
+        sums = F.array(*(F.sum(F.col("bits")[number]) for number in range(languages))).alias("rest")
+        rests = rare.join(stage(self._tables.bits(rare)).lookup, "gram").groupBy("row").agg(sums)
+        bits = F.coalesce(F.zip_with("bits", "rest", lambda one, other: one + other), "bits")
+        whole = partly.join(stage(rests).lookup, "row", "left")
+        return whole.select(key, "has_letter", "length", bits.alias("bits"))
+
+
+Models = dict[str, KneserNey] | StoredModels
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A character model for each language, and what it takes for a text to be rejected.
@@ -36,7 +81,7 @@ class LanguageModel:
     ``_excess`` over those that its own texts are allowed.
     """
 
-    models: dict[str, KneserNey]
+    models: Models
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
 
 
@@ -45,8 +90,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
 
-    Spark counts the n-grams of all rows. To bound its size, the model holds ``max_ngrams`` of them
-    at most, the most frequent of each language in equal shares; the others back off.
+    Spark counts the n-grams of all rows, and the model has every one of them. ``max_ngrams`` only
+    bounds how many are held in memory: a larger model stays in tables, and gives the same results.
 
     Rejection is calibrated on a tenth of the texts, under models of the other nine tenths, so that
     it strikes about ``rejection_rate`` of a language's own texts. A language with too few texts for
@@ -58,10 +103,16 @@ def fit_languages(
     examples = labelled.withColumn("spare", spare)
     counted = map_slices(examples, _count, _COUNTS, _SLICE_BYTES)
     totals = F.sum("n").alias("n"), F.sum("n_spare").alias("n_spare")
-    counts = _most_frequent(stage(counted.groupBy("lang", "gram").agg(*totals)).rows, max_ngrams)
-    provisional = _models(counts, pc.subtract(counts["n"], counts["n_spare"]))
-    limits = _calibrate(examples.where("spare"), provisional, rejection_rate)
-    return LanguageModel(_models(counts, counts["n"]), limits)
+    counts = stage(counted.groupBy("lang", "gram").agg(*totals))
+    if counts.count <= max_ngrams:
+        held = counts.rows.toArrow()
+        models = _models(held, held["n"])
+        provisional = _models(held, pc.subtract(held["n"], held["n_spare"]))
+    else:
+        models = StoredModels(counts.rows, max_ngrams)
+        others = counts.rows.withColumn("n", F.expr("n - n_spare")).where("n > 0")
+        provisional = {} if others.isEmpty() else StoredModels(others, max_ngrams)
+    return LanguageModel(models, _calibrate(examples.where("spare"), provisional, rejection_rate))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -72,27 +123,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     even this language fits worse than its own texts do, as with a language that was never learned.
 
     A text that is null or has no letter, and any text under a model without languages, is ``und``,
-    with score 0, no cross-entropy, and rejected. Every row gets a result. Nothing is shuffled.
+    with score 0, no cross-entropy, and rejected. Every row gets a result. Nothing is shuffled but
+    the rare n-grams under a model that stays in tables.
     """
     names = sorted(model.models)
-    models = [model.models[name] for name in names]
     usual, allowed = np.array([model.limits.get(name, (0, np.inf)) for name in [*names, None]]).T
 
-    def compute(batch: pa.RecordBatch) -> list:
-        grams = _Grams(batch["text"])
-        known = grams.has_letter & bool(models)
-        bits = grams.bits(models) if models else np.zeros((1, len(batch)))
+    def decide(ids: pa.Array, bits: np.ndarray, lengths: np.ndarray, known: np.ndarray) -> list:
         best, least = np.where(known, bits.argmin(axis=0), len(names)), bits.min(axis=0)
         # Neighbouring n-grams overlap, so a text holds less evidence than it has characters.
         scores = known / np.exp2((least - bits) / ORDER).sum(axis=0)
-        entropies = least / np.maximum(grams.counts, 1)
-        rejected = ~known | (_excess(entropies, usual[best], grams.counts) > allowed[best])
+        entropies = least / np.maximum(lengths, 1)
+        rejected = ~known | (_excess(entropies, usual[best], lengths) > allowed[best])
         predicted = pa.array([*names, UNDETERMINED]).take(best)
-        return [batch["doc_id"], predicted, scores, pa.array(entropies, mask=~known), rejected]
+        return [ids, predicted, scores, pa.array(entropies, mask=~known), rejected]
+
+    def from_texts(batch: pa.RecordBatch) -> list:
+        grams = _Grams(batch["text"])
+        bits = grams.bits(models) if models else np.zeros((1, len(batch)))
+        return decide(batch["doc_id"], bits, grams.counts, grams.has_letter & bool(models))
+
+    def from_measures(batch: pa.RecordBatch) -> list:
+        bits = batch["bits"].flatten().to_numpy().reshape(len(batch), -1).T
+        has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
+        return decide(batch["doc_id"], bits, batch["length"].to_numpy(), has_letter)
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
-    return map_slices(texts, compute, schema, _SLICE_BYTES)
+    if isinstance(model.models, StoredModels):
+        return map_slices(model.models.measure(texts, "doc_id"), from_measures, schema)
+    models = [model.models[name] for name in names]
+    return map_slices(texts, from_texts, schema, _SLICE_BYTES)
 
 
 class _Grams:
@@ -156,7 +217,7 @@ def _count(batch: pa.RecordBatch) -> list:
     return [languages.dictionary.take(language), grams.distinct[gram].view(np.int64), n, n * spare]
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` counts in all: those above a cut-off that each language gets."""
     share = limit // max(counts.select("lang").distinct().count(), 1)
     # Equal counts are told apart by a hash, so that a cut-off can fall among them.
@@ -166,7 +227,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     tiers = ranked.groupBy("lang", "n", "lot").count().withColumn("held", held)
     cuts = tiers.where(F.col("held") <= share).groupBy("lang").agg(F.min(tier).alias("cut"))
     kept = ranked.join(stage(cuts).lookup, "lang").where(tier >= F.col("cut"))
-    return kept.select(*counts.columns).toArrow()
+    return kept.select(*counts.columns)
 
 
 def _models(counts: pa.Table, n: pa.ChunkedArray) -> dict[str, KneserNey]:
@@ -178,7 +239,7 @@ def _models(counts: pa.Table, n: pa.ChunkedArray) -> dict[str, KneserNey]:
 
 
 def _calibrate(
-    examples: DataFrame, models: dict[str, KneserNey], rejection_rate: float
+    examples: DataFrame, models: Models, rejection_rate: float
 ) -> dict[str, tuple[float, float]]:
     """Per language, its texts' mean cross-entropy and the excess that nearly all keep to."""
 
@@ -191,7 +252,13 @@ def _calibrate(
             lengths[rows] = grams.counts * grams.has_letter
         return [batch["lang"], bits, lengths]
 
-    scored = map_slices(examples, own_bits, "lang string, bits double, length double", _SLICE_BYTES)
+    if isinstance(models, StoredModels):
+        measured = models.measure(examples.where(F.col("lang").isin(models.names)), "lang")
+        own = F.map_from_arrays(F.lit(models.names), "bits")[F.col("lang")]
+        scored = measured.where("has_letter").select("lang", own.alias("bits"), "length")
+    else:
+        schema = "lang string, bits double, length double"
+        scored = map_slices(examples, own_bits, schema, _SLICE_BYTES)
     scored = stage(scored.where("length > 0").withColumn("entropy", F.expr("bits / length"))).rows
     means = scored.groupBy("lang").agg(F.avg("entropy").alias("usual"), F.count("*").alias("texts"))
     means = stage(means.where(F.col("texts") >= _LEAST_CALIBRATION_TEXTS))

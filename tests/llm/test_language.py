@@ -9,6 +9,7 @@ import pytest
 
 from serieslake.llm.kneser_ney import KneserNey
 from serieslake.llm.language import fit_languages, identify_languages
+from tests.comparison import assert_same_rows
 from tests.llm.samples import documents
 from tests.rows import tuples
 
@@ -122,6 +123,14 @@ def test_a_small_bound_on_the_model_keeps_every_language(spark, training):
     assert tuples(result, "doc_id", "lang_pred") == [(0, "aa"), (1, "bb"), (2, "cc")]
 
 
+def test_a_model_too_large_to_hold_scores_as_the_whole_model_does(spark, training, model):
+    stored = fit_languages(training, max_ngrams=150)
+    texts = [*enumerate(speak(lang, 20_000) for lang in SYLLABLES), (9, None), (9, "𠀋"), (9, "12")]
+    docs = documents(spark, texts)
+    assert stored.limits == {name: pytest.approx(pair) for name, pair in model.limits.items()}
+    assert_same_rows(identify_languages(docs, stored), identify_languages(docs, model))
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     model = fit_languages(examples(spark, [("yy", "same"), ("xx", "same")]))
     result = identify_languages(documents(spark, {1: "same"}), model)
