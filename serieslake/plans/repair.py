@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.functions.dates import month_number
 from serieslake.operators import changes, cleaning, indicators
 from serieslake.plans import upsert
 from serieslake.schemas import MONTH_KEY, OBSERVATION_KEY
@@ -18,6 +19,9 @@ from serieslake.sources.lake import BRONZE, Lake
 
 SET_ASIDE = dataclasses.replace(BRONZE, name="set_aside", key=[*BRONZE.key, "snapshot_id"])
 
+# The months of one series are spread over this many tasks.
+_SALTS = 12
+
 
 def apply_landings(landed: DataFrame, lake: Lake) -> None:
     """Bring silver and gold in line with snapshots that were ``landed`` in the lake's bronze.
@@ -75,10 +79,22 @@ def roll_back(lake: Lake, source: str, first_run: date, last_run: date) -> DataF
 
 def _rebuilt(lake: Lake, series: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of silver and of gold that bronze gives for these series."""
-    silver = checkpoint(cleaning.winning_points(lake.bronze.read_series(series)))
+    silver = checkpoint(cleaning.winning_points(_snapshots_of(lake, series)))
     return silver, checkpoint(indicators.to_gold(silver))
 
 
+def _snapshots_of(lake: Lake, series: DataFrame) -> DataFrame:
+    """The snapshots of these series, with those of a series and month side by side.
+
+    The join's own shuffle brings the copies of a point together, and a hash join sorts no lists.
+    """
+    codes = series.select("series_code").distinct()
+    wanted = codes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salt = F.coalesce(F.pmod(month_number("run_date"), F.lit(_SALTS)), F.lit(0))
+    stored = lake.bronze.read_buckets(codes).withColumn("salt", salt)
+    return stored.join(wanted.hint("shuffle_hash"), wanted.columns, "left_semi").drop("salt")
+
+
 def _store(lake: Lake, series: DataFrame, silver: DataFrame, gold: DataFrame) -> None:
     lake.gold.replace_series(series, gold)
     lake.silver.replace_series(series, silver)

@@ -168,7 +168,9 @@ def load_rollback(
     Only the series that the load had supplied are rebuilt.
     """
     lake, snapshots = Lake.at(spark), SNAPSHOTS.read(spark, data_dir)
-    lake.bronze.replace(cleaning.distinct_snapshots(snapshots))
+    # One shuffle both brings copies together and deals the rows out to their folders.
+    by_day = snapshots.repartitionByRange("run_date", "series_code", "snapshot_id")
+    lake.bronze.replace(cleaning.distinct_snapshots(by_day), arranged=True)
     rebuild.rebuild(lake, snapshots)
     return repair.roll_back(lake, *load)
 

@@ -1,6 +1,6 @@
 """The three layers of a lake and their places under its root."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,19 +49,28 @@ class Lake:
     """A root folder with one subfolder per table. ``buckets`` applies to those that it creates.
 
     The layouts' own numbers suit some thousands of series, and never depend on the cluster.
+    ``json_compression`` is the codec of the JSON files that it writes, such as ``gzip``. Plain and
+    compressed files are read alike, also within one table.
     """
 
     spark: SparkSession
     root: str
     buckets: int | None = None
+    json_compression: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Lake":
-        """The lake at ``root``, or else a new, empty one in the session's shared folder."""
-        return cls(spark, root or scratch_path(spark, "lake"))
+        """The lake at ``root``, or else a new, empty one in the session's shared folder.
+
+        It writes JSON with gzip, since snapshots repeat their field names and most of their points.
+        """
+        return cls(spark, root or scratch_path(spark, "lake"), json_compression="gzip")
 
     def table(self, layout: Layout) -> Table:
         """The table of ``layout`` in this lake."""
+        if self.json_compression and layout.format == "json":
+            options = {**layout.options, "compression": self.json_compression}
+            layout = replace(layout, options=options)
         return Table(self.spark, f"{self.root}/{layout.name}", layout, self.buckets)
 
     def progress_path(self, job: str) -> str:

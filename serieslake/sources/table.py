@@ -109,9 +109,13 @@ class Table:
     def read_series(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every series in ``rows``; only their buckets are opened."""
         series = rows.select(self.layout.key[0]).distinct()
-        stored = self._read_folders_of(series, levels=1)
+        stored = self.read_buckets(series)
         return stored.join(series, series.columns, "left_semi").select(*stored.columns)
 
+    def read_buckets(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the buckets that the series in ``rows`` belong in."""
+        return self._read_folders_of(rows, levels=1)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the folders that ``rows`` belong in; no other folder is opened."""
         return self._read_folders_of(rows)
@@ -127,11 +131,15 @@ class Table:
         reader = reader.options(ignoreMissingFiles=True, **FILES_OF_ANY_AGE, **self.layout.options)
         return self._declared(reader.load(self.path))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, leaving nothing of its earlier content."""
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make ``rows`` the whole table, leaving nothing of its earlier content.
+
+        Rows that are ``arranged`` already, with few periods in each partition, are not shuffled.
+        """
         self._refuse_foreign_content()
         placed = self._placed(self._declared(rows), self._new_buckets)
-        self._write(placed.hint("rebalance", *self.folder_columns), self.path, "static")
+        balanced = placed if arranged else placed.hint("rebalance", *self.folder_columns)
+        self._write(balanced, self.path, "static")
         (self._folder / _WHOLE).touch()
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:

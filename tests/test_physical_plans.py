@@ -1,19 +1,21 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
+import gzip
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from serieslake.operators import cleaning
 from serieslake.plans import ingest, rebuild
-from serieslake.queries import analysis, dashboard, ingestion, quality, refining
+from serieslake.queries import analysis, dashboard, ingestion, quality, refining, storage
 from serieslake.queries.index import all_queries
 from serieslake.sources import catalog
 from serieslake.sources.inputs import SNAPSHOTS
 from serieslake.sources.lake import Lake
 from tests.comparison import plan_of
-from tests.rows import frame, monthly
+from tests.rows import day, frame, monthly, snapshot, tuples, write_tables
 
 LAZY_QUERIES = {
     name: query
@@ -108,6 +110,26 @@ def test_landing_shuffles_and_sorts_the_points_once(cluster, sample_dir, tmp_pat
     assert (shuffles(staging), staging.count("Sort "), shuffles(publishing)) == (1, 1, 0)
 
 
+def test_a_lake_to_roll_back_is_filled_with_one_shuffle(cluster, tmp_path, monkeypatch):
+    good = snapshot(1, "11", "2024-03-31", [("01/03/2024", "3")])
+    bad = snapshot(2, "11", "2024-04-02", [("01/03/2024", "30")], "bad")
+    data_dir = write_tables(tmp_path / "tables", {"snapshots": [good, good, bad]})
+    writes, save = [], DataFrameWriter.save
+
+    def recording_save(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        writes.append((plan_of(writer._df), path))
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+    load = "bad", day("2024-04-02"), day("2024-04-02")
+    result = storage.load_rollback(cluster, data_dir, load)
+    assert tuples(result, "old_value", "value", "action") == [(30, 3, "restored")]
+    plan, bronze = writes[0]
+    assert shuffles(plan) == 1
+    files = Path(bronze.removeprefix("file:")).glob("bucket=*/*/part-*")
+    assert sum(len(gzip.decompress(file.read_bytes()).splitlines()) for file in files) == 1
+
+
 def test_sketches_are_filled_at_the_scan_and_no_dates_are_shuffled(cluster, sample_dir):
     plan = plan_of(quality.approx_distinct_observations(cluster, sample_dir))
     shuffled = re.findall(r"Exchange .*\n(.*)", plan)
