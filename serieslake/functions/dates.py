@@ -28,6 +28,11 @@ def parse_day(text: Column, pattern: str = DAY_PATTERN) -> Column:
     return iso_text.try_cast("date")
 
 
+def week_number(day: Column | str) -> Column:
+    """Consecutive integers for periods of seven days."""
+    return F.floor(F.unix_date(day) / 7).cast("int")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of a timestamp."""
     days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import month_label, month_number
+from serieslake.functions.dates import month_label, month_number, week_number
 from serieslake.functions.numbers import is_finite, lower_median
 from serieslake.functions.precedence import PRECEDENCE
 from serieslake.operators.cleaning import (
@@ -39,6 +39,15 @@ def watched(points: DataFrame, bronze: DataFrame) -> DataFrame:
     return dated.where(F.col("obs_date") >= F.col("first_run")).drop("first_run")
 
 
+def _by_week(bronze: DataFrame) -> DataFrame:
+    """The snapshots with the ``week`` of their run, and those of a series and week side by side.
+
+    Lists are far smaller to shuffle than their points, which can then be folded where they are.
+    Weeks keep a popular series from meeting in one task.
+    """
+    return bronze.withColumn("week", week_number("run_date")).repartition("series_code", "week")
+
+
 def revision_history(bronze: DataFrame) -> DataFrame:
     """Every version of each observation, with the run dates ``valid_from`` and ``valid_to``.
 
@@ -226,28 +235,49 @@ def expirable_snapshots(bronze: DataFrame) -> DataFrame:
     stretch needs the snapshot that begins it and the one that landed first. The ``reason`` of the
     others is ``redundant``, or ``no_valid_points``.
     """
-    points = valid_points(type_points(flatten_points(bronze)))
-    stretches = points.groupBy(*SNAPSHOT_KEY, "landed_at", "obs_date").agg(
-        F.max_by("value", "position").alias("value"),
-        F.struct("run_date", "snapshot_id").alias("first"),
-        F.struct("landed_at", "snapshot_id").alias("earliest"),
+    in_order = Window.partitionBy(*OBSERVATION_KEY).orderBy("first")
+    stretches = (
+        _weekly_stretches(bronze)
+        .withColumn("begins", ~F.lag("value").over(in_order).eqNullSafe(F.col("value")))
+        .withColumn("stretch", F.count_if("begins").over(in_order))
+        .groupBy(*OBSERVATION_KEY, "stretch")
+        .agg(F.min("first").alias("first"), F.min("earliest").alias("earliest"))
     )
-    # Stretches are formed within each run date first, so no window sees all of an observation.
-    for scope in ([*OBSERVATION_KEY, "run_date"], OBSERVATION_KEY):
-        in_order = Window.partitionBy(*scope).orderBy("first")
-        begins = ~F.lag("value").over(in_order).eqNullSafe(F.col("value"))
-        stretches = (
-            stretches.withColumn("begins", begins)
-            .withColumn("stretch", F.count_if("begins").over(in_order))
-            .groupBy(*scope, "stretch")
-            .agg(*(F.min(name).alias(name) for name in ("value", "first", "earliest")))
-        )
     ends = F.explode(F.array("first.snapshot_id", "earliest.snapshot_id")).alias("snapshot_id")
     reason = F.when(F.exists("points", is_valid_point), "redundant").otherwise("no_valid_points")
     listed = bronze.select(*SNAPSHOT_KEY, reason.alias("reason")).distinct()
     return listed.join(stretches.select(ends).distinct(), "snapshot_id", "left_anti")
 
 
+def _weekly_stretches(bronze: DataFrame) -> DataFrame:
+    """The stretches within each week of runs: ``value``, ``first`` and ``earliest`` snapshot.
+
+    All windows share one sort, and the points are never shuffled.
+    """
+    in_order = Window.partitionBy(*OBSERVATION_KEY, "week").orderBy(*PRECEDENCE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    snapshot, value = F.struct("run_date", "snapshot_id"), F.col("value")
+    # Stretches are counted downwards, so that a running minimum starts anew with each of them.
+    landing = F.struct("countdown", F.struct("landed_at", "snapshot_id").alias("earliest"))
+    return (
+        valid_points(type_points(flatten_points(_by_week(bronze))))
+        .withColumn("wins", ~F.lead(snapshot).over(in_order).eqNullSafe(snapshot))
+        .where("wins")
+        .withColumn("begins", ~F.lag(value).over(in_order).eqNullSafe(value))
+        .withColumn("ends", ~F.lead(value).over(in_order).eqNullSafe(value))
+        .withColumn("countdown", -F.count_if("begins").over(so_far))
+        .select(
+            *OBSERVATION_KEY,
+            "value",
+            "ends",
+            F.max(F.when(F.col("begins"), snapshot)).over(so_far).alias("first"),
+            F.min(landing).over(so_far)["earliest"].alias("earliest"),
+        )
+        .where("ends")
+        .drop("ends")
+    )
+
+
 def source_staleness(bronze: DataFrame) -> DataFrame:
     """Per source, how often and how long it served a value that another source had given up.
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from serieslake.operators import cleaning
+from serieslake.operators import cleaning, revisions
 from serieslake.plans import ingest, rebuild
 from serieslake.queries import analysis, dashboard, ingestion, quality, refining, storage
 from serieslake.queries.index import all_queries
@@ -60,6 +60,16 @@ def test_cleaning_folds_copies_by_hashing_before_its_first_shuffle(cluster, samp
     assert "Window" not in plan and "landed_at" not in plan
 
 
+def after_flattening(plan: str) -> str:
+    """The steps between the flattening of the lists and the next shuffle."""
+    return plan.partition("Generate posexplode")[0].rpartition("Exchange")[2]
+
+
+def test_retention_folds_a_week_into_stretches_before_it_shuffles_points(cluster, sample_dir):
+    plan = plan_of(revisions.expirable_snapshots(SNAPSHOTS.read(cluster, sample_dir)))
+    assert "Window" in after_flattening(plan) and after_flattening(plan).count("Sort ") == 1
+
+
 def test_the_chosen_series_is_filtered_in_the_scan(cluster, sample_dir):
     plan = plan_of(dashboard.series_detail(cluster, sample_dir, "433"))
     assert "EqualTo(series_code,433)" in plan
