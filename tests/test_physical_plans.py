@@ -140,6 +140,18 @@ def test_a_lake_to_roll_back_is_filled_with_one_shuffle(cluster, tmp_path, monke
     assert sum(len(gzip.decompress(file.read_bytes()).splitlines()) for file in files) == 1
 
 
+def test_landing_compresses_new_folders_and_reads_plain_ones_beside_them(cluster, tmp_path):
+    points = [(f"{number:02}/03/2024", "4.97") for number in range(1, 32)]
+    rows = [snapshot(number, "11", f"2024-04-0{number}", points) for number in (1, 2)]
+    plain, compressed = Lake(cluster, str(tmp_path)), Lake.at(cluster, str(tmp_path))
+    for row, lake in zip(rows, (plain, compressed)):
+        ingest.land_snapshots(frame(cluster, "snapshots", [row]), lake.bronze)
+    before, after = (file.stat().st_size for file in sorted(tmp_path.rglob("part-*")))
+    assert after < before / 3
+    stored = compressed.bronze.read().drop("response_id")
+    assert tuples(stored) == tuples(frame(cluster, "snapshots", rows))
+
+
 def test_sketches_are_filled_at_the_scan_and_no_dates_are_shuffled(cluster, sample_dir):
     plan = plan_of(quality.approx_distinct_observations(cluster, sample_dir))
     shuffled = re.findall(r"Exchange .*\n(.*)", plan)
