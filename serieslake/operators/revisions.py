@@ -55,13 +55,16 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     number, from the run date before, also when an earlier value returns.
     """
     runs = Window.partitionBy(*OBSERVATION_KEY).orderBy(*PRECEDENCE)
-    wins_the_day = ~F.lead("run_date").over(runs).eqNullSafe(F.col("run_date"))
-    differs = ~F.lag("value").over(runs).eqNullSafe(F.col("value"))
+    week = Window.partitionBy(*OBSERVATION_KEY, "week").orderBy(*PRECEDENCE)
+    value = F.col("value")
+    # Unchanged values are dropped within each week first, so that few points are shuffled.
     return (
-        daily_contenders(bronze)
-        .withColumn("wins_the_day", wins_the_day)
+        daily_contenders(_by_week(bronze), per=["week"])
+        .withColumn("wins_the_day", ~F.lead("run_date").over(week).eqNullSafe(F.col("run_date")))
         .where("wins_the_day")
-        .withColumn("differs", differs)
+        .withColumn("differs", ~F.lag(value).over(week).eqNullSafe(value))
+        .where("differs")
+        .withColumn("differs", ~F.lag(value).over(runs).eqNullSafe(value))
         .where("differs")
         .select(
             *OBSERVATION_KEY,

@@ -70,6 +70,11 @@ def test_retention_folds_a_week_into_stretches_before_it_shuffles_points(cluster
     assert "Window" in after_flattening(plan) and after_flattening(plan).count("Sort ") == 1
 
 
+def test_history_drops_the_unchanged_days_of_a_week_before_it_shuffles_points(cluster, sample_dir):
+    plan = plan_of(revisions.revision_history(SNAPSHOTS.read(cluster, sample_dir)))
+    assert "Window [lag(value" in after_flattening(plan) and shuffles(plan) == 2
+
+
 def test_the_chosen_series_is_filtered_in_the_scan(cluster, sample_dir):
     plan = plan_of(dashboard.series_detail(cluster, sample_dir, "433"))
     assert "EqualTo(series_code,433)" in plan
