@@ -75,6 +75,11 @@ def test_history_drops_the_unchanged_days_of_a_week_before_it_shuffles_points(cl
     assert "Window [lag(value" in after_flattening(plan) and shuffles(plan) == 2
 
 
+def test_sizing_a_lookback_shuffles_only_the_changes_of_each_week(cluster, sample_dir):
+    plan = plan_of(quality.lookback_sizing(cluster, sample_dir))
+    assert "Window [lag(value" in after_flattening(plan)
+
+
 def test_the_chosen_series_is_filtered_in_the_scan(cluster, sample_dir):
     plan = plan_of(dashboard.series_detail(cluster, sample_dir, "433"))
     assert "EqualTo(series_code,433)" in plan
