@@ -79,9 +79,10 @@ def repeated_lines(
     candidates = Candidates.of(signed)
 
     # Only lines that have a copy or a candidate partner are looked at again.
-    suspects = signed.join(candidates.ids.lookup, "id", "left").where("copies > 1 OR reach > 0")
-    suspects = suspects.select(*_DIGEST, "id", F.col("reach").isNotNull().alias("fuzzy"))
-    found = lines.join(stage(suspects).lookup, _DIGEST)
+    partnered = candidates.ids.matches(signed.select(*_DIGEST, "id"), "id")
+    copied = signed.where("copies > 1").select(*_DIGEST, "id", F.lit(0).alias("reach"))
+    suspects = partnered.unionByName(copied).groupBy(*_DIGEST, "id")
+    found = stage(suspects.agg(F.expr("max(reach) > 0 AS fuzzy"))).matches(lines, *_DIGEST)
     places = stage(found.select("id", "doc_id", "number", F.expr("if(fuzzy, line, NULL) AS text")))
     wording = places.rows.select("id", "text").dropna().distinct()
 

@@ -67,7 +67,7 @@ class Candidates:
         """From rows of ``id`` and ``bands``, an array with one bucket for each band."""
         placed = signatures.select("id", F.explode("bands").alias("bucket"))
         shared = stage(placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-        members = stage(placed.join(shared.lookup, "bucket"))
+        members = stage(shared.matches(placed, "bucket"))
         return cls(members, stage(members.rows.groupBy("id").agg(F.sum("crowd").alias("reach"))))
 
     def components(self, texts: DataFrame, jaccard: Jaccard, tile_side: int = TILE_SIDE) -> Staged:

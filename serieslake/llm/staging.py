@@ -16,6 +16,8 @@ _BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
 _LEAST_PARTITION_BYTES = 2 << 20
 _LONG_STEP_SECONDS = 1
+# A Bloom filter has at most this many rows of 64 bits, which measure 3 MB.
+_FILTER_WORDS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,23 @@ class Staged:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))
         return F.broadcast(self.rows) if self.size <= int(limit) else self.rows.hint("merge")
 
+    def matches(self, many: DataFrame, *keys: str) -> DataFrame:
+        """The inner join with a far larger table, of which few rows have a partner here.
+
+        These rows are never broadcast, as narrow ones grow several times over in a hash table.
+        A Bloom filter of fixed size is, and only the rows that pass it are shuffled. More keys let
+        more rows through in vain, but take no more memory.
+        """
+        hashed = F.xxhash64(*keys)
+        word = F.shiftright(hashed, 12).bitwiseAND(_FILTER_WORDS - 1)
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+        one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+        bits = one.bitwiseOR(other)
+        words = self.rows.groupBy(word).agg(F.bit_or(bits)).toDF("filter_word", "filter_bits")
+        passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+        likely = many.join(F.broadcast(words), passes).drop(*words.columns)
+        return likely.join(self.rows.hint("merge"), list(keys))
+
 
 def stage(rows: DataFrame) -> Staged:
     """Compute ``rows`` once into the shared folder, measuring them on the way.

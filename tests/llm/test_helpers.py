@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from serieslake.llm import union_find
+from serieslake.llm import staging, union_find
 from serieslake.llm.batches import Texts, slices
 from serieslake.llm.corpus import one_row_per_id
 from serieslake.llm.staging import BROADCAST_SETTING, broadcasts_up_to, stage
@@ -34,6 +34,14 @@ def test_a_job_can_lower_the_limit_for_a_while(spark):
     assert "BroadcastHashJoin" in plan_of(large.join(staged.lookup, "id"))
 
 
+@pytest.mark.parametrize("words", [1, 1024])
+def test_matches_are_those_of_a_plain_join_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(staging, "_FILTER_WORDS", words)
+    few = spark.range(-300, 300).selectExpr("nullif(id div 2 * 7, 0) AS key", "id AS own")
+    many = spark.range(-5000, 5000).selectExpr("nullif(id div 2, 0) AS key", "id")
+    assert tuples(stage(few).matches(many, "key")) == tuples(many.join(few, "key"))
+
+
 def test_rows_that_share_an_id_become_one_and_rows_without_an_id_go(spark):
     rows = [(1, "b"), (1, "b"), (1, "a"), (1, None), (None, "c"), (2, None), (3, None), (3, None)]
     docs = documents(spark, rows)

@@ -4,7 +4,7 @@ import random
 import re
 import string
 
-from serieslake.llm import staging
+from serieslake.llm import line_duplicates, staging
 from serieslake.llm.line_duplicates import dedup_lines, drop_repeated_lines
 from tests.comparison import estimate_bits, plan_of
 from tests.llm import brute_force
@@ -49,6 +49,20 @@ def test_a_chain_of_similar_lines_keeps_one_and_leaves_a_plan_of_modest_size(spa
     assert estimate_bits(result) < 2000
 
 
+def test_buckets_and_suspects_are_not_broadcast_against_the_corpus(spark, monkeypatch):
+    texts = {n: f"{prose(n // 2, 40)} {n % 2}\n{prose(('copy', n // 2), 8)}" for n in range(200)}
+    sent, broadcast = [], staging.F.broadcast
+    monkeypatch.setattr(
+        staging.F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows)
+    )
+    # Both bounds are scaled down, so that this corpus exceeds them as a large one would.
+    monkeypatch.setattr(line_duplicates, "_MINOR_BROADCAST_BYTES", 64)
+    monkeypatch.setattr(staging, "_FILTER_WORDS", 4, raising=False)
+    removals = line_duplicates.repeated_lines(documents(spark, texts).select("doc_id", "text"))
+    assert tuples(removals.rows) == [(n, [0, 1]) for n in range(1, 200, 2)]
+    assert max(sent) <= 4
+
+
 def test_ties_padding_and_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [
