@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from serieslake import schemas
 from serieslake.operators import answers, requests
+from serieslake.operators.packing import pack_points, unpack_points
 from serieslake.session import checkpoint
 from serieslake.sources import landed_files
 from serieslake.sources.lake import BY_RUN_MONTH, Lake
@@ -87,7 +88,7 @@ def ingest(
     """
     planned = requests.plan_requests(runs, url_template)
     decoded = answers.decode_points(source(planned)).drop("body")
-    fetched = checkpoint(answers.match_answers(planned, decoded))
+    fetched = unpack_points(checkpoint(answers.match_answers(planned, pack_points(decoded))))
     stopped = checkpoint(requests.stopped_runs(fetched))
     if summary := _describe_stops(stopped):
         if all_or_nothing:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from serieslake.operators import cleaning, indicators, requests
 from serieslake.operators.answers import AnswerSource
+from serieslake.operators.packing import pack_points, unpack_points_once
 from serieslake.plans.ingest import IngestResult, accept_files, ingest
 from serieslake.plans.serve import Dashboard
 from serieslake.schemas import SILVER_COLUMNS
@@ -40,7 +41,8 @@ def _own_bronze(lake: Lake) -> DataFrame:
     lake.bronze.recover()
     if lake.silver.has_data() and not lake.bronze.has_data():
         raise FileNotFoundError(f"No snapshots in {lake.bronze.path} to rebuild silver from")
-    return lake.bronze.read().repartition("series_code")
+    filled = lake.bronze.read().where("array_size(points) > 0")
+    return unpack_points_once(pack_points(filled).repartition("series_code"))
 
 
 def files_to_dashboard(files: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:

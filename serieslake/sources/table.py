@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from serieslake.operators.packing import pack_points, unpack_points
 from serieslake.session import checkpoint
 from serieslake.sources.filesystem import FILES_OF_ANY_AGE, Folder
 
@@ -155,8 +156,9 @@ class Table:
 
         def keep_winners(stored: DataFrame, load: DataFrame) -> DataFrame:
             both = load.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
-            ranged = self._placed(both).repartitionByRange(*place)
-            return ranged.withColumn("stays", stays).where("stays").drop("is_new", "stays")
+            ranged = pack_points(self._placed(both)).repartitionByRange(*place)
+            winners = ranged.withColumn("stays", stays).where("stays").drop("is_new", "stays")
+            return unpack_points(winners)
 
         self._rewrite(rows, keep_winners)
 
@@ -221,7 +223,7 @@ class Table:
         self.check_whole()
         folders = []
         if self.has_data():
-            rows = checkpoint(rows)
+            rows = unpack_points(checkpoint(pack_points(rows)))
             folders = self._stored_folders(self._declared(rows))
         merged = plan(self._read_folders(folders), self._declared(rows))
         if not folders:
