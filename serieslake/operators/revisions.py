@@ -19,6 +19,7 @@ from serieslake.operators.cleaning import (
     valid_days,
     valid_points,
 )
+from serieslake.operators.packing import pack_points, unpack_points_once
 from serieslake.operators.relational import merge_spans, table_total, with_columns_once
 from serieslake.schemas import OBSERVATION_KEY, SILVER_COLUMNS, SNAPSHOT_KEY
 
@@ -26,6 +27,8 @@ CANDIDATE_LOOKBACKS = (7, 14, 30, 60, 90, 180)
 
 # Date ranges are matched to dates through blocks of this many days.
 _BLOCK_DAYS = 32
+# A task can fold and sort about this many points without spilling them.
+_POINTS_PER_TASK = 1_000_000
 
 
 def first_runs(bronze: DataFrame) -> DataFrame:
@@ -43,9 +46,17 @@ def _by_week(bronze: DataFrame) -> DataFrame:
     """The snapshots with the ``week`` of their run, and those of a series and week side by side.
 
     Lists are far smaller to shuffle than their points, which can then be folded where they are.
-    Weeks keep a popular series from meeting in one task.
+    Weeks keep a popular series from meeting in one task. The lists travel packed and in order, so
+    that each compresses to little more than its difference from the one before. Their bytes then
+    say little of the work, so the number of tasks follows from a count of the points.
     """
-    return bronze.withColumn("week", week_number("run_date")).repartition("series_code", "week")
+    (points,) = bronze.agg(F.sum(F.array_size("points"))).first()
+    cores = bronze.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + (points or 0) // _POINTS_PER_TASK)
+    packed = pack_points(bronze.where(F.array_size("points") > 0))
+    ordered = packed.sortWithinPartitions("series_code", "run_date")
+    weekly = ordered.withColumn("week", week_number("run_date"))
+    return unpack_points_once(weekly.repartition(tasks, "series_code", "week"))
 
 
 def revision_history(bronze: DataFrame) -> DataFrame:

@@ -80,6 +80,17 @@ def test_sizing_a_lookback_shuffles_only_the_changes_of_each_week(cluster, sampl
     assert "Window [lag(value" in after_flattening(plan)
 
 
+def test_sizing_a_lookback_deals_sorted_packed_lists_by_points(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "_POINTS_PER_TASK", 2, raising=False)
+    for length in (1000, 2000):
+        rows = [snapshot(1, "11", "2024-03-01", [("01/03/2024", "3")] * length)]
+        data_dir = write_tables(tmp_path / str(length), {"snapshots": rows})
+        plan = plan_of(quality.lookback_sizing(cluster, data_dir))
+        tasks, below = re.search(r"(?s)week#\d+, (\d+)\), REPARTITION_BY_NUM(.*)", plan).groups()
+        assert int(tasks) == length // 2 + 1
+        assert re.search(r"Sort \[series_code.*\n.*Project .*dates", below)
+
+
 def test_the_chosen_series_is_filtered_in_the_scan(cluster, sample_dir):
     plan = plan_of(dashboard.series_detail(cluster, sample_dir, "433"))
     assert "EqualTo(series_code,433)" in plan
