@@ -27,12 +27,12 @@ def dedup_lines(docs: DataFrame, **options) -> DataFrame:
     """
     texts = one_row_per_id(texts_of(docs))
     marked = texts.join(repeated_lines(texts, **options).lookup, "doc_id", "left")
-    n_lines = F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0)
-    return marked.select(
+    n_lines = F.when(F.col("text") != "", F.size("lines")).otherwise(0)
+    return marked.withColumn("lines", F.split("text", "\n")).select(
         "doc_id",
         n_lines.cast("long").alias("n_lines"),
         F.coalesce("removed", F.array()).alias("removed"),
-        _without_lines(F.col("text"), F.col("removed")).alias("text"),
+        _without_lines(F.col("text"), F.col("lines"), F.col("removed")).alias("text"),
     )
 
 
@@ -47,7 +47,8 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     # Packed into one column, the others cannot clash with the names used here.
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     marked = packed.join(removals.lookup, "doc_id", "left")
-    cleaned = with_columns_once(marked, text=_without_lines(F.col("row.text"), F.col("removed")))
+    shortened = _without_lines(F.col("row.text"), F.split("row.text", "\n"), F.col("removed"))
+    cleaned = with_columns_once(marked, text=shortened)
     emptied = F.col("removed").isNotNull() & (F.btrim("text", F.lit(f"{_PADDING}\n")) == "")
     rewritten = F.col("row").withField("text", F.col("text"))
     return cleaned.where(~emptied).select(rewritten.alias("row")).select("row.*")
@@ -111,11 +112,11 @@ def _all_but_first(places: DataFrame) -> DataFrame:
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
 
 
-def _without_lines(text: Column, removed: Column) -> Column:
+def _without_lines(text: Column, split: Column, removed: Column) -> Column:
     def rest(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
     # As the argument of a lambda, the text is split once and not for every line that stays.
-    shortened = F.transform(F.array(F.split(text, "\n")), rest)[0]
+    shortened = F.transform(F.array(split), rest)[0]
     return F.when(removed.isNull(), text).otherwise(shortened)

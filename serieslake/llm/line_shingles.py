@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.linking import PARITY_WORDS, Jaccard
-from serieslake.operators.relational import with_columns_once
 
 # Shingles are cut from UTF-32, in which a character can be found without scanning to it.
 _CHAR_BYTES = 4
 # Shingles per exploded row. Several at a time share the cost of finding their line's aggregate.
+# Their number is a power of two, so that a row's start and a step within it have no bit in common.
 _HASHES = [f"hash_{step}" for step in range(16)]
 _VALUE_BITS = 52
 _LENDERS = 3
+# Stands between the hashes of two lines. It is no likelier to equal one than two are to collide.
+_DIVIDER = 2**63 - 1
 
 
 def bands_of(lines: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
@@ -36,15 +38,18 @@ def bands_of(lines: DataFrame, width: int, bands: int, band_size: int) -> DataFr
     names, lenders = [f"bin_{number}" for number in range(bins)], random.Random(0)
     minima = (least_in(number).alias(name) for number, name in enumerate(names))
     filled = [F.coalesce(name, *lenders.choices(names, k=_LENDERS)) for name in names]
-    buckets = (F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands))
-    empty = F.array(*(F.xxhash64(F.lit(band)) for band in range(bands)))
+    # Nulls leave a hash as it is, so every empty band gets the bucket 0.
+    buckets = (
+        F.xxhash64(F.lit(band), *filled[band::bands]).bitwiseXOR(F.xxhash64(F.lit(band)))
+        for band in range(bands)
+    )
     return (
         _hash_shingles(lines, width)
         .withColumns(binned)
         .withColumn("occupied", occupied)
         .groupBy(*keys)
         .agg(*minima)
-        .select(*keys, F.array_except(F.array(*buckets), empty).alias("bands"))
+        .select(*keys, F.array_remove(F.array(*buckets), 0).alias("bands"))
     )
 
 
@@ -61,7 +66,7 @@ def _hash_shingles(lines: DataFrame, width: int) -> DataFrame:
     """
     size, stride = width * _CHAR_BYTES, len(_HASHES) * _CHAR_BYTES
     hashes = (
-        f"xxhash64(substring(chars, least(start + {step * _CHAR_BYTES}, last), {size})) AS {name}"
+        f"xxhash64(substring(chars, least(start | {step * _CHAR_BYTES}, last), {size})) AS {name}"
         for step, name in enumerate(_HASHES)
     )
     return (
@@ -72,26 +77,32 @@ def _hash_shingles(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _shingle_set(hashes: Column) -> Column:
-    """Aggregate: the distinct elements of arrays of hashes."""
-    return F.array_distinct(F.flatten(F.collect_list(hashes)))
+def _hash_arrays(lines: DataFrame, width: int) -> DataFrame:
+    """As ``_hash_shingles``, with each row's ``hashes`` in one array, ready to be collected."""
+    hashed = _hash_shingles(lines, width)
+    return hashed.withColumn("hashes", F.array(*_HASHES)).drop(*_HASHES)
 
 
 def _overlaps(pairs: DataFrame, width: int) -> DataFrame:
+    """The union keeps the order of its input, so a divider in it tells the first set's size."""
     sides = pairs.select("a", "b", F.posexplode(F.array("text_a", "text_b")).alias("side", "text"))
-    one, other = (F.when(F.col("side") == side, F.array(*_HASHES)) for side in (0, 1))
+    one, other = (
+        F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("hashes")))) for side in (0, 1)
+    )
+    both = F.array_distinct(F.concat(one, F.array(F.lit(_DIVIDER)), other))
+    union, size_a = F.size("both") - 1, F.array_position("both", _DIVIDER) - 1
     return (
-        _hash_shingles(sides, width)
+        _hash_arrays(sides, width)
         .groupBy("a", "b")
-        .agg(_shingle_set(one).alias("one"), _shingle_set(other).alias("other"))
-        .transform(with_columns_once, union=F.size(F.array_union("one", "other")))
-        .withColumn("intersection", F.size("one") + F.size("other") - F.col("union"))
+        .agg(both.alias("both"), F.size(F.array_distinct(other)).alias("size_b"))
+        .withColumns({"union": union, "intersection": size_a + F.col("size_b") - union})
     )
 
 
 def _parities(texts: DataFrame, width: int) -> DataFrame:
-    hashed = _hash_shingles(texts.repartition("id"), width)
-    sets = hashed.groupBy("id").agg(_shingle_set(F.array(*_HASHES)).alias("hashes"))
+    hashed = _hash_arrays(texts.repartition("id"), width)
+    distinct = F.array_distinct(F.flatten(F.collect_list("hashes")))
+    sets = hashed.groupBy("id").agg(distinct.alias("hashes"))
     words = (
         sets.select("id", F.explode("hashes").alias("hash"))
         .groupBy("id", F.expr(f"pmod(hash >> 6, {PARITY_WORDS}) AS word"))

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm import union_find
-from serieslake.llm.staging import Staged, stage
+from serieslake.llm.staging import Staged, preferring, stage
 
 TILE_SIDE = 512
 # Many more would make the code that Spark generates for the join too long for the JVM to compile.
 PARITY_WORDS = 24
 
 _TILE = ["bucket", "strays_strip", "crowd_strip"]
+_FREQUENT_KEYS_SETTING = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class Jaccard:
     def allows(self, differing: Column, both: Column) -> Column:
         """Whether two sets, of ``both`` shingles together, may differ in this many."""
         part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        return differing.cast("long") * (whole + part) <= both.cast("long") * (whole - part)
+        # These whole numbers stay below 2 ** 53, so doubles are exact, and need no overflow check.
+        return differing.cast("double") * (whole + part) <= both.cast("double") * (whole - part)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,10 @@ class Candidates:
     def of(cls, signatures: DataFrame) -> "Candidates":
         """From rows of ``id`` and ``bands``, an array with one bucket for each band."""
         placed = signatures.select("id", F.explode("bands").alias("bucket"))
-        shared = stage(placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+        crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd"))
+        # Nearly all buckets occur once, so a first look among frequent keys would be in vain.
+        with preferring(placed.sparkSession, _FREQUENT_KEYS_SETTING, "false"):
+            shared = stage(crowds.where("crowd > 1"))
         members = stage(shared.matches(placed, "bucket"))
         return cls(members, stage(members.rows.groupBy("id").agg(F.sum("crowd").alias("reach"))))
 
@@ -124,10 +129,12 @@ def _possible_links(members: DataFrame, jaccard: Jaccard, tile_side: int) -> Dat
         # Tiles are bounded already. Dealt out by hand, they are not split again on both sides.
         return rows.repartition(*_TILE)
 
+    parities = [name for name in members.columns if name.startswith("parity_")]
+    # Nothing here is null or large. Said in the types, that spares every pair a check of each word.
+    members = members.fillna(0, parities).withColumn("size", F.col("size").cast("double"))
     strays = tiled(members.where("stray"), "strays", "crowd").alias("x")
     everyone = tiled(members, "crowd", "strays").alias("y")
-    parities = [name for name in members.columns if name.startswith("parity_")]
-    flipped = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in parities)
+    flipped = sum(F.expr(f"double(bit_count(x.{name} ^ y.{name}))") for name in parities)
     differing = F.greatest(flipped, F.abs(F.col("x.size") - F.col("y.size")))
     # Written as one condition, the tests run in this order: the cheapest first.
     possible = (

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -93,20 +93,25 @@ def _stage(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Staged:
     return Staged(stored.coalesce(2 + size // _LEAST_PARTITION_BYTES), count, size)
 
 
-@contextmanager
-def broadcasts_up_to(spark: SparkSession, size: int) -> Iterator[None]:
+def broadcasts_up_to(spark: SparkSession, size: int) -> AbstractContextManager[None]:
     """Use another limit for the joins that are built within, unless the session has set its own.
 
     As a hash table, and while it is built, a broadcast takes several times its measured size.
     """
-    if spark.conf.get(BROADCAST_SETTING, None) is not None:
+    return preferring(spark, BROADCAST_SETTING, str(size))
+
+
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Use this value of a setting within, unless the session has set its own."""
+    if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(BROADCAST_SETTING, str(size))
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(BROADCAST_SETTING)
+        spark.conf.unset(setting)
 
 
 def _width(value: Column, kind: T.DataType) -> Column:

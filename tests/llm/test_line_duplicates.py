@@ -4,7 +4,7 @@ import random
 import re
 import string
 
-from serieslake.llm import line_duplicates, staging
+from serieslake.llm import line_duplicates, line_shingles, staging
 from serieslake.llm.line_duplicates import dedup_lines, drop_repeated_lines
 from tests.comparison import estimate_bits, plan_of
 from tests.llm import brute_force
@@ -63,6 +63,29 @@ def test_buckets_and_suspects_are_not_broadcast_against_the_corpus(spark, monkey
     assert max(sent) <= 4
 
 
+def test_two_hash_sets_give_the_exact_overlap_of_a_pair(spark, capsys):
+    lines = ["hi", "abcdefgh", "ab" * 40, "ba" * 9, "ñ😀€" * 30, prose(1, 40), prose(1, 40) * 2]
+    lines += [prose(1, 40)[:length] for length in (22, 23, 24, 39, 40)]
+    rows = [(a, b, one, other) for a, one in enumerate(lines) for b, other in enumerate(lines)]
+    pairs = spark.createDataFrame(rows, "a long, b long, text_a string, text_b string")
+    sizes = line_shingles.exact_jaccard(0.8, 8).overlaps(pairs)
+    sets = [brute_force.shingles(line, 8) for line in lines]
+    assert tuples(sizes, "a", "b", "intersection", "union") == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b, _, _ in rows
+    ]
+    sizes.explain("cost")
+    optimized = capsys.readouterr().out.split("== Physical Plan ==")[0]
+    assert len(re.findall("array_(distinct|union|intersect|except)", optimized)) == 2
+
+
+def test_a_text_is_split_once_to_count_and_to_remove_lines_and_settings_are_restored(spark):
+    settings = spark.conf.getAll
+    result = dedup_lines(documents(spark, {1: "menu\nfirst\nmenu"}))
+    assert plan_of(result).count("split(") == 1
+    assert tuples(result) == [(1, 3, [2], "menu\nfirst")]
+    assert spark.conf.getAll == settings
+
+
 def test_ties_padding_and_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [
